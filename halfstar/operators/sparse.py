@@ -1,0 +1,31 @@
+"""Multiplying by a sparse user-by-item matrix, the step that iterative solvers repeat."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from halfstar.operators.lookup import HotKeys, Lookup, attach
+from halfstar.session import materialize
+
+
+class SparseMatrix:
+    """Stored cells ``(user_id, item_id, value)``, at most one per pair.
+
+    A product is a lookup followed by a sum. Busy rows and columns are spread out by the lookup
+    and summed inside each task before the shuffle.
+    """
+
+    def __init__(self, cells: DataFrame) -> None:
+        self.cells = materialize(cells)
+        self._hot_keys = HotKeys(self.cells)
+
+    def times(self, vectors: Lookup) -> DataFrame:
+        """Turn columns of numbers per item into columns per user, or the other way round."""
+        (key,) = vectors.keys
+        other = "user_id" if key == "item_id" else "item_id"
+        names = [name for name in vectors.table.columns if name != key]
+        cells = self.cells.select("user_id", "item_id", "value")
+        return (
+            attach(cells, vectors, hot_keys=self._hot_keys)
+            .groupBy(other)
+            .agg(*[F.expr(f"sum(value * {name}) as {name}") for name in names])
+        )
