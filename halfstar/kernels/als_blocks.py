@@ -5,7 +5,6 @@ messages. A message is a row ``(block, kind, payload)`` whose payload holds a fe
 """
 
 import pickle
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -14,22 +13,21 @@ import pyarrow as pa
 
 from halfstar.kernels.arrays import as_lists, column, groups, matrix
 from halfstar.kernels.least_squares import (
-    Equations,
     Ridge,
     SparseRows,
-    equations,
+    moments,
+    score_moments,
     solve,
+    solve_moments,
     squared_errors,
 )
 
-MESSAGE_SCHEMA = "block int, kind string, payload binary"
+MESSAGES = pa.schema({"block": pa.int32(), "kind": pa.string(), "payload": pa.binary()})
 
-# Kinds of message that a step consumes.
-LAYOUT, VECTORS, EQUATIONS, HELD_OUT_EQUATIONS = "layout", "vectors", "equations", "held_out"
-
-# Kinds of message that are results: error sums, and the final vectors of either entity.
+# The kinds of message that a step consumes. It passes on all others, which are results: error
+# sums, and final vectors under the name of their entity.
+LAYOUT, VECTORS, MOMENTS, HELD_OUT_MOMENTS = "layout", "vectors", "moments", "held_out_moments"
 ERRORS = "errors"
-RESULTS = (ERRORS, "user", "item")
 
 ERROR_SUMS = ("penalty", "train_squares", "n_train", "held_out_squares", "n_held_out")
 
@@ -38,8 +36,9 @@ class Step(NamedTuple):
     """One half of an iteration: solving all users, or all items."""
 
     entity: str
-    iteration: int
     ridges: Sequence[Ridge]
+    blocks_per_trial: int
+    iteration: int = 0
     measured: bool = False
     keeps_vectors: bool = False
     is_last: bool = False
@@ -49,28 +48,12 @@ class Step(NamedTuple):
         return self.ridges[-1].columns.stop
 
 
-class Vectors(NamedTuple):
-    """Vectors in the order of their ids."""
-
-    ids: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def join(cls, parts: Sequence[tuple[np.ndarray, np.ndarray]], width: int) -> "Vectors":
-        ids = np.sort(np.concatenate([np.empty(0, np.int64), *[ids for ids, _ in parts]]))
-        values = np.full((len(ids) + 1, width), np.nan, np.float32)
-        for part_ids, part_values in parts:
-            values[np.searchsorted(ids, part_ids)] = part_values
-        return cls(ids, values)
-
-    def of(self, wanted: np.ndarray) -> np.ndarray:
-        """The vectors of the wanted ids. An unknown id gets the extra last row, which is NaN."""
-        at = np.searchsorted(self.ids, wanted)
-        return self.values.take(np.where(np.append(self.ids, 0)[at] == wanted, at, -1), axis=0)
-
-
 class Layout(NamedTuple):
-    """A block's share of the matrix, which stays the same through all iterations."""
+    """A block's share of the matrix, which stays the same through all iterations.
+
+    ``own`` are its ordinary rows, and ``lent`` the parts of the other side's hot rows that stay
+    with it. ``routes`` lists the ids that each block of the other side needs a vector for.
+    """
 
     own: SparseRows
     own_held_out: SparseRows
@@ -79,15 +62,33 @@ class Layout(NamedTuple):
     routes: dict[int, np.ndarray]
     hot_homes: dict[int, int]
 
+    @classmethod
+    def unpack(cls, payload: tuple) -> "Layout":
+        *rows, routes, hot_homes = payload
+        return cls(*[SparseRows(*fields) for fields in rows], routes, hot_homes)
+
+
+class Vectors:
+    """Vectors by id, from parts ``(ids, values)``. An unknown id has the vector NaN."""
+
+    def __init__(self, parts: Sequence[tuple[np.ndarray, np.ndarray]], width: int) -> None:
+        unknown = np.zeros(1, np.int64), np.full((1, width), np.nan, np.float32)
+        self._ids, self._values = map(np.concatenate, zip(*parts, unknown, strict=True))
+        self._order = np.append(np.argsort(self._ids[:-1], kind="stable"), -1)
+
+    def __getitem__(self, ids: np.ndarray) -> np.ndarray:
+        at = self._order[np.searchsorted(self._ids[:-1], ids, sorter=self._order[:-1])]
+        return self._values.take(np.where(self._ids[at] == ids, at, -1), axis=0)
+
 
 def lay_out(cells: pa.Table) -> pa.Table:
-    """Arrange a block's cells: its own rows, its parts of hot rows, and who needs its vectors."""
+    """Pack a block's cells as a :class:`Layout`, in a message named after its entity."""
     ids, partners, homes = (column(cells, name) for name in ("id", "partner", "partner_block"))
     hot, lent, held_out = (column(cells, name) for name in ("hot", "partner_hot", "held_out"))
-    sums = [column(cells, name) for name in ("n", "total", "squares")]
+    fields = [column(cells, name) for name in ("n", "mean", "spread")]
 
     def rows(row_ids: np.ndarray, partner_ids: np.ndarray, chosen: np.ndarray) -> tuple:
-        return tuple(SparseRows.of(*[part[chosen] for part in (row_ids, partner_ids, *sums)]))
+        return tuple(SparseRows.of(*[part[chosen] for part in (row_ids, partner_ids, *fields)]))
 
     sent = ids[~lent]
     hot_partners, first = np.unique(partners[lent], return_index=True)
@@ -99,58 +100,60 @@ def lay_out(cells: pa.Table) -> pa.Table:
         {home: np.unique(sent[at]) for home, at in groups(homes[~lent])},
         dict(zip(hot_partners.tolist(), homes[lent][first].tolist(), strict=True)),
     )
-    return pa.Table.from_batches([_message(cells["block"][0].as_py(), LAYOUT, layout)])
+    block, entity = (cells[name][0].as_py() for name in ("block", "entity"))
+    return pa.Table.from_batches([_message(block, entity, layout)])
 
 
 def announce(layouts: pa.Table, given: pa.Table, step: Step) -> pa.Table:
-    """Send out given vectors as if the block had just solved them."""
+    """Send out a block's given vectors ``(block, id, hot, factors)`` as if it had solved them."""
+    ids, hot, values = column(given, "id"), column(given, "hot"), matrix(given, "factors", step.width)
     messages = []
+    if hot.any():
+        messages += _to_whole_trial(given["block"][0].as_py(), ids[hot], values[hot], step)
     for _, _, payload in _read(layouts.to_batches()):
-        part = column(given, "id"), matrix(given, "factors", step.width)
-        messages += _publish(_layout(payload), Vectors.join([part], step.width), step)
-    return pa.Table.from_batches(messages, _message(0, VECTORS, None).schema)
+        messages += _publish(Layout.unpack(payload), Vectors([(ids, values)], step.width), step)
+    return pa.Table.from_batches(messages, MESSAGES)
 
 
 def run_step(inbox: Iterator[pa.RecordBatch], step: Step) -> Iterator[pa.RecordBatch]:
     """Solve a block's vectors from its messages, and write the messages of the next step."""
-    parts = []
-    sums = {EQUATIONS: _EquationSums(), HELD_OUT_EQUATIONS: _EquationSums()}
-    layout = None
+    no_rows = SparseRows.of(*np.empty((5, 0), np.int64))
+    block, layout, parts = None, Layout(no_rows, no_rows, no_rows, no_rows, {}, {}), []
+    hot: dict[str, dict[int, list[np.ndarray]]] = {MOMENTS: {}, HELD_OUT_MOMENTS: {}}
     for block, kind, payload in _read(inbox):
         if kind == LAYOUT:
-            layout = _layout(payload)
+            layout = Layout.unpack(payload)
         elif kind == VECTORS:
             parts.append(payload)
-        elif kind in sums:
-            sums[kind].add(*payload)
+        elif kind in hot:
+            row_id, sums = payload
+            so_far = hot[kind].get(row_id, [0] * len(sums))
+            hot[kind][row_id] = [old + new for old, new in zip(so_far, sums, strict=True)]
         else:
             yield _message(block, kind, payload)
-    if layout is None:
+    if block is None:
         return
 
-    partners = Vectors.join(parts, step.width)
-    own = solve(layout.own, partners.of(layout.own.partners), step.ridges)
-    solved = [(layout.own.ids, layout.own.n_ratings, own), *sums[EQUATIONS].solve(step.ridges)]
-    ids, n_ratings, values = map(np.concatenate, zip(*solved, strict=True))
-    vectors = Vectors.join([(ids, values)], step.width)
+    partners = Vectors(parts, step.width)
+    parts.clear()
+    own = layout.own
+    solved = [(own.ids, own.n_ratings, solve(own, partners[own.partners], step.ridges))]
+    if hot[MOMENTS]:
+        hot_ids, _, hot_values = hot_rows = _solve_hot_rows(hot[MOMENTS], step.ridges)
+        solved.append(hot_rows)
+        if not step.is_last:
+            yield from _to_whole_trial(block, hot_ids, hot_values, step)
+    vectors = Vectors([(ids, values) for ids, _, values in solved], step.width)
 
     if step.measured:
         errors = np.zeros((len(step.ridges), len(ERROR_SUMS)))
-        errors[:, 0] = [
-            penalty * n_ratings @ np.square(values[:, columns], dtype=float).sum(axis=1)
-            for columns, penalty in step.ridges
-        ]
+        errors[:, 0] = sum(_penalties(n_ratings, values, step) for _, n_ratings, values in solved)
         if step.entity == "item":
-            errors[:, 1:] = np.hstack(
-                [
-                    squared_errors(rows, vectors.of(rows.ids), partners.of(rows.partners), step.ridges)
-                    + hot.squared_errors(vectors, step.ridges)
-                    for rows, hot in zip((layout.own, layout.own_held_out), sums.values(), strict=True)
-                ]
-            )
+            errors[:, 1:3] = _errors(own, hot[MOMENTS], vectors, partners, step)
+            errors[:, 3:] = _errors(layout.own_held_out, hot[HELD_OUT_MOMENTS], vectors, partners, step)
         yield _message(block, ERRORS, (step.iteration, errors))
     if step.keeps_vectors:
-        yield _message(block, step.entity, (ids, n_ratings, values))
+        yield from (_message(block, step.entity, part) for part in solved)
     if not step.is_last:
         yield from _publish(layout, vectors, step)
 
@@ -174,57 +177,52 @@ def error_rows(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-class _EquationSums:
-    """The equations of a block's hot rows, added up part by part as the messages stream in."""
+def _solve_hot_rows(
+    rows: dict[int, list[np.ndarray]], ridges: Sequence[Ridge]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    penalties = [ridge.penalty for ridge in ridges]
+    values = [np.concatenate(list(map(solve_moments, sums, penalties))) for sums in rows.values()]
+    n_ratings = [round(sums[0][-1, -1]) for sums in rows.values()]
+    return np.array(list(rows)), np.array(n_ratings), np.array(values, np.float32)
 
-    def __init__(self) -> None:
-        self._rows: dict[int, dict[int, Equations]] = defaultdict(dict)
 
-    def add(self, ids: np.ndarray, candidates: Sequence[tuple]) -> None:
-        for at, row_id in enumerate(ids.tolist()):
-            so_far = self._rows[row_id]
-            for candidate, fields in enumerate(candidates):
-                before = so_far.get(candidate, [0] * len(fields))
-                added = (old + new[at : at + 1] for old, new in zip(before, fields, strict=True))
-                so_far[candidate] = Equations(*added)
+def _penalties(n_ratings: np.ndarray, values: np.ndarray, step: Step) -> np.ndarray:
+    weighted = n_ratings @ np.square(values)
+    return np.array([penalty * weighted[columns].sum() for columns, penalty in step.ridges])
 
-    def solve(self, ridges: Sequence[Ridge]) -> Iterator[tuple[np.ndarray, ...]]:
-        for row_id, candidates in self._rows.items():
-            vector = [candidates[at].solve(ridge.penalty) for at, ridge in enumerate(ridges)]
-            yield np.array([row_id]), candidates[0].n_ratings, np.hstack(vector, dtype=np.float32)
 
-    def squared_errors(self, vectors: Vectors, ridges: Sequence[Ridge]) -> np.ndarray:
-        result = np.zeros((len(ridges), 2))
-        solved = vectors.of(np.array(list(self._rows), np.int64))
-        for vector, candidates in zip(solved, self._rows.values(), strict=True):
-            for at, ridge in enumerate(ridges):
-                result[at] += candidates[at].squared_error(vector[None, ridge.columns])
-        return result
+def _errors(
+    rows: SparseRows, hot: dict[int, list[np.ndarray]], own: Vectors, partners: Vectors, step: Step
+) -> np.ndarray:
+    result = squared_errors(rows, own[rows.ids], partners[rows.partners], step.ridges)
+    for vector, sums in zip(own[np.array(list(hot), np.int64)], hot.values(), strict=True):
+        result += list(map(score_moments, sums, [vector[columns] for columns, _ in step.ridges]))
+    return result
 
 
 def _publish(layout: Layout, vectors: Vectors, step: Step) -> Iterator[pa.RecordBatch]:
     for block, ids in layout.routes.items():
-        yield _message(block, VECTORS, (ids, vectors.of(ids)))
-    owed = {EQUATIONS: layout.lent}
+        yield _message(block, VECTORS, (ids, vectors[ids]))
+    owed = {MOMENTS: layout.lent}
     if step.measured and step.entity == "user":
-        owed[HELD_OUT_EQUATIONS] = layout.lent_held_out
+        owed[HELD_OUT_MOMENTS] = layout.lent_held_out
     for kind, rows in owed.items():
-        for ids, candidates in equations(rows, vectors.of(rows.partners), step.ridges):
-            for block, at in groups(np.array([layout.hot_homes[i] for i in ids.tolist()])):
-                parts = [tuple(field[at] for field in fields) for fields in candidates]
-                yield _message(block, kind, (ids[at], parts))
+        for row_id, sums in moments(rows, vectors[rows.partners], step.ridges):
+            yield _message(layout.hot_homes[row_id], kind, (row_id, sums))
 
 
-def _layout(payload: tuple) -> Layout:
-    *rows, routes, hot_homes = payload
-    return Layout(*[SparseRows(*fields) for fields in rows], routes, hot_homes)
+def _to_whole_trial(
+    home: int, ids: np.ndarray, values: np.ndarray, step: Step
+) -> Iterator[pa.RecordBatch]:
+    """Hot rows have cells nearly everywhere, and they are few."""
+    first = home - home % step.blocks_per_trial
+    for block in range(first, first + step.blocks_per_trial):
+        yield _message(block, VECTORS, (ids, values))
 
 
-def _message(block: int, kind: str, payload: object) -> pa.RecordBatch:
+def _message(block: int, kind: str, payload: tuple) -> pa.RecordBatch:
     packed = pickle.dumps(payload, pickle.HIGHEST_PROTOCOL)
-    return pa.record_batch(
-        {"block": pa.array([block], pa.int32()), "kind": [kind], "payload": [packed]}
-    )
+    return pa.record_batch([[block], [kind], [packed]], schema=MESSAGES)
 
 
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, str, tuple]]:

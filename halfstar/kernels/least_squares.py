@@ -4,6 +4,7 @@ A row is a user or an item, and its partners are those on the other side of its
 several candidate models lie side by side in one matrix, each in its own columns.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -11,9 +12,12 @@ import numpy as np
 
 from halfstar.kernels.arrays import groups
 
-# Rows are batched with others of about their length, in batches that fit the processor's cache.
+# Rows are batched with others of about their length, a few megabytes at a time.
 _LENGTH_RATIO = 1.3
-_BATCH_NUMBERS = 1 << 20
+_BATCH_NUMBERS = 1 << 21
+
+# From this many systems on, solving them in step beats calling LAPACK for each.
+_MIN_STACK = 150
 
 
 class Ridge(NamedTuple):
@@ -24,46 +28,55 @@ class Ridge(NamedTuple):
 
 
 class SparseRows(NamedTuple):
-    """Cells in row order. A cell holds the count, sum and sum of squares of a pair's ratings."""
+    """Cells in row order.
+
+    A cell holds the count and the mean of a pair's ratings, and their squared spread around it.
+    """
 
     ids: np.ndarray
     starts: np.ndarray
+    n_ratings: np.ndarray
     partners: np.ndarray
     partner_at: np.ndarray
     counts: np.ndarray
-    totals: np.ndarray
-    squares: np.ndarray
+    means: np.ndarray
+    spreads: np.ndarray
 
     @classmethod
-    def of(cls, ids, partners, counts, totals, squares) -> "SparseRows":
+    def of(cls, ids: np.ndarray, partners: np.ndarray, *cell_fields: np.ndarray) -> "SparseRows":
         order = np.lexsort((partners, ids))
         row_ids, starts = np.unique(ids[order], return_index=True)
+        starts = np.append(starts, len(order))
+        n_ratings = np.diff(np.append(0, np.cumsum(cell_fields[0][order]))[starts])
         distinct, partner_at = np.unique(partners[order], return_inverse=True)
-        cells = partner_at.astype(np.int32), counts[order], totals[order], squares[order]
-        return cls(row_ids, np.append(starts, len(order)), distinct, *cells)
-
-    @property
-    def n_ratings(self) -> np.ndarray:
-        return np.diff(np.append(0, np.cumsum(self.counts))[self.starts])
+        cells = [field[order].astype(np.float32) for field in cell_fields]
+        return cls(row_ids, starts, n_ratings, distinct, partner_at.astype(np.int32), *cells)
 
 
 def solve(rows: SparseRows, partner_vectors: np.ndarray, ridges: Sequence[Ridge]) -> np.ndarray:
-    """The vector of each row that best explains its ratings, given its partners' vectors."""
+    """The vector of each row that best explains its ratings, given its partners' vectors.
+
+    A row with fewer cells than factors is solved in its dual form, which is then the smaller one.
+    """
     solved = np.empty((len(rows.ids), partner_vectors.shape[1]), np.float32)
-    n_ratings = rows.n_ratings
     for members, cells, used in _padded_batches(rows, partner_vectors.shape[1]):
-        root = np.sqrt(rows.counts[cells])
-        targets = (rows.totals[cells] / root * used).astype(np.float32)[..., None]
+        weights = (np.sqrt(rows.counts[cells]) * used)[..., None]
+        targets = rows.means[cells][..., None] * weights
         designs = partner_vectors.take(rows.partner_at[cells], axis=0)
-        designs *= (root * used).astype(np.float32)[..., None]
+        designs *= weights
+        # numpy multiplies small matrices three times faster if they do not share their memory.
+        twins = designs.copy()
+
+        systems = []
         for columns, penalty in ridges:
-            design, ridge = designs[..., columns], penalty * n_ratings[members]
-            if design.shape[1] < design.shape[2]:
-                # With fewer ratings than factors, the dual system is the smaller one.
-                solution = design.mT @ _ridge_solve(design @ design.mT, ridge, targets)
-            else:
-                solution = _ridge_solve(design.mT @ design, ridge, design.mT @ targets)
-            solved[members, columns] = solution[..., 0]
+            x, xt = designs[..., columns], twins[..., columns].mT
+            is_dual = x.shape[1] < x.shape[2]
+            gram, target = (x @ xt, targets) if is_dual else (xt @ x, xt @ targets)
+            systems.append((gram, penalty * rows.n_ratings[members], target))
+        for (columns, _), solution in zip(ridges, _solve_together(systems), strict=True):
+            xt = twins[..., columns].mT
+            is_dual = solution.shape[1] < xt.shape[1]
+            solved[members, columns] = (xt @ solution if is_dual else solution)[..., 0]
     return solved
 
 
@@ -74,58 +87,70 @@ def squared_errors(
     result = np.zeros((len(ridges), 2))
     for members, cells, used in _padded_batches(rows, vectors.shape[1]):
         partners = partner_vectors.take(rows.partner_at[cells], axis=0)
-        counts, totals, squares = rows.counts[cells], rows.totals[cells], rows.squares[cells]
+        counts = rows.counts[cells].astype(float)
         for candidate, (columns, _) in enumerate(ridges):
-            guess = (partners[..., columns] @ vectors[members, columns, None])[..., 0].astype(float)
-            scored = used & ~np.isnan(guess)
-            errors = squares - 2 * totals * guess + counts * guess * guess
+            guesses = (partners[..., columns] @ vectors[members, columns, None])[..., 0]
+            errors = counts * np.square(rows.means[cells] - guesses) + rows.spreads[cells]
+            scored = used & ~np.isnan(errors)
             result[candidate] += errors[scored].sum(), counts[scored].sum()
     return result
 
 
-class Equations(NamedTuple):
-    """Normal equations of one candidate for some rows. Those of a row's parts simply add up."""
-
-    gram: np.ndarray
-    moments: np.ndarray
-    squares: np.ndarray
-    n_ratings: np.ndarray
-
-    def solve(self, penalty: float) -> np.ndarray:
-        return _ridge_solve(self.gram.copy(), penalty * self.n_ratings, self.moments)[..., 0]
-
-    def squared_error(self, vectors: np.ndarray) -> tuple[float, int]:
-        """The same measure as :func:`squared_errors`."""
-        x = vectors.astype(float)[..., None]
-        errors = self.squares + (x.mT @ (self.gram @ x - 2 * self.moments))[:, 0, 0]
-        scored = ~np.isnan(errors)
-        return errors[scored].sum(), self.n_ratings[scored].sum()
-
-
-def equations(
+def moments(
     rows: SparseRows, partner_vectors: np.ndarray, ridges: Sequence[Ridge]
-) -> Iterator[tuple[np.ndarray, list[Equations]]]:
-    """Batches of row ids with each candidate's equations. Partners with NaN vectors are left out."""
-    for members, cells, used in _padded_batches(rows, partner_vectors.shape[1] ** 2 // len(ridges)):
-        partners = partner_vectors.take(rows.partner_at[cells], axis=0).astype(float)
-        used = used & ~np.isnan(partners[..., 0])
-        partners[~used] = 0
-        counts, totals = rows.counts[cells] * used, rows.totals[cells][..., None]
-        squares, n_ratings = (rows.squares[cells] * used).sum(axis=1), counts.sum(axis=1)
-        designs = [partners[..., columns] for columns, _ in ridges]
-        yield (
-            rows.ids[members],
-            [
-                Equations(x.mT @ (x * counts[..., None]), x.mT @ totals, squares, n_ratings)
-                for x in designs
-            ],
-        )
-
-
-def _ridge_solve(grams: np.ndarray, ridge: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    diagonal = np.arange(grams.shape[1])
-    grams[:, diagonal, diagonal] += ridge[:, None]
-    return targets / grams if len(diagonal) == 1 else np.linalg.solve(grams, targets)
+) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each row's id and, per candidate, its sums of products of ``(*partner vector, rating, 1)``.
+
+    They are all that solving or scoring the row needs, and those of its parts simply add up.
+    Partners whose vector is NaN are left out.
+    """
+    for row_id, (start, end) in zip(rows.ids.tolist(), itertools.pairwise(rows.starts), strict=True):
+        cells = np.arange(start, end)
+        cells = cells[~np.isnan(partner_vectors[rows.partner_at[cells], 0])]
+        partners = partner_vectors.take(rows.partner_at[cells], axis=0)
+        sums = []
+        for columns, _ in ridges:
+            x = np.column_stack([partners[:, columns], rows.means[cells], np.ones(len(cells))])
+            sums.append(x.T @ (x * rows.counts[cells, None]))
+            sums[-1][-2, -2] += rows.spreads[cells].sum(dtype=float)
+        yield row_id, sums
+
+
+def solve_moments(sums: np.ndarray, penalty: float) -> np.ndarray:
+    """Like :func:`solve`, for one row and one candidate."""
+    gram, n_ratings = sums[:-2, :-2], sums[-1, -1]
+    return np.linalg.solve(gram + penalty * n_ratings * np.eye(len(gram)), sums[:-2, -2])
+
+
+def score_moments(sums: np.ndarray, vector: np.ndarray) -> tuple[float, float]:
+    """Like :func:`squared_errors`, for one row and one candidate."""
+    error = np.append(vector, [-1, 0])
+    return (0.0, 0.0) if np.isnan(vector[0]) else (error @ sums @ error, sums[-1, -1])
+
+
+def _solve_together(systems: Sequence[tuple[np.ndarray, ...]]) -> Iterator[np.ndarray]:
+    """Solve stacks of ``(gram, ridge, target)``, joining neighbouring stacks of equal size."""
+    for _, run in itertools.groupby(systems, key=lambda system: system[0].shape):
+        stacks = list(run)
+        grams, ridges, targets = map(np.concatenate, zip(*stacks, strict=True))
+        np.einsum("mii->mi", grams)[...] += ridges[:, None]
+        solver = _cholesky_solve if len(grams) >= _MIN_STACK else np.linalg.solve
+        yield from np.split(solver(grams, targets), len(stacks))
+
+
+def _cholesky_solve(grams: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Solve positive definite systems, with every operation running across the whole stack."""
+    size = grams.shape[1]
+    upper = np.empty((size, size + 1, len(grams)), grams.dtype)
+    upper[:, :size], upper[:, size] = grams.transpose(1, 2, 0), targets[..., 0].T
+    for row in range(size):
+        upper[row, row:] -= np.einsum("km,kcm->cm", upper[:row, row], upper[:row, row:])
+        upper[row, row:] /= np.sqrt(upper[row, row])
+    solution = upper[:, size]
+    for row in reversed(range(size)):
+        solution[row] /= upper[row, row]
+        solution[:row] -= upper[:row, row] * solution[row]
+    return solution.T[..., None]
 
 
 def _padded_batches(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.draws import DEFAULT_SEED, rating_fold
 from halfstar.functions.numeric import TIE_DECIMALS, dot
-from halfstar.operators.als import Factorization, FactorOptions, Outcome, rating_cells
+from halfstar.operators.als import Factorization, FactorOptions, Outcome
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import concurrently, small_table
 from halfstar.sources.versions import current_version, find_version, new_version
@@ -68,7 +68,7 @@ class FactorModel:
             lambda: Lookup.measure(self.items.select("item_id"), "item_id"),
         )
         usable = attach(attach(ratings, users, how="anti"), items, how="semi")
-        return Factorization(_cells(usable), [self.options]).solve_users(self.items)
+        return Factorization(usable, [self.options]).solve_users(self.items)
 
     def with_users(self, new_users: DataFrame) -> "FactorModel":
         """The model with more users and all its other vectors unchanged."""
@@ -131,7 +131,7 @@ def fit_factors(
     seed: int = DEFAULT_SEED,
 ) -> FactorModel:
     """Learn a vector for every user and every item of ``(user_id, item_id, rating)`` rows."""
-    problem = Factorization(_cells(ratings), [options])
+    problem = Factorization(ratings, [options])
     outcome = problem.alternate(problem.random_start(seed), range(1, n_iterations + 1))
     return _model(options, outcome)
 
@@ -154,8 +154,7 @@ def tune_factors(
         return FactorOptions(options.n_factors, penalty, penalty)
 
     candidates = sorted(set(map(balanced, grid)))
-    cells = rating_cells(ratings, rating_fold(n_folds, seed).alias("held_out_in"))
-    problem = Factorization(cells, candidates, n_trials=n_folds)
+    problem = Factorization(ratings, candidates, n_folds, held_out_in=rating_fold(n_folds, seed))
     outcome = problem.alternate(
         problem.random_start(seed),
         range(1, n_iterations + 1),
@@ -196,8 +195,9 @@ def train_with_curve(
         raise ValueError(f"{path} holds a run with other options: {saved.facts['options']}")
 
     if len(curve) < n_iterations:
-        cells = _cells(train).unionByName(_cells(holdout, held_out_in=0))
-        problem = Factorization(cells, [options])
+        triple = ["user_id", "item_id", "rating"]
+        both = train.select(*triple, F.lit(None).alias("trial")).union(holdout.select(*triple, F.lit(0)))
+        problem = Factorization(both, [options], held_out_in=F.col("trial"))
         items = FactorModel.load(spark, path).items if saved else problem.random_start(seed)
         while iterations := range(len(curve) + 1, n_iterations + 1)[:iterations_per_save]:
             outcome = problem.alternate(items, iterations, measured=iterations)
@@ -206,9 +206,5 @@ def train_with_curve(
     return small_table(spark, curve[:n_iterations], _CURVE_SCHEMA)
 
 
-def _cells(ratings: DataFrame, held_out_in: int | None = None) -> DataFrame:
-    return rating_cells(ratings).withColumn("held_out_in", F.lit(held_out_in).cast("int"))
-
-
 def _model(options: FactorOptions, outcome: Outcome) -> FactorModel:
     return FactorModel(options, outcome.vectors("user"), outcome.vectors("item"))

@@ -4,44 +4,36 @@ It minimizes the same objective as ``pyspark.ml.recommendation.ALS``. That estim
 ratings of an item in one task, needs 32-bit ids, cannot continue from saved vectors and trains one
 candidate at a time, and the jobs here need the opposite on all four counts.
 
-Users and items are hashed into blocks of bounded size. Half an iteration is one shuffle: each
-block receives the vectors of its partners, solves its own, and addresses them to the blocks that
-need them next. The cells of a hot row are not gathered. They stay with their partners, whose
-blocks send the row's home a partial sum of its normal equations, so the result is exact and no
-task grows with the row.
+Users and items are hashed into blocks of bounded size, one per partition. Half an iteration is one
+shuffle: each block receives the vectors of its partners, solves its own, and addresses them to the
+blocks that need them next. The cells of a hot row are not gathered. They stay with their partners,
+whose blocks send the row's home a partial sum of its normal equations, so the result is exact and
+no task grows with the row.
 """
 
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.draws import uniform
-from halfstar.kernels.als_blocks import (
-    ERROR_SUMS,
-    ERRORS,
-    MESSAGE_SCHEMA,
-    Step,
-    announce,
-    error_rows,
-    lay_out,
-    run_step,
-    vector_rows,
-)
+from halfstar.kernels import als_blocks
+from halfstar.kernels.als_blocks import Step, announce
 from halfstar.kernels.least_squares import Ridge
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.session import concurrently, materialize, shuffle_partitions
+from halfstar.operators.profile import entity_totals
+from halfstar.session import concurrently, materialize
 
 # A block is sized so that the vectors it receives, at most one per cell, stay within 256 MB.
 MAX_BLOCK_CELLS = 2_000_000
 MAX_BLOCK_NUMBERS = 64_000_000
-MIN_BLOCK_CELLS = 2_000
+MIN_BLOCK_NUMBERS = 100_000
 
 # A row is hot if it would fill more than this share of an average block.
 HOT_SHARE = 1 / 8
@@ -49,7 +41,8 @@ HOT_SHARE = 1 / 8
 START_NOISE = 0.5
 STEPS_PER_CHECKPOINT = 10
 
-_OTHER = {"user": "item", "item": "user"}
+_SIDES = ("user", "item")
+_MESSAGES = from_arrow_schema(als_blocks.MESSAGES)
 
 
 class FactorOptions(NamedTuple):
@@ -60,14 +53,6 @@ class FactorOptions(NamedTuple):
     item_penalty: float
 
 
-def rating_cells(ratings: DataFrame, *more_keys: Column | str) -> DataFrame:
-    """Sum up the ratings of each pair, so that repeats weigh in full but take one cell."""
-    rating = F.col("rating")
-    return ratings.groupBy("user_id", "item_id", *more_keys).agg(
-        F.count("*").alias("n"), F.sum(rating).alias("total"), F.sum(rating * rating).alias("squares")
-    )
-
-
 @dataclass(frozen=True)
 class Outcome:
     """The stored results of some steps."""
@@ -78,7 +63,7 @@ class Outcome:
     def vectors(self, entity: str) -> DataFrame:
         """``(<entity>_id, n, factors)`` after the last iteration."""
         packed = self.messages.where(F.col("kind") == entity)
-        rows = packed.mapInArrow(vector_rows, "id long, n long, factors array<float>")
+        rows = packed.mapInArrow(als_blocks.vector_rows, "id long, n long, factors array<float>")
         return rows.withColumnRenamed("id", f"{entity}_id")
 
     def errors(self) -> DataFrame:
@@ -87,11 +72,11 @@ class Outcome:
         def root_mean(squares: str, n: str) -> Column:
             return F.sqrt(F.try_divide(F.greatest(F.sum(squares), F.lit(0.0)), F.sum(n)))
 
-        sums = ", ".join(f"{name} double" for name in ERROR_SUMS)
+        sums = ", ".join(f"{name} double" for name in als_blocks.ERROR_SUMS)
         trial = F.floor(F.col("block") / self.blocks_per_trial).alias("trial")
         return (
-            self.messages.where(F.col("kind") == ERRORS)
-            .mapInArrow(error_rows, f"block int, iteration int, candidate int, {sums}")
+            self.messages.where(F.col("kind") == als_blocks.ERRORS)
+            .mapInArrow(als_blocks.error_rows, f"block int, iteration int, candidate int, {sums}")
             .groupBy(trial, "iteration", "candidate")
             .agg(
                 (F.sum("train_squares") + F.sum("penalty")).alias("objective"),
@@ -103,60 +88,55 @@ class Outcome:
 
 
 class Factorization:
-    """A matrix laid out in blocks, on which any number of candidates train in the same shuffles.
+    """Ratings ``(user_id, item_id, rating)``, laid out in blocks for training.
 
-    ``cells`` come from :func:`rating_cells` and carry ``held_out_in``: the trial, if any, that
-    scores the cell instead of learning from it. Trials are independent copies of the problem, such
-    as the folds of a cross-validation.
+    All candidates and all trials share the same shuffles. Trials are independent copies of the
+    problem, such as the folds of a cross-validation. ``held_out_in`` gives the trial, if any, that
+    scores a rating instead of learning from it.
     """
 
     def __init__(
-        self, cells: DataFrame, candidates: Sequence[FactorOptions], n_trials: int = 1
+        self,
+        ratings: DataFrame,
+        candidates: Sequence[FactorOptions],
+        n_trials: int = 1,
+        held_out_in: Column | None = None,
     ) -> None:
-        if any(min(options) <= 0 for options in candidates):
+        if not candidates or any(min(options) <= 0 for options in candidates):
             raise ValueError(f"factor counts and penalties must be positive: {candidates}")
-        self._spark = spark = cells.sparkSession
+        self._spark = ratings.sparkSession
         self._candidates = candidates
         self._n_trials = n_trials
 
-        cells = materialize(cells)
-        sizes = concurrently(spark, *[partial(_row_sizes, cells, entity) for entity in _OTHER])
-        self._items = sizes[1].select("item_id")
-        n_cells, self._mean = sizes[1].agg(
-            F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum("total") / F.sum("n"))
-        ).first()
-        self._blocks_per_trial = self._count_blocks(n_cells)
-        self._n_partitions = min(
-            n_trials * self._blocks_per_trial,
-            max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism),
+        self._totals = materialize(entity_totals(ratings))
+        n = F.col("n")
+        self._n_ratings, self._mean = (
+            self._rows("item")
+            .agg(F.zeroifnull(F.sum(n)), F.zeroifnull(F.sum(n * F.col("mean_rating")) / F.sum(n)))
+            .first()
         )
-
-        def hot_rows(entity: str, size: DataFrame) -> Lookup:
-            hot = size.where(F.col("count") > HOT_SHARE * n_cells / self._blocks_per_trial)
-            at_most = math.ceil(self._blocks_per_trial / HOT_SHARE)
-            return Lookup(hot, (f"{entity}_id",), at_most).select(F.lit(1).alias(f"{entity}_hot"))
-
-        flagged = attach(cells, *map(hot_rows, _OTHER, sizes))
-        layouts = concurrently(spark, *[partial(self._lay_out, flagged, e) for e in _OTHER])
-        self._layouts = dict(zip(_OTHER, layouts, strict=True))
+        self._blocks_per_trial = self._count_blocks()
+        self._layouts = self._lay_out(ratings.withColumn("held_out_in", F.lit(held_out_in)))
 
     def random_start(self, seed: int) -> DataFrame:
         """``(item_id, factors)`` to begin with.
 
         The first factor starts out carrying the mean, shared between the two sides in the ratio
-        that their penalties favour. Training would otherwise spend most iterations on that.
+        that their penalties favour. Training would otherwise spend many iterations on that.
         """
 
         def vector(options: FactorOptions) -> Column:
-            def factor(k: Column) -> Column:
-                noise = START_NOISE * (uniform(seed, "item_id", k) - 0.5)
-                return scale * (noise + F.when(k == 1, math.sqrt(abs(self._mean))).otherwise(0.0))
-
             scale = (options.user_penalty / options.item_penalty) ** 0.25
-            return F.transform(F.sequence(F.lit(1), F.lit(options.n_factors)), factor)
+            return F.transform(F.slice("drawn", 1, options.n_factors), lambda x: scale * x)
+
+        def draw(k: Column) -> Column:
+            level = F.when(k == 1, math.sqrt(abs(self._mean))).otherwise(0.0)
+            return level + START_NOISE * (uniform(seed, "item_id", k) - 0.5)
 
+        positions = F.sequence(F.lit(1), F.lit(max(self._candidates).n_factors))
         factors = F.concat(*map(vector, self._candidates)).cast("array<float>")
-        return self._items.select("item_id", factors.alias("factors"))
+        drawn = self._rows("item").withColumn("drawn", F.transform(positions, draw))
+        return drawn.select("item_id", factors.alias("factors"))
 
     def alternate(
         self,
@@ -166,81 +146,103 @@ class Factorization:
         keep_vectors: bool = True,
     ) -> Outcome:
         """Run the numbered iterations, each solving all users and then all items."""
+        if not iterations:
+            raise ValueError("training needs at least one iteration")
         steps = [
-            Step(
+            self._step(
                 entity,
-                iteration,
-                self._ridges(entity),
+                iteration=iteration,
                 measured=iteration in measured,
                 keeps_vectors=keep_vectors and iteration == iterations[-1],
+                is_last=iteration == iterations[-1] and entity == "item",
             )
-            for iteration, entity in itertools.product(iterations, ("user", "item"))
+            for iteration, entity in itertools.product(iterations, _SIDES)
         ]
         return self._run(item_vectors, steps)
 
     def solve_users(self, item_vectors: DataFrame) -> DataFrame:
         """``(user_id, n, factors)``: the best user vectors for item vectors that stay fixed."""
-        step = Step("user", 1, self._ridges("user"), keeps_vectors=True)
+        step = self._step("user", keeps_vectors=True, is_last=True)
         return self._run(item_vectors, [step]).vectors("user")
 
     def _run(self, item_vectors: DataFrame, steps: Sequence[Step]) -> Outcome:
         messages = self._announce(item_vectors)
         for number, step in enumerate(steps, start=1):
-            is_last = number == len(steps)
-            messages = self._step(messages, step._replace(is_last=is_last))
-            if is_last or number % STEPS_PER_CHECKPOINT == 0:
+            inboxes = self._by_block(self._layouts[step.entity].union(messages))
+            messages = inboxes.mapInArrow(partial(als_blocks.run_step, step=step), _MESSAGES)
+            if step.is_last or number % STEPS_PER_CHECKPOINT == 0:
                 messages = materialize(messages)
         return Outcome(messages, self._blocks_per_trial)
 
-    def _step(self, messages: DataFrame, step: Step) -> DataFrame:
-        def run(inbox: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return run_step(inbox, step)
-
-        inboxes = self._by_block(self._layouts[step.entity].unionByName(messages))
-        return inboxes.applyInArrow(run, MESSAGE_SCHEMA)
-
     def _announce(self, item_vectors: DataFrame) -> DataFrame:
-        step = Step("item", 0, self._ridges("item"))
-        given = self._in_every_trial(item_vectors).select(
-            self._block("item").alias("block"), F.col("item_id").alias("id"), "factors"
+        step = self._step("item")
+        given = self._in_every_trial(attach(item_vectors, self._hot_rows("item"))).select(
+            self._block("item").alias("block"),
+            F.col("item_id").alias("id"),
+            F.col("item_hot").isNotNull().alias("hot"),
+            "factors",
         )
-        both = self._by_block(self._layouts["item"]).cogroup(self._by_block(given))
-        return both.applyInArrow(lambda layout, own: announce(layout, own, step), MESSAGE_SCHEMA)
-
-    def _lay_out(self, flagged: DataFrame, entity: str) -> DataFrame:
-        other = _OTHER[entity]
-        cells = self._in_every_trial(flagged).select(
-            self._block(entity).alias("block"),
-            self._block(other).alias("partner_block"),
-            F.col(f"{entity}_id").alias("id"),
-            F.col(f"{entity}_hot").isNotNull().alias("hot"),
-            F.col(f"{other}_hot").isNotNull().alias("partner_hot"),
-            F.col(f"{other}_id").alias("partner"),
-            F.col("held_out_in").eqNullSafe(F.col("trial")).alias("held_out"),
+        layouts, given = (self._by_block(t).groupBy("block") for t in (self._layouts["item"], given))
+        return layouts.cogroup(given).applyInArrow(lambda a, b: announce(a, b, step), _MESSAGES)
+
+    def _lay_out(self, ratings: DataFrame) -> dict[str, DataFrame]:
+        """Each side's layout messages. The repeats of a pair weigh in full but take one cell."""
+
+        def seen_from(entity: str, other: str) -> Column:
+            return F.struct(
+                F.lit(entity).alias("entity"),
+                self._block(entity).alias("block"),
+                self._block(other).alias("partner_block"),
+                F.col(f"{entity}_id").alias("id"),
+                F.col(f"{other}_id").alias("partner"),
+                F.isnotnull(f"{entity}_hot").alias("hot"),
+                F.isnotnull(f"{other}_hot").alias("partner_hot"),
+            )
+
+        cells = ratings.groupBy("user_id", "item_id", "held_out_in").agg(
+            F.count("*").alias("n"),
+            F.avg("rating").alias("mean"),
+            (F.count("*") * F.var_pop("rating")).alias("spread"),
+        )
+        placed = self._in_every_trial(attach(cells, *map(self._hot_rows, _SIDES))).select(
+            F.inline(F.array(seen_from("user", "item"), seen_from("item", "user"))),
+            F.equal_null("held_out_in", "trial").alias("held_out"),
             "n",
-            "total",
-            "squares",
+            "mean",
+            "spread",
         )
-        # Of the cells that stay with their partners, a hot row only needs to know where they are.
-        stays_away = F.col("hot") & ~F.col("partner_hot")
-        addresses = cells.where(stays_away).select(cells.columns[:5]).distinct()
-        at_home = cells.where(~stays_away).unionByName(addresses, allowMissingColumns=True)
-        blocks = self._by_block(at_home.fillna(0).fillna(False))
-        return materialize(blocks.applyInArrow(lay_out, MESSAGE_SCHEMA))
-
-    def _count_blocks(self, n_cells: int) -> int:
-        width = sum(options.n_factors for options in self._candidates)
-        to_fit_memory = math.ceil(n_cells / min(MAX_BLOCK_CELLS, MAX_BLOCK_NUMBERS / width))
+        blocks = self._by_block(placed.where("partner_hot or not hot")).groupBy("block", "entity")
+        both = materialize(blocks.applyInArrow(als_blocks.lay_out, _MESSAGES))
+
+        def side(entity: str) -> DataFrame:
+            own = both.where(F.col("kind") == entity)
+            return materialize(own.withColumn("kind", F.lit(als_blocks.LAYOUT)))
+
+        layouts = concurrently(self._spark, *[partial(side, entity) for entity in _SIDES])
+        return dict(zip(_SIDES, layouts, strict=True))
+
+    def _rows(self, entity: str) -> DataFrame:
+        return self._totals.where(F.col("entity") == entity).withColumnRenamed("id", f"{entity}_id")
+
+    def _hot_rows(self, entity: str) -> Lookup:
+        at_most = math.ceil(self._blocks_per_trial / HOT_SHARE)
+        hot = self._rows(entity).where(F.col("n") > self._n_ratings / at_most)
+        return Lookup(hot, (f"{entity}_id",), at_most).select(F.lit(True).alias(f"{entity}_hot"))
+
+    def _count_blocks(self) -> int:
+        numbers = self._n_ratings * sum(options.n_factors for options in self._candidates)
+        to_fit_memory = max(self._n_ratings / MAX_BLOCK_CELLS, numbers / MAX_BLOCK_NUMBERS)
         cores = self._spark.sparkContext.defaultParallelism
-        to_fill_cores = min(cores, 2 * cores // self._n_trials, n_cells // MIN_BLOCK_CELLS)
-        return max(to_fit_memory, to_fill_cores, 1)
+        to_fill_cores = min(cores, 2 * cores // self._n_trials, numbers // MIN_BLOCK_NUMBERS)
+        return max(math.ceil(to_fit_memory), to_fill_cores, 1)
 
-    def _ridges(self, entity: str) -> list[Ridge]:
+    def _step(self, entity: str, **details: int | bool) -> Step:
         ends = itertools.accumulate(options.n_factors for options in self._candidates)
-        return [
+        ridges = [
             Ridge(slice(end - options.n_factors, end), getattr(options, f"{entity}_penalty"))
             for options, end in zip(self._candidates, ends, strict=True)
         ]
+        return Step(entity, ridges, self._blocks_per_trial, **details)
 
     def _in_every_trial(self, table: DataFrame) -> DataFrame:
         return table.withColumn("trial", F.explode(F.lit(list(range(self._n_trials)))))
@@ -249,10 +251,5 @@ class Factorization:
         within_trial = F.pmod(F.xxhash64(f"{entity}_id"), self._blocks_per_trial)
         return (F.col("trial") * self._blocks_per_trial + within_trial).cast("int")
 
-    def _by_block(self, table: DataFrame) -> GroupedData:
-        return table.repartitionById(self._n_partitions, "block").groupBy("block")
-
-
-def _row_sizes(cells: DataFrame, entity: str) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("n", "total")]
-    return materialize(cells.groupBy(f"{entity}_id").agg(F.count("*").alias("count"), *sums))
+    def _by_block(self, table: DataFrame) -> DataFrame:
+        return table.repartitionById(self._n_trials * self._blocks_per_trial, "block")

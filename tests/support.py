@@ -1,19 +1,57 @@
 """Helpers for building small inputs and for comparing results."""
 
+import contextlib
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from halfstar.session import build_session, small_table
 from halfstar.sources.tables import SCHEMAS
 
 
+def small_session() -> SparkSession:
+    """A local session, set up for many short jobs on few rows."""
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    spark = build_session("local[4]", settings)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def ratings_table(spark: SparkSession, triples: Iterable[Sequence]) -> DataFrame:
+    """Ratings from ``(user_id, item_id, rating)`` triples, numbered from 1."""
+    rows = [(number, *triple) for number, triple in enumerate(triples, start=1)]
+    return small_table(spark, rows, "rating_id long, user_id long, item_id long, rating double")
+
+
 def sample_folder(scale: str) -> str:
     """The folder of sample tables at a scale, such as ``sf0.001``."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -46,6 +84,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement over the input tables."""
+    return connect(data_dir).sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns and the rows that the statement gives."""
     expected = connect(data_dir).sql(sql)
@@ -61,6 +104,32 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence], tolerance: floa
         assert all(_same(a, b, tolerance) for a, b in zip(row, other, strict=True)), (row, other)
 
 
+def vectors_by_id(table: DataFrame) -> dict[int, np.ndarray]:
+    """The vectors in a table's last column, by the id in its first."""
+    return {row[0]: np.array(row[-1]) for row in table.collect()}
+
+
+def best_vectors(
+    triples: Iterable[tuple[int, int, float]], partners: Mapping[int, np.ndarray], penalty: float
+) -> dict[int, np.ndarray]:
+    """One ridge regression per id, over its ``(id, partner, rating)`` triples."""
+    by_id = defaultdict(list)
+    for own, partner, rating in triples:
+        by_id[own].append([*partners[partner], rating])
+    solved = {}
+    for own, rows in by_id.items():
+        x, y = np.array(rows)[:, :-1], np.array(rows)[:, -1]
+        solved[own] = np.linalg.solve(x.T @ x + penalty * len(y) * np.eye(x.shape[1]), x.T @ y)
+    return solved
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _same(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and b is not None:
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
