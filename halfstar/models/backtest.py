@@ -1,90 +1,90 @@
 """Testing the effects model against time: it may only learn from what came before."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.numeric import rmse, shrunken_mean
+from halfstar.functions.numeric import rmse
 from halfstar.models.effects import STANDARD_PENALTIES, Penalties
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import HotKeys, Lookup, attach
 from halfstar.operators.ordering import totals_before
-from halfstar.session import concurrently, materialize
+from halfstar.session import concurrently, small_table
+
+YEARS_PER_PASS = 24
+
+_YEARLY_SCHEMA = (
+    "rating_year int, n_history long, n long, n_warm long, rmse double, warm_rmse double"
+)
+
+
+class _Year(NamedTuple):
+    """A year to be scored, with the number and the mean of all ratings before it."""
+
+    number: int
+    n_history: int
+    mu: float
 
 
 def backtest_by_year(ratings: DataFrame, penalties: Penalties = STANDARD_PENALTIES) -> DataFrame:
-    """Fit on all earlier years and score each year in turn; all years share the same passes.
+    """Fit on all earlier years and score each year in turn.
 
     ``rmse`` takes unknown effects as zero. ``warm_rmse`` covers the rows with both effects.
     """
     rows = ratings.where(F.col("rated_at").isNotNull()).select(
         "user_id", "item_id", "rating", F.year("rated_at").alias("rating_year")
     )
-    (years, items), user_years = concurrently(
-        ratings.sparkSession,
-        lambda: _item_effects_by_year(rows, penalties.item),
-        lambda: _years_of_returning_users(rows),
+    years, n_history, total = [], 0, 0.0
+    calendar = rows.groupBy("rating_year").agg(F.count("*"), F.sum("rating")).collect()
+    for number, n, own_total in sorted(calendar):
+        if n_history:
+            years.append(_Year(number, n_history, total / n_history))
+        n_history, total = n_history + n, total + own_total
+
+    scored = small_table(ratings.sparkSession, [], _YEARLY_SCHEMA)
+    for first in range(0, len(years), YEARS_PER_PASS):
+        scored = scored.union(_score_years(rows, years[first : first + YEARS_PER_PASS], penalties))
+    return scored
+
+
+def _score_years(rows: DataFrame, years: Sequence[_Year], penalties: Penalties) -> DataFrame:
+    """Fit for several years in the passes of one fit: an effect is an array with one per year."""
+
+    def effects(left_over: str, penalty: float) -> Column:
+        terms = [
+            f"sum({left_over.format(at=at)} - {year.mu}D) filter (where rating_year < {year.number})"
+            f" / (count_if(rating_year < {year.number}) + {penalty}D)"
+            for at, year in enumerate(years)
+        ]
+        return F.expr(f"array({', '.join(terms)})")
+
+    by_item = rows.groupBy("item_id").agg(effects("rating", penalties.item).alias("b_i"))
+    items = Lookup.build(by_item, "item_id")
+    hot_keys = HotKeys(rows)
+    by_user = attach(rows, items, hot_keys=hot_keys).groupBy("user_id").agg(
+        effects("rating - b_i[{at}]", penalties.user).alias("b_u"),
+        (F.max("rating_year") > F.min("rating_year")).alias("came_back"),
     )
+    users = Lookup.build(by_user.where("came_back").drop("came_back"), "user_id")
 
-    # A rating shapes its user's effect only in the later years in which that user is scored.
-    history = (
-        attach(rows, user_years, how="inner")
-        .withColumnRenamed("rating_year", "own_year")
-        .withColumn("rating_year", F.explode("active_years"))
-        .where(F.col("own_year") < F.col("rating_year"))
-        .select(*rows.columns)
-    )
-    left_over = F.col("rating") - F.col("mu") - F.col("b_i")
-    user_effects = (
-        attach(history, years, items)
-        .groupBy("user_id", "rating_year")
-        .agg(shrunken_mean(left_over, penalties.user).alias("b_u"))
+    calendar = small_table(
+        rows.sparkSession,
+        [(at, *year) for at, year in enumerate(years)],
+        "at int, rating_year int, n_history long, mu double",
     )
-    users = Lookup.build(user_effects, "user_id", "rating_year")
-
+    scored = rows.join(F.broadcast(calendar), "rating_year")
+    for lookup, effect in ((items, "b_i"), (users, "b_u")):
+        scored = attach(scored, lookup, hot_keys=hot_keys).withColumn(effect, F.get(effect, "at"))
     warm_prediction = F.col("mu") + F.col("b_i") + F.col("b_u")
-    return (
-        attach(attach(rows, years, how="inner"), items, users)
-        .groupBy("rating_year", "n_history")
-        .agg(
-            F.count("*").alias("n"),
-            F.count(warm_prediction).alias("n_warm"),
-            rmse(F.col("mu") + F.zeroifnull("b_i") + F.zeroifnull("b_u")).alias("rmse"),
-            rmse(warm_prediction).alias("warm_rmse"),
-        )
+    return scored.groupBy("rating_year", "n_history").agg(
+        F.count("*").alias("n"),
+        F.count(warm_prediction).alias("n_warm"),
+        rmse(F.col("mu") + F.zeroifnull("b_i") + F.zeroifnull("b_u")).alias("rmse"),
+        rmse(warm_prediction).alias("warm_rmse"),
     )
 
 
-def _item_effects_by_year(rows: DataFrame, penalty: float) -> tuple[Lookup, Lookup]:
-    """The mean, and the item effects, as they stood at the start of each year but the first.
-
-    Windows and lists here hold one entry per calendar year.
-    """
-    totals = materialize(
-        rows.groupBy("item_id", "rating_year").agg(
-            F.count("*").alias("n"), F.sum("rating").alias("total")
-        )
-    )
-    earlier = Window.orderBy("rating_year").rowsBetween(Window.unboundedPreceding, -1)
-    n_history = F.sum(F.sum("n")).over(earlier)
-    mu = F.sum(F.sum("total")).over(earlier) / n_history
-    by_year = totals.groupBy("rating_year").agg(n_history.alias("n_history"), mu.alias("mu"))
-    years = Lookup.build(by_year.dropna(), "rating_year")
-
-    scored_years = years.table.agg(F.collect_list("rating_year")).first()[0]
-    history = (
-        totals.withColumnRenamed("rating_year", "own_year")
-        .withColumn("rating_year", F.explode(F.lit(scored_years).cast("array<int>")))
-        .where(F.col("own_year") < F.col("rating_year"))
-    )
-    b_i = F.sum(F.col("total") - F.col("n") * F.col("mu")) / (F.sum("n") + penalty)
-    effects = attach(history, years).groupBy("item_id", "rating_year").agg(b_i.alias("b_i"))
-    return years, Lookup.build(effects, "item_id", "rating_year")
-
-
-def _years_of_returning_users(rows: DataFrame) -> Lookup:
-    active = rows.groupBy("user_id").agg(F.collect_set("rating_year").alias("active_years"))
-    return Lookup.build(active.where(F.size("active_years") > 1), "user_id")
-
-
 def replay(ratings: DataFrame, item_penalty: float = STANDARD_PENALTIES.item) -> DataFrame:
     """Predict each dated rating from the mean and the item effect of all strictly earlier ones."""
     rows = ratings.where(F.col("rated_at").isNotNull()).select(

@@ -73,10 +73,7 @@ class _System:
         return self._per_user(state, "direction", F.col("direction")).select("b_u")
 
     def with_user_pull(self, state: DataFrame, users: Lookup) -> DataFrame:
-        """Set ``pull``, the sum of ``b_u`` over each item's ratings.
-
-        A join would square Spark's size estimate in every iteration, so this is a union.
-        """
+        """Set ``pull``, the sum of ``b_u`` over each item's ratings, in a single shuffle."""
         pulls = attach(self._ratings, users, hot_keys=self._hot_keys)
         pulls = pulls.select("item_id", F.col("b_u").alias("pull"))
         stacked = state.drop("pull").unionByName(pulls, allowMissingColumns=True)

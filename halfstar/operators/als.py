@@ -28,7 +28,7 @@ from halfstar.kernels.als_blocks import Step, announce
 from halfstar.kernels.least_squares import Ridge
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.profile import entity_totals
-from halfstar.session import concurrently, materialize
+from halfstar.session import checkpoint, concurrently, materialize
 
 # A block is sized so that the vectors it receives, at most one per cell, stay within 256 MB.
 MAX_BLOCK_CELLS = 2_000_000
@@ -171,7 +171,7 @@ class Factorization:
             inboxes = self._by_block(self._layouts[step.entity].union(messages))
             messages = inboxes.mapInArrow(partial(als_blocks.run_step, step=step), _MESSAGES)
             if step.is_last or number % STEPS_PER_CHECKPOINT == 0:
-                messages = materialize(messages)
+                messages = checkpoint(messages)
         return Outcome(messages, self._blocks_per_trial)
 
     def _announce(self, item_vectors: DataFrame) -> DataFrame:
@@ -212,11 +212,11 @@ class Factorization:
             "spread",
         )
         blocks = self._by_block(placed.where("partner_hot or not hot")).groupBy("block", "entity")
-        both = materialize(blocks.applyInArrow(als_blocks.lay_out, _MESSAGES))
+        both = checkpoint(blocks.applyInArrow(als_blocks.lay_out, _MESSAGES))
 
         def side(entity: str) -> DataFrame:
             own = both.where(F.col("kind") == entity)
-            return materialize(own.withColumn("kind", F.lit(als_blocks.LAYOUT)))
+            return checkpoint(own.withColumn("kind", F.lit(als_blocks.LAYOUT)))
 
         layouts = concurrently(self._spark, *[partial(side, entity) for entity in _SIDES])
         return dict(zip(_SIDES, layouts, strict=True))

@@ -18,6 +18,9 @@ from halfstar.session import materialize, shuffle_partitions, small_table
 # Splitting stops at a thousandth of the rows per task; adaptive execution evens out the rest.
 MAX_HOT_KEYS = 1000
 
+# A task's share of a shuffled lookup is hashed up to this size, which spares sorting the rows.
+MAX_HASHED_BYTES = 64 * 1024**2
+
 _WORD_BYTES = 8
 
 
@@ -46,10 +49,14 @@ class Lookup:
         """Keep the keys and the given columns. New columns must be of fixed width."""
         return replace(self, table=self.table.select(*self.keys, *columns))
 
+    @property
+    def n_bytes(self) -> int:
+        """The size of the rows in memory."""
+        return self.n_rows * _WORD_BYTES * (len(self.table.columns) + 1) + self.variable_bytes
+
     @property
     def fits_broadcast(self) -> bool:
-        fixed_bytes = self.n_rows * _WORD_BYTES * (len(self.table.columns) + 1)
-        return fixed_bytes + self.variable_bytes <= broadcast_limit(self.table.sparkSession)
+        return self.n_bytes <= broadcast_limit(self.table.sparkSession)
 
 
 class HotKeys:
@@ -114,7 +121,9 @@ def _sharded_join(rows: DataFrame, lookup: Lookup, shards: DataFrame, how: str)
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
     left = with_shard_count(rows).withColumn("_shard", shard).drop("_shards")
     right = with_shard_count(lookup.table).withColumn("_shard", every_shard).drop("_shards")
-    return left.join(right.hint("merge"), [*lookup.keys, "_shard"], how).drop("_shard")
+    per_task = lookup.n_bytes / shuffle_partitions(rows.sparkSession)
+    strategy = "shuffle_hash" if per_task <= MAX_HASHED_BYTES else "merge"
+    return left.join(right.hint(strategy), [*lookup.keys, "_shard"], how).drop("_shard")
 
 
 def _variable_bytes(value: Column, data_type: DataType) -> Column:

@@ -50,14 +50,19 @@ def _lanczos(
         F.sequence(F.lit(1), F.lit(width)),
         lambda at: (uniform(seed, "item_id", at) - 0.5) * F.sqrt("squares"),
     )
-    state = items.select("item_id", F.array().cast("array<double>").alias("basis"), draws.alias("block"))
+    no_basis = F.array().cast("array<double>")
+    state = items.select("item_id", no_basis.alias("basis"), draws.alias("block"))
     projected, values = np.zeros((0, 0)), np.zeros(k)
     for _ in range(MAX_ITERATIONS):
         state = materialize(state)
         block = state.selectExpr("item_id", *[f"block[{at}] as {x}" for at, x in enumerate(names)])
         per_user = materialize(matrix.times(Lookup(block, ("item_id",), n_items)))
         image = matrix.times(Lookup(per_user, ("user_id",), n_users))
-        state = materialize(_beside(state, image.select("item_id", F.array(*names).alias("image"))))
+        state = materialize(
+            state.join(image.hint("merge"), "item_id").select(
+                "item_id", F.concat("basis", "block").alias("basis"), F.array(*names).alias("image")
+            )
+        )
 
         size = len(projected) + width
         both = F.concat("basis", "image")
@@ -83,19 +88,6 @@ def _lanczos(
     raise RuntimeError(f"the singular values did not settle in {MAX_ITERATIONS} iterations")
 
 
-def _beside(state: DataFrame, image: DataFrame) -> DataFrame:
-    """``(item_id, basis, image)``, with the current block added to the basis.
-
-    A join would square Spark's size estimate in every iteration, until planning drowns in digits.
-    """
-    grown = state.select("item_id", F.concat("basis", "block").alias("basis"))
-    return (
-        grown.unionByName(image, allowMissingColumns=True)
-        .groupBy("item_id")
-        .agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("basis", "image")])
-    )
-
-
 def _whitening(overlaps: np.ndarray) -> np.ndarray:
     """Combinations of the basis that are orthonormal, without directions that are only noise."""
     lengths = np.sqrt(overlaps.diagonal().clip(_NOISE * overlaps.max()))

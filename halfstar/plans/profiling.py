@@ -112,23 +112,33 @@ def report_tables(train: DataFrame, dev: DataFrame) -> dict[str, DataFrame]:
     Two things look beyond the training set: the summary's ``n_ratings`` counts all of ``dev``, and
     the outlier tables list every title and rating value that ``dev`` has for their entries.
     """
-    totals, model, n_ratings, distribution = concurrently(
-        train.sparkSession,
-        lambda: _stored_totals(train),
-        lambda: fit_effects(train, NO_PENALTIES),
-        dev.count,
-        lambda: profile.distribution(train),
-    )
-    return {
-        "summary": profile.summarize(train).withColumn("n_ratings", F.lit(n_ratings).cast("long")),
-        "preview": profile.preview(train),
-        "rating_distribution": distribution,
-        "activity_histograms": profile.activity_histogram(totals),
-        "mean_histograms": profile.mean_histogram(totals),
-        "deviation_histograms": profile.deviation_histogram(totals),
-        "top_items": highest_items(model.items.table, dev),
-        "bottom_users": lowest_users(model.users.table, dev),
-    }
+    numbers = materialize(train.select("user_id", "item_id", "rating"))
+
+    def histograms() -> dict[str, DataFrame]:
+        totals = _stored_totals(numbers)
+        return {
+            "activity_histograms": profile.activity_histogram(totals),
+            "mean_histograms": profile.mean_histogram(totals),
+            "deviation_histograms": profile.deviation_histogram(totals),
+        }
+
+    def outliers() -> dict[str, DataFrame]:
+        model = fit_effects(numbers, NO_PENALTIES)
+        return {
+            "top_items": highest_items(model.items.table, dev),
+            "bottom_users": lowest_users(model.users.table, dev),
+        }
+
+    def overview() -> dict[str, DataFrame]:
+        n_ratings = F.lit(dev.count()).cast("long")
+        return {
+            "summary": profile.summarize(numbers).withColumn("n_ratings", n_ratings),
+            "preview": profile.preview(train),
+            "rating_distribution": profile.distribution(numbers),
+        }
+
+    sections = concurrently(train.sparkSession, overview, histograms, outliers)
+    return {name: table for section in sections for name, table in section.items()}
 
 
 def _stored_totals(ratings: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from halfstar.functions.draws import DEFAULT_SEED
 from halfstar.functions.numeric import rmse
 from halfstar.models.effects import NO_PENALTIES, STANDARD_PENALTIES, ItemMeans, fit_effects
 from halfstar.models.penalties import cross_validate_penalties, measure_penalties, tune_effects
-from halfstar.operators.split import split_ratings
+from halfstar.operators.split import train_and_test
 from halfstar.session import concurrently, output_folder, small_table
-from halfstar.sources.tables import read_dev, read_holdout
+from halfstar.sources.tables import RATING_CORE, read_dev, read_holdout
 from halfstar.sources.versions import write_table
 
 
@@ -45,8 +45,8 @@ def tuned_penalties(
     Writes ``penalty_curves`` and ``effects_model``. Returns no row if no test row can be scored.
     """
     folder = output_folder(spark, output_dir)
-    split = split_ratings(read_dev(spark, data_dir), seed=seed)
-    model, errors = tune_effects(split.train, split.test)
+    train, test = train_and_test(read_dev(spark, data_dir).select(*RATING_CORE), seed)
+    model, errors = tune_effects(train, test)
     concurrently(
         spark,
         lambda: write_table(errors.curves(), f"{folder}/penalty_curves"),
@@ -65,9 +65,9 @@ def inner_tuned_evaluation(
 ) -> DataFrame:
     """Tune on a split of the development ratings, refit on all, and score the unseen holdout."""
     dev = read_dev(spark, data_dir)
-    split = split_ratings(dev, seed=seed)
+    train, test = train_and_test(dev.select(*RATING_CORE), seed)
     errors, means = concurrently(
-        spark, lambda: measure_penalties(split.train, split.test), lambda: ItemMeans.of(dev)
+        spark, lambda: measure_penalties(train, test), lambda: ItemMeans.of(dev)
     )
     rows = []
     if chosen := errors.best_in_turn():

@@ -1,5 +1,6 @@
 """The Spark session, and the few services that every job takes from it."""
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from halfstar.sources import filesystem
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -57,7 +60,18 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once, into the shared folder, so that it outlives lost executors."""
+    """Compute a table once, into the shared folder, so that it outlives lost executors.
+
+    Unlike a checkpoint, Parquet is read column by column and tells the planner its true size.
+    """
+    spark = table.sparkSession
+    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows that are too large to be read in columnar batches."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
 
@@ -79,3 +93,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+@functools.cache
+def _scratch_folder(spark: SparkSession, parent: str) -> str:
+    return filesystem.create_temporary_folder(spark, parent)

@@ -1,5 +1,7 @@
 """Folder listings and small text files, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -43,3 +45,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not file_system.rename(draft, location):
         raise OSError(f"could not create {path}")
+
+
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name, which is removed again when the application ends."""
+    folder = f"{parent}/halfstar-scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not create {folder}")
+    file_system.deleteOnExit(location)
+    return folder

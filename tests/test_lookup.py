@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.operators import lookup
 from halfstar.operators.lookup import Lookup, attach, broadcast_limit
 from halfstar.session import small_table
 from tests.support import assert_rows, physical_plan, session_settings
@@ -19,9 +20,13 @@ def values(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_a_shuffled_lookup_equals_a_plain_join(rows, values, no_broadcast, how):
+@pytest.mark.parametrize("memory, operator", [(10_000, "ShuffledHashJoin"), (10, "SortMergeJoin")])
+def test_a_shuffled_lookup_equals_a_plain_join(
+    rows, values, no_broadcast, monkeypatch, how, memory, operator
+):
+    monkeypatch.setattr(lookup, "MAX_HASHED_BYTES", memory)
     attached = attach(rows, values, how=how)
-    assert "SortMergeJoin" in physical_plan(attached)
+    assert operator in physical_plan(attached)
     assert_rows(attached, rows.join(values.table, "key", how).select(attached.columns).collect())
 
 
