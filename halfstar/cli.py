@@ -16,12 +16,15 @@ from halfstar.plans import (
     neighbours,
     preparation,
     profiling,
+    recommendations,
     tuning,
     updates,
 )
 from halfstar.session import build_session
 from halfstar.streaming import ingest, monitoring, serving
 
+EXPORT_FORMATS = ("parquet", "csv", "json", "orc")
+
 _JOB_MODULES = (
     analysis,
     preparation,
@@ -33,6 +36,7 @@ _JOB_MODULES = (
     diagnostics,
     context,
     neighbours,
+    recommendations,
     updates,
     ingest,
     monitoring,
@@ -78,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
                 kind = str if parameter.default is None else type(parameter.default)
                 flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, type=kind, default=parameter.default)
-        command.add_argument("--master", help="Spark master; by default what spark-submit was given")
+        command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.add_argument("--export", help="write the result to this new folder")
-        command.add_argument("--format", choices=("parquet", "csv", "json", "orc"), default="parquet")
+        command.add_argument("--format", choices=EXPORT_FORMATS, default=EXPORT_FORMATS[0])
     return parser

@@ -106,7 +106,8 @@ def lay_out(cells: pa.Table) -> pa.Table:
 
 def announce(layouts: pa.Table, given: pa.Table, step: Step) -> pa.Table:
     """Send out a block's given vectors ``(block, id, hot, factors)`` as if it had solved them."""
-    ids, hot, values = column(given, "id"), column(given, "hot"), matrix(given, "factors", step.width)
+    ids, hot = column(given, "id"), column(given, "hot")
+    values = matrix(given, "factors", step.width)
     messages = []
     if hot.any():
         messages += _to_whole_trial(given["block"][0].as_py(), ids[hot], values[hot], step)
@@ -150,7 +151,8 @@ def run_step(inbox: Iterator[pa.RecordBatch], step: Step) -> Iterator[pa.RecordB
         errors[:, 0] = sum(_penalties(n_ratings, values, step) for _, n_ratings, values in solved)
         if step.entity == "item":
             errors[:, 1:3] = _errors(own, hot[MOMENTS], vectors, partners, step)
-            errors[:, 3:] = _errors(layout.own_held_out, hot[HELD_OUT_MOMENTS], vectors, partners, step)
+            held_out = layout.own_held_out, hot[HELD_OUT_MOMENTS]
+            errors[:, 3:] = _errors(*held_out, vectors, partners, step)
         yield _message(block, ERRORS, (step.iteration, errors))
     if step.keeps_vectors:
         yield from (_message(block, step.entity, part) for part in solved)

@@ -104,7 +104,7 @@ def moments(
     They are all that solving or scoring the row needs, and those of its parts simply add up.
     Partners whose vector is NaN are left out.
     """
-    for row_id, (start, end) in zip(rows.ids.tolist(), itertools.pairwise(rows.starts), strict=True):
+    for row_id, start, end in zip(rows.ids.tolist(), rows.starts, rows.starts[1:], strict=False):
         cells = np.arange(start, end)
         cells = cells[~np.isnan(partner_vectors[rows.partner_at[cells], 0])]
         partners = partner_vectors.take(rows.partner_at[cells], axis=0)

@@ -52,11 +52,11 @@ def _score_years(rows: DataFrame, years: Sequence[_Year], penalties: Penalties)
     """Fit for several years in the passes of one fit: an effect is an array with one per year."""
 
     def effects(left_over: str, penalty: float) -> Column:
-        terms = [
-            f"sum({left_over.format(at=at)} - {year.mu}D) filter (where rating_year < {year.number})"
-            f" / (count_if(rating_year < {year.number}) + {penalty}D)"
-            for at, year in enumerate(years)
-        ]
+        terms = []
+        for at, year in enumerate(years):
+            earlier = f"rating_year < {year.number}"
+            total = f"sum(if({earlier}, {left_over.format(at=at)} - {year.mu}D, null))"
+            terms.append(f"{total} / (count_if({earlier}) + {penalty}D)")
         return F.expr(f"array({', '.join(terms)})")
 
     by_item = rows.groupBy("item_id").agg(effects("rating", penalties.item).alias("b_i"))

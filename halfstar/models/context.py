@@ -86,7 +86,8 @@ def fit_context(
     effects: EffectsModel, ratings: DataFrame, penalty: float = CONTEXT_PENALTY
 ) -> ContextModel:
     """Fit months to what the effects leave over, and genre affinities to what then remains."""
-    residuals = effects.with_residuals(ratings)
+    rows = ratings.select("user_id", "item_id", "rating", "rated_at", "genres")
+    residuals = materialize(effects.with_residuals(rows).drop("item_id"))
     months = Lookup.build(effects_by_month(residuals, penalty), "month_start").select("b_t")
     remaining = _with_month_effect(residuals, months).withColumn(
         "residual", F.col("residual") - F.col("b_t")

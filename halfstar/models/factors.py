@@ -61,7 +61,7 @@ class FactorModel:
         return listed.toDF("entity", "id", "n", "factors")
 
     def vectors_for_new_users(self, ratings: DataFrame) -> DataFrame:
-        """Solve the vectors of unknown users from their ratings of known items, without training."""
+        """Solve unknown users' vectors from their ratings of known items, without training."""
         users, items = concurrently(
             ratings.sparkSession,
             lambda: Lookup.measure(self.users.select("user_id"), "user_id"),
@@ -196,7 +196,8 @@ def train_with_curve(
 
     if len(curve) < n_iterations:
         triple = ["user_id", "item_id", "rating"]
-        both = train.select(*triple, F.lit(None).alias("trial")).union(holdout.select(*triple, F.lit(0)))
+        scored_only = holdout.select(*triple, F.lit(0).alias("trial"))
+        both = scored_only.union(train.select(*triple, F.lit(None)))
         problem = Factorization(both, [options], held_out_in=F.col("trial"))
         items = FactorModel.load(spark, path).items if saved else problem.random_start(seed)
         while iterations := range(len(curve) + 1, n_iterations + 1)[:iterations_per_save]:

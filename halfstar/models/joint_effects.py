@@ -84,7 +84,9 @@ class _System:
         users = materialize(
             attach(self._ratings, self.by_item(state).select(needs), hot_keys=self._hot_keys)
             .groupBy("user_id")
-            .agg(F.count("*").alias("n_user"), shrunken_mean(value, self._user_penalty).alias("b_u"))
+            .agg(
+                F.count("*").alias("n_user"), shrunken_mean(value, self._user_penalty).alias("b_u")
+            )
         )
         if self._n_users is None:
             self._n_users = users.count()

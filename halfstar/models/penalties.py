@@ -49,18 +49,20 @@ class PenaltyErrors:
         """The best item penalty at the smallest user penalty, then the best user penalty for it."""
         return self._lowest(self._user_sweep())
 
-    def item_curve(self) -> DataFrame:
-        """``(penalty, rmse, n_scored)`` over the item penalties, at the smallest user penalty."""
-        return self._curve(self.item_grid, self._item_sweep())
-
-    def user_curve(self) -> DataFrame:
-        """``(penalty, rmse, n_scored)`` over the user penalties, at the best item penalty."""
-        return self._curve(self.user_grid, self._user_sweep())
-
     def curves(self) -> DataFrame:
-        """Both curves, told apart by ``entity``."""
-        items = self.item_curve().select(F.lit("item").alias("entity"), "*")
-        return items.union(self.user_curve().select(F.lit("user"), "*"))
+        """``(entity, penalty, rmse, n_scored)`` along the two sweeps of :meth:`best_in_turn`."""
+        sweeps = {"item": self._item_sweep(), "user": self._user_sweep()}
+        points = [
+            (entity, getattr(pair, entity), self.rmse.get(pair), self.n_scored)
+            for entity, pairs in sweeps.items()
+            for pair in pairs
+        ]
+        schema = "entity string, penalty double, rmse double, n_scored long"
+        return small_table(self.spark, points, schema)
+
+    def curve(self, entity: str) -> DataFrame:
+        """The ``item`` or the ``user`` curve alone."""
+        return self.curves().where(F.col("entity") == entity).drop("entity")
 
     def as_table(self) -> DataFrame:
         """``(item_penalty, user_penalty, rmse, is_best)`` for every pair."""
@@ -83,10 +85,6 @@ class PenaltyErrors:
             return None
         return min(pairs, key=lambda pair: (round(self.rmse[pair], TIE_DECIMALS), pair))
 
-    def _curve(self, grid: Sequence[float], pairs: list[Penalties]) -> DataFrame:
-        points = [(x, self.rmse.get(p), self.n_scored) for x, p in zip(grid, pairs, strict=True)]
-        return small_table(self.spark, points, "penalty double, rmse double, n_scored long")
-
 
 def measure_penalties(
     train: DataFrame,
@@ -131,7 +129,8 @@ def cross_validate_penalties(
     grid = _checked(grid)
     folded = ratings.select("user_id", "item_id", "rating", rating_fold(n_folds, seed).alias("own"))
     items = Lookup.build(_totals_without_each_fold(folded, n_folds), "item_id")
-    overall = items.table.agg(*[F.sum(name).alias(name) for name in items.table.columns[1:]]).first()
+    totals = [F.sum(name).alias(name) for name in items.table.columns if name != "item_id"]
+    overall = items.table.agg(*totals).first()
     fits = F.array(*[_fit_without(fold, overall) for fold in range(n_folds)])
 
     rows = attach(folded, items)
@@ -186,17 +185,26 @@ def _error_surface(
 
     Both tables hold ``user_id`` and ``rating`` with the training ``mu, n_item, item_mean``.
     """
-    left_overs = [f"(rating - mu - (item_mean - mu) * n_item / (n_item + {p}D))" for p in item_grid]
+    names = [f"e{at}" for at in range(len(item_grid))]
 
-    def sums(terms: Sequence[str]) -> Column:
-        return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
-
-    fitted = train.groupBy(*by, "user_id").agg(F.count("*").alias("n"), sums(left_overs).alias("s"))
-    tested = test.groupBy(*by, "user_id").agg(
-        F.count("*").alias("k"),
-        sums(left_overs).alias("e"),
-        sums([f"{term} * {term}" for term in left_overs]).alias("ee"),
-    )
+    def per_user(rows: DataFrame, count: str, **terms: str) -> DataFrame:
+        """The user's row count and, for each term in e, its sums at all item penalties."""
+        centred = rows.selectExpr(
+            "*", "rating - mu as own_part", "(item_mean - mu) * n_item as item_part"
+        )
+        left_overs = [
+            f"own_part - item_part / (n_item + {penalty}D) as {name}"
+            for name, penalty in zip(names, item_grid, strict=True)
+        ]
+        sums = [
+            F.expr(f"array({', '.join(f'sum({term.format(e=e)})' for e in names)}) as {alias}")
+            for alias, term in terms.items()
+        ]
+        grouped = centred.selectExpr(*by, "user_id", *left_overs).groupBy(*by, "user_id")
+        return grouped.agg(F.count("*").alias(count), *sums)
+
+    fitted = per_user(train, "n", s="{e}")
+    tested = per_user(test, "k", e="{e}", ee="{e} * {e}")
     by_support = (
         tested.join(fitted.hint("merge"), [*by, "user_id"])
         .select("*", F.posexplode(F.lit(list(item_grid))).alias("at", "item_penalty"))

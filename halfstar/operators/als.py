@@ -182,8 +182,9 @@ class Factorization:
             F.col("item_hot").isNotNull().alias("hot"),
             "factors",
         )
-        layouts, given = (self._by_block(t).groupBy("block") for t in (self._layouts["item"], given))
-        return layouts.cogroup(given).applyInArrow(lambda a, b: announce(a, b, step), _MESSAGES)
+        layouts = self._by_block(self._layouts["item"]).groupBy("block")
+        blocks = layouts.cogroup(self._by_block(given).groupBy("block"))
+        return blocks.applyInArrow(lambda layout, own: announce(layout, own, step), _MESSAGES)
 
     def _lay_out(self, ratings: DataFrame) -> dict[str, DataFrame]:
         """Each side's layout messages. The repeats of a pair weigh in full but take one cell."""

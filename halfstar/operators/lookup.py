@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from halfstar.session import materialize, shuffle_partitions, small_table
 
@@ -131,6 +131,8 @@ def _variable_bytes(value: Column, data_type: DataType) -> Column:
     match data_type:
         case StringType() | BinaryType():
             size = F.octet_length(value) + _WORD_BYTES
+        case ArrayType(elementType=NumericType()):
+            size = (F.array_size(value) + 2) * _WORD_BYTES
         case ArrayType(elementType=element):
             size = F.aggregate(
                 value,

@@ -1,13 +1,14 @@
 """Running totals, ranks and top-k lists that never sort a large table in one task."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import comparable
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.session import materialize
+from halfstar.session import concurrently, materialize
 
 
 def totals_before(
@@ -54,12 +55,17 @@ def number_rows(table: DataFrame, order: Sequence[Column | str], name: str) -> D
     return totals_before(table, order, {name: F.lit(1)})
 
 
-def with_place(table: DataFrame, value: str, name: str) -> DataFrame:
-    """Add each row's place by descending value. Equal values share the best of their places."""
-    levelled = table.withColumn("_level", comparable(value))
-    levels = totals_before(levelled.groupBy("_level").count(), [F.desc("_level")], {name: "count"})
-    places = Lookup.build(levels.select("_level", (F.col(name) + 1).alias(name)), "_level")
-    return attach(levelled, places).drop("_level")
+def with_places(table: DataFrame, **values: str) -> DataFrame:
+    """Add, under each name, the row's place by that descending value. Ties share the best place."""
+
+    def places(name: str) -> Lookup:
+        level = f"_{name}_level"
+        ahead = totals_before(levelled.groupBy(level).count(), [F.desc(level)], {name: "count"})
+        return Lookup.build(ahead.select(level, (F.col(name) + 1).alias(name)), level)
+
+    levelled = table.withColumns({f"_{name}_level": comparable(v) for name, v in values.items()})
+    lookups = concurrently(table.sparkSession, *[partial(places, name) for name in values])
+    return attach(levelled, *lookups).select(*table.columns, *values)
 
 
 def first_rows(table: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:

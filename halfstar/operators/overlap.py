@@ -92,7 +92,9 @@ def _candidates(cells: DataFrame, users: Lookup, min_common: int, min_overlap: f
     )
 
 
-def _tiled_join(left: DataFrame, left_id: str, right: DataFrame, right_id: str, key: str) -> DataFrame:
+def _tiled_join(
+    left: DataFrame, left_id: str, right: DataFrame, right_id: str, key: str
+) -> DataFrame:
     tiling = Tiling(left, right, key, TILE_ROWS)
     placed = tiling.place(left, LEFT, left_id), tiling.place(right, RIGHT, right_id)
     left, right = map(tiling.partition, placed)

@@ -19,7 +19,7 @@ class SparseMatrix:
         self._hot_keys = HotKeys(self.cells)
 
     def times(self, vectors: Lookup) -> DataFrame:
-        """Turn columns of numbers per item into columns per user, or the other way round."""
+        """Turn columns of numbers per item into columns per user, or the reverse."""
         (key,) = vectors.keys
         other = "user_id" if key == "item_id" else "item_id"
         names = [name for name in vectors.table.columns if name != key]

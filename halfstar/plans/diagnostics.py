@@ -54,12 +54,12 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def rmse_bootstrap_interval(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Put an interval on the holdout error, to tell whether a narrow win over the target is real."""
+    """Put an interval on the holdout error, to tell if a narrow win over the target is real."""
     return bootstrap_interval(_scored_holdout(spark, data_dir), seed=seed)
 
 
 def residual_spectrum(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Measure the strongest patterns that the effects leave, as a guide to the number of factors."""
+    """Measure the strongest patterns that the effects leave, to guide the number of factors."""
     ratings = read_dev(spark, data_dir).select("user_id", "item_id", "rating")
     residuals = fit_effects(ratings).with_residuals(ratings)
     cells = residuals.groupBy("user_id", "item_id").agg(F.avg("residual").alias("value"))

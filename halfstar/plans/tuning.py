@@ -16,13 +16,13 @@ from halfstar.sources.versions import write_table
 def item_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the holdout error over the item penalties, with user effects left unpenalized."""
     dev, holdout = read_dev(spark, data_dir), read_holdout(spark, data_dir)
-    return measure_penalties(dev, holdout, user_grid=[NO_PENALTIES.user]).item_curve()
+    return measure_penalties(dev, holdout, user_grid=[NO_PENALTIES.user]).curve("item")
 
 
 def user_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the holdout error over the user penalties, at the standard item penalty."""
     dev, holdout = read_dev(spark, data_dir), read_holdout(spark, data_dir)
-    return measure_penalties(dev, holdout, item_grid=[STANDARD_PENALTIES.item]).user_curve()
+    return measure_penalties(dev, holdout, item_grid=[STANDARD_PENALTIES.item]).curve("user")
 
 
 def joint_penalty_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def joint_penalty_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validated_penalties(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Judge each penalty by five-fold cross-validation, so that no single split decides."""
+    """Assess each penalty by five-fold cross-validation, so that no single split decides."""
     return cross_validate_penalties(read_dev(spark, data_dir), seed=seed)
 
 
@@ -72,7 +72,8 @@ def inner_tuned_evaluation(
     rows = []
     if chosen := errors.best_in_turn():
         scored = fit_effects(dev, chosen, means).predict(read_holdout(spark, data_dir))
-        rows.append((*chosen, errors.rmse[chosen], *scored.agg(rmse(), F.count("prediction")).first()))
+        holdout_rmse, n_scored = scored.agg(rmse(), F.count("prediction")).first()
+        rows.append((*chosen, errors.rmse[chosen], holdout_rmse, n_scored))
     return small_table(
         spark,
         rows,

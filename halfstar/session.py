@@ -85,7 +85,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     """Turn a few computed rows into a table. Going through Arrow starts no Python workers."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(columns, struct)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -41,14 +41,9 @@ class KeyedTable:
 
     def merge(self, batch: DataFrame) -> None:
         """Take in a batch of rows, whose keys must not be null."""
-        rows, parts = batch.select(*self._schema.names), self._parts()
-        if len(parts) >= MAX_PARTS:
-            rows, parts = self._overlay(parts[0], self._scan(parts[1:]).union(rows)), []
-        else:
-            rows = self._winners(rows)
-        with new_version(self._spark, self._path) as version:
-            rows.write.parquet(version.folder)
-            version.facts["parts"] = [*parts, version.name]
+        self._publish(self._winners(batch.select(*self._schema.names)), self._parts())
+        if len(self._parts()) > MAX_PARTS:
+            self._publish(self.read(), earlier_parts=[])
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
@@ -60,6 +55,11 @@ class KeyedTable:
             case [base, *later]:
                 return self._overlay(base, self._scan(later))
 
+    def _publish(self, rows: DataFrame, earlier_parts: Sequence[str]) -> None:
+        with new_version(self._spark, self._path) as version:
+            rows.write.parquet(version.folder)
+            version.facts["parts"] = [*earlier_parts, version.name]
+
     def _overlay(self, base: str, changes: DataFrame) -> DataFrame:
         """Apply changes to the first part. While they are few, its other rows are not shuffled."""
         rows = self._scan([base])

@@ -73,7 +73,7 @@ def write_table(table: DataFrame, path: str) -> DataFrame:
     """Replace the table at a path and return it as read back."""
     spark = table.sparkSession
     with new_version(spark, path, schema=table.schema.jsonValue()) as version:
-        table.write.parquet(version.folder)
+        (table.coalesce(1) if table.isLocal() else table).write.parquet(version.folder)
     return spark.read.schema(table.schema).parquet(version.folder)
 
 

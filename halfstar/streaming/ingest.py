@@ -34,7 +34,8 @@ def stream_ingest_ratings(
         "destination", F.when(F.col("reason").isNull(), RATINGS_TABLE).otherwise(QUARANTINE)
     )
     written = append_rows(routed, output_folder(spark, output_dir), "ingested", by=["destination"])
-    return written.where(F.col("destination") == RATINGS_TABLE).select(*RATINGS.names, "received_at")
+    ratings = written.where(F.col("destination") == RATINGS_TABLE)
+    return ratings.select(*RATINGS.names, "received_at")
 
 
 def load_new_files(
@@ -52,9 +53,8 @@ def load_new_files(
     destination = (
         F.when(is_accepted(), RATINGS_TABLE).when(is_rejected(), QUARANTINE).otherwise(SKIPPED)
     )
-    routed = parse_lines(lines.select(file_name.alias("file_name"), "raw_line")).withColumns(
-        {"destination": destination, "raw_line": F.when(is_rejected(), F.col("raw_line"))}
-    )
+    parsed = parse_lines(lines.select(file_name.alias("file_name"), "raw_line"))
+    routed = parsed.withColumn("destination", destination)
     written = append_rows(routed, output_folder(spark, output_dir), "loaded", by=["destination"])
     in_table = F.col("destination") == RATINGS_TABLE
     return written.groupBy("file_name").agg(

@@ -1,6 +1,7 @@
 """How the streaming jobs read their input, keep their state and write their results."""
 
 import re
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -28,6 +29,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Held while a query starts, because the state settings then stand in the shared session.
+_STARTING = threading.Lock()
+
 
 def file_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     """A reader of arriving files that works off a backlog in bounded batches and skips none."""
@@ -81,7 +85,7 @@ def keep_current(stream: DataFrame, folder: str, name: str, keys: Sequence[str])
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str, name: str) -> None:
     writer = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
-    with _state_defaults(spark):
+    with _STARTING, _state_defaults(spark):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -6,7 +6,8 @@ from datetime import datetime, timedelta
 HOT_USER, HOT_ITEM = 2**63 - 1, -(2**63)
 
 TITLES = [None, "", " Lune (1999) ", "Lune (1999)", "lune (1999)", "É", "É", "\U0001f3ac", "ｚ"]
-GENRES = [None, "", "|", " | ", "Drama", "Drama|Drama|", " Heist | Love Story", "drama|\tWar", "(none)"]
+GENRES = [None, "", "|", " | ", "(none)"]
+GENRES += ["Drama", "Drama|Drama|", " Heist | Love Story", "drama|\tWar"]
 
 # Line breaks other than a plain line feed may stand inside a line.
 EXPORT_LINES = [
@@ -53,7 +54,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     def time() -> datetime | None:
         year = draw.choice([1969, 2015, 2016, 2016, 2020])
         start = datetime(year, draw.choice([1, 3, 12]), draw.choice([1, 8, 31]))
-        return draw.choice([None, start, start + timedelta(hours=23, microseconds=draw.randrange(3))])
+        evening = start + timedelta(hours=23, microseconds=draw.randrange(3))
+        return draw.choice([None, start, evening])
 
     def stars() -> float:
         return draw.choice([0.5, 1.0, 2.0, 2.5, 3.0, 3.0, 3.5, 3.5, 3.7, 4.0, 4.0, 4.25, 4.5, 5.0])
@@ -76,6 +78,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     dev += [rating(HOT_USER, item) for item in [*items, *range(100, 220), HOT_ITEM]]
     dev += [rating(user, HOT_ITEM) for user in [*users, *range(100, 220)]]
     dev += [rating(3, 4)] * 120 + [rating(5, 6) for _ in range(4)]
+    holdout = anyone_on_anything(150) + dev[:9] * 2 + [rating(901, 801)]
 
     arrival = datetime(2024, 1, 1)
     submissions = numbered([row[:4] for row in anyone_on_anything(120) + dev[:30] + invalid])
@@ -83,10 +86,10 @@ def odd_tables() -> dict[str, list[tuple]]:
     catalogue = [*items[2:], HOT_ITEM, *range(100, 110)]
     return {
         "dev_ratings": numbered(dev + invalid),
-        "holdout_ratings": numbered(anyone_on_anything(150) + dev[:9] * 2 + [rating(901, 801)] + invalid),
+        "holdout_ratings": numbered(holdout + invalid),
         "rating_feed": feed + feed[:20] + feed[:1] * 40,
         "movies": [(item, draw.choice(TITLES), draw.choice(GENRES)) for item in catalogue]
         + [(800, "New", "Drama|Unheard Of|Heist"), (801, "Newer", "Unheard Of")],
-        "score_requests": numbered([(*row[:2], arrival) for row in anyone_on_anything(150) + invalid]),
+        "score_requests": numbered([(*row[:2], arrival) for row in holdout + invalid]),
         "rating_export": [(at, f"part {at % 3}.csv", line) for at, line in enumerate(EXPORT_LINES)],
     }

@@ -1,7 +1,6 @@
 """Helpers for building small inputs and for comparing results."""
 
 import contextlib
-import io
 import math
 import os
 from collections import defaultdict
@@ -23,8 +22,9 @@ def small_session() -> SparkSession:
     """A local session, set up for many short jobs on few rows."""
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -125,9 +125,8 @@ def best_vectors(
 
 def physical_plan(result: DataFrame) -> str:
     """What ``explain`` prints."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def _same(a, b, tolerance: float) -> bool:

@@ -14,6 +14,7 @@ from halfstar.sources.tables import RATING_CORE, read_dev
 from tests.support import assert_rows, best_vectors, vectors_by_id
 
 CANDIDATES = [FactorOptions(3, 0.2, 0.05), FactorOptions(8, 0.1, 0.1)]
+COLUMNS = [slice(0, 3), slice(3, 11)]
 
 
 @pytest.fixture
@@ -64,12 +65,13 @@ def test_trials_and_candidates_that_train_together_equal_separate_fits(ratings,
     for trial in range(2):
         train = [row for row in rows if row.rating_id % 2 != trial]
         held_out = [row for row in rows if row.rating_id % 2 == trial]
-        for at, (options, columns) in enumerate(zip(CANDIDATES, (slice(3), slice(3, 11)), strict=True)):
+        for at, (options, columns) in enumerate(zip(CANDIDATES, COLUMNS, strict=True)):
             own_start = {item: vector[columns] for item, vector in starts.items()}
             model = alternate_directly(train, own_start, options, 2)
             missed = [errors(part, *model) for part in (train, held_out)]
             rmse = [np.sqrt(np.mean(part**2)) for part in missed]
-            expected.append((trial, 2, at, objective(train, *model, options), *rmse, len(missed[1])))
+            cost = objective(train, *model, options)
+            expected.append((trial, 2, at, cost, *rmse, len(missed[1])))
     assert_rows(measured, expected, tolerance=1e-4)
 
 
@@ -82,7 +84,8 @@ def test_the_objective_gets_as_low_as_with_mllib(spark, sample_dir):
     estimator = ALS(rank=10, regParam=0.1, maxIter=10, userCol="user_id", itemCol="item_id", seed=1)
     model = estimator.setNumBlocks(2).fit(narrow)
     theirs = vectors_by_id(model.userFactors), vectors_by_id(model.itemFactors)
-    assert 0.98 < ours.first().objective / objective(narrow.collect(), *theirs, STANDARD_OPTIONS) < 1.001
+    their_objective = objective(narrow.collect(), *theirs, STANDARD_OPTIONS)
+    assert 0.98 < ours.first().objective / their_objective < 1.001
 
 
 def test_large_stacks_of_systems_are_solved_like_single_ones():

@@ -22,5 +22,6 @@ def test_options_reach_the_job(spark, sample_dir, tmp_path, capsys):
 def test_every_job_is_in_the_help_and_in_the_readme(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
-    usage, readme = capsys.readouterr().out, Path(__file__).parents[1].joinpath("README.md").read_text()
+    usage = capsys.readouterr().out
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in cli.jobs() if name not in usage or f"`{name}`" not in readme] == []

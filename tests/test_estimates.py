@@ -23,7 +23,8 @@ def assert_settled(ratings, listed):
     assert len(found) == ratings.user_id.nunique() + ratings.item_id.nunique()
     for entity, other, penalty in (("item", "user", 4.5), ("user", "item", 5)):
         others = [found[other, key] for key in ratings[f"{other}_id"]]
-        left_over = (ratings.rating - ratings.rating.mean() - others).groupby(ratings[f"{entity}_id"])
+        residuals = ratings.rating - ratings.rating.mean() - others
+        left_over = residuals.groupby(ratings[f"{entity}_id"])
         for key, best in (left_over.sum() / (left_over.size() + penalty)).items():
             assert found[entity, key] == approx(best, abs=1e-4)
 
@@ -115,7 +116,8 @@ def test_the_residual_spectrum_matches_a_dense_decomposition(spark):
 )
 def test_singular_values_of_special_matrices(spark, dense):
     rows = [(*position, value) for position, value in np.ndenumerate(dense)]
-    found = singular_values(small_table(spark, rows, "user_id long, item_id long, value double"), 10)
+    cells = small_table(spark, rows, "user_id long, item_id long, value double")
+    found = singular_values(cells, 10)
     expected = np.linalg.svd(dense, compute_uv=False)[:10]
     assert [row[1] for row in sorted(found.collect())] == approx(expected, rel=0.01, abs=1e-6)
 

@@ -27,7 +27,8 @@ def triples(data_dir, table):
 def item_mean_error(data_dir, table):
     sql = f"""
         WITH {DEV}, {HOLDOUT} SELECT sqrt(avg(pow(rating - mean, 2)))
-        FROM {table} JOIN (SELECT item_id, avg(rating) AS mean FROM dev GROUP BY ALL) USING (item_id)
+        FROM {table}
+        JOIN (SELECT item_id, avg(rating) AS mean FROM dev GROUP BY ALL) USING (item_id)
         WHERE user_id IN (SELECT user_id FROM dev)"""
     return query(data_dir, sql)[0][0]
 
@@ -52,7 +53,8 @@ def model(spark, trained_folder):
 
 def test_the_model_clearly_beats_item_means(model, sample_dir):
     for table, ratio in (("dev", 0.75), ("holdout", 0.9)):
-        assert model_error(model, triples(sample_dir, table)) < ratio * item_mean_error(sample_dir, table)
+        error = model_error(model, triples(sample_dir, table))
+        assert error < ratio * item_mean_error(sample_dir, table)
 
 
 def test_predictions_are_dot_products_or_null(spark, model, trained_folder, sample_dir):
@@ -62,7 +64,8 @@ def test_predictions_are_dot_products_or_null(spark, model, trained_folder, samp
         for u, i, r in triples(sample_dir, "holdout")
     ]
     assert any(prediction is None for *_, prediction in expected)
-    assert_rows(read_table(spark, f"{trained_folder}/factor_predictions").drop("rating_id"), expected)
+    written = read_table(spark, f"{trained_folder}/factor_predictions")
+    assert_rows(written.drop("rating_id"), expected)
 
 
 def test_recommendations_are_the_true_top_ten_unrated(spark, model, sample_dir):
@@ -80,7 +83,8 @@ def test_closest_items_have_the_highest_cosines(model):
     assert len(rows) == len(directions)
     for row in rows:
         own = directions[row.item_id]
-        best = sorted((-(own @ other), i) for i, other in directions.items() if i != row.item_id)[:10]
+        others = [(-(own @ other), i) for i, other in directions.items() if i != row.item_id]
+        best = sorted(others)[:10]
         assert row.neighbour_ids == [item for _, item in best]
         assert row.similarities == approx([-loss for loss, _ in best])
 
@@ -103,7 +107,8 @@ def test_the_strongest_dimension_separates_planted_genres(spark):
     items = small_table(spark, vectors, "item_id long, n long, factors array<float>")
     catalogue = [(item, f"Movie {item}", genre) for item, genre in planted.items()]
     movies = small_table(spark, catalogue, "item_id long, title string, genres string")
-    report = latent.describe_dimensions(FactorModel(FactorOptions(3, 0.1, 0.1), items, items), movies)
+    model = FactorModel(FactorOptions(3, 0.1, 0.1), users=items.limit(0), items=items)
+    report = latent.describe_dimensions(model, movies)
 
     genres_at = defaultdict(list)
     for row in report.where("dimension = 1 and variance_share > 0.9").collect():
@@ -141,7 +146,7 @@ def test_a_stopped_training_run_resumes(spark, model, sample_dir, tmp_path, monk
     assert [point.iteration for point in curve] == list(range(1, 21))
     assert np.all(np.diff([point.objective for point in curve]) < 0)
     for vectors in (FactorModel.load(spark, path), model):
-        reproduced = [model_error(vectors, triples(sample_dir, name)) for name in ("dev", "holdout")]
+        reproduced = [model_error(vectors, triples(sample_dir, t)) for t in ("dev", "holdout")]
         assert [curve[-1].train_rmse, curve[-1].holdout_rmse] == approx(reproduced, abs=1e-5)
 
 
@@ -157,12 +162,14 @@ def test_tuning_records_its_choice(spark, sample_dir, tmp_path):
 def test_training_takes_the_recorded_choice(spark, odd_dir, tmp_path, no_broadcast):
     schema = "n_factors int, user_penalty double, item_penalty double"
     write_table(small_table(spark, [(4, 0.01, 0.1)], schema), f"{tmp_path}/factor_options")
-    vectors = np.array([row.factors for row in factors.factor_model(spark, odd_dir, tmp_path).collect()])
+    listed = factors.factor_model(spark, odd_dir, tmp_path)
+    vectors = np.array([row.factors for row in listed.collect()])
     assert vectors.shape[1] == 4 and np.isfinite(vectors).all()
 
 
 def test_a_tie_goes_to_the_simplest_candidate(spark):
-    errors = {(20, 0.01, 0.01): 0.7, (10, 0.1, 0.01): 0.7, (10, 0.01, 0.1): 0.7, (5, 0.1, 0.1): None}
+    errors = dict.fromkeys([(20, 0.01, 0.01), (10, 0.1, 0.01), (10, 0.01, 0.1)], 0.7)
+    errors[5, 0.1, 0.1] = None
     search = FactorSearch(spark, {FactorOptions(*key): error for key, error in errors.items()})
     assert search.best == (10, 0.01, 0.1)
 

@@ -51,7 +51,7 @@ def test_long_texts_and_lists_count_towards_the_size(spark):
         assert not Lookup.measure(table, "key").fits_broadcast
 
 
-@pytest.mark.parametrize("setting, size", [("-1", -1), ("512", 512), ("2048b", 2048), ("3MB", 3 << 20)])
+@pytest.mark.parametrize("setting, size", [("-1", -1), ("9", 9), ("512b", 512), ("3MB", 3 << 20)])
 def test_the_broadcast_limit_follows_the_session(spark, setting, size):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
         assert broadcast_limit(spark) == size

@@ -20,7 +20,8 @@ from tests.support import assert_rows, physical_plan, session_settings
 def test_a_wrong_schema_is_reported_in_full(spark, tmp_path):
     table = spark.range(1).selectExpr("id as rating_id", "id as user_id", "'4' as rating")
     table.write.parquet(f"{tmp_path}/dev_ratings.parquet")
-    with pytest.raises(SchemaError, match=r"item_id \(bigint\) is missing; column rating is string"):
+    faults = r"item_id \(bigint\) is missing; column rating is string"
+    with pytest.raises(SchemaError, match=faults):
         preparation.ratings_validation(spark, tmp_path)
 
 
@@ -76,7 +77,8 @@ def test_the_written_split_leaves_out_cold_rows(spark, odd_dir, tmp_path):
     subsets = preparation.stratified_split(spark, odd_dir, tmp_path)
     assert not subsets.where("subset = 'cold'").isEmpty()
     for name in ("train", "test"):
-        members = read_dev(spark, odd_dir).join(subsets.where(f"subset = '{name}'"), "rating_id", "semi")
+        listed = subsets.where(f"subset = '{name}'")
+        members = read_dev(spark, odd_dir).join(listed, "rating_id", "semi")
         assert_rows(read_table(spark, f"{tmp_path}/{name}"), members.collect())
 
 
