@@ -61,7 +61,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show its result or export it."""
     options = vars(_parser().parse_args(arguments))
     job, master, export, file_format = map(options.pop, ("job", "master", "export", "format"))
-    result = jobs()[job](build_session(master), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    result = jobs()[job](build_session(master, settings), **options)
     if export:
         result.write.format(file_format).options(header=True, escape='"').save(export)
     else:
@@ -83,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
                 flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, type=kind, default=parameter.default)
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
         command.add_argument("--export", help="write the result to this new folder")
         command.add_argument("--format", choices=EXPORT_FORMATS, default=EXPORT_FORMATS[0])
     return parser

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.attributes import genre_labels, genre_names, month_start
 from halfstar.functions.numeric import constant, shrunken_mean
 from halfstar.models.effects import EffectsModel
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import HotKeys, Lookup, attach
 from halfstar.session import materialize
 
 CONTEXT_PENALTY = 5.0
@@ -68,8 +68,9 @@ class ContextModel:
         """One row per rating and genre, with the effects, ``b_t`` and the ``affinity``."""
         rows = ratings.select("rating_id", "user_id", "item_id", "rating", "rated_at", "genres")
         dated = _with_month_effect(self.effects.with_effects(rows, how), self.months)
-        by_genre = dated.withColumn("genre", F.explode(genre_labels())).drop("genres")
-        return attach(by_genre, self.affinities).fillna({"affinity": 0.0})
+        genre = {"genre": F.explode(genre_labels())}
+        by_genre, traffic = dated.withColumns(genre), HotKeys(rows.withColumns(genre))
+        return attach(by_genre, self.affinities, hot_keys=traffic).fillna({"affinity": 0.0})
 
     def predict_stepwise(self, ratings: DataFrame) -> DataFrame:
         """Predict the warm ratings three times: ``effects``, ``time`` and ``time_genre``."""

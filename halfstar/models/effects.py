@@ -81,9 +81,11 @@ class EffectsModel:
         """For rows with effects: the prediction with unknown effects taken as zero."""
         return constant(self.mu) + F.zeroifnull("b_i") + F.zeroifnull("b_u")
 
-    def with_effects(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def with_effects(
+        self, rows: DataFrame, how: str = "left", hot_keys: HotKeys | None = None
+    ) -> DataFrame:
         """Add ``n_item, b_i, n_user, b_u``. An inner join keeps only the warm rows."""
-        return attach(rows, self.items, self.users, how=how)
+        return attach(rows, self.items, self.users, how=how, hot_keys=hot_keys)
 
     def predict(
         self,

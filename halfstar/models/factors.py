@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.draws import DEFAULT_SEED, rating_fold
 from halfstar.functions.numeric import TIE_DECIMALS, dot
 from halfstar.operators.als import Factorization, FactorOptions, Outcome
-from halfstar.operators.lookup import Lookup, attach
-from halfstar.session import concurrently, small_table
+from halfstar.operators.lookup import HotKeys, Lookup, attach
+from halfstar.session import concurrently, materialize, small_table
 from halfstar.sources.versions import current_version, find_version, new_version
 
 STANDARD_OPTIONS = FactorOptions(n_factors=10, user_penalty=0.1, item_penalty=0.1)
@@ -41,7 +41,13 @@ class FactorModel:
     users: DataFrame  # user_id, n, factors
     items: DataFrame  # item_id, n, factors
 
-    def predict(self, rows: DataFrame, name: str = "prediction", how: str = "left") -> DataFrame:
+    def predict(
+        self,
+        rows: DataFrame,
+        name: str = "prediction",
+        how: str = "left",
+        hot_keys: HotKeys | None = None,
+    ) -> DataFrame:
         """Add the prediction, null for an unknown user or item. An inner join drops those rows."""
 
         def vectors(table: DataFrame, key: str, alias: str) -> Lookup:
@@ -52,8 +58,8 @@ class FactorModel:
             partial(vectors, self.items, "item_id", "_q"),
             partial(vectors, self.users, "user_id", "_p"),
         )
-        prediction = dot("_p", "_q", self.options.n_factors)
-        return attach(rows, *lookups, how=how).select(*rows.columns, prediction.alias(name))
+        paired = attach(rows, *lookups, how=how, hot_keys=hot_keys)
+        return paired.select(*rows.columns, dot("_p", "_q", self.options.n_factors).alias(name))
 
     def as_table(self) -> DataFrame:
         """``(entity, id, n, factors)`` for every user and every item."""
@@ -67,7 +73,7 @@ class FactorModel:
             lambda: Lookup.measure(self.users.select("user_id"), "user_id"),
             lambda: Lookup.measure(self.items.select("item_id"), "item_id"),
         )
-        usable = attach(attach(ratings, users, how="anti"), items, how="semi")
+        usable = materialize(attach(attach(ratings, users, how="anti"), items, how="semi"))
         return Factorization(usable, [self.options]).solve_users(self.items)
 
     def with_users(self, new_users: DataFrame) -> "FactorModel":

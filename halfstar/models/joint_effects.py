@@ -30,7 +30,8 @@ def fit_joint_effects(
     b_i, gap, direction, image = map(F.col, ("b_i", "gap", "direction", "image"))
     weight = F.col("n_item") + penalties.item
 
-    # An item's gap is how far it is from its best effect, given the users' best effects.
+    # An item's gap is how far it is from its best effect, given the users' best effects. Moving
+    # all items along the direction closes each gap at the rate given by the image.
     start = system.with_user_pull(system.start, system.user_effects(system.start).select("b_u"))
     state = start.withColumn("gap", -F.col("pull") / weight).withColumn("direction", gap)
     for _ in range(MAX_ITERATIONS):

@@ -75,8 +75,10 @@ class HotKeys:
         if keys not in self._shards:
             spark = self._rows.sparkSession
             n = min(4 * shuffle_partitions(spark), MAX_HOT_KEYS)
-            counts = self._rows.groupBy(F.xxhash64(*keys)).count()
-            busiest = counts.orderBy(F.desc("count")).limit(n).collect()
+            counts = self._rows.groupBy(F.xxhash64(*keys).alias("key")).count()
+            top = counts.orderBy(F.desc("count")).limit(n)
+            # Gathered in a task, so that n rows are collected and not n from every partition.
+            (busiest,) = top.agg(F.collect_list(F.struct("key", "count"))).first()
             total = sum(count for _, count in busiest)
             shards = [(key, -(-count * n // total)) for key, count in busiest]
             self._shards[keys] = small_table(spark, shards, "_key long, _shards int")
@@ -88,8 +90,8 @@ def attach(
 ) -> DataFrame:
     """Join each lookup onto the rows, by a left, inner, semi or anti join on its keys.
 
-    The busy keys are counted on ``rows``. Pass ``hot_keys`` to reuse the counts within a loop, or
-    to take them from a table with similar traffic when ``rows`` is a stream.
+    The busy keys are counted on ``rows``. Pass ``hot_keys`` to reuse counts, or to take them from
+    a table with similar traffic when ``rows`` is a stream or costly to compute twice.
     """
     hot_keys = hot_keys or HotKeys(rows)
     for lookup in lookups:

@@ -10,7 +10,7 @@ See Xiao et al. (2008), "Efficient similarity joins for near duplicate detection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import HotKeys, Lookup, attach
 from halfstar.operators.ordering import totals_before
 from halfstar.operators.tiling import LEFT, RIGHT, Tiling
 from halfstar.session import materialize
@@ -58,14 +58,14 @@ def _candidates(cells: DataFrame, users: Lookup, min_common: int, min_overlap: f
     def required_for(total_size: Column) -> Column:
         return required(total_size * min_overlap / (1 + min_overlap))
 
-    active = attach(cells.select("user_id", "item_id"), users.select(), how="semi")
+    active = materialize(attach(cells.select("user_id", "item_id"), users.select(), how="semi"))
     popularity = Lookup.build(active.groupBy("item_id").count(), "item_id")
     ordered = totals_before(
         attach(active, popularity), ["count", "item_id"], {"rarer": F.lit(1)}, by=["user_id"]
     )
     size, remaining = F.col("size"), F.col("remaining")
     prefixes = materialize(
-        attach(ordered.where(F.col("count") > 1), users)
+        attach(ordered.where(F.col("count") > 1), users, hot_keys=HotKeys(active))
         .withColumn("remaining", size - F.col("rarer"))
         .where(remaining >= required(size * min_overlap))
         .withColumnRenamed("user_id", "user")

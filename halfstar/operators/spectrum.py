@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.draws import DEFAULT_SEED, uniform
 from halfstar.operators.dense import gram_matrix, times_matrix
-from halfstar.operators.lookup import Lookup
-from halfstar.operators.sparse import SparseMatrix
+from halfstar.operators.lookup import HotKeys, Lookup, attach
 from halfstar.session import materialize, small_table
 
 # Iteration ends when no value has moved by more than this share of itself.
@@ -25,48 +24,71 @@ _NOISE = 1e-12
 
 def singular_values(cells: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(place, singular_value, total_squares)`` for cells ``(user_id, item_id, value)``."""
-    matrix = SparseMatrix(cells)
-    squares = F.sum(F.col("value") * F.col("value"))
-    items = materialize(matrix.cells.groupBy("item_id").agg(squares.alias("squares")))
-    n_items, total_squares = items.agg(F.count("*"), F.sum("squares")).first()
-    n_users = matrix.cells.select("user_id").distinct().count()
-
-    values = np.zeros(min(k, n_users, n_items))
-    if total_squares:
-        values = _lanczos(matrix, items, n_users, n_items, len(values), seed)
+    matrix = _SparseMatrix(cells)
+    values = np.zeros(min(k, matrix.n_users, matrix.n_items))
+    if matrix.total_squares:
+        values = _lanczos(matrix, len(values), seed)
     return small_table(
         cells.sparkSession,
-        [(place, value, total_squares) for place, value in enumerate(values.tolist(), start=1)],
+        [(at, value, matrix.total_squares) for at, value in enumerate(values.tolist(), start=1)],
         "place int, singular_value double, total_squares double",
     )
 
 
-def _lanczos(
-    matrix: SparseMatrix, items: DataFrame, n_users: int, n_items: int, k: int, seed: int
-) -> np.ndarray:
+class _SparseMatrix:
+    """Stored cells, and the product with the matrix and then with its transpose.
+
+    Most users have a single cell. They connect no two items, so all that they add to the product
+    is a factor on each item's own vector, and they need no vectors of their own.
+    """
+
+    def __init__(self, cells: DataFrame) -> None:
+        cells = materialize(cells)
+        users = Lookup.build(cells.groupBy("user_id").count(), "user_id")
+        cells = materialize(attach(cells, users))
+        self._connecting = cells.where("count > 1").drop("count")
+        self._n_connecting_users = users.table.where("count > 1").count()
+        self._hot_keys = HotKeys(self._connecting)
+        self.items = materialize(
+            cells.groupBy("item_id").agg(
+                F.expr("sum(value * value) as squares"),
+                F.expr("sum(if(count = 1, value * value, 0)) as own_factor"),
+            )
+        )
+        self.n_users = users.n_rows
+        self.n_items, self.total_squares = self.items.agg(F.count("*"), F.sum("squares")).first()
+
+    def with_image(self, state: DataFrame, width: int) -> DataFrame:
+        """Add the ``image`` of each item's ``block`` to a stored extension of ``items``."""
+
+        def times(vectors: Lookup, key: str) -> DataFrame:
+            sums = [F.expr(f"sum(value * x{at}) as x{at}") for at in range(width)]
+            terms = attach(self._connecting, vectors, hot_keys=self._hot_keys)
+            return terms.groupBy(key).agg(*sums)
+
+        block = state.selectExpr("item_id", *[f"block[{at}] as x{at}" for at in range(width)])
+        per_user = materialize(times(Lookup(block, ("item_id",), self.n_items), "user_id"))
+        per_item = times(Lookup(per_user, ("user_id",), self._n_connecting_users), "item_id")
+        image = ", ".join(f"own_factor * block[{at}] + coalesce(x{at}, 0)" for at in range(width))
+        joined = state.join(per_item.hint("merge"), "item_id", "left")
+        return joined.selectExpr(*state.columns, f"array({image}) as image")
+
+
+def _lanczos(matrix: _SparseMatrix, k: int, seed: int) -> np.ndarray:
     width = k + _SPARE_VECTORS
-    names = [f"x{at}" for at in range(width)]
     draws = F.transform(
         F.sequence(F.lit(1), F.lit(width)),
         lambda at: (uniform(seed, "item_id", at) - 0.5) * F.sqrt("squares"),
     )
-    no_basis = F.array().cast("array<double>")
-    state = items.select("item_id", no_basis.alias("basis"), draws.alias("block"))
+    state = matrix.items.withColumns({"basis": F.array().cast("array<double>"), "block": draws})
+    basis_and_image = F.concat("basis", "image")
     projected, values = np.zeros((0, 0)), np.zeros(k)
     for _ in range(MAX_ITERATIONS):
-        state = materialize(state)
-        block = state.selectExpr("item_id", *[f"block[{at}] as {x}" for at, x in enumerate(names)])
-        per_user = materialize(matrix.times(Lookup(block, ("item_id",), n_items)))
-        image = matrix.times(Lookup(per_user, ("user_id",), n_users))
-        state = materialize(
-            state.join(image.hint("merge"), "item_id").select(
-                "item_id", F.concat("basis", "block").alias("basis"), F.array(*names).alias("image")
-            )
-        )
+        state = matrix.with_image(materialize(state), width)
+        state = materialize(state.withColumn("basis", F.concat("basis", "block")).drop("block"))
 
         size = len(projected) + width
-        both = F.concat("basis", "image")
-        gram = gram_matrix(state.select(both.alias("vector")), size + width)
+        gram = gram_matrix(state.select(basis_and_image.alias("vector")), size + width)
         overlaps, couplings = gram[:size, :size], gram[:size, size:]
         projected = np.pad(projected, (0, width))
         projected[:, -width:], projected[-width:] = couplings, couplings.T
@@ -83,8 +105,8 @@ def _lanczos(
         to_new_part = np.vstack([-explained, np.eye(width)])
         lengths, directions = np.linalg.eigh(to_new_part.T @ gram @ to_new_part)
         scales = np.sqrt(lengths.clip(_NOISE * gram[size:, size:].max()))
-        next_block = times_matrix(both, to_new_part @ directions / scales)
-        state = state.select("item_id", "basis", next_block.alias("block"))
+        next_block = times_matrix(basis_and_image, to_new_part @ directions / scales)
+        state = state.withColumn("block", next_block).drop("image")
     raise RuntimeError(f"the singular values did not settle in {MAX_ITERATIONS} iterations")
 
 

@@ -7,6 +7,7 @@ from halfstar.functions.draws import DEFAULT_SEED
 from halfstar.models.backtest import backtest_by_year, replay
 from halfstar.models.effects import NO_PENALTIES, STANDARD_PENALTIES, ItemMeans, fit_effects
 from halfstar.models.outliers import worst_predictions
+from halfstar.operators.lookup import HotKeys
 from halfstar.operators.scoring import bootstrap_interval, calibration, errors_by_support
 from halfstar.operators.spectrum import singular_values
 from halfstar.session import concurrently
@@ -34,8 +35,10 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: fit_effects(dev, NO_PENALTIES, means),
         lambda: fit_effects(dev, STANDARD_PENALTIES, means),
     )
-    warm = plain.predict(read_holdout(spark, data_dir).select(*RATING_CORE), "plain", how="inner")
-    scored = regularized.with_effects(warm).withColumn("regularized", regularized.prediction)
+    holdout = read_holdout(spark, data_dir).select(*RATING_CORE)
+    warm = plain.predict(holdout, "plain", how="inner")
+    supported = regularized.with_effects(warm, hot_keys=HotKeys(holdout))
+    scored = supported.withColumn("regularized", regularized.prediction)
     return errors_by_support(scored, {"plain_rmse": "plain", "regularized_rmse": "regularized"})
 
 

@@ -10,7 +10,7 @@ ACCEPTED_EXPORT_LINES = f"""
 WITH written AS (
     SELECT line_id, [{_FIELDS}] AS fields
     FROM rating_export
-    WHERE regexp_matches(raw_line, '{_RECORD}')
+    WHERE regexp_matches(raw_line, '{_RECORD}') AND NOT starts_with(raw_line, '"X",')
 ),
 unquoted AS (
     SELECT line_id, list_transform(fields, lambda f: nullif(nullif(

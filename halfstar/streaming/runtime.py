@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
 from halfstar.functions.validity import is_valid
-from halfstar.session import small_table
+from halfstar.session import apply_defaults, small_table
 from halfstar.sources import filesystem
 from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.tables import SCHEMAS, input_path
@@ -96,11 +96,9 @@ def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str, name:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+    applied = apply_defaults(spark, STATE_SETTINGS)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
