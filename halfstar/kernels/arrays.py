@@ -30,3 +30,9 @@ def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(labels, kind="stable")
     distinct, starts = np.unique(labels[order], return_index=True)
     return zip(distinct.tolist(), np.split(order, starts[1:]), strict=False)
+
+
+def first_in_batch(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Each batch without the rows whose key it has already shown."""
+    for batch in batches:
+        yield batch.take(np.unique(column(batch, key), return_index=True)[1])

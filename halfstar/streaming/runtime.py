@@ -4,6 +4,7 @@ import re
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
 from halfstar.functions.validity import is_valid
+from halfstar.kernels.arrays import first_in_batch
 from halfstar.session import apply_defaults, small_table
 from halfstar.sources import filesystem
 from halfstar.sources.keyed import KeyedTable
@@ -48,8 +50,13 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each submission once. There is no watermark, as a second delivery may come at any time."""
-    return feed.dropDuplicates(["rating_id"])
+    """Each submission once. There is no watermark, as a second delivery may come at any time.
+
+    A stream does not drop copies before the shuffle by itself, so a flood of one submission would
+    land on one task. It is thinned out where it is read.
+    """
+    thinned = feed.mapInArrow(partial(first_in_batch, key="rating_id"), feed.schema)
+    return thinned.dropDuplicates(["rating_id"])
 
 
 def read_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
