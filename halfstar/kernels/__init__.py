@@ -1,4 +1,4 @@
-"""The linear algebra that runs inside tasks, on blocks whose size Spark has bounded.
+"""The array code that runs inside tasks, on blocks whose size Spark has bounded.
 
 These modules depend on numpy and Arrow only. They travel with the tasks that use them, so the
 package does not have to be installed on the executors.

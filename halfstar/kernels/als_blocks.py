@@ -116,48 +116,32 @@ def announce(layouts: pa.Table, given: pa.Table, step: Step) -> pa.Table:
     return pa.Table.from_batches(messages, MESSAGES)
 
 
-def run_step(inbox: Iterator[pa.RecordBatch], step: Step) -> Iterator[pa.RecordBatch]:
+def run_step(batches: Iterator[pa.RecordBatch], step: Step) -> Iterator[pa.RecordBatch]:
     """Solve a block's vectors from its messages, and write the messages of the next step."""
-    no_rows = SparseRows.of(*np.empty((5, 0), np.int64))
-    block, layout, parts = None, Layout(no_rows, no_rows, no_rows, no_rows, {}, {}), []
-    hot: dict[str, dict[int, list[np.ndarray]]] = {MOMENTS: {}, HELD_OUT_MOMENTS: {}}
-    for block, kind, payload in _read(inbox):
-        if kind == LAYOUT:
-            layout = Layout.unpack(payload)
-        elif kind == VECTORS:
-            parts.append(payload)
-        elif kind in hot:
-            row_id, sums = payload
-            so_far = hot[kind].get(row_id, [0] * len(sums))
-            hot[kind][row_id] = [old + new for old, new in zip(so_far, sums, strict=True)]
-        else:
-            yield _message(block, kind, payload)
-    if block is None:
+    inbox = _Inbox(batches, step.width)
+    if inbox.block is None:
         return
+    yield from inbox.results
 
-    partners = Vectors(parts, step.width)
-    parts.clear()
-    own = layout.own
-    solved = [(own.ids, own.n_ratings, solve(own, partners[own.partners], step.ridges))]
-    if hot[MOMENTS]:
-        hot_ids, _, hot_values = hot_rows = _solve_hot_rows(hot[MOMENTS], step.ridges)
-        solved.append(hot_rows)
+    own = inbox.layout.own
+    solved = [(own.ids, own.n_ratings, solve(own, inbox.partners[own.partners], step.ridges))]
+    if inbox.hot[MOMENTS]:
+        hot_ids, n_ratings, hot_values = _solve_hot_rows(inbox.hot[MOMENTS], step.ridges)
+        solved.append((hot_ids, n_ratings, hot_values))
         if not step.is_last:
-            yield from _to_whole_trial(block, hot_ids, hot_values, step)
+            yield from _to_whole_trial(inbox.block, hot_ids, hot_values, step)
     vectors = Vectors([(ids, values) for ids, _, values in solved], step.width)
 
     if step.measured:
         errors = np.zeros((len(step.ridges), len(ERROR_SUMS)))
         errors[:, 0] = sum(_penalties(n_ratings, values, step) for _, n_ratings, values in solved)
         if step.entity == "item":
-            errors[:, 1:3] = _errors(own, hot[MOMENTS], vectors, partners, step)
-            held_out = layout.own_held_out, hot[HELD_OUT_MOMENTS]
-            errors[:, 3:] = _errors(*held_out, vectors, partners, step)
-        yield _message(block, ERRORS, (step.iteration, errors))
+            errors[:, 1:] = inbox.errors(vectors, step.ridges)
+        yield _message(inbox.block, ERRORS, (step.iteration, errors))
     if step.keeps_vectors:
-        yield from (_message(block, step.entity, part) for part in solved)
+        yield from (_message(inbox.block, step.entity, part) for part in solved)
     if not step.is_last:
-        yield from _publish(layout, vectors, step)
+        yield from _publish(inbox.layout, vectors, step)
 
 
 def vector_rows(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,6 +163,43 @@ def error_rows(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+class _Inbox:
+    """A block's messages by kind. The parts of a hot row are added up as they stream in."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch], width: int) -> None:
+        no_rows = SparseRows.of(*np.empty((5, 0), np.int64))
+        self.block: int | None = None
+        self.layout = Layout(no_rows, no_rows, no_rows, no_rows, {}, {})
+        self.hot: dict[str, dict[int, list[np.ndarray]]] = {MOMENTS: {}, HELD_OUT_MOMENTS: {}}
+        self.results: list[pa.RecordBatch] = []
+        vectors = []
+        for block, kind, payload in _read(batches):
+            self.block = block
+            if kind == LAYOUT:
+                self.layout = Layout.unpack(payload)
+            elif kind == VECTORS:
+                vectors.append(payload)
+            elif kind in self.hot:
+                row_id, sums = payload
+                so_far = self.hot[kind].get(row_id, [0] * len(sums))
+                self.hot[kind][row_id] = [old + new for old, new in zip(so_far, sums, strict=True)]
+            else:
+                self.results.append(_message(block, kind, payload))
+        self.partners = Vectors(vectors, width)
+
+    def errors(self, own: Vectors, ridges: Sequence[Ridge]) -> np.ndarray:
+        """Per candidate, squared error and count of the training and of the held-out ratings."""
+
+        def measure(rows: SparseRows, hot: dict[int, list[np.ndarray]]) -> np.ndarray:
+            result = squared_errors(rows, own[rows.ids], self.partners[rows.partners], ridges)
+            for vector, sums in zip(own[np.array(list(hot), np.int64)], hot.values(), strict=True):
+                result += list(map(score_moments, sums, [vector[columns] for columns, _ in ridges]))
+            return result
+
+        training = measure(self.layout.own, self.hot[MOMENTS])
+        return np.hstack([training, measure(self.layout.own_held_out, self.hot[HELD_OUT_MOMENTS])])
+
+
 def _solve_hot_rows(
     rows: dict[int, list[np.ndarray]], ridges: Sequence[Ridge]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -193,15 +214,6 @@ def _penalties(n_ratings: np.ndarray, values: np.ndarray, step: Step) -> np.ndar
     return np.array([penalty * weighted[columns].sum() for columns, penalty in step.ridges])
 
 
-def _errors(
-    rows: SparseRows, hot: dict[int, list[np.ndarray]], own: Vectors, partners: Vectors, step: Step
-) -> np.ndarray:
-    result = squared_errors(rows, own[rows.ids], partners[rows.partners], step.ridges)
-    for vector, sums in zip(own[np.array(list(hot), np.int64)], hot.values(), strict=True):
-        result += list(map(score_moments, sums, [vector[columns] for columns, _ in step.ridges]))
-    return result
-
-
 def _publish(layout: Layout, vectors: Vectors, step: Step) -> Iterator[pa.RecordBatch]:
     for block, ids in layout.routes.items():
         yield _message(block, VECTORS, (ids, vectors[ids]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.draws import DEFAULT_SEED, rating_fold
 from halfstar.functions.numeric import TIE_DECIMALS, dot
-from halfstar.operators.als import Factorization, FactorOptions, Outcome
+from halfstar.operators.als import Factorization, FactorOptions, Outcome, training_groups
 from halfstar.operators.lookup import HotKeys, Lookup, attach
 from halfstar.session import concurrently, materialize, small_table
 from halfstar.sources.versions import current_version, find_version, new_version
@@ -149,7 +149,7 @@ def tune_factors(
     n_iterations: int = TUNING_ITERATIONS,
     seed: int = DEFAULT_SEED,
 ) -> FactorSearch:
-    """Cross-validate all candidates on the same folds, in one training run.
+    """Cross-validate all candidates on the same folds, in as few training runs as pay off.
 
     Scaling the user vectors up and the item vectors down changes no prediction, so only the
     product of the two penalties matters. Candidates that agree in it are trained once.
@@ -159,16 +159,21 @@ def tune_factors(
         penalty = math.sqrt(options.user_penalty * options.item_penalty)
         return FactorOptions(options.n_factors, penalty, penalty)
 
-    candidates = sorted(set(map(balanced, grid)))
-    problem = Factorization(ratings, candidates, n_folds, held_out_in=rating_fold(n_folds, seed))
-    outcome = problem.alternate(
-        problem.random_start(seed),
-        range(1, n_iterations + 1),
-        measured=[n_iterations],
-        keep_vectors=False,
-    )
-    errors = dict(outcome.errors().groupBy("candidate").agg(F.avg("holdout_rmse")).collect())
-    cv_rmse = {options: errors.get(candidates.index(balanced(options))) for options in grid}
+    def cross_validate(candidates: Sequence[FactorOptions]) -> dict[FactorOptions, float | None]:
+        problem = Factorization(ratings, candidates, n_folds, rating_fold(n_folds, seed))
+        outcome = problem.alternate(
+            problem.random_start(seed),
+            range(1, n_iterations + 1),
+            measured=[n_iterations],
+            keep_vectors=False,
+        )
+        means = outcome.errors().groupBy("candidate").agg(F.avg("holdout_rmse"))
+        return {candidates[at]: error for at, error in means.collect()}
+
+    errors = {}
+    for group in training_groups(sorted(set(map(balanced, grid))), ratings.count()):
+        errors |= cross_validate(group)
+    cv_rmse = {options: errors.get(balanced(options)) for options in grid}
     return FactorSearch(ratings.sparkSession, cv_rmse)
 
 

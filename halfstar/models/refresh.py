@@ -14,6 +14,7 @@ from halfstar.functions.numeric import constant
 from halfstar.models.effects import STANDARD_PENALTIES, EffectsModel, Penalties
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import concurrently, materialize
+from halfstar.sources.tables import RATING_CORE
 from halfstar.sources.versions import Version, current_version, find_version, new_version
 
 _RATINGS = "rating_id long, user_id long, item_id long, rating double"
@@ -40,7 +41,8 @@ class RefreshedModel:
     def apply(self, batch: DataFrame) -> bool:
         """Take in the batch's submissions that no earlier batch held; tell if there were any."""
         previous = current_version(self._spark, self._path)
-        submissions = batch.select("rating_id", "user_id", "item_id", "rating").distinct()
+        submissions = batch.select(*RATING_CORE).distinct()
+        # The first ratings are numbered apart from the feed, so their ids say nothing here.
         if earlier_batches := previous.facts["history"][1:]:
             offered = Lookup.build(submissions, "rating_id")
             applied = self._history(earlier_batches).select("rating_id")
@@ -60,8 +62,7 @@ class RefreshedModel:
     def _add(self, ratings: DataFrame, penalties: Penalties, previous: Version | None) -> None:
         earlier = previous.facts["history"] if previous else []
         with new_version(self._spark, self._path, penalties=penalties._asdict()) as version:
-            columns = ["rating_id", "user_id", "item_id", "rating"]
-            ratings.select(*columns).write.parquet(f"{version.folder}/ratings")
+            ratings.select(*RATING_CORE).write.parquet(f"{version.folder}/ratings")
             added = self._history([version.name])
             items = materialize(self._item_sums(added, previous))
             mu, n_touched = items.agg(

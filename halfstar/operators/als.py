@@ -35,6 +35,9 @@ MAX_BLOCK_CELLS = 2_000_000
 MAX_BLOCK_NUMBERS = 64_000_000
 MIN_BLOCK_NUMBERS = 100_000
 
+# Candidates that train together need smaller blocks, and messages grow with the square of these.
+MAX_SHARED_BLOCKS = 1000
+
 # A row is hot if it would fill more than this share of an average block.
 HOT_SHARE = 1 / 8
 
@@ -53,6 +56,21 @@ class FactorOptions(NamedTuple):
     item_penalty: float
 
 
+def training_groups(
+    candidates: Sequence[FactorOptions], n_ratings: int
+) -> list[list[FactorOptions]]:
+    """Divide candidates into the groups that are worth training together at this size."""
+    block_cells = min(max(n_ratings / MAX_SHARED_BLOCKS, 1), MAX_BLOCK_CELLS)
+    groups, free_width = [], 0.0
+    for options in candidates:
+        if options.n_factors > free_width:
+            groups.append([])
+            free_width = MAX_BLOCK_NUMBERS / block_cells
+        groups[-1].append(options)
+        free_width -= options.n_factors
+    return groups
+
+
 @dataclass(frozen=True)
 class Outcome:
     """The stored results of some steps."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from halfstar.kernels.least_squares import Ridge, SparseRows, solve
-from halfstar.models.factors import STANDARD_OPTIONS
+from halfstar.models.factors import OPTION_GRID, STANDARD_OPTIONS, tune_factors
 from halfstar.operators import als
 from halfstar.operators.als import Factorization, FactorOptions
 from halfstar.sources.tables import RATING_CORE, read_dev
@@ -75,6 +75,22 @@ def test_trials_and_candidates_that_train_together_equal_separate_fits(ratings,
     assert_rows(measured, expected, tolerance=1e-4)
 
 
+def test_only_very_large_searches_are_divided():
+    assert als.training_groups(OPTION_GRID, 10**8) == [list(OPTION_GRID)]
+    groups = als.training_groups(OPTION_GRID, 10**11)
+    assert [options for group in groups for options in group] == list(OPTION_GRID)
+    assert max(sum(options.n_factors for options in group) for group in groups) == 30
+
+
+def test_a_divided_search_finds_the_same_errors(ratings, monkeypatch):
+    together = tune_factors(ratings, CANDIDATES, n_folds=2, n_iterations=1)
+    monkeypatch.setattr(als, "MAX_SHARED_BLOCKS", 2)
+    monkeypatch.setattr(als, "MAX_BLOCK_NUMBERS", 3000)
+    assert len(als.training_groups(CANDIDATES, ratings.count())) == 2
+    apart = tune_factors(ratings, CANDIDATES, n_folds=2, n_iterations=1)
+    assert apart.cv_rmse == approx(together.cv_rmse, rel=1e-4)
+
+
 def test_the_objective_gets_as_low_as_with_mllib(spark, sample_dir):
     ratings = read_dev(spark, sample_dir).select(*RATING_CORE)
     narrow = ratings.where(F.greatest("user_id", "item_id") < 2**31)

@@ -1,7 +1,9 @@
 """Streams that are fed in pieces and stopped in between end where a single batch would."""
 
+import pyarrow as pa
 import pytest
 
+from halfstar.kernels.arrays import first_in_batch
 from halfstar.streaming import ingest, ingest_sql, monitoring, monitoring_sql, serving, serving_sql
 from halfstar.streaming.runtime import STATE_SETTINGS
 from tests.odd_tables import EXPORT_LINES, odd_tables
@@ -49,6 +51,12 @@ def test_invalid_submissions_are_quarantined_once(spark, odd_dir, tmp_path):
     assert_rows(quarantine.groupBy("reason").count(), expected.items())
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle():
+    flood = pa.record_batch({"rating_id": [7] * 500 + [3, 7, 9]})
+    (thinned,) = first_in_batch(iter([flood]), "rating_id")
+    assert thinned["rating_id"].to_pylist() == [3, 7, 9]
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_dir, tmp_path):
     monitoring.stream_item_stats(spark, odd_dir, tmp_path)
     assert list(tmp_path.glob("checkpoints/*/state/**/*.changelog"))
