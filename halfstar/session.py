@@ -3,8 +3,10 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import weakref
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -27,6 +29,8 @@ QUERY_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
 }
 
+_scratch_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,6 +52,17 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`apply_defaults`, but only for the length of a block."""
+    applied = apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -79,7 +94,16 @@ def materialize(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    stored = spark.read.schema(table.schema).parquet(path)
+    _scratch_paths[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`materialize` returned; leave any others alone."""
+    for table in tables:
+        if path := _scratch_paths.pop(table, None):
+            filesystem.remove_folder(table.sparkSession, path)
 
 
 def checkpoint(table: DataFrame) -> DataFrame:

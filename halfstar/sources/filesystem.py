@@ -55,3 +55,9 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
         raise OSError(f"could not create {folder}")
     file_system.deleteOnExit(location)
     return folder
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this application has made, with its files."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
