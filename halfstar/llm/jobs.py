@@ -9,11 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm import secret_scan
+from halfstar.llm import personal_data, secret_scan
+from halfstar.llm.decontamination import flag_contamination
+from halfstar.llm.katz import fit_katz_model
 from halfstar.llm.language import fit_language_model
 from halfstar.llm.licenses import scan_licenses
+from halfstar.llm.line_templates import drop_recurring_lines
 from halfstar.llm.mixing import mix_sources
 from halfstar.llm.quality import assess_quality
+from halfstar.llm.simhash import group_near_duplicates
 from halfstar.llm.spans import Detector, listing, of_kinds
 from halfstar.sources.tables import input_path
 
@@ -28,6 +32,29 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, "benchmark"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's SimHash fingerprint and the smallest id among its near duplicates."""
+    grouped = group_near_duplicates(read_documents(spark, data_dir))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return grouped.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document with a backoff model that is learned from nine tenths of the corpus."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(one_in=10)
+    model = fit_katz_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell where each document holds keys, tokens and passwords, without revealing them."""
     docs = read_documents(spark, data_dir)
@@ -53,11 +80,29 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which benchmark items each document holds, verbatim or with other numbers and names."""
+    flagged = flag_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    leaks = F.col("leaks")
+    return flagged.select(
+        "doc_id",
+        "contaminated",
+        F.array_join(leaks.item_id.cast("array<string>"), ",").alias("item_ids"),
+        F.zeroifnull(F.array_max(leaks.coverage)).alias("coverage"),
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample the corpus so that sources weigh by the square root of their size, and shuffle."""
     return mix_sources(read_documents(spark, data_dir))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from each document the lines whose template recurs across the corpus."""
+    cleaned = drop_recurring_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "text", "n_lines", "n_dropped")
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the licenses of each document; the ``base`` columns cover the exact names alone."""
 
@@ -80,6 +125,12 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell where each document holds personal identifiers, without revealing them."""
+    found = personal_data.find_personal_data(read_documents(spark, data_dir))
+    return _span_report(found, personal_data.KNOWN_FORMATS)
+
+
 def _held_out(one_in: int) -> Column:
     """Whether a document is kept from training. One without an id never is."""
     return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(0)

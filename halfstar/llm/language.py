@@ -62,7 +62,7 @@ class LanguageModel:
         accepted = (table.found.lang_pred != UNDETERMINED) & (table.found.lang_score >= min_score)
         if languages is not None:
             accepted &= table.found.lang_pred.isin(languages)
-        return unboxed(table.where(accepted))
+        return unboxed(table.where(accepted), docs)
 
     def _prediction(self) -> Column:
         profiles = self.profiles

@@ -53,7 +53,7 @@ def mix_sources(
     rows = attach(boxed(docs, _source_key(), F.xxhash64("doc_id", "text").alias("ticket")), plan)
     draw = uniform(seed, "ticket")
     count = F.col("fewest") + F.size(F.filter("distribution", lambda chance: chance < draw))
-    rows = rows.select("row", "ticket", "target_weight", "repetition_rate", count.alias("count"))
+    rows = rows.withColumn("count", count).drop("distribution")
 
     n_bundles = F.ceil(F.col("count") / COPIES_PER_BUNDLE).cast("int")
     bundles = rows.withColumn("bundle", F.explode(positions(n_bundles)))
@@ -65,6 +65,7 @@ def mix_sources(
 
     mixture = unboxed(
         copies,
+        docs,
         copy=copies["copy"],
         target_weight=copies.target_weight,
         repetition_rate=copies.repetition_rate,

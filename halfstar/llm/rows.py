@@ -20,24 +20,26 @@ def row_key() -> list[Column]:
 
 
 def boxed(docs: DataFrame, *columns: Column | str) -> DataFrame:
-    """The given columns beside the whole input ``row``, so that no working name can clash."""
-    return docs.select(F.struct("*").alias("row"), *columns)
+    """The given columns beside those of the input, which are renamed so that none can clash."""
+    table, n = docs.select("*", *columns), len(docs.columns)
+    return table.toDF(*[f"input_{number}" for number in range(n)], *table.columns[n:])
 
 
-def unboxed(table: DataFrame, **results: Column) -> DataFrame:
-    """Undo :func:`boxed` and add result columns, which replace input columns of their name."""
-    kept = [name for name in table.schema["row"].dataType.names if name.lower() not in results]
-    return table.select(
-        *[F.col("row")[name].alias(name) for name in kept],
-        *[column.alias(name) for name, column in results.items()],
-    )
+def unboxed(table: DataFrame, docs: DataFrame, /, **results: Column) -> DataFrame:
+    """Restore the columns of ``docs`` and add results, which replace columns of their name."""
+    restored = [
+        results.get(name.lower(), F.col(f"input_{number}")).alias(name)
+        for number, name in enumerate(docs.columns)
+    ]
+    taken = {name.lower() for name in docs.columns}
+    return table.select(*restored, *[results[n].alias(n) for n in results if n not in taken])
 
 
 def with_fields(docs: DataFrame, findings: Column) -> DataFrame:
     """Add each field of a struct expression as a column."""
     table = boxed(docs, findings.alias("findings"))
     names = table.schema["findings"].dataType.names
-    return unboxed(table, **{name: F.col("findings")[name] for name in names})
+    return unboxed(table, docs, **{name: F.col("findings")[name] for name in names})
 
 
 def store(table: DataFrame) -> DataFrame:
@@ -58,9 +60,9 @@ def possibly_among(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     The members set bits in a bitmap of fixed size, which is broadcast. No matching row is lost.
     Others slip through as the bitmap fills, so an exact step has to follow.
     """
-    bit = F.pmod(key, F.lit(MAX_FILTER_BITS))
+    bit = F.col(key).bitwiseAND(MAX_FILTER_BITS - 1)
     word = F.shiftright(bit, 6).alias("bitmap_word")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
     bitmap = members.groupBy(word).agg(F.bit_or(mask).alias("bitmap_bits"))
     joined = rows.select("*", word).join(F.broadcast(bitmap), "bitmap_word")
     return joined.where(F.col("bitmap_bits").bitwiseAND(mask) != 0).select(*rows.columns)

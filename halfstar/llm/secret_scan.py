@@ -62,7 +62,7 @@ class SecretModel:
     def score(self, value: Column) -> Column:
         """The log-likelihood ratio of a string in bits per transition; 0 without a transition."""
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
-        bits = F.transform(_transitions(value), lambda transition: table[transition])
+        bits = let(table, lambda ratios: F.transform(_transitions(value), lambda t: ratios[t]))
         return let(bits, lambda each: ratio(array_sum(each, "double"), F.size(each)))
 
 
@@ -120,7 +120,7 @@ def scan_secrets(
     tokens = f"{_TOKEN_CHARACTER}{{{min_length},}}"
     random = Detector("random", tokens, lambda value: model.score(value) >= min_bits)
     table = boxed(docs, "text", detect(whole_text(), [*KNOWN_FORMATS, random]).alias("spans"))
-    return unboxed(table, spans=table.spans, redacted=redact(table.text, table.spans))
+    return unboxed(table, docs, spans=table.spans, redacted=redact(table.text, table.spans))
 
 
 def _transitions(value: Column) -> Column:
