@@ -4,7 +4,6 @@ A row is a user or an item, and its partners are those on the other side of its
 several candidate models lie side by side in one matrix, each in its own columns.
 """
 
-import itertools
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,9 +15,6 @@ from halfstar.kernels.arrays import groups
 _LENGTH_RATIO = 1.3
 _BATCH_NUMBERS = 1 << 21
 
-# From this many systems on, solving them in step beats calling LAPACK for each.
-_MIN_STACK = 150
-
 
 class Ridge(NamedTuple):
     """One candidate's columns, and its penalty per rating on the side that is being solved."""
@@ -67,16 +63,14 @@ def solve(rows: SparseRows, partner_vectors: np.ndarray, ridges: Sequence[Ridge]
         # numpy multiplies small matrices three times faster if they do not share their memory.
         twins = designs.copy()
 
-        systems = []
         for columns, penalty in ridges:
             x, xt = designs[..., columns], twins[..., columns].mT
-            is_dual = x.shape[1] < x.shape[2]
-            gram, target = (x @ xt, targets) if is_dual else (xt @ x, xt @ targets)
-            systems.append((gram, penalty * rows.n_ratings[members], target))
-        for (columns, _), solution in zip(ridges, _solve_together(systems), strict=True):
-            xt = twins[..., columns].mT
-            is_dual = solution.shape[1] < xt.shape[1]
-            solved[members, columns] = (xt @ solution if is_dual else solution)[..., 0]
+            ridge = penalty * rows.n_ratings[members]
+            if x.shape[1] < x.shape[2]:
+                solution = xt @ _solve_stack(x @ xt, ridge, targets)
+            else:
+                solution = _solve_stack(xt @ x, ridge, xt @ targets)
+            solved[members, columns] = solution[..., 0]
     return solved
 
 
@@ -128,29 +122,11 @@ def score_moments(sums: np.ndarray, vector: np.ndarray) -> tuple[float, float]:
     return (0.0, 0.0) if np.isnan(vector[0]) else (error @ sums @ error, sums[-1, -1])
 
 
-def _solve_together(systems: Sequence[tuple[np.ndarray, ...]]) -> Iterator[np.ndarray]:
-    """Solve stacks of ``(gram, ridge, target)``, joining neighbouring stacks of equal size."""
-    for _, run in itertools.groupby(systems, key=lambda system: system[0].shape):
-        stacks = list(run)
-        grams, ridges, targets = map(np.concatenate, zip(*stacks, strict=True))
-        np.einsum("mii->mi", grams)[...] += ridges[:, None]
-        solver = _cholesky_solve if len(grams) >= _MIN_STACK else np.linalg.solve
-        yield from np.split(solver(grams, targets), len(stacks))
-
-
-def _cholesky_solve(grams: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Solve positive definite systems, with every operation running across the whole stack."""
-    size = grams.shape[1]
-    upper = np.empty((size, size + 1, len(grams)), grams.dtype)
-    upper[:, :size], upper[:, size] = grams.transpose(1, 2, 0), targets[..., 0].T
-    for row in range(size):
-        upper[row, row:] -= np.einsum("km,kcm->cm", upper[:row, row], upper[:row, row:])
-        upper[row, row:] /= np.sqrt(upper[row, row])
-    solution = upper[:, size]
-    for row in reversed(range(size)):
-        solution[row] /= upper[row, row]
-        solution[:row] -= upper[:row, row] * solution[row]
-    return solution.T[..., None]
+def _solve_stack(grams: np.ndarray, ridges: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Solve a stack of systems in double precision, each with its ridge on the diagonal."""
+    grams = grams.astype(float)
+    np.einsum("mii->mi", grams)[...] += ridges[:, None]
+    return np.linalg.solve(grams, targets).astype(np.float32)
 
 
 def _padded_batches(

@@ -115,6 +115,18 @@ def test_large_stacks_of_systems_are_solved_like_single_ones():
     assert found == approx(np.array(list(expected.values())), abs=1e-3)
 
 
+def test_other_rows_do_not_change_a_solution():
+    draw = np.random.default_rng(1)
+    vectors = draw.normal(size=(40, 6)).astype(np.float32)
+    cells = np.repeat(np.arange(400), 9), draw.integers(40, size=3600), np.ones(3600, int)
+    cells += draw.uniform(0.5, 5, 3600), np.zeros(3600)
+    few, many = (
+        solve(SparseRows.of(*[field[:n] for field in cells]), vectors, [Ridge(slice(0, 6), 0.01)])
+        for n in (90, 3600)
+    )
+    assert np.array_equal(few, many[:10])
+
+
 def test_penalties_must_be_positive(ratings):
     with pytest.raises(ValueError, match="positive"):
         Factorization(ratings, [FactorOptions(5, 0.0, 0.1)])
