@@ -1,17 +1,17 @@
 """What one block of users or items does in a step of alternating least squares.
 
 See :mod:`halfstar.operators.als` for how the blocks are formed and how Spark carries their
-messages. A message is a row ``(block, kind, payload)`` whose payload holds a few arrays.
+messages. A message is a row with the ``block`` that it is for and one other column filled. All
+that a block sends or receives is handled as whole Arrow columns, however many blocks there are.
 """
 
-import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from halfstar.kernels.arrays import as_lists, column, groups, matrix
+from halfstar.kernels.arrays import as_lists, run_bounds
 from halfstar.kernels.least_squares import (
     Ridge,
     SparseRows,
@@ -22,14 +22,35 @@ from halfstar.kernels.least_squares import (
     squared_errors,
 )
 
-MESSAGES = pa.schema({"block": pa.int32(), "kind": pa.string(), "payload": pa.binary()})
+ERROR_SUMS = ("penalty", "train_squares", "n_train", "held_out_squares", "n_held_out")
 
-# The kinds of message that a step consumes. It passes on all others, which are results: error
-# sums, and final vectors under the name of their entity.
-LAYOUT, VECTORS, MOMENTS, HELD_OUT_MOMENTS = "layout", "vectors", "moments", "held_out_moments"
-ERRORS = "errors"
+_BATCH_NUMBERS = 1 << 22
 
-ERROR_SUMS = ("penalty", "train_squares", "n_train", "held_out_squares", "n_held_out")
+
+def _struct(**types: str) -> pa.StructType:
+    return pa.struct({name: pa.list_(pa.type_for_alias(alias)) for name, alias in types.items()})
+
+
+# A block's share of the matrix: its rows, their partners, and the cells between them.
+_LAYOUT = _struct(
+    **dict(ids="int64", hot="bool"),
+    **dict(partners="int64", partner_hot="bool", partner_blocks="int32"),
+    **dict(row_at="int32", partner_at="int32", held_out_in="int32"),
+    **dict(counts="int64", means="float32", spreads="float32"),
+)
+MESSAGES = pa.schema(
+    {
+        "block": pa.int32(),
+        "layout": _LAYOUT,
+        "vectors": _struct(ids="int64", factors="float32"),
+        "moments": _struct(ids="int64", sums="float64"),
+        "held_out_moments": _struct(ids="int64", sums="float64"),
+        "solved": pa.struct(
+            dict(entity=pa.string(), id=pa.int64(), n=pa.int64(), factors=pa.list_(pa.float32()))
+        ),
+        "errors": pa.struct(dict.fromkeys(["iteration", "candidate", *ERROR_SUMS], pa.float64())),
+    }
+)
 
 
 class Step(NamedTuple):
@@ -48,198 +69,152 @@ class Step(NamedTuple):
         return self.ridges[-1].columns.stop
 
 
-class Layout(NamedTuple):
-    """A block's share of the matrix, which stays the same through all iterations.
-
-    ``own`` are its ordinary rows, and ``lent`` the parts of the other side's hot rows that stay
-    with it. ``routes`` lists the ids that each block of the other side needs a vector for.
-    """
-
-    own: SparseRows
-    own_held_out: SparseRows
-    lent: SparseRows
-    lent_held_out: SparseRows
-    routes: dict[int, np.ndarray]
-    hot_homes: dict[int, int]
-
-    @classmethod
-    def unpack(cls, payload: tuple) -> "Layout":
-        *rows, routes, hot_homes = payload
-        return cls(*[SparseRows(*fields) for fields in rows], routes, hot_homes)
-
-
-class Vectors:
-    """Vectors by id, from parts ``(ids, values)``. An unknown id has the vector NaN."""
-
-    def __init__(self, parts: Sequence[tuple[np.ndarray, np.ndarray]], width: int) -> None:
-        unknown = np.zeros(1, np.int64), np.full((1, width), np.nan, np.float32)
-        self._ids, self._values = map(np.concatenate, zip(*parts, unknown, strict=True))
-        self._order = np.append(np.argsort(self._ids[:-1], kind="stable"), -1)
-
-    def __getitem__(self, ids: np.ndarray) -> np.ndarray:
-        at = self._order[np.searchsorted(self._ids[:-1], ids, sorter=self._order[:-1])]
-        return self._values.take(np.where(self._ids[at] == ids, at, -1), axis=0)
+def lay_out(cells: pa.Table) -> pa.Table:
+    """Turn a block's cells into its layout message, which serves all trials and iterations."""
+    cells = cells.sort_by([(name, "ascending") for name in ("ids", "partners", "held_out_in")])
+    fields = {name: cells[name].to_numpy() for name in cells.column_names}
+    for positions, key, *details in (
+        ("row_at", "ids", "hot"),
+        ("partner_at", "partners", "partner_hot", "partner_blocks"),
+    ):
+        fields[key], first, fields[positions] = np.unique(fields[key], True, True)
+        fields.update({name: fields[name][first] for name in details})
+    lists = [as_lists(fields[name][None]) for name in _LAYOUT.names]
+    return pa.Table.from_batches([_messages(fields["block"][:1], "layout", *lists)])
 
 
-def lay_out(cells: pa.Table) -> pa.Table:
-    """Pack a block's cells as a :class:`Layout`, in a message named after its entity."""
-    ids, partners, homes = (column(cells, name) for name in ("id", "partner", "partner_block"))
-    hot, lent, held_out = (column(cells, name) for name in ("hot", "partner_hot", "held_out"))
-    fields = [column(cells, name) for name in ("n", "mean", "spread")]
-
-    def rows(row_ids: np.ndarray, partner_ids: np.ndarray, chosen: np.ndarray) -> tuple:
-        return tuple(SparseRows.of(*[part[chosen] for part in (row_ids, partner_ids, *fields)]))
-
-    sent = ids[~lent]
-    hot_partners, first = np.unique(partners[lent], return_index=True)
-    layout = (
-        rows(ids, partners, ~hot & ~held_out),
-        rows(ids, partners, ~hot & held_out),
-        rows(partners, ids, lent & ~held_out),
-        rows(partners, ids, lent & held_out),
-        {home: np.unique(sent[at]) for home, at in groups(homes[~lent])},
-        dict(zip(hot_partners.tolist(), homes[lent][first].tolist(), strict=True)),
-    )
-    block, entity = (cells[name][0].as_py() for name in ("block", "entity"))
-    return pa.Table.from_batches([_message(block, entity, layout)])
-
-
-def announce(layouts: pa.Table, given: pa.Table, step: Step) -> pa.Table:
-    """Send out a block's given vectors ``(block, id, hot, factors)`` as if it had solved them."""
-    ids, hot = column(given, "id"), column(given, "hot")
-    values = matrix(given, "factors", step.width)
-    messages = []
-    if hot.any():
-        messages += _to_whole_trial(given["block"][0].as_py(), ids[hot], values[hot], step)
-    for _, _, payload in _read(layouts.to_batches()):
-        messages += _publish(Layout.unpack(payload), Vectors([(ids, values)], step.width), step)
-    return pa.Table.from_batches(messages, MESSAGES)
+def announce(batches: Iterator[pa.RecordBatch], step: Step) -> Iterator[pa.RecordBatch]:
+    """Send out the vectors that a block was given for its own rows, as if it had solved them."""
+    block = _Block(batches, step)
+    yield from block.publish(_line_up(block.vectors, block.layout["ids"], step.width))
 
 
 def run_step(batches: Iterator[pa.RecordBatch], step: Step) -> Iterator[pa.RecordBatch]:
     """Solve a block's vectors from its messages, and write the messages of the next step."""
-    inbox = _Inbox(batches, step.width)
-    if inbox.block is None:
-        return
-    yield from inbox.results
-
-    own = inbox.layout.own
-    solved = [(own.ids, own.n_ratings, solve(own, inbox.partners[own.partners], step.ridges))]
-    if inbox.hot[MOMENTS]:
-        hot_ids, n_ratings, hot_values = _solve_hot_rows(inbox.hot[MOMENTS], step.ridges)
-        solved.append((hot_ids, n_ratings, hot_values))
-        if not step.is_last:
-            yield from _to_whole_trial(inbox.block, hot_ids, hot_values, step)
-    vectors = Vectors([(ids, values) for ids, _, values in solved], step.width)
-
-    if step.measured:
-        errors = np.zeros((len(step.ridges), len(ERROR_SUMS)))
-        errors[:, 0] = sum(_penalties(n_ratings, values, step) for _, n_ratings, values in solved)
-        if step.entity == "item":
-            errors[:, 1:] = inbox.errors(vectors, step.ridges)
-        yield _message(inbox.block, ERRORS, (step.iteration, errors))
+    block = _Block(batches, step)
+    yield from block.results
+
+    partners = _line_up(block.vectors, block.layout["partners"], step.width)
+    block.vectors.clear()
+    rows = block.own_rows(held_out=False)
+    solved = [(block.layout["ids"][rows.ids], solve(rows, partners, step.ridges), rows.n_ratings)]
+    if "moments" in block.hot:
+        hot_ids, sums = block.hot["moments"]
+        solved.append((hot_ids, *solve_moments(sums, step.ridges)))
+    ids, values, n_ratings = map(np.concatenate, zip(*solved, strict=True))
+    own = _line_up([(ids, values)], block.layout["ids"], step.width)
+
+    if step.measured and len(ids):
+        squares = n_ratings @ np.square(values)
+        sums = [[penalty * squares[columns].sum() for columns, penalty in step.ridges]]
+        for kind, held_out in (("moments", False), ("held_out_moments", True)):
+            errors = np.zeros((len(step.ridges), 2))
+            if step.entity == "item":
+                rows = block.own_rows(held_out)
+                errors += squared_errors(rows, own[rows.ids], partners, step.ridges)
+            if step.entity == "item" and kind in block.hot:
+                vectors = _line_up([(ids, values)], block.hot[kind][0], step.width)
+                errors += score_moments(block.hot[kind][1], vectors, step.ridges)
+            sums.extend(errors.T)
+        n = len(step.ridges)
+        yield _messages([block.number] * n, "errors", [step.iteration] * n, range(n), *sums)
     if step.keeps_vectors:
-        yield from (_message(inbox.block, step.entity, part) for part in solved)
+        home, entity = np.full(len(ids), block.number), pa.repeat(step.entity, len(ids))
+        yield _messages(home, "solved", entity, ids, n_ratings, as_lists(values))
     if not step.is_last:
-        yield from _publish(inbox.layout, vectors, step)
-
+        yield from block.publish(own)
+        for hot_ids, hot_values, _ in solved[1:]:
+            # Hot rows have cells nearly everywhere, and each block is the home of few.
+            blocks, at = np.divmod(np.arange(step.blocks_per_trial * len(hot_ids)), len(hot_ids))
+            yield block.addressed("vectors", blocks, hot_ids[at], hot_values[at])
 
-def vector_rows(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unpack final vectors into rows ``(id, n, factors)``."""
-    for _, _, (ids, n_ratings, values) in _read(results):
-        yield pa.record_batch({"id": ids, "n": n_ratings, "factors": as_lists(values)})
 
+class _Block:
+    """A block's messages by kind. The parts of its hot rows are added up as they stream in."""
 
-def error_rows(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unpack error sums into rows ``(block, iteration, candidate, *ERROR_SUMS)``."""
-    for block, _, (iteration, errors) in _read(results):
-        yield pa.record_batch(
-            {
-                "block": np.full(len(errors), block, np.int32),
-                "iteration": np.full(len(errors), iteration, np.int32),
-                "candidate": np.arange(len(errors), dtype=np.int32),
-                **dict(zip(ERROR_SUMS, errors.T, strict=True)),
-            }
+    def __init__(self, batches: Iterator[pa.RecordBatch], step: Step) -> None:
+        self.number, self._step = 0, step
+        self.layout = {f.name: np.empty(0, f.type.value_type.to_pandas_dtype()) for f in _LAYOUT}
+        self.vectors: list[Sequence[np.ndarray]] = []
+        self.hot: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        self.results: list[pa.RecordBatch] = []
+        for batch in filter(len, batches):
+            self.number = batch["block"][0].as_py()
+            for kind in (name for name in MESSAGES.names if batch[name].null_count < len(batch)):
+                if kind == "layout":
+                    self.layout = dict(zip(_LAYOUT.names, _arrays(batch[kind]), strict=True))
+                elif kind == "vectors":
+                    self.vectors.append(_arrays(batch[kind]))
+                elif kind in ("moments", "held_out_moments"):
+                    self._add_moments(kind, *_arrays(batch[kind]))
+                elif kind in ("solved", "errors"):
+                    self.results.append(batch.filter(batch[kind].is_valid()))
+        self._trial = self.number // step.blocks_per_trial
+
+    def own_rows(self, held_out: bool) -> SparseRows:
+        """The training or the held-out cells of the rows that are solved here in one piece."""
+        is_hot = self.layout["hot"][self.layout["row_at"]]
+        return self._cells(~is_hot, held_out, "row_at", "partner_at")
+
+    def publish(self, own: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Send vectors to the blocks of ordinary partners, and moments to those of hot ones."""
+        layout, step, homes = self.layout, self._step, self.layout["partner_blocks"]
+        is_lent = layout["partner_hot"][layout["partner_at"]]
+        needed_in = homes[layout["partner_at"]].astype(np.int64)
+        routes = np.sort((needed_in << 32 | layout["row_at"])[~is_lent])
+        routes = routes[run_bounds(routes)[:-1]]
+        for first in range(0, len(routes), size := _BATCH_NUMBERS // step.width + 1):
+            blocks, at = np.divmod(routes[first : first + size], 1 << 32)
+            yield self.addressed("vectors", blocks, layout["ids"][at], own[at])
+
+        for held_out in (False, True) if step.measured and step.entity == "user" else (False,):
+            kind = "held_out_moments" if held_out else "moments"
+            lent = self._cells(is_lent, held_out, "partner_at", "row_at")
+            for at, sums in moments(lent, own, step.ridges):
+                yield self.addressed(kind, homes[at], layout["partners"][at], sums)
+
+    def addressed(
+        self, kind: str, blocks: np.ndarray, ids: np.ndarray, values: np.ndarray
+    ) -> pa.RecordBatch:
+        """Address rows of values to blocks of this trial, in one message for each run."""
+        bounds = run_bounds(blocks)
+        return _messages(
+            self._trial * self._step.blocks_per_trial + blocks[bounds[:-1]],
+            kind,
+            pa.ListArray.from_arrays(bounds, ids),
+            pa.ListArray.from_arrays(bounds * values.shape[1], values.ravel()),
         )
 
+    def _cells(self, chosen: np.ndarray, held_out: bool, *ends: str) -> SparseRows:
+        at = np.flatnonzero(chosen & ((self.layout["held_out_in"] == self._trial) == held_out))
+        return SparseRows.of(*[self.layout[f][at] for f in (*ends, "counts", "means", "spreads")])
 
-class _Inbox:
-    """A block's messages by kind. The parts of a hot row are added up as they stream in."""
+    def _add_moments(self, kind: str, ids: np.ndarray, sums: np.ndarray) -> None:
+        parts = [(ids, sums.reshape(len(ids), -1)), *filter(None, [self.hot.get(kind)])]
+        ids, sums = map(np.concatenate, zip(*parts, strict=True))
+        order = np.argsort(ids, kind="stable")
+        starts = run_bounds(ids[order])[:-1]
+        self.hot[kind] = ids[order[starts]], np.add.reduceat(sums[order], starts)
 
-    def __init__(self, batches: Iterator[pa.RecordBatch], width: int) -> None:
-        no_rows = SparseRows.of(*np.empty((5, 0), np.int64))
-        self.block: int | None = None
-        self.layout = Layout(no_rows, no_rows, no_rows, no_rows, {}, {})
-        self.hot: dict[str, dict[int, list[np.ndarray]]] = {MOMENTS: {}, HELD_OUT_MOMENTS: {}}
-        self.results: list[pa.RecordBatch] = []
-        vectors = []
-        for block, kind, payload in _read(batches):
-            self.block = block
-            if kind == LAYOUT:
-                self.layout = Layout.unpack(payload)
-            elif kind == VECTORS:
-                vectors.append(payload)
-            elif kind in self.hot:
-                row_id, sums = payload
-                so_far = self.hot[kind].get(row_id, [0] * len(sums))
-                self.hot[kind][row_id] = [old + new for old, new in zip(so_far, sums, strict=True)]
-            else:
-                self.results.append(_message(block, kind, payload))
-        self.partners = Vectors(vectors, width)
-
-    def errors(self, own: Vectors, ridges: Sequence[Ridge]) -> np.ndarray:
-        """Per candidate, squared error and count of the training and of the held-out ratings."""
-
-        def measure(rows: SparseRows, hot: dict[int, list[np.ndarray]]) -> np.ndarray:
-            result = squared_errors(rows, own[rows.ids], self.partners[rows.partners], ridges)
-            for vector, sums in zip(own[np.array(list(hot), np.int64)], hot.values(), strict=True):
-                result += list(map(score_moments, sums, [vector[columns] for columns, _ in ridges]))
-            return result
-
-        training = measure(self.layout.own, self.hot[MOMENTS])
-        return np.hstack([training, measure(self.layout.own_held_out, self.hot[HELD_OUT_MOMENTS])])
-
-
-def _solve_hot_rows(
-    rows: dict[int, list[np.ndarray]], ridges: Sequence[Ridge]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    penalties = [ridge.penalty for ridge in ridges]
-    values = [np.concatenate(list(map(solve_moments, sums, penalties))) for sums in rows.values()]
-    n_ratings = [round(sums[0][-1, -1]) for sums in rows.values()]
-    return np.array(list(rows)), np.array(n_ratings), np.array(values, np.float32)
-
-
-def _penalties(n_ratings: np.ndarray, values: np.ndarray, step: Step) -> np.ndarray:
-    weighted = n_ratings @ np.square(values)
-    return np.array([penalty * weighted[columns].sum() for columns, penalty in step.ridges])
-
-
-def _publish(layout: Layout, vectors: Vectors, step: Step) -> Iterator[pa.RecordBatch]:
-    for block, ids in layout.routes.items():
-        yield _message(block, VECTORS, (ids, vectors[ids]))
-    owed = {MOMENTS: layout.lent}
-    if step.measured and step.entity == "user":
-        owed[HELD_OUT_MOMENTS] = layout.lent_held_out
-    for kind, rows in owed.items():
-        for row_id, sums in moments(rows, vectors[rows.partners], step.ridges):
-            yield _message(layout.hot_homes[row_id], kind, (row_id, sums))
-
-
-def _to_whole_trial(
-    home: int, ids: np.ndarray, values: np.ndarray, step: Step
-) -> Iterator[pa.RecordBatch]:
-    """Hot rows have cells nearly everywhere, and they are few."""
-    first = home - home % step.blocks_per_trial
-    for block in range(first, first + step.blocks_per_trial):
-        yield _message(block, VECTORS, (ids, values))
-
-
-def _message(block: int, kind: str, payload: tuple) -> pa.RecordBatch:
-    packed = pickle.dumps(payload, pickle.HIGHEST_PROTOCOL)
-    return pa.record_batch([[block], [kind], [packed]], schema=MESSAGES)
-
-
-def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, str, tuple]]:
-    for batch in batches:
-        for block, kind, payload in zip(*batch.columns, strict=True):
-            yield block.as_py(), kind.as_py(), pickle.loads(payload.as_buffer())
+
+def _line_up(parts: Sequence[Sequence[np.ndarray]], wanted: np.ndarray, width: int) -> np.ndarray:
+    """The vectors of sorted ids, from parts ``(ids, values)``. A missing one is NaN."""
+    lined_up = np.full((len(wanted) + 1, width), np.nan, np.float32)
+    padded = np.append(wanted, 0)
+    for ids, values in parts:
+        at = np.searchsorted(wanted, ids)
+        lined_up[np.where(padded[at] == ids, at, -1)] = values.reshape(-1, width)
+    return lined_up[:-1]
+
+
+def _arrays(column: pa.StructArray) -> list[np.ndarray]:
+    return [lists.flatten().to_numpy(zero_copy_only=False) for lists in column.flatten()]
+
+
+def _messages(blocks: Sequence[int], kind: str, *values: Sequence) -> pa.RecordBatch:
+    fields = list(MESSAGES.field(kind).type)
+    typed = [pa.array(part).cast(field.type) for part, field in zip(values, fields, strict=True)]
+    columns = {field.name: pa.nulls(len(blocks), field.type) for field in MESSAGES}
+    columns["block"] = pa.array(blocks, pa.int32())
+    columns[kind] = pa.StructArray.from_arrays(typed, fields=fields)
+    return pa.record_batch(columns, schema=MESSAGES)

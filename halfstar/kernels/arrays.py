@@ -32,6 +32,12 @@ def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct.tolist(), np.split(order, starts[1:]), strict=False)
 
 
+def run_bounds(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, followed by where the last one ends."""
+    begins = np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
+    return np.append(np.flatnonzero(begins), len(ordered))
+
+
 def first_in_batch(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Each batch without the rows whose key it has already shown."""
     for batch in batches:

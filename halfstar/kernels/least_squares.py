@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from halfstar.kernels.arrays import groups
+from halfstar.kernels.arrays import groups, run_bounds
 
 # Rows are batched with others of about their length, a few megabytes at a time.
 _LENGTH_RATIO = 1.3
@@ -24,7 +24,7 @@ class Ridge(NamedTuple):
 
 
 class SparseRows(NamedTuple):
-    """Cells in row order.
+    """Cells in row order, each with the position of its partner's vector.
 
     A cell holds the count and the mean of a pair's ratings, and their squared spread around it.
     """
@@ -32,21 +32,18 @@ class SparseRows(NamedTuple):
     ids: np.ndarray
     starts: np.ndarray
     n_ratings: np.ndarray
-    partners: np.ndarray
     partner_at: np.ndarray
     counts: np.ndarray
     means: np.ndarray
     spreads: np.ndarray
 
     @classmethod
-    def of(cls, ids: np.ndarray, partners: np.ndarray, *cell_fields: np.ndarray) -> "SparseRows":
-        order = np.lexsort((partners, ids))
-        row_ids, starts = np.unique(ids[order], return_index=True)
-        starts = np.append(starts, len(order))
+    def of(cls, ids: np.ndarray, partner_at: np.ndarray, *cell_fields: np.ndarray) -> "SparseRows":
+        order = np.argsort(ids, kind="stable")
+        starts = run_bounds(ids[order])
         n_ratings = np.diff(np.append(0, np.cumsum(cell_fields[0][order]))[starts])
-        distinct, partner_at = np.unique(partners[order], return_inverse=True)
         cells = [field[order].astype(np.float32) for field in cell_fields]
-        return cls(row_ids, starts, n_ratings, distinct, partner_at.astype(np.int32), *cells)
+        return cls(ids[order[starts[:-1]]], starts, n_ratings, partner_at[order], *cells)
 
 
 def solve(rows: SparseRows, partner_vectors: np.ndarray, ridges: Sequence[Ridge]) -> np.ndarray:
@@ -92,34 +89,55 @@ def squared_errors(
 
 def moments(
     rows: SparseRows, partner_vectors: np.ndarray, ridges: Sequence[Ridge]
-) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Each row's id and, per candidate, its sums of products of ``(*partner vector, rating, 1)``.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of row ids with their sums of products of ``(*partner vector, rating, 1)``.
 
-    They are all that solving or scoring the row needs, and those of its parts simply add up.
-    Partners whose vector is NaN are left out.
+    The sums of all candidates lie side by side. They are all that solving or scoring a row needs,
+    and those of its parts simply add up. Partners whose vector is NaN are left out.
     """
-    for row_id, start, end in zip(rows.ids.tolist(), rows.starts, rows.starts[1:], strict=False):
-        cells = np.arange(start, end)
-        cells = cells[~np.isnan(partner_vectors[rows.partner_at[cells], 0])]
+    n_sums = sum(size**2 for size in _moment_sizes(ridges))
+    for members, cells, used in _padded_batches(rows, partner_vectors.shape[1], n_sums):
         partners = partner_vectors.take(rows.partner_at[cells], axis=0)
+        used &= ~np.isnan(partners[..., 0])
+        partners[~used] = 0
+        ends = np.stack([rows.means[cells], np.ones(cells.shape)], axis=-1)
         sums = []
         for columns, _ in ridges:
-            x = np.column_stack([partners[:, columns], rows.means[cells], np.ones(len(cells))])
-            sums.append(x.T @ (x * rows.counts[cells, None]))
-            sums[-1][-2, -2] += rows.spreads[cells].sum(dtype=float)
-        yield row_id, sums
+            x = np.concatenate([partners[..., columns], ends], axis=-1)
+            products = x.mT @ (x * (rows.counts[cells] * used)[..., None])
+            products[:, -2, -2] += (rows.spreads[cells] * used).sum(axis=1, dtype=float)
+            sums.append(products.reshape(len(members), -1))
+        yield rows.ids[members], np.hstack(sums)
 
 
-def solve_moments(sums: np.ndarray, penalty: float) -> np.ndarray:
-    """Like :func:`solve`, for one row and one candidate."""
-    gram, n_ratings = sums[:-2, :-2], sums[-1, -1]
-    return np.linalg.solve(gram + penalty * n_ratings * np.eye(len(gram)), sums[:-2, -2])
+def solve_moments(sums: np.ndarray, ridges: Sequence[Ridge]) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`solve` for rows given by their moments; also returns their rating counts."""
+    n_ratings = sums[:, -1]
+    solutions = [
+        _solve_stack(part[:, :-2, :-2], penalty * n_ratings, part[:, :-2, -2:-1])[..., 0]
+        for part, (_, penalty) in zip(_by_candidate(sums, ridges), ridges, strict=True)
+    ]
+    return np.hstack(solutions), n_ratings.round().astype(np.int64)
 
 
-def score_moments(sums: np.ndarray, vector: np.ndarray) -> tuple[float, float]:
-    """Like :func:`squared_errors`, for one row and one candidate."""
-    error = np.append(vector, [-1, 0])
-    return (0.0, 0.0) if np.isnan(vector[0]) else (error @ sums @ error, sums[-1, -1])
+def score_moments(sums: np.ndarray, vectors: np.ndarray, ridges: Sequence[Ridge]) -> np.ndarray:
+    """Like :func:`squared_errors` for rows given by their moments."""
+    known = ~np.isnan(vectors[:, 0])
+    result = []
+    for part, (columns, _) in zip(_by_candidate(sums[known], ridges), ridges, strict=True):
+        errors = np.hstack([vectors[known, columns], np.tile([-1.0, 0.0], (len(part), 1))])
+        result.append([np.einsum("mi,mij,mj", errors, part, errors), part[:, -1, -1].sum()])
+    return np.array(result)
+
+
+def _moment_sizes(ridges: Sequence[Ridge]) -> list[int]:
+    return [columns.stop - columns.start + 2 for columns, _ in ridges]
+
+
+def _by_candidate(sums: np.ndarray, ridges: Sequence[Ridge]) -> list[np.ndarray]:
+    sizes = _moment_sizes(ridges)
+    parts = np.split(sums, np.cumsum(np.square(sizes))[:-1], axis=1)
+    return [part.reshape(-1, size, size) for part, size in zip(parts, sizes, strict=True)]
 
 
 def _solve_stack(grams: np.ndarray, ridges: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -130,13 +148,13 @@ def _solve_stack(grams: np.ndarray, ridges: np.ndarray, targets: np.ndarray) ->
 
 
 def _padded_batches(
-    rows: SparseRows, width: int
+    rows: SparseRows, per_cell: int, per_row: int = 0
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Rows of similar length, their cell positions as a rectangle, and which of those are real."""
     lengths = np.diff(rows.starts)
     for _, similar in groups(np.ceil(np.log(lengths) / np.log(_LENGTH_RATIO)).astype(np.int16)):
         offsets = np.arange(lengths[similar].max())
-        size = max(_BATCH_NUMBERS // (len(offsets) * width), 1)
+        size = max(_BATCH_NUMBERS // (len(offsets) * per_cell + per_row), 1)
         for first in range(0, len(similar), size):
             members = similar[first : first + size]
             used = offsets < lengths[members, None]

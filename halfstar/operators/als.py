@@ -13,7 +13,7 @@ no task grows with the row.
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -24,18 +24,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.draws import uniform
 from halfstar.kernels import als_blocks
-from halfstar.kernels.als_blocks import Step, announce
+from halfstar.kernels.als_blocks import Step
 from halfstar.kernels.least_squares import Ridge
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.profile import entity_totals
-from halfstar.session import checkpoint, concurrently, materialize
+from halfstar.session import checkpoint, concurrently, materialize, release
 
 # A block is sized so that the vectors it receives, at most one per cell, stay within 256 MB.
 MAX_BLOCK_CELLS = 2_000_000
 MAX_BLOCK_NUMBERS = 64_000_000
 MIN_BLOCK_NUMBERS = 100_000
 
-# Candidates that train together need smaller blocks, and messages grow with the square of these.
+# Candidates that train together need more blocks, and a vector is sent to each that needs it.
 MAX_SHARED_BLOCKS = 1000
 
 # A row is hot if it would fill more than this share of an average block.
@@ -75,14 +75,17 @@ def training_groups(
 class Outcome:
     """The stored results of some steps."""
 
-    messages: DataFrame
-    blocks_per_trial: int
+    results: DataFrame  # trial, and either solved or errors
 
     def vectors(self, entity: str) -> DataFrame:
-        """``(<entity>_id, n, factors)`` after the last iteration."""
-        packed = self.messages.where(F.col("kind") == entity)
-        rows = packed.mapInArrow(als_blocks.vector_rows, "id long, n long, factors array<float>")
-        return rows.withColumnRenamed("id", f"{entity}_id")
+        """``(<entity>_id, n, factors)`` after the last iteration of a single trial."""
+        return self.vectors_by_trial(entity).drop("trial")
+
+    def vectors_by_trial(self, entity: str) -> DataFrame:
+        """``(trial, <entity>_id, n, factors)`` for all that each trial has learned from."""
+        own = self.results.where(F.col("solved.entity") == entity)
+        key = F.col("solved.id").alias(f"{entity}_id")
+        return own.select("trial", key, "solved.n", "solved.factors")
 
     def errors(self) -> DataFrame:
         """The objective and the errors per trial, measured iteration and candidate position."""
@@ -90,12 +93,11 @@ class Outcome:
         def root_mean(squares: str, n: str) -> Column:
             return F.sqrt(F.try_divide(F.greatest(F.sum(squares), F.lit(0.0)), F.sum(n)))
 
-        sums = ", ".join(f"{name} double" for name in als_blocks.ERROR_SUMS)
-        trial = F.floor(F.col("block") / self.blocks_per_trial).alias("trial")
+        labels = [F.col(name).cast("int").alias(name) for name in ("iteration", "candidate")]
         return (
-            self.messages.where(F.col("kind") == als_blocks.ERRORS)
-            .mapInArrow(als_blocks.error_rows, f"block int, iteration int, candidate int, {sums}")
-            .groupBy(trial, "iteration", "candidate")
+            self.results.where(F.isnotnull("errors"))
+            .select("trial", "errors.*")
+            .groupBy("trial", *labels)
             .agg(
                 (F.sum("train_squares") + F.sum("penalty")).alias("objective"),
                 root_mean("train_squares", "n_train").alias("train_rmse"),
@@ -108,8 +110,8 @@ class Outcome:
 class Factorization:
     """Ratings ``(user_id, item_id, rating)``, laid out in blocks for training.
 
-    All candidates and all trials share the same shuffles. Trials are independent copies of the
-    problem, such as the folds of a cross-validation. ``held_out_in`` gives the trial, if any, that
+    All candidates and all trials share the same shuffles. Trials are independent runs on the same
+    cells, such as the folds of a cross-validation. ``held_out_in`` gives the trial, if any, that
     scores a rating instead of learning from it.
     """
 
@@ -134,21 +136,24 @@ class Factorization:
             .first()
         )
         self._blocks_per_trial = self._count_blocks()
-        self._layouts = self._lay_out(ratings.withColumn("held_out_in", F.lit(held_out_in)))
+        held_out_in = F.coalesce(F.lit(held_out_in).cast("int"), F.lit(-1))
+        self._layouts = self._lay_out(ratings.withColumn("held_out_in", held_out_in))
 
-    def random_start(self, seed: int) -> DataFrame:
+    def random_start(self, seed: int, mean: float | None = None) -> DataFrame:
         """``(item_id, factors)`` to begin with.
 
-        The first factor starts out carrying the mean, shared between the two sides in the ratio
-        that their penalties favour. Training would otherwise spend many iterations on that.
+        The first factor starts out carrying the ``mean``, by default that of the ratings, shared
+        between the two sides in the ratio that their penalties favour. Training would otherwise
+        spend many iterations on that.
         """
+        mean = self._mean if mean is None else mean
 
         def vector(options: FactorOptions) -> Column:
             scale = (options.user_penalty / options.item_penalty) ** 0.25
             return F.transform(F.slice("drawn", 1, options.n_factors), lambda x: scale * x)
 
         def draw(k: Column) -> Column:
-            level = F.when(k == 1, math.sqrt(abs(self._mean))).otherwise(0.0)
+            level = F.when(k == 1, math.sqrt(abs(mean))).otherwise(0.0)
             return level + START_NOISE * (uniform(seed, "item_id", k) - 0.5)
 
         positions = F.sequence(F.lit(1), F.lit(max(self._candidates).n_factors))
@@ -186,59 +191,58 @@ class Factorization:
     def _run(self, item_vectors: DataFrame, steps: Sequence[Step]) -> Outcome:
         messages = self._announce(item_vectors)
         for number, step in enumerate(steps, start=1):
-            inboxes = self._by_block(self._layouts[step.entity].union(messages))
-            messages = inboxes.mapInArrow(partial(als_blocks.run_step, step=step), _MESSAGES)
-            if step.is_last or number % STEPS_PER_CHECKPOINT == 0:
+            messages = self._deliver(messages, als_blocks.run_step, step)
+            if number % STEPS_PER_CHECKPOINT == 0 and not step.is_last:
                 messages = checkpoint(messages)
-        return Outcome(messages, self._blocks_per_trial)
+        trial = F.floor(F.col("block") / self._blocks_per_trial).cast("int")
+        return Outcome(materialize(messages.select(trial.alias("trial"), "solved", "errors")))
+
+    def _deliver(self, messages: DataFrame, work: Callable, step: Step) -> DataFrame:
+        inboxes = self._layouts[step.entity].unionByName(messages, allowMissingColumns=True)
+        by_block = inboxes.repartitionById(self._n_trials * self._blocks_per_trial, "block")
+        return by_block.mapInArrow(partial(work, step=step), _MESSAGES)
 
     def _announce(self, item_vectors: DataFrame) -> DataFrame:
-        step = self._step("item")
-        given = self._in_every_trial(attach(item_vectors, self._hot_rows("item"))).select(
-            self._block("item").alias("block"),
-            F.col("item_id").alias("id"),
-            F.col("item_hot").isNotNull().alias("hot"),
-            "factors",
-        )
-        layouts = self._by_block(self._layouts["item"]).groupBy("block")
-        blocks = layouts.cogroup(self._by_block(given).groupBy("block"))
-        return blocks.applyInArrow(lambda layout, own: announce(layout, own, step), _MESSAGES)
+        def addressed(items: DataFrame, block: Column) -> DataFrame:
+            vectors = F.struct(F.array("item_id").alias("ids"), "factors").alias("vectors")
+            return self._in_every_trial(items.select(block.alias("block"), vectors))
 
-    def _lay_out(self, ratings: DataFrame) -> dict[str, DataFrame]:
-        """Each side's layout messages. The repeats of a pair weigh in full but take one cell."""
+        at_home = addressed(item_vectors, self._block("item"))
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(self._blocks_per_trial - 1)))
+        hot = addressed(attach(item_vectors, self._hot_rows("item"), how="semi"), every_block)
+        announced = self._deliver(at_home, als_blocks.announce, self._step("item"))
+        return announced.unionByName(hot, allowMissingColumns=True)
 
-        def seen_from(entity: str, other: str) -> Column:
-            return F.struct(
-                F.lit(entity).alias("entity"),
-                self._block(entity).alias("block"),
-                self._block(other).alias("partner_block"),
-                F.col(f"{entity}_id").alias("id"),
-                F.col(f"{other}_id").alias("partner"),
-                F.isnotnull(f"{entity}_hot").alias("hot"),
-                F.isnotnull(f"{other}_hot").alias("partner_hot"),
-            )
+    def _lay_out(self, ratings: DataFrame) -> dict[str, DataFrame]:
+        """Each side's layout messages, stored once for all trials.
 
+        The repeats of a pair weigh in full but take one cell.
+        """
         cells = ratings.groupBy("user_id", "item_id", "held_out_in").agg(
-            F.count("*").alias("n"),
-            F.avg("rating").alias("mean"),
-            (F.count("*") * F.var_pop("rating")).alias("spread"),
+            F.count("*").alias("counts"),
+            F.avg("rating").cast("float").alias("means"),
+            (F.count("*") * F.var_pop("rating")).cast("float").alias("spreads"),
         )
-        placed = self._in_every_trial(attach(cells, *map(self._hot_rows, _SIDES))).select(
-            F.inline(F.array(seen_from("user", "item"), seen_from("item", "user"))),
-            F.equal_null("held_out_in", "trial").alias("held_out"),
-            "n",
-            "mean",
-            "spread",
-        )
-        blocks = self._by_block(placed.where("partner_hot or not hot")).groupBy("block", "entity")
-        both = checkpoint(blocks.applyInArrow(als_blocks.lay_out, _MESSAGES))
+        cells = materialize(attach(cells, *map(self._hot_rows, _SIDES)))
 
-        def side(entity: str) -> DataFrame:
-            own = both.where(F.col("kind") == entity)
-            return checkpoint(own.withColumn("kind", F.lit(als_blocks.LAYOUT)))
+        def side(entity: str, other: str) -> DataFrame:
+            placed = cells.select(
+                self._block(entity).alias("block"),
+                self._block(other).alias("partner_blocks"),
+                F.col(f"{entity}_id").alias("ids"),
+                F.col(f"{other}_id").alias("partners"),
+                F.isnotnull(f"{entity}_hot").alias("hot"),
+                F.isnotnull(f"{other}_hot").alias("partner_hot"),
+                *["held_out_in", "counts", "means", "spreads"],
+            ).where("partner_hot or not hot")
+            blocks = placed.repartitionById(self._blocks_per_trial, "block").groupBy("block")
+            stored = checkpoint(blocks.applyInArrow(als_blocks.lay_out, _MESSAGES))
+            return self._in_every_trial(stored)
 
-        layouts = concurrently(self._spark, *[partial(side, entity) for entity in _SIDES])
-        return dict(zip(_SIDES, layouts, strict=True))
+        sides = [partial(side, *ends) for ends in itertools.permutations(_SIDES)]
+        layouts = dict(zip(_SIDES, concurrently(self._spark, *sides), strict=True))
+        release(cells)
+        return layouts
 
     def _rows(self, entity: str) -> DataFrame:
         return self._totals.where(F.col("entity") == entity).withColumnRenamed("id", f"{entity}_id")
@@ -263,12 +267,10 @@ class Factorization:
         ]
         return Step(entity, ridges, self._blocks_per_trial, **details)
 
-    def _in_every_trial(self, table: DataFrame) -> DataFrame:
-        return table.withColumn("trial", F.explode(F.lit(list(range(self._n_trials)))))
+    def _in_every_trial(self, messages: DataFrame) -> DataFrame:
+        firsts = [trial * self._blocks_per_trial for trial in range(self._n_trials)]
+        copies = F.array(*[F.col("block") + first for first in firsts])
+        return messages.withColumn("block", F.explode(copies))
 
     def _block(self, entity: str) -> Column:
-        within_trial = F.pmod(F.xxhash64(f"{entity}_id"), self._blocks_per_trial)
-        return (F.col("trial") * self._blocks_per_trial + within_trial).cast("int")
-
-    def _by_block(self, table: DataFrame) -> DataFrame:
-        return table.repartitionById(self._n_trials * self._blocks_per_trial, "block")
+        return F.pmod(F.xxhash64(f"{entity}_id"), self._blocks_per_trial).cast("int")

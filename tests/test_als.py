@@ -1,11 +1,14 @@
 """The blocked solver against a direct one that handles one row at a time."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 from pytest import approx
 
+from halfstar.kernels import als_blocks
+from halfstar.kernels.arrays import groups
 from halfstar.kernels.least_squares import Ridge, SparseRows, solve
 from halfstar.models.factors import OPTION_GRID, STANDARD_OPTIONS, tune_factors
 from halfstar.operators import als
@@ -115,6 +118,23 @@ def test_large_stacks_of_systems_are_solved_like_single_ones():
     assert found == approx(np.array(list(expected.values())), abs=1e-3)
 
 
+@pytest.mark.parametrize("n_blocks", [4, 25, 100])
+def test_arrow_batches_grow_with_the_blocks_and_not_with_their_pairs(n_blocks):
+    users, items = np.random.default_rng(2).integers(5000, size=(2, 100_000))
+    step = als_blocks.Step("user", [Ridge(slice(0, 3), 0.1)], n_blocks)
+    cells = pa.table(
+        {
+            **dict(block=users % n_blocks, ids=users, hot=users < 0),
+            **dict(partner_blocks=items % n_blocks, partners=items, partner_hot=items < n_blocks),
+            **dict.fromkeys(["held_out_in", "counts", "means", "spreads"], np.ones_like(users)),
+        }
+    )
+    layouts = [als_blocks.lay_out(cells.take(at)) for _, at in groups(users % n_blocks)]
+    sent = [batch for own in layouts for batch in als_blocks.run_step(own.to_batches(), step)]
+    assert sum(map(len, sent)) > n_blocks**2
+    assert len(sent) <= 6 * n_blocks
+
+
 def test_other_rows_do_not_change_a_solution():
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(40, 6)).astype(np.float32)
