@@ -3,7 +3,10 @@
 A data folder holds each table as ``<name>.parquet``, which may be one file or a folder of files.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -27,7 +30,11 @@ _RATING = dict(rating_id=_ID, user_id=_ID, item_id=_ID, rating=DoubleType(), rat
 RATINGS = _schema(**_RATING, title=_TEXT, genres=_TEXT)
 
 # The columns that models need. Selecting them early keeps the long texts out of shuffles.
-RATING_CORE = ("rating_id", "user_id", "item_id", "rating")
+RATING_TRIPLE = ("user_id", "item_id", "rating")
+RATING_CORE = ("rating_id", *RATING_TRIPLE)
+
+_WHOLE_NUMBERS = ("tinyint", "smallint", "int")
+_NARROWER = {"bigint": _WHOLE_NUMBERS, "double": (*_WHOLE_NUMBERS, "float")}
 
 SCHEMAS = {
     "dev_ratings": RATINGS,
@@ -43,19 +50,27 @@ class SchemaError(ValueError):
     """An input lacks a required column or holds it with the wrong type."""
 
 
-def require_schema(table: DataFrame, schema: StructType, name: str) -> DataFrame:
-    """Return the table, or fail with a list of all its faults. Extra columns are welcome."""
-    found = dict(table.dtypes)
-    faults = []
+def require_schema(
+    table: DataFrame, schema: StructType, name: str, required: Collection[str] | None = None
+) -> DataFrame:
+    """Return the table in the schema's types, or fail with a list of all its faults.
+
+    Columns that are not ``required`` may be absent, and extra columns are welcome. Narrower
+    numbers, such as 32-bit ids, are widened.
+    """
+    found, faults, widened = dict(table.dtypes), [], {}
     for field in schema:
         expected = field.dataType.simpleString()
         if field.name not in found:
-            faults.append(f"column {field.name} ({expected}) is missing")
+            if required is None or field.name in required:
+                faults.append(f"column {field.name} ({expected}) is missing")
+        elif found[field.name] in _NARROWER.get(expected, ()):
+            widened[field.name] = table[field.name].cast(field.dataType)
         elif found[field.name] != expected:
             faults.append(f"column {field.name} is {found[field.name]}, expected {expected}")
     if faults:
         raise SchemaError(f"{name}: {'; '.join(faults)}")
-    return table
+    return table.withColumns(widened) if widened else table
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -63,21 +78,31 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read all rows of an input table after checking its columns."""
-    return require_schema(spark.read.parquet(input_path(data_dir, name)), SCHEMAS[name], name)
+def read_input(
+    spark: SparkSession, data_dir: str, name: str, required: Collection[str] | None = None
+) -> DataFrame:
+    """Read all rows of an input table after checking its columns, by default requiring all."""
+    table = spark.read.parquet(input_path(data_dir, name))
+    return require_schema(table, SCHEMAS[name], name, required)
 
 
 def read_dev(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid development ratings, on which models are fitted."""
-    return read_input(spark, data_dir, "dev_ratings").where(is_valid())
+    return read_input(spark, data_dir, "dev_ratings", RATING_TRIPLE).where(is_valid())
 
 
 def read_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid holdout ratings, kept aside for the final evaluation."""
-    return read_input(spark, data_dir, "holdout_ratings").where(is_valid())
+    return read_input(spark, data_dir, "holdout_ratings", RATING_TRIPLE).where(is_valid())
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows of the feed of new ratings. A submission may be delivered more than once."""
-    return read_input(spark, data_dir, "rating_feed").where(is_valid())
+    return read_input(spark, data_dir, "rating_feed", RATING_CORE).where(is_valid())
+
+
+def content_digest(table: DataFrame) -> str:
+    """A fingerprint of a table's rows that does not depend on their order or their files."""
+    values = [part for name in table.columns for part in (table[name], table[name].isNull())]
+    n_rows, total = table.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(38)"))).first()
+    return f"{n_rows}:{total}"

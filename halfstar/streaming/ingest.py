@@ -39,11 +39,12 @@ def stream_ingest_ratings(
 
 
 def load_new_files(
-    spark: SparkSession, inbox: str, output_dir: str | None = None, line_break: str = "\n"
+    spark: SparkSession, inbox: str, output_dir: str | None = None, line_break: str | None = None
 ) -> DataFrame:
     """Load the CSV rating files in a folder that have not been loaded yet.
 
     A file is known by its name, so offering it again, even in another subfolder, changes nothing.
+    Lines end in LF, CRLF or CR, unless ``line_break`` names the one ending.
     Returns the load record: ``(file_name, n_accepted, n_rejected, mean_rating)`` for every file.
     """
     reader = file_reader(spark, "raw_line string").option("fileNameOnly", True)
