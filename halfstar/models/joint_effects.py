@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.numeric import constant, shrunken_mean
 from halfstar.models.effects import STANDARD_PENALTIES, EffectsModel, ItemMeans, Penalties
 from halfstar.operators.lookup import HotKeys, Lookup, attach
-from halfstar.session import materialize
+from halfstar.session import materialize, release
 
 # Iteration ends when refitting any one item against the user effects would move it less than this.
 TOLERANCE = 5e-5
@@ -32,10 +32,11 @@ def fit_joint_effects(
 
     # An item's gap is how far it is from its best effect, given the users' best effects. Moving
     # all items along the direction closes each gap at the rate given by the image.
-    start = system.with_user_pull(system.start, system.user_effects(system.start).select("b_u"))
-    state = start.withColumn("gap", -F.col("pull") / weight).withColumn("direction", gap)
+    pulled = system.with_user_pull(system.start, system.user_effects(system.start))
+    state = pulled.withColumn("gap", -F.col("pull") / weight).withColumn("direction", gap)
     for _ in range(MAX_ITERATIONS):
-        pulled = system.with_user_pull(state, system.user_shifts(state))
+        superseded, pulled = pulled, system.with_user_pull(state, system.user_shifts(state))
+        release(superseded)
         state = pulled.withColumn("image", direction - F.col("pull") / weight)
         energy, curvature = state.agg(
             F.sum(weight * gap * gap), F.sum(weight * direction * image)
@@ -71,15 +72,17 @@ class _System:
 
     def user_shifts(self, state: DataFrame) -> Lookup:
         """How much those effects fall if the item effects rise by ``direction``."""
-        return self._per_user(state, "direction", F.col("direction")).select("b_u")
+        return self._per_user(state, "direction", F.col("direction"))
 
     def with_user_pull(self, state: DataFrame, users: Lookup) -> DataFrame:
-        """Set ``pull``, the sum of ``b_u`` over each item's ratings, in a single shuffle."""
-        pulls = attach(self._ratings, users, hot_keys=self._hot_keys)
+        """Set ``pull``, the sum of ``b_u`` over each item's ratings, and release the users."""
+        pulls = attach(self._ratings, users.select("b_u"), hot_keys=self._hot_keys)
         pulls = pulls.select("item_id", F.col("b_u").alias("pull"))
         stacked = state.drop("pull").unionByName(pulls, allowMissingColumns=True)
         sums = [F.sum(name).alias(name) for name in stacked.columns if name != "item_id"]
-        return materialize(stacked.groupBy("item_id").agg(*sums))
+        pulled = materialize(stacked.groupBy("item_id").agg(*sums))
+        release(users.table)
+        return pulled
 
     def _per_user(self, state: DataFrame, needs: str, value: Column) -> Lookup:
         users = materialize(

@@ -1,10 +1,13 @@
 """The largest singular values of a sparse matrix, by the block Lanczos method.
 
 Each iteration multiplies a block of item vectors by the matrix and by its transpose, and adds the
-new directions to a basis. The basis is a table with one row per item, and only products between
-its columns are collected. MLlib's sparse SVD instead holds whole item vectors on one machine.
+new directions to a basis. Each block is written once, as a table with one row per item, and only
+the products with the newest columns are computed and collected. MLlib's sparse SVD instead holds
+whole item vectors on one machine.
 """
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.draws import DEFAULT_SEED, uniform
 from halfstar.operators.dense import gram_matrix, times_matrix
 from halfstar.operators.lookup import HotKeys, Lookup, attach
-from halfstar.session import materialize, small_table
+from halfstar.session import materialize, release, small_table
 
 # Iteration ends when no value has moved by more than this share of itself.
 TOLERANCE = 0.003
@@ -28,6 +31,7 @@ def singular_values(cells: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataF
     values = np.zeros(min(k, matrix.n_users, matrix.n_items))
     if matrix.total_squares:
         values = _lanczos(matrix, len(values), seed)
+    release(matrix.cells, matrix.items)
     return small_table(
         cells.sparkSession,
         [(at, value, matrix.total_squares) for at, value in enumerate(values.tolist(), start=1)],
@@ -43,14 +47,14 @@ class _SparseMatrix:
     """
 
     def __init__(self, cells: DataFrame) -> None:
-        cells = materialize(cells)
-        users = Lookup.build(cells.groupBy("user_id").count(), "user_id")
-        cells = materialize(attach(cells, users))
-        self._connecting = cells.where("count > 1").drop("count")
-        self._n_connecting_users = users.table.where("count > 1").count()
+        given = materialize(cells)
+        users = Lookup.build(given.groupBy("user_id").count(), "user_id")
+        self.cells = materialize(attach(given, users))
+        self._connecting = self.cells.where("count > 1").drop("count")
         self._hot_keys = HotKeys(self._connecting)
+        release(given, users.table)
         self.items = materialize(
-            cells.groupBy("item_id").agg(
+            self.cells.groupBy("item_id").agg(
                 F.expr("sum(value * value) as squares"),
                 F.expr("sum(if(count = 1, value * value, 0)) as own_factor"),
             )
@@ -58,20 +62,23 @@ class _SparseMatrix:
         self.n_users = users.n_rows
         self.n_items, self.total_squares = self.items.agg(F.count("*"), F.sum("squares")).first()
 
-    def with_image(self, state: DataFrame, width: int) -> DataFrame:
-        """Add the ``image`` of each item's ``block`` to a stored extension of ``items``."""
+    def image(self, block: DataFrame, width: int) -> DataFrame:
+        """Store the product for a stored block; both are ``(item_id, own_factor, vector)``."""
 
-        def times(vectors: Lookup, key: str) -> DataFrame:
-            sums = [F.expr(f"sum(value * x{at}) as x{at}") for at in range(width)]
-            terms = attach(self._connecting, vectors, hot_keys=self._hot_keys)
-            return terms.groupBy(key).agg(*sums)
+        def terms(vectors: Lookup, key: str) -> DataFrame:
+            cells = attach(self._connecting, vectors.select("vector"), hot_keys=self._hot_keys)
+            return cells.select(key, "value", "vector")
 
-        block = state.selectExpr("item_id", *[f"block[{at}] as x{at}" for at in range(width)])
-        per_user = materialize(times(Lookup(block, ("item_id",), self.n_items), "user_id"))
-        per_item = times(Lookup(per_user, ("user_id",), self._n_connecting_users), "item_id")
-        image = ", ".join(f"own_factor * block[{at}] + coalesce(x{at}, 0)" for at in range(width))
-        joined = state.join(per_item.hint("merge"), "item_id", "left")
-        return joined.selectExpr(*state.columns, f"array({image}) as image")
+        sums = ", ".join(f"sum(value * vector[{at}])" for at in range(width))
+        total = F.expr(f"array({sums}) as vector")
+        by_user = terms(Lookup.measure(block, "item_id"), "user_id").groupBy("user_id")
+        per_user = Lookup.build(by_user.agg(total), "user_id")
+        own_terms = block.withColumn("value", F.col("own_factor"))
+        all_terms = own_terms.unionByName(terms(per_user, "item_id"), allowMissingColumns=True)
+        own_factor = F.max("own_factor").alias("own_factor")
+        image = materialize(all_terms.groupBy("item_id").agg(own_factor, total))
+        release(per_user.table)
+        return image
 
 
 def _lanczos(matrix: _SparseMatrix, k: int, seed: int) -> np.ndarray:
@@ -80,36 +87,51 @@ def _lanczos(matrix: _SparseMatrix, k: int, seed: int) -> np.ndarray:
         F.sequence(F.lit(1), F.lit(width)),
         lambda at: (uniform(seed, "item_id", at) - 0.5) * F.sqrt("squares"),
     )
-    state = matrix.items.withColumns({"basis": F.array().cast("array<double>"), "block": draws})
-    basis_and_image = F.concat("basis", "image")
-    projected, values = np.zeros((0, 0)), np.zeros(k)
+    basis = [materialize(matrix.items.select("item_id", "own_factor", draws.alias("vector")))]
+    overlaps, projected, values = np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(k)
     for _ in range(MAX_ITERATIONS):
-        state = matrix.with_image(materialize(state), width)
-        state = materialize(state.withColumn("basis", F.concat("basis", "block")).drop("block"))
-
-        size = len(projected) + width
-        gram = gram_matrix(state.select(basis_and_image.alias("vector")), size + width)
-        overlaps, couplings = gram[:size, :size], gram[:size, size:]
-        projected = np.pad(projected, (0, width))
-        projected[:, -width:], projected[-width:] = couplings, couplings.T
+        image = matrix.image(basis[-1], width)
+        size, joined = len(basis) * width, _side_by_side([*basis, image])
+        products = gram_matrix(joined, size + width, first_column=size - width)
+        couplings, image_gram = products[:size, width:], products[size:, width:]
+        overlaps = _extended(overlaps, products[:size, :width])
+        projected = _extended(projected, couplings)
 
         to_orthonormal = _whitening(overlaps)
         eigenvalues = np.linalg.eigvalsh(to_orthonormal.T @ projected @ to_orthonormal)[::-1]
         eigenvalues[eigenvalues < _NOISE * eigenvalues[0]] = 0
         previous, values = values, np.sqrt(np.pad(eigenvalues, (0, k))[:k])
         if np.all(np.abs(values - previous) <= TOLERANCE * values):
+            release(*basis, image)
             return values
 
         # The next block is the part of the image that the basis lacks, scaled to unit length.
         explained = to_orthonormal @ (to_orthonormal.T @ couplings)
         to_new_part = np.vstack([-explained, np.eye(width)])
+        gram = np.block([[overlaps, couplings], [couplings.T, image_gram]])
         lengths, directions = np.linalg.eigh(to_new_part.T @ gram @ to_new_part)
-        scales = np.sqrt(lengths.clip(_NOISE * gram[size:, size:].max()))
-        next_block = times_matrix(basis_and_image, to_new_part @ directions / scales)
-        state = state.withColumn("block", next_block).drop("image")
+        scales = np.sqrt(lengths.clip(_NOISE * image_gram.max()))
+        block = times_matrix(F.col("vector"), to_new_part @ directions / scales)
+        basis.append(materialize(joined.withColumn("vector", block)))
+        release(image)
     raise RuntimeError(f"the singular values did not settle in {MAX_ITERATIONS} iterations")
 
 
+def _side_by_side(blocks: list[DataFrame]) -> DataFrame:
+    """Join each item's vectors of all blocks into one, in a single shuffle."""
+    numbered = [block.withColumn("number", F.lit(at)) for at, block in enumerate(blocks)]
+    parts = F.sort_array(F.collect_list(F.struct("number", "vector")))
+    by_item = reduce(DataFrame.union, numbered).repartition("item_id")
+    return by_item.groupBy("item_id", "own_factor").agg(F.flatten(parts.vector).alias("vector"))
+
+
+def _extended(symmetric: np.ndarray, new_columns: np.ndarray) -> np.ndarray:
+    width = new_columns.shape[1]
+    grown = np.pad(symmetric, (0, width))
+    grown[:, -width:], grown[-width:] = new_columns, new_columns.T
+    return grown
+
+
 def _whitening(overlaps: np.ndarray) -> np.ndarray:
     """Combinations of the basis that are orthonormal, without directions that are only noise."""
     lengths = np.sqrt(overlaps.diagonal().clip(_NOISE * overlaps.max()))

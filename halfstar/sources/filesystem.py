@@ -58,6 +58,6 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
 
 
 def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a scratch folder that this application has made, with its files."""
+    """Remove a folder that this application has made itself, with its files."""
     file_system, location = _locate(spark, folder)
     file_system.delete(location, True)

@@ -1,24 +1,33 @@
 """A Parquet table that holds the winning row of each key and takes batches of changes."""
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.session import small_table
-from halfstar.sources.versions import find_version, new_version
+from halfstar.session import shuffle_partitions, small_table
+from halfstar.sources import filesystem
+from halfstar.sources.versions import Version, find_version, new_version
 
 MAX_PARTS = 16
+RETAINED_VERSIONS = 4
 
 
 class KeyedTable:
     """Of the rows with equal ``keys``, the greatest by ``precedence`` wins; null is smallest.
 
-    A merge writes only its batch, as a new part, and reading resolves the parts. Every
-    ``MAX_PARTS`` merges they are folded into one. Because the winner depends on the rows alone,
-    batches may come in any order or twice, and a merge that stops halfway changes nothing.
+    The rows lie in buckets by key hash. A merge writes its batch as a part of pending changes,
+    which reading lays over the buckets without shuffling them. Once the changes outgrow a
+    broadcast or ``MAX_PARTS``, the merge folds them in and rewrites only the buckets they touch.
+    Because the winner depends on the rows alone, batches may come in any order or twice, and a
+    merge that stops halfway leaves a complete table.
+
+    An instance removes the files that it wrote itself once none of the last ``retained_versions``
+    needs them, so a long-running stream does not fill the disk. ``None`` keeps everything. Files
+    of earlier runs always stay.
     """
 
     def __init__(
@@ -28,57 +37,95 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         precedence: Sequence[str],
+        retained_versions: int | None = RETAINED_VERSIONS,
     ) -> None:
+        if retained_versions is not None and retained_versions < 1:
+            raise ValueError("at least the current version must be retained")
         self._spark = spark
         self._path = path
         self._schema = schema
         self._keys = list(keys)
         self._precedence = list(precedence)
+        self._retained_versions = retained_versions
+        self._written: list[Version] = []
 
     @property
     def exists(self) -> bool:
-        return bool(self._parts())
+        return find_version(self._spark, self._path) is not None
 
     def merge(self, batch: DataFrame) -> None:
         """Take in a batch of rows, whose keys must not be null."""
-        self._publish(self._winners(batch.select(*self._schema.names)), self._parts())
-        if len(self._parts()) > MAX_PARTS:
-            self._publish(self.read(), earlier_parts=[])
+        batch, layout = batch.select(*self._schema.names), self._layout()
+        if not layout["buckets"] and not layout["parts"]:
+            self._fold(batch, layout)
+        else:
+            with new_version(self._spark, self._path, **layout) as version:
+                self._winners(batch).write.parquet(version.folder)
+                version.facts["parts"] = parts = [*layout["parts"], version.name]
+            self._written.append(version)
+            changes = self._scan(parts)
+            if len(parts) > MAX_PARTS or not self._changed_keys(changes).fits_broadcast:
+                touched = changes.select(self._bucket(layout).cast("string")).distinct().collect()
+                old = [layout["buckets"][n] for (n,) in touched if n in layout["buckets"]]
+                self._fold(self._scan(old).union(changes), layout)
+        self._remove_superseded()
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
-        match self._parts():
-            case []:
-                return small_table(self._spark, [], self._schema.toNullable().toDDL())
-            case [base]:
-                return self._scan([base])
-            case [base, *later]:
-                return self._overlay(base, self._scan(later))
-
-    def _publish(self, rows: DataFrame, earlier_parts: Sequence[str]) -> None:
-        with new_version(self._spark, self._path) as version:
-            rows.write.parquet(version.folder)
-            version.facts["parts"] = [*earlier_parts, version.name]
-
-    def _overlay(self, base: str, changes: DataFrame) -> DataFrame:
-        """Apply changes to the first part. While they are few, its other rows are not shuffled."""
-        rows = self._scan([base])
-        changed = Lookup.build(changes.select(*self._keys).distinct(), *self._keys)
-        if not changed.fits_broadcast:
-            return self._winners(rows.union(changes))
+        layout = self._layout()
+        rows = self._scan(list(layout["buckets"].values()))
+        if not layout["parts"]:
+            return rows
+        changes = self._scan(layout["parts"])
+        changed = self._changed_keys(changes)
         contested = attach(rows, changed, how="semi").union(changes)
         return attach(rows, changed, how="anti").union(self._winners(contested))
 
+    def _fold(self, rows: DataFrame, layout: dict[str, Any]) -> None:
+        """Replace the buckets that the rows fall in with their winners, and leave none pending."""
+        with new_version(self._spark, self._path, **layout | {"parts": []}) as version:
+            winners = self._winners(rows).withColumn("key_bucket", self._bucket(layout))
+            winners.write.partitionBy("key_bucket").parquet(version.folder)
+            version.facts["buckets"] = layout["buckets"] | {
+                name.removeprefix("key_bucket="): f"{version.name}/{name}"
+                for name in filesystem.list_names(self._spark, version.folder)
+                if name.startswith("key_bucket=")
+            }
+        self._written.append(version)
+
+    def _remove_superseded(self) -> None:
+        if self._retained_versions is None:
+            return
+        needed = {
+            folder.split("/")[0]
+            for kept in self._written[-self._retained_versions :]
+            for folder in (kept.name, *kept.facts["parts"], *kept.facts["buckets"].values())
+        }
+        for version in [version for version in self._written if version.name not in needed]:
+            filesystem.remove_folder(self._spark, version.folder)
+            self._written.remove(version)
+
+    def _bucket(self, layout: dict[str, Any]) -> Column:
+        """The same hash as in a shuffle by key, so that a task writes whole buckets."""
+        return F.pmod(F.hash(*self._keys), F.lit(layout["n_buckets"]))
+
+    def _changed_keys(self, changes: DataFrame) -> Lookup:
+        return Lookup.measure(changes.select(*self._keys), *self._keys)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         others = [name for name in rows.columns if name not in self._keys + self._precedence]
         winner = F.max(F.struct(*self._precedence, *others)).alias("winner")
         won = rows.groupBy(*self._keys).agg(winner).select(*self._keys, "winner.*")
         return won.select(*rows.columns)
 
-    def _parts(self) -> list[str]:
+    def _layout(self) -> dict[str, Any]:
+        """The number of buckets, the folder of each filled one, and the pending parts."""
         version = find_version(self._spark, self._path)
-        return version.facts["parts"] if version else []
-
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
-        folders = [f"{self._path}/{name}" for name in parts]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        empty = {"n_buckets": shuffle_partitions(self._spark), "buckets": {}, "parts": []}
+        return empty | (version.facts if version else {})
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self._spark, [], self._schema.toNullable().toDDL())
+        paths = [f"{self._path}/{folder}" for folder in folders]
+        return self._spark.read.schema(self._schema).parquet(*paths)

@@ -7,12 +7,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from halfstar.models.effects import EffectsModel, fit_effects
-from halfstar.plans import preparation, profiling
+from halfstar.plans import effects, preparation, profiling
 from halfstar.session import shared_folder, small_table
-from halfstar.sources import keyed
+from halfstar.sources import filesystem, keyed
 from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.tables import SchemaError, read_dev, read_input
-from halfstar.sources.versions import new_version, read_table, write_table
+from halfstar.sources.versions import current_version, new_version, read_table, write_table
 from tests.odd_tables import EXPORT_LINES
 from tests.support import assert_rows, physical_plan, session_settings
 
@@ -25,6 +25,14 @@ def test_a_wrong_schema_is_reported_in_full(spark, tmp_path):
         preparation.ratings_validation(spark, tmp_path)
 
 
+def test_a_job_needs_only_its_own_columns_and_widens_them(spark, tmp_path):
+    bare = small_table(spark, [(1, 7, 4), (2, 7, 2)], "user_id int, item_id short, rating int")
+    bare.write.parquet(f"{tmp_path}/dev_ratings.parquet")
+    fitted = effects.user_effects(spark, tmp_path)
+    assert fitted.dtypes[0] == ("user_id", "bigint")
+    assert_rows(fitted, [(1, 1, 1.0), (2, 1, -1.0)])
+
+
 def test_the_validity_filter_and_the_columns_reach_the_scan(spark, sample_dir):
     plan = physical_plan(profiling.user_stats(spark, sample_dir))
     assert "GreaterThanOrEqual(rating,0.5)" in plan
@@ -127,3 +135,33 @@ class TestKeyedTable:
             value = "if(id = 7, raise_error('stopped'), 'lost') as value"
             table.merge(spark.range(8).selectExpr("id as key", "9L as age", value))
         assert_rows(table.read(), [(1, 1, "safe")])
+
+    def test_large_changes_rewrite_only_their_buckets(self, spark, table, batch, tmp_path):
+        rows = [(key, 1, "old") for key in range(40)]
+        table.merge(batch(*rows))
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            for age in range(2, 8):
+                table.merge(batch((0, age, "new")))
+        assert_rows(table.read(), [(0, 7, "new"), *rows[1:]])
+        assert "Exchange" not in physical_plan(table.read())
+        folders = current_version(spark, f"{tmp_path}/table").facts["buckets"].values()
+        assert sum(not folder.startswith("v000001") for folder in folders) == 1 < len(folders)
+        assert len(list(tmp_path.glob("table/v*"))) <= keyed.RETAINED_VERSIONS + 2
+
+    def test_a_stopped_fold_leaves_a_whole_table(self, table, batch, no_broadcast, monkeypatch):
+        def stop_unless_pending(spark, path, text, create=filesystem.create_text):
+            if '"parts": []' in text:
+                raise InterruptedError
+            create(spark, path, text)
+
+        table.merge(batch((1, 1, "old"), (2, 1, "old")))
+        monkeypatch.setattr(filesystem, "create_text", stop_unless_pending)
+        with pytest.raises(InterruptedError):
+            table.merge(batch((1, 2, "new")))
+        assert_rows(table.read(), [(1, 2, "new"), (2, 1, "old")])
+
+    def test_files_of_earlier_runs_are_never_removed(self, spark, batch, tmp_path, no_broadcast):
+        for age in range(3):
+            run = KeyedTable(spark, f"{tmp_path}/table", batch().schema, ["key"], ["age"], 1)
+            run.merge(batch((1, age, "value")))
+        assert len(list(tmp_path.glob("table/v*"))) == 3
