@@ -1,19 +1,23 @@
 """All pairs of users whose sets of items overlap strongly, found exactly by prefix filtering.
 
 With every set sorted from its rarest item to its most popular, two sets that share t items must
-share one among the first ``size - t + 1`` of each. Only those rare items are matched, so popular
-items, which nearly everybody has in common, bring no users together. Sizes, positions and a bit
-signature then rule out almost all remaining candidates inside the join, before they become rows.
-See Xiao et al. (2008), "Efficient similarity joins for near duplicate detection".
+share m + 1 among the first ``size - t + m + 1`` of each. Hashed into m classes, two of those fall
+in the same class. Users are matched on such pairs of rare items, whose audiences are far smaller
+than those of single items. As m grows with the smaller set, a user has only a few keys per item.
+Sizes, positions and a bit signature then rule out almost all remaining candidates inside the join.
+See Xiao et al. (2008), "Efficient similarity joins for near duplicate detection", and Wang et al.
+(2016), "Local similarity search for unstructured text".
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import HotKeys, Lookup, attach
 from halfstar.operators.ordering import totals_before
 from halfstar.operators.tiling import LEFT, RIGHT, Tiling
-from halfstar.session import materialize
+from halfstar.session import materialize, release
 
 TILE_ROWS = 10_000
 SIGNATURE_WORDS = 8
@@ -22,6 +26,23 @@ SIGNATURE_WORDS = 8
 _SLACK = 1e-6
 
 
+class _Rule(NamedTuple):
+    """What a pair must have in common, and what follows from that for sets of a given size."""
+
+    min_common: int
+    min_overlap: float
+
+    def at_least(self, n_items: Column) -> Column:
+        return F.greatest(F.ceil(n_items - _SLACK), F.lit(self.min_common))
+
+    def needed_by_pair(self, total_size: Column) -> Column:
+        return self.at_least(total_size * self.min_overlap / (1 + self.min_overlap))
+
+    def classes(self, doublings: Column) -> Column:
+        """The m for a smaller set of ``2 ** doublings`` items or more: fewer than it must share."""
+        return F.greatest(F.floor(F.pow(2, doublings) * self.min_overlap / 4), F.lit(1))
+
+
 def shared_items(cells: DataFrame, min_common: int, min_overlap: float) -> DataFrame:
     """The common items of all user pairs that could qualify, as rows to be summed up.
 
@@ -29,8 +50,10 @@ def shared_items(cells: DataFrame, min_common: int, min_overlap: float) -> DataF
     ``(user_a, size_a, value_a, user_b, size_b, value_b)``. It covers each pair with ``min_common``
     common items that make up ``min_overlap`` of their union once, and a few near misses.
     """
+    if min_common < 2 or not 0 < min_overlap <= 1:
+        raise ValueError("a pair needs two or more common items, and an overlap between 0 and 1")
     users = Lookup.build(_signatures(cells).where(F.col("size") >= min_common), "user_id")
-    pairs = materialize(_candidates(cells, users, min_common, min_overlap))
+    pairs = materialize(_candidates(cells, users, _Rule(min_common, min_overlap)))
     involved = pairs.select(F.explode(F.array("user_a", "user_b")).alias("user_id")).distinct()
     own_cells = attach(cells, Lookup.build(involved, "user_id"), how="semi")
     of_b = Lookup.build(own_cells.toDF("user_b", "item_id", "value_b"), "user_b", "item_id")
@@ -49,49 +72,74 @@ def _signatures(cells: DataFrame) -> DataFrame:
     return with_bit.groupBy("user_id").agg(F.count("*").alias("size"), *words)
 
 
-def _candidates(cells: DataFrame, users: Lookup, min_common: int, min_overlap: float) -> DataFrame:
+def _candidates(cells: DataFrame, users: Lookup, rule: _Rule) -> DataFrame:
     """``(user_a, size_a, user_b, size_b)``, where a has the smaller set."""
-
-    def required(share_of_union: Column) -> Column:
-        return F.greatest(F.ceil(share_of_union - _SLACK), F.lit(min_common))
-
-    def required_for(total_size: Column) -> Column:
-        return required(total_size * min_overlap / (1 + min_overlap))
-
-    active = materialize(attach(cells.select("user_id", "item_id"), users.select(), how="semi"))
-    popularity = Lookup.build(active.groupBy("item_id").count(), "item_id")
-    ordered = totals_before(
-        attach(active, popularity), ["count", "item_id"], {"rarer": F.lit(1)}, by=["user_id"]
-    )
-    size, remaining = F.col("size"), F.col("remaining")
-    prefixes = materialize(
-        attach(ordered.where(F.col("count") > 1), users, hot_keys=HotKeys(active))
-        .withColumn("remaining", size - F.col("rarer"))
-        .where(remaining >= required(size * min_overlap))
-        .withColumnRenamed("user_id", "user")
-        .drop("count", "rarer")
-    )
+    keys = materialize(prefix_keys(cells, users.select("size"), *rule))
+    shared = Lookup.build(keys.groupBy("key").count().where("count > 1").select("key"), "key")
+    prefixes = attach(attach(keys, shared, how="semi"), users, hot_keys=HotKeys(keys))
+    prefixes = materialize(prefixes.withColumnRenamed("user_id", "user"))
+    release(keys, shared.table)
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.toDF(*[name if name == "item_id" else name + suffix for name in rows.columns])
+        return rows.toDF(*[name if name == "key" else name + suffix for name in rows.columns])
 
-    # The smaller set of a pair needs a larger share of itself, so a shorter prefix will do.
-    smaller = side(prefixes.where(remaining >= required_for(2 * size)), "_a")
+    smaller = side(prefixes.where("as_smaller"), "_a")
     total_size = F.col("size_a") + F.col("size_b")
-    needed = required_for(total_size)
+    needed = rule.needed_by_pair(total_size)
     differing_bits = F.expr(
         " + ".join(f"bit_count(word{word}_a ^ word{word}_b)" for word in range(SIGNATURE_WORDS))
     )
     return (
-        _tiled_join(smaller, "user_a", side(prefixes, "_b"), "user_b", key="item_id")
+        _tiled_join(smaller, "user_a", side(prefixes, "_b"), "user_b", key="key")
         .where("size_a < size_b or (size_a = size_b and user_a < user_b)")
-        .where(F.least("remaining_a", "remaining_b") >= needed)
+        .where(F.least("reach_a", "reach_b") >= needed)
         .where(differing_bits <= total_size - 2 * needed)
         .select("user_a", "size_a", "user_b", "size_b")
         .distinct()
     )
 
 
+def prefix_keys(cells: DataFrame, sizes: Lookup, min_common: int, min_overlap: float) -> DataFrame:
+    """``(user_id, key, reach, as_smaller)`` for each two prefix items of a user in one class.
+
+    ``reach`` is the most items that the user can share with one whom it first meets by this key.
+    The smaller set of a pair needs a larger share of itself, so fewer keys serve ``as_smaller``.
+    """
+    rule, size, n_classes = _Rule(min_common, min_overlap), F.col("size"), F.col("n_classes")
+    active = materialize(attach(cells.select("user_id", "item_id"), sizes, how="inner"))
+    popularity = Lookup.build(active.groupBy("item_id").count(), "item_id")
+    ordered = totals_before(
+        attach(active, popularity), ["count", "item_id"], {"rarer": F.lit(1)}, by=["user_id"]
+    )
+    fewest = rule.at_least(size * min_overlap)
+    of_partners = F.transform(F.sequence(_doublings(fewest), _doublings(size)), rule.classes)
+    classes = (
+        ordered.where(F.col("count") > 1)
+        .withColumn("n_classes", F.explode(F.array_distinct(of_partners)))
+        .withColumn("reach", size - F.col("rarer") + n_classes)
+        .where(F.col("reach") >= fewest)
+        .groupBy("user_id", "size", "n_classes", F.pmod(F.xxhash64("item_id"), n_classes))
+        .agg(F.sort_array(F.collect_list(F.struct("rarer", "item_id", "reach"))).alias("items"))
+    )
+
+    def with_rarer_ones(later: Column, place: Column) -> Column:
+        def key(rarer: Column) -> Column:
+            both = F.xxhash64(n_classes, rarer.item_id, later.item_id)
+            return F.struct(both.alias("key"), later.reach.alias("reach"))
+
+        return F.transform(F.slice("items", 1, place), key)
+
+    keys = F.inline(F.flatten(F.transform("items", with_rarer_ones)))
+    own_classes = n_classes == rule.classes(_doublings(size))
+    as_smaller = own_classes & (F.col("reach") >= rule.needed_by_pair(2 * size))
+    listed = classes.select("user_id", "size", "n_classes", keys)
+    return listed.select("user_id", "key", "reach", as_smaller.alias("as_smaller"))
+
+
+def _doublings(size: Column) -> Column:
+    return F.length(F.bin(size)) - 1
+
+
 def _tiled_join(
     left: DataFrame, left_id: str, right: DataFrame, right_id: str, key: str
 ) -> DataFrame:
