@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from halfstar.functions.numeric import constant, shrunken_mean
 from halfstar.operators.lookup import HotKeys, Lookup, attach
 from halfstar.session import concurrently, materialize
-from halfstar.sources.versions import current_version, new_version
+from halfstar.sources.versions import current_version, named_version, new_version
+
+# The name under which jobs save, and look for, a model of all development ratings.
+EFFECTS_MODEL = "effects_model"
 
 
 class Penalties(NamedTuple):
@@ -122,12 +125,12 @@ class EffectsModel:
             )
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "EffectsModel":
-        """Read the model that was last saved at a path."""
-        version = current_version(spark, path)
+    def load(cls, spark: SparkSession, path: str, name: str | None = None) -> "EffectsModel":
+        """Read the model that was last saved at a path, or the version with the given name."""
+        version = named_version(spark, path, name) if name else current_version(spark, path)
 
-        def read(name: str, schema: str) -> Lookup:
-            table = spark.read.schema(schema).parquet(f"{version.folder}/{name}")
+        def read(side: str, schema: str) -> Lookup:
+            table = spark.read.schema(schema).parquet(f"{version.folder}/{side}")
             return Lookup.measure(table, table.columns[0])
 
         items, users = concurrently(

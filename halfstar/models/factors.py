@@ -6,23 +6,31 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.draws import DEFAULT_SEED, rating_fold
 from halfstar.functions.numeric import TIE_DECIMALS, dot
 from halfstar.operators.als import Factorization, FactorOptions, Outcome, training_groups
 from halfstar.operators.lookup import HotKeys, Lookup, attach
-from halfstar.session import concurrently, materialize, small_table
+from halfstar.session import concurrently, materialize, release, small_table
+from halfstar.sources.tables import RATING_TRIPLE, content_digest
 from halfstar.sources.versions import current_version, find_version, new_version
 
+# The name under which jobs save, and look for, a model of all development ratings.
+FACTOR_MODEL = "factor_model"
+
 STANDARD_OPTIONS = FactorOptions(n_factors=10, user_penalty=0.1, item_penalty=0.1)
 
 # The options that tuning compares: factor counts, user penalties and item penalties.
+FACTOR_COUNTS = (10, 20, 30)
 OPTION_GRID = tuple(
-    itertools.starmap(FactorOptions, itertools.product((10, 20, 30), (0.01, 0.1), (0.01, 0.1)))
+    itertools.starmap(FactorOptions, itertools.product(FACTOR_COUNTS, (0.01, 0.1), (0.01, 0.1)))
 )
 
+# The penalties, equal for users and items, that give the same models as that grid's pairs.
+FACTOR_PENALTIES = (0.01, math.sqrt(0.01 * 0.1), 0.1)
+
 TUNING_FOLDS = 5
 TUNING_ITERATIONS = 10
 TRAINING_ITERATIONS = 20
@@ -49,17 +57,25 @@ class FactorModel:
         hot_keys: HotKeys | None = None,
     ) -> DataFrame:
         """Add the prediction, null for an unknown user or item. An inner join drops those rows."""
+        paired = self.with_vectors(rows, how, hot_keys)
+        return paired.select(*rows.columns, self.prediction.alias(name))
 
-        def vectors(table: DataFrame, key: str, alias: str) -> Lookup:
-            return Lookup.measure(table.select(key, F.col("factors").alias(alias)), key)
+    @property
+    def prediction(self) -> Column:
+        """For rows with vectors: the prediction, null if either vector is."""
+        return dot("user_factors", "item_factors", self.options.n_factors)
 
-        lookups = concurrently(
-            rows.sparkSession,
-            partial(vectors, self.items, "item_id", "_q"),
-            partial(vectors, self.users, "user_id", "_p"),
-        )
-        paired = attach(rows, *lookups, how=how, hot_keys=hot_keys)
-        return paired.select(*rows.columns, dot("_p", "_q", self.options.n_factors).alias(name))
+    def with_vectors(
+        self, rows: DataFrame, how: str = "left", hot_keys: HotKeys | None = None
+    ) -> DataFrame:
+        """Add ``item_factors`` and ``user_factors``. An inner join keeps only the warm rows."""
+
+        def vectors(table: DataFrame, entity: str) -> Lookup:
+            key, factors = f"{entity}_id", F.col("factors").alias(f"{entity}_factors")
+            return Lookup.measure(table.select(key, factors), key)
+
+        sides = partial(vectors, self.items, "item"), partial(vectors, self.users, "user")
+        return attach(rows, *concurrently(rows.sparkSession, *sides), how=how, hot_keys=hot_keys)
 
     def as_table(self) -> DataFrame:
         """``(entity, id, n, factors)`` for every user and every item."""
@@ -80,6 +96,10 @@ class FactorModel:
         """The model with more users and all its other vectors unchanged."""
         return replace(self, users=self.users.unionByName(new_users))
 
+    def with_items(self, new_items: DataFrame) -> "FactorModel":
+        """The model with more items and all its other vectors unchanged."""
+        return replace(self, items=self.items.unionByName(new_items))
+
     def save(self, path: str, **facts) -> "FactorModel":
         """Replace the model at a path in one step, and return it as read back."""
         spark = self.users.sparkSession
@@ -197,24 +217,27 @@ def train_with_curve(
     """Train the model at ``path`` up to ``n_iterations`` and return the errors after each.
 
     The vectors and the curve so far are saved as training proceeds. A call that finds them
-    continues from there, whether the earlier one was stopped or asked for fewer iterations.
+    continues from there, whether the earlier one was stopped or asked for fewer iterations. It
+    refuses to if the options, the seed or the ratings have changed.
     """
     spark = train.sparkSession
+    train, holdout = train.select(*RATING_TRIPLE), holdout.select(*RATING_TRIPLE)
+    inputs = concurrently(spark, partial(content_digest, train), partial(content_digest, holdout))
+    run = {"options": list(options), "seed": seed, "inputs": inputs}
     saved = find_version(spark, path)
+    if saved and saved.facts.get("run") != run:
+        raise ValueError(f"{path} holds a run with other settings: {saved.facts.get('run')}")
     curve = saved.facts["curve"] if saved else []
-    if saved and FactorOptions(**saved.facts["options"]) != options:
-        raise ValueError(f"{path} holds a run with other options: {saved.facts['options']}")
 
     if len(curve) < n_iterations:
-        triple = ["user_id", "item_id", "rating"]
-        scored_only = holdout.select(*triple, F.lit(0).alias("trial"))
-        both = scored_only.union(train.select(*triple, F.lit(None)))
+        both = holdout.withColumn("trial", F.lit(0)).unionByName(train, allowMissingColumns=True)
         problem = Factorization(both, [options], held_out_in=F.col("trial"))
         items = FactorModel.load(spark, path).items if saved else problem.random_start(seed)
         while iterations := range(len(curve) + 1, n_iterations + 1)[:iterations_per_save]:
             outcome = problem.alternate(items, iterations, measured=iterations)
             curve += sorted(outcome.errors().drop("trial", "candidate").collect())
-            items = _model(options, outcome).save(path, curve=curve).items
+            items = _model(options, outcome).save(path, curve=curve, run=run).items
+            release(outcome.results)
     return small_table(spark, curve[:n_iterations], _CURVE_SCHEMA)
 
 

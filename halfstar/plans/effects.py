@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.context import score_with_fallback
 from halfstar.models.effects import (
+    EFFECTS_MODEL,
     NO_PENALTIES,
     STANDARD_PENALTIES,
     EffectsModel,
@@ -41,16 +42,22 @@ def regularized_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit the model at the standard penalties, save it as ``effects_model`` and list it."""
-    path = f"{output_folder(spark, output_dir)}/effects_model"
+    path = f"{output_folder(spark, output_dir)}/{EFFECTS_MODEL}"
     fit_effects(read_dev(spark, data_dir)).save(path)
     return EffectsModel.load(spark, path).as_table()
 
 
 def predict_regularized(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score the holdout with the regularized model and write ``regularized_predictions``."""
-    model = fit_effects(read_dev(spark, data_dir))
+    """Score the holdout with the regularized model and write ``regularized_predictions``.
+
+    The model is the ``effects_model`` in ``model_dir``, or without that folder a newly fitted one.
+    """
+    if model_dir:
+        model = EffectsModel.load(spark, f"{model_dir}/{EFFECTS_MODEL}")
+    else:
+        model = fit_effects(read_dev(spark, data_dir))
     predictions = model.predict(read_holdout(spark, data_dir).select(*RATING_CORE))
     return write_table(predictions, f"{output_folder(spark, output_dir)}/regularized_predictions")
 

@@ -42,7 +42,7 @@ def tuned_penalties(
 ) -> DataFrame:
     """Tune the item penalty and then the user penalty on a test split, and refit the model.
 
-    Writes ``penalty_curves`` and ``effects_model``. Returns no row if no test row can be scored.
+    Writes ``penalty_curves`` and ``split_effects_model``. Returns no row if none can be scored.
     """
     folder = output_folder(spark, output_dir)
     train, test = train_and_test(read_dev(spark, data_dir).select(*RATING_CORE), seed)
@@ -50,7 +50,7 @@ def tuned_penalties(
     concurrently(
         spark,
         lambda: write_table(errors.curves(), f"{folder}/penalty_curves"),
-        lambda: model.save(f"{folder}/effects_model"),
+        lambda: model.save(f"{folder}/split_effects_model"),
     )
     chosen = errors.best_in_turn()
     return small_table(

@@ -47,12 +47,16 @@ def _name(number: int) -> str:
 def find_version(spark: SparkSession, path: str) -> Version | None:
     """The newest complete version at a path, if there is one."""
     for name in map(_name, sorted(_numbers(spark, path), reverse=True)):
-        manifest = f"{path}/{name}/{MANIFEST}"
-        if filesystem.exists(spark, manifest):
-            return Version(path, name, json.loads(filesystem.read_text(spark, manifest)))
+        if filesystem.exists(spark, f"{path}/{name}/{MANIFEST}"):
+            return named_version(spark, path, name)
     return None
 
 
+def named_version(spark: SparkSession, path: str, name: str) -> Version:
+    """A complete version at a path, which need not be the newest."""
+    return Version(path, name, json.loads(filesystem.read_text(spark, f"{path}/{name}/{MANIFEST}")))
+
+
 def current_version(spark: SparkSession, path: str) -> Version:
     """The newest complete version at a path, which must exist."""
     version = find_version(spark, path)
@@ -69,6 +73,12 @@ def new_version(spark: SparkSession, path: str, **facts: Any) -> Iterator[Versio
     filesystem.create_text(spark, f"{version.folder}/{MANIFEST}", json.dumps(version.facts))
 
 
+def record(spark: SparkSession, path: str, **facts: Any) -> None:
+    """Publish a version that holds nothing but facts."""
+    with new_version(spark, path, **facts):
+        pass
+
+
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Replace the table at a path and return it as read back."""
     spark = table.sparkSession

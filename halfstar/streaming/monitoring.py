@@ -15,7 +15,7 @@ def stream_item_stats(
 ) -> DataFrame:
     """Keep every item's number of ratings, their mean and spread, and its latest time current."""
     stats = (
-        read_submissions(spark, data_dir)
+        read_submissions(spark, data_dir, "item_id", "rated_at")
         .groupBy("item_id")
         .agg(
             F.count("*").alias("n"),
@@ -33,7 +33,7 @@ def stream_rating_distribution(
     """Count the rating values in seven-day windows that start at every midnight."""
     window = F.window("rated_at", f"{WINDOW_DAYS} days", "1 day")
     counts = (
-        read_submissions(spark, data_dir)
+        read_submissions(spark, data_dir, "rated_at", dated_only=True)
         .groupBy(window, "rating")
         .agg(F.count("*").alias("n"))
         .select(F.col("window.start").cast("date").alias("window_start"), "rating", "n")

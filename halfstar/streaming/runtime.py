@@ -2,8 +2,7 @@
 
 import re
 import threading
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql.types import LongType, StructType
 
 from halfstar.functions.validity import is_valid
 from halfstar.kernels.arrays import first_in_batch
-from halfstar.session import apply_defaults, small_table
+from halfstar.session import small_table, temporary_defaults
 from halfstar.sources import filesystem
 from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.tables import SCHEMAS, input_path
@@ -59,9 +58,17 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return thinned.dropDuplicates(["rating_id"])
 
 
-def read_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream of valid new ratings, each once."""
-    return first_deliveries(read_stream(spark, data_dir, "rating_feed").where(is_valid()))
+def read_submissions(
+    spark: SparkSession, data_dir: str, *columns: str, dated_only: bool = False
+) -> DataFrame:
+    """The stream of valid new ratings, each once, with ``rating`` and the given columns.
+
+    Rows and columns are chosen here, because Spark cannot move that choice ahead of the thinning.
+    """
+    feed = read_stream(spark, data_dir, "rating_feed").where(is_valid())
+    if dated_only:
+        feed = feed.where(F.col("rated_at").isNotNull())
+    return first_deliveries(feed.select("rating_id", "rating", *columns))
 
 
 def append_rows(stream: DataFrame, folder: str, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -92,20 +99,9 @@ def keep_current(stream: DataFrame, folder: str, name: str, keys: Sequence[str])
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str, name: str) -> None:
     writer = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
-    with _STARTING, _state_defaults(spark):
+    with _STARTING, temporary_defaults(spark, STATE_SETTINGS):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    applied = apply_defaults(spark, STATE_SETTINGS)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)

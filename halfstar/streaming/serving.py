@@ -1,41 +1,43 @@
 """The regularized effects model in use: answering requests, learning users, watching its error.
 
-Each job works with the model that is saved in its output folder, and fits one on the development
-ratings if there is none. A resumed job therefore goes on with the model that it began with.
+Each job loads the ``effects_model`` that a training job saved in ``model_dir``, and fits one on the
+development ratings only if no such folder is named. The model's version is recorded beside the
+checkpoint, so a resumed job goes on with it even if a newer one has been saved since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import constant, rmse
-from halfstar.models.effects import EffectsModel, fit_effects
+from halfstar.models.effects import EFFECTS_MODEL, EffectsModel, fit_effects
 from halfstar.operators.lookup import HotKeys, attach
 from halfstar.operators.scoring import TARGET_RMSE
 from halfstar.session import output_folder
 from halfstar.sources.tables import read_dev, read_feed, read_input
-from halfstar.sources.versions import find_version
+from halfstar.sources.versions import current_version, find_version, record
 from halfstar.streaming.runtime import append_rows, keep_current, read_stream, read_submissions
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Answer each scoring request exactly once; null where the user or the item is unknown."""
     folder = output_folder(spark, output_dir)
     requests = read_stream(spark, data_dir, "score_requests").drop("requested_at")
     traffic = HotKeys(read_input(spark, data_dir, "score_requests"))
-    answers = _saved_model(spark, data_dir, folder).predict(requests, hot_keys=traffic)
+    answers = _pinned_model(spark, data_dir, folder, model_dir).predict(requests, hot_keys=traffic)
     return append_rows(answers, folder, "answers")
 
 
 def stream_user_effects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Update the effects of the feed's users against the frozen mean and item effects."""
     folder = output_folder(spark, output_dir)
-    model = _saved_model(spark, data_dir, folder)
+    model = _pinned_model(spark, data_dir, folder, model_dir)
     traffic = HotKeys(read_feed(spark, data_dir))
-    rows = attach(read_submissions(spark, data_dir), model.items, model.users, hot_keys=traffic)
+    submissions = read_submissions(spark, data_dir, "user_id", "item_id")
+    rows = attach(submissions, model.items, model.users, hot_keys=traffic)
 
     # The saved effect times its weight gives back the sum that it was made from.
     n_dev, n_feed = F.zeroifnull(F.max("n_user")), F.count("*")
@@ -51,13 +53,13 @@ def stream_user_effects(
 
 
 def stream_daily_rmse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score the feed's ratings and keep each day's error, set against the target, current."""
     folder = output_folder(spark, output_dir)
-    dated = read_submissions(spark, data_dir).where(F.col("rated_at").isNotNull())
+    dated = read_submissions(spark, data_dir, "user_id", "item_id", "rated_at", dated_only=True)
     daily = (
-        _saved_model(spark, data_dir, folder)
+        _pinned_model(spark, data_dir, folder, model_dir)
         .predict(dated, hot_keys=HotKeys(read_feed(spark, data_dir)))
         .groupBy(F.col("rated_at").cast("date").alias("rated_on"))
         .agg(
@@ -70,8 +72,17 @@ def stream_daily_rmse(
     return keep_current(daily, folder, "live_daily_errors", ["rated_on"])
 
 
-def _saved_model(spark: SparkSession, data_dir: str, folder: str) -> EffectsModel:
-    path = f"{folder}/serving_model"
-    if not find_version(spark, path):
-        fit_effects(read_dev(spark, data_dir)).save(path)
-    return EffectsModel.load(spark, path)
+def _pinned_model(
+    spark: SparkSession, data_dir: str, folder: str, model_dir: str | None
+) -> EffectsModel:
+    """Load the version of the model that the streams of an output folder began with."""
+    pin_path = f"{folder}/pinned_model"
+    path = f"{str(model_dir).rstrip('/')}/{EFFECTS_MODEL}" if model_dir else f"{folder}/own_model"
+    if not find_version(spark, pin_path):
+        if not model_dir:
+            fit_effects(read_dev(spark, data_dir)).save(path)
+        record(spark, pin_path, model=path, version=current_version(spark, path).name)
+    pin = current_version(spark, pin_path).facts
+    if model_dir and pin["model"] != path:
+        raise ValueError(f"the streams in {folder} began with another model: {pin['model']}")
+    return EffectsModel.load(spark, pin["model"], pin["version"])

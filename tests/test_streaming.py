@@ -4,6 +4,9 @@ import pyarrow as pa
 import pytest
 
 from halfstar.kernels.arrays import first_in_batch
+from halfstar.models.effects import NO_PENALTIES, fit_effects
+from halfstar.plans import effects
+from halfstar.sources.tables import read_dev, read_holdout, read_input
 from halfstar.streaming import ingest, ingest_sql, monitoring, monitoring_sql, serving, serving_sql
 from halfstar.streaming.runtime import STATE_SETTINGS
 from tests.odd_tables import EXPORT_LINES, odd_tables
@@ -44,6 +47,35 @@ def test_deliveries_and_a_crash_do_not_change_the_result(spark, tmp_path, job):
         assert_matches_sql(job(spark, data, output), STATEMENTS[job], data)
 
 
+def test_streams_keep_the_saved_model_that_they_began_with(spark, odd_dir, tmp_path, monkeypatch):
+    models, output, data = tmp_path / "models", tmp_path / "output", tmp_path / "data"
+    model = fit_effects(read_dev(spark, odd_dir), NO_PENALTIES)
+    model.save(f"{models}/effects_model")
+    monkeypatch.delattr(serving, "fit_effects")
+    holdout = read_holdout(spark, odd_dir).select("rating_id", "user_id", "item_id", "rating")
+    scored = effects.predict_regularized(spark, odd_dir, model_dir=models)
+    assert_rows(scored, model.predict(holdout).collect())
+
+    requests = odd_tables()["score_requests"]
+    deliver(data, "score_requests", requests[:20])
+    serving.stream_score_requests(spark, data, output, models)
+    effects.regularized_effects(spark, odd_dir, models)
+    deliver(data, "score_requests", requests[20:])
+    expected = model.predict(read_input(spark, data, "score_requests").drop("requested_at"))
+    assert_rows(serving.stream_score_requests(spark, data, output, models), expected.collect())
+    with pytest.raises(ValueError, match="another model"):
+        serving.stream_score_requests(spark, data, output, tmp_path / "elsewhere")
+
+    for job in (serving.stream_user_effects, serving.stream_daily_rmse):
+        assert_matches_sql(job(spark, odd_dir, model_dir=models), STATEMENTS[job], odd_dir)
+
+
+def test_files_with_windows_line_ends_are_loaded(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_text("\r\n".join([*EXPORT_LINES[:2], EXPORT_LINES[1], ""]))
+    assert_rows(ingest.load_new_files(spark, tmp_path / "inbox"), [("a.csv", 2, 0, 4.5)])
+
+
 def test_invalid_submissions_are_quarantined_once(spark, odd_dir, tmp_path):
     ingest.stream_ingest_ratings(spark, odd_dir, tmp_path)
     quarantine = spark.read.parquet(f"{tmp_path}/ingested").where("destination = 'quarantine'")
