@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from halfstar.plans import (
     analysis,
     context,
+    deployment,
     diagnostics,
     effects,
     evaluation,
@@ -17,6 +18,7 @@ from halfstar.plans import (
     preparation,
     profiling,
     recommendations,
+    studies,
     tuning,
     updates,
 )
@@ -33,6 +35,8 @@ _JOB_MODULES = (
     tuning,
     factors,
     evaluation,
+    studies,
+    deployment,
     diagnostics,
     context,
     neighbours,
@@ -80,9 +84,10 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
             else:
-                kind = str if parameter.default is None else type(parameter.default)
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, type=kind, default=parameter.default)
+                flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+                value, nargs = (default[0], "+") if isinstance(default, tuple) else (default, None)
+                kind = str if value is None else type(value)
+                command.add_argument(flag, type=kind, nargs=nargs, default=default)
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
         command.add_argument("--export", help="write the result to this new folder")

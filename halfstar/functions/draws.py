@@ -20,7 +20,16 @@ def rating_ticket(seed: int) -> Column:
 
 def rating_fold(n_folds: int, seed: int) -> Column:
     """A rating's cross-validation fold, from 0 to ``n_folds - 1``."""
-    leading_digits = F.conv(F.substring(rating_ticket(seed), 1, 8), 16, 10).cast("long")
+    return _fold(rating_ticket(seed), n_folds)
+
+
+def pair_fold(n_folds: int, seed: int) -> Column:
+    """Like :func:`rating_fold`, but the same for all ratings of a user and an item."""
+    return _fold(F.md5(F.concat_ws(":", F.lit(seed), "user_id", "item_id")), n_folds)
+
+
+def _fold(ticket: Column, n_folds: int) -> Column:
+    leading_digits = F.conv(F.substring(ticket, 1, 8), 16, 10).cast("long")
     return (leading_digits % n_folds).cast("int")
 
 

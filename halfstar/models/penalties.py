@@ -45,9 +45,13 @@ class PenaltyErrors:
         """The pair with the lowest error of all."""
         return self._lowest(list(self.rmse))
 
-    def best_in_turn(self) -> Penalties | None:
-        """The best item penalty at the smallest user penalty, then the best user penalty for it."""
-        return self._lowest(self._user_sweep())
+    def best_in_turn(self, user_choices: Sequence[float] | None = None) -> Penalties | None:
+        """The best item penalty at the smallest user penalty, then the best user penalty for it.
+
+        The latter is one of ``user_choices``, by default of the whole grid.
+        """
+        allowed = user_choices or self.user_grid
+        return self._lowest([pair for pair in self._user_sweep() if pair.user in allowed])
 
     def curves(self) -> DataFrame:
         """``(entity, penalty, rmse, n_scored)`` along the two sweeps of :meth:`best_in_turn`."""
