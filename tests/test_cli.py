@@ -19,6 +19,11 @@ def test_options_reach_the_job(spark, sample_dir, tmp_path, capsys):
     assert "stratum" in capsys.readouterr().out
 
 
+def test_grids_are_given_as_lists():
+    options = cli._parser().parse_args(["run_study", "data", "--factor-counts", "4", "8"])
+    assert (options.factor_counts, options.penalties[-1], options.target) == ([4, 8], 10, 0.8649)
+
+
 def test_every_job_is_in_the_help_and_in_the_readme(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -1,5 +1,8 @@
 """Sketches, resampling and iterative solvers stay within their stated distance of the truth."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -9,7 +12,8 @@ from halfstar.operators.sketches import audience_by_period
 from halfstar.operators.spectrum import singular_values
 from halfstar.plans import diagnostics, effects, profiling
 from halfstar.plans.common_sql import DEV, HOLDOUT, REGULARIZED_MODEL, warm
-from halfstar.session import small_table
+from halfstar.session import shared_folder, small_table
+from tests.result_types import run_typed
 from tests.support import assert_rows, connect, query, ratings_table, sample_folder
 
 
@@ -34,7 +38,7 @@ def test_audiences_per_period(spark, odd_dir):
     exact = f"""
         WITH {DEV} SELECT period, count(*), count(DISTINCT user_id), count(DISTINCT item_id)
         FROM (SELECT *, {periods} AS period FROM dev) WHERE period IS NOT NULL GROUP BY period"""
-    assert_rows(profiling.approx_audience_counts(spark, odd_dir), query(odd_dir, exact))
+    assert_rows(run_typed(profiling.approx_audience_counts, spark, odd_dir), query(odd_dir, exact))
 
 
 def test_a_large_audience_is_estimated_closely(spark):
@@ -46,7 +50,7 @@ def test_a_large_audience_is_estimated_closely(spark):
 def test_activity_quantiles_have_the_right_rank(spark):
     data_dir = sample_folder("sf0.01")
     ratings = valid_ratings(data_dir)
-    rows = profiling.approx_activity_quantiles(spark, data_dir).collect()
+    rows = run_typed(profiling.approx_activity_quantiles, spark, data_dir).collect()
     assert len(rows) == 4 * 7
     for measure, probability, n, estimate in rows:
         entity, statistic = measure.split("_")
@@ -64,7 +68,7 @@ def test_the_bootstrap_agrees_with_the_delta_method(spark, sample_dir):
     counts, squares = np.array(query(sample_dir, per_user)).T
     rmse = np.sqrt(squares.sum() / counts.sum())
     error = np.linalg.norm(squares - counts * rmse**2) / (2 * counts.sum() * rmse)
-    assert tuple(diagnostics.rmse_bootstrap_interval(spark, sample_dir).first()) == (
+    assert tuple(run_typed(diagnostics.rmse_bootstrap_interval, spark, sample_dir).first()) == (
         approx(rmse),
         len(counts),
         approx(error, rel=0.1),
@@ -74,7 +78,7 @@ def test_the_bootstrap_agrees_with_the_delta_method(spark, sample_dir):
 
 
 def test_joint_effects_settle_on_odd_rows(spark, odd_dir, no_broadcast):
-    assert_settled(valid_ratings(odd_dir), effects.converged_effects(spark, odd_dir))
+    assert_settled(valid_ratings(odd_dir), run_typed(effects.converged_effects, spark, odd_dir))
 
 
 @pytest.mark.parametrize(
@@ -100,7 +104,8 @@ def test_the_residual_spectrum_matches_a_dense_decomposition(spark):
     dense = sparse.pivot(index="user_id", columns="item_id", values="value").fillna(0).to_numpy()
     values = np.sqrt(np.linalg.eigvalsh(dense.T @ dense)[:-11:-1])
     expected = [(place, value, (dense**2).sum()) for place, value in enumerate(values, start=1)]
-    assert_rows(diagnostics.residual_spectrum(spark, data_dir), expected, tolerance=0.003)
+    found = run_typed(diagnostics.residual_spectrum, spark, data_dir)
+    assert_rows(found, expected, tolerance=0.003)
 
 
 @pytest.mark.parametrize(
@@ -134,3 +139,16 @@ def test_singular_values_of_special_matrices(spark, dense):
 )
 def test_nothing_is_estimated_without_ratings(spark, untrained_dir, job):
     assert job(spark, untrained_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "job, n_needed", [(diagnostics.residual_spectrum, 2), (effects.converged_effects, 3)]
+)
+def test_superseded_tables_do_not_pile_up(spark, odd_dir, job, n_needed):
+    def scratch_tables():
+        return set(Path(urlparse(shared_folder(spark)).path).glob("halfstar-scratch-*/*"))
+
+    before = scratch_tables()
+    result = job(spark, odd_dir)
+    assert len(scratch_tables() - before) == n_needed
+    assert not result.isEmpty()

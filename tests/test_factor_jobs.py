@@ -10,12 +10,14 @@ from pytest import approx
 from halfstar.functions.numeric import rmse
 from halfstar.models import latent
 from halfstar.models.factors import FactorModel, FactorSearch, train_with_curve
+from halfstar.models.genre_vectors import vectors_for_new_items
 from halfstar.operators.als import Factorization, FactorOptions
 from halfstar.plans import context, factors
 from halfstar.plans.common_sql import DEV, FEED, HOLDOUT, REGULARIZED_MODEL, with_effects
 from halfstar.session import small_table
 from halfstar.sources.tables import read_dev, read_holdout
 from halfstar.sources.versions import read_table, write_table
+from tests.result_types import run_typed
 from tests.support import assert_rows, best_vectors, query, vectors_by_id
 
 
@@ -24,6 +26,10 @@ def triples(data_dir, table):
     return query(data_dir, sql)
 
 
+def item_means(data_dir):
+    return dict(query(data_dir, f"WITH {DEV} SELECT item_id, avg(rating) FROM dev GROUP BY ALL"))
+
+
 def item_mean_error(data_dir, table):
     sql = f"""
         WITH {DEV}, {HOLDOUT} SELECT sqrt(avg(pow(rating - mean, 2)))
@@ -42,7 +48,7 @@ def model_error(model, rows):
 @pytest.fixture(scope="module")
 def trained_folder(spark, sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("trained")
-    factors.predict_factors(spark, sample_dir, folder)
+    run_typed(factors.predict_factors, spark, sample_dir, folder)
     return folder
 
 
@@ -51,6 +57,13 @@ def model(spark, trained_folder):
     return FactorModel.load(spark, f"{trained_folder}/factor_model")
 
 
+@pytest.fixture
+def from_saved_model(spark, sample_dir, trained_folder, monkeypatch, tmp_path):
+    """Run a job on the saved model, while any attempt to train fails."""
+    monkeypatch.delattr(Factorization, "alternate")
+    return lambda job: run_typed(job, spark, sample_dir, tmp_path, model_dir=trained_folder)
+
+
 def test_the_model_clearly_beats_item_means(model, sample_dir):
     for table, ratio in (("dev", 0.75), ("holdout", 0.9)):
         error = model_error(model, triples(sample_dir, table))
@@ -68,18 +81,31 @@ def test_predictions_are_dot_products_or_null(spark, model, trained_folder, samp
     assert_rows(written.drop("rating_id"), expected)
 
 
-def test_recommendations_are_the_true_top_ten_unrated(spark, model, sample_dir):
+def test_a_saved_model_predicts_again_without_training(spark, trained_folder, from_saved_model):
+    first = read_table(spark, f"{trained_folder}/factor_predictions").collect()
+    assert_rows(from_saved_model(factors.predict_factors), first, tolerance=0)
+
+
+def test_a_missing_model_is_reported(spark, sample_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="factor_model"):
+        factors.predict_factors(spark, sample_dir, model_dir=tmp_path)
+
+
+def test_recommendations_are_the_true_top_ten_unrated(model, sample_dir, from_saved_model):
     rated = {(user, item) for user, item, _ in triples(sample_dir, "dev")}
     items, expected = vectors_by_id(model.items), []
     for user, p in vectors_by_id(model.users).items():
         best = sorted((-(p @ q), item) for item, q in items.items() if (user, item) not in rated)
         expected += [(user, at, item, -loss) for at, (loss, item) in enumerate(best[:10], start=1)]
-    assert_rows(latent.recommend(model, read_dev(spark, sample_dir)), expected)
+    assert_rows(from_saved_model(factors.factor_recommendations), expected)
 
+    means, overall = item_means(sample_dir), np.mean([r for *_, r in triples(sample_dir, "dev")])
+    assert np.mean([means[item] for _, _, item, _ in expected]) >= overall + 0.15
 
-def test_closest_items_have_the_highest_cosines(model):
+
+def test_closest_items_have_the_highest_cosines(model, from_saved_model):
     directions = {i: q / np.linalg.norm(q) for i, q in vectors_by_id(model.items).items()}
-    rows = latent.closest_items(model).collect()
+    rows = from_saved_model(factors.similar_items_by_factors).collect()
     assert len(rows) == len(directions)
     for row in rows:
         own = directions[row.item_id]
@@ -89,9 +115,9 @@ def test_closest_items_have_the_highest_cosines(model):
         assert row.similarities == approx([-loss for loss, _ in best])
 
 
-def test_users_lie_nearest_to_their_own_segment(model):
-    segments = latent.segment_users(model)
-    centres = vectors_by_id(latent.segment_centres(segments, 10))
+def test_users_lie_nearest_to_their_own_segment(spark, from_saved_model, tmp_path):
+    segments = from_saved_model(factors.taste_segments)
+    centres = vectors_by_id(read_table(spark, f"{tmp_path}/segment_centres"))
     assert sorted(centres) == list(range(8))
     ordered = np.array([centres[segment] for segment in range(8)])
     at_home = [
@@ -116,8 +142,34 @@ def test_the_strongest_dimension_separates_planted_genres(spark):
     assert genres_at == {"high": ["Frontier"] * 6, "low": ["Dance"] * 6}
 
 
-def test_new_users_are_folded_in_and_nothing_else_moves(spark, model, trained_folder, sample_dir):
-    listed = factors.factor_fold_in(spark, sample_dir, trained_folder)
+def test_the_dimensions_share_out_all_the_variance(from_saved_model):
+    report = from_saved_model(factors.latent_dimension_report)
+    shares = [share for _, share in sorted({tuple(row[:2]) for row in report.collect()})]
+    assert len(shares) == 10 and shares == sorted(shares, reverse=True)
+    assert sum(shares) == approx(1)
+
+
+def test_new_items_are_added_and_nothing_else_moves(model, sample_dir, from_saved_model):
+    listed = from_saved_model(factors.new_item_vectors)
+    assert_rows(listed.where("entity != 'new_item'"), model.as_table().collect())
+    unrated = f"WITH {DEV} SELECT item_id FROM movies ANTI JOIN dev USING (item_id)"
+    assert_rows(listed.where("entity = 'new_item'").select("id"), query(sample_dir, unrated))
+
+
+def test_a_new_item_gets_the_mean_offset_of_its_genres(spark):
+    # With five ratings each item counts half, so a genre's offset is 1/2 / (1/2 + 2) of its item's.
+    vectors = [(1, 5, [6.0]), (2, 5, [-4.0])]
+    items = small_table(spark, vectors, "item_id long, n long, factors array<float>")
+    genres = ["Up", "Down", " UP|up|", "Up|Down", "Unheard|Down", "", None]
+    movies = small_table(spark, enumerate(genres, start=1), "item_id long, genres string")
+    found = vectors_for_new_items(FactorModel(FactorOptions(1, 0.1, 0.1), items, items), movies)
+    assert_rows(found, [(3, 0, [2]), (4, 0, [1]), (5, 0, [0]), (6, 0, [1]), (7, 0, [1])])
+
+
+def test_new_users_are_folded_in_and_nothing_else_moves(
+    spark, model, from_saved_model, sample_dir, tmp_path
+):
+    listed = from_saved_model(factors.factor_fold_in)
     users, items = vectors_by_id(model.users), vectors_by_id(model.items)
     usable = [(u, i, r) for u, i, r in triples(sample_dir, "feed") if u not in users and i in items]
     expected = best_vectors(usable, items, 0.1)
@@ -125,9 +177,13 @@ def test_new_users_are_folded_in_and_nothing_else_moves(spark, model, trained_fo
     found = vectors_by_id(new_users.drop("entity"))
     assert found.keys() == expected.keys()
     assert all(found[user] == approx(expected[user], abs=1e-4) for user in found)
-    extended = FactorModel.load(spark, f"{trained_folder}/extended_factor_model")
+    extended = FactorModel.load(spark, f"{tmp_path}/extended_factor_model")
     assert_rows(extended.as_table(), model.as_table().union(new_users).collect())
 
+    means = item_means(sample_dir)
+    by_item_means = math.sqrt(np.mean([(r - means[i]) ** 2 for _, i, r in usable]))
+    assert model_error(extended, usable) <= 0.8 * by_item_means
+
 
 def test_a_stopped_training_run_resumes(spark, model, sample_dir, tmp_path, monkeypatch):
     path = f"{tmp_path}/factor_training"
@@ -141,7 +197,7 @@ def test_a_stopped_training_run_resumes(spark, model, sample_dir, tmp_path, monk
         return alternate(problem, start, iterations, **more)
 
     monkeypatch.setattr(Factorization, "alternate", recorded)
-    curve = sorted(factors.factor_training_curve(spark, sample_dir, tmp_path).collect())
+    curve = sorted(run_typed(factors.factor_training_curve, spark, sample_dir, tmp_path).collect())
     assert iterations_run == list(range(11, 21))
     assert [point.iteration for point in curve] == list(range(1, 21))
     assert np.all(np.diff([point.objective for point in curve]) < 0)
@@ -150,8 +206,18 @@ def test_a_stopped_training_run_resumes(spark, model, sample_dir, tmp_path, monk
         assert [curve[-1].train_rmse, curve[-1].holdout_rmse] == approx(reproduced, abs=1e-5)
 
 
+def test_only_the_same_run_is_resumed(spark, odd_dir, tmp_path, monkeypatch):
+    dev, holdout, path = read_dev(spark, odd_dir), read_holdout(spark, odd_dir), str(tmp_path)
+    curve = train_with_curve(dev, holdout, path, n_iterations=1).collect()
+    monkeypatch.delattr(Factorization, "alternate")
+    assert train_with_curve(dev.repartition(3), holdout, path, n_iterations=1).collect() == curve
+    for ratings, seed in ((dev, 2), (dev.replace(4.0, 4.5, "rating"), 1)):
+        with pytest.raises(ValueError, match="other settings"):
+            train_with_curve(ratings, holdout, path, seed=seed)
+
+
 def test_tuning_records_its_choice(spark, sample_dir, tmp_path):
-    rows = factors.factor_tuning(spark, sample_dir, tmp_path).collect()
+    rows = run_typed(factors.factor_tuning, spark, sample_dir, tmp_path).collect()
     (best,) = [row for row in rows if row.is_best]
     spread = np.std([rating for *_, rating in triples(sample_dir, "dev")])
     assert len(rows) == 12 and len({row.cv_rmse for row in rows}) == 9
@@ -162,7 +228,7 @@ def test_tuning_records_its_choice(spark, sample_dir, tmp_path):
 def test_training_takes_the_recorded_choice(spark, odd_dir, tmp_path, no_broadcast):
     schema = "n_factors int, user_penalty double, item_penalty double"
     write_table(small_table(spark, [(4, 0.01, 0.1)], schema), f"{tmp_path}/factor_options")
-    listed = factors.factor_model(spark, odd_dir, tmp_path)
+    listed = run_typed(factors.factor_model, spark, odd_dir, options_dir=tmp_path)
     vectors = np.array([row.factors for row in listed.collect()])
     assert vectors.shape[1] == 4 and np.isfinite(vectors).all()
 
@@ -190,7 +256,7 @@ def test_an_empty_model_has_nothing_to_say(spark, untrained_dir, tmp_path):
     [(factors.residual_factor_predictions, 0.92), (context.feature_model_predictions, 0.98)],
 )
 def test_extended_models_score_every_row_and_beat_their_baseline(spark, sample_dir, job, ratio):
-    predictions = job(spark, sample_dir)
+    predictions = run_typed(job, spark, sample_dir)
     baselines = f"""
         WITH {DEV}, {HOLDOUT}, {REGULARIZED_MODEL}
         SELECT rating_id, rating, mu + coalesce(b_i, 0) + coalesce(b_u, 0)

@@ -3,12 +3,14 @@ import math
 import pytest
 
 from halfstar.models import unseen
+from halfstar.models.effects import fit_effects
 from halfstar.operators.list_quality import list_quality
 from halfstar.plans import effects, effects_sql
-from halfstar.plans.common_sql import HOLDOUT
-from halfstar.plans.recommendations import recommendation_quality
+from halfstar.plans.common_sql import DEV, HOLDOUT
+from halfstar.plans.recommendations import next_likes_ranking, recommendation_quality
 from halfstar.session import small_table
-from tests.support import assert_matches_sql, assert_rows, query
+from tests.result_types import run_typed
+from tests.support import assert_matches_sql, assert_rows, query, ratings_table, sample_folder
 
 
 def test_unseen_items_are_found_across_pages(spark, odd_dir, monkeypatch):
@@ -17,6 +19,29 @@ def test_unseen_items_are_found_across_pages(spark, odd_dir, monkeypatch):
     assert_matches_sql(found, effects_sql.BEST_UNSEEN_ITEMS, odd_dir)
 
 
+def test_the_most_rated_unseen_items_by_hand(spark):
+    triples = [(1, 10, 1), (2, 10, 1), (2, 10, 1), (2, 20, 3), (3, 20, 3), (3, 30, 4), (3, 40, 5)]
+    ratings = ratings_table(spark, triples)
+    lists = unseen.best_unseen_items(fit_effects(ratings), ratings, k=2, by="n_item")
+    expected = [(1, 1, 20), (1, 2, 30), (2, 1, 30), (2, 2, 40), (3, 1, 10)]
+    assert_rows(lists.drop("prediction"), expected)
+
+
+def test_next_likes_clearly_beat_the_most_rated_items(spark):
+    data_dir = sample_folder("sf0.01")
+    likes = f"WITH {HOLDOUT} SELECT user_id, item_id FROM holdout WHERE rating >= 4"
+    most_rated = f"""
+        WITH {DEV} SELECT user_id, item_id
+        FROM (SELECT DISTINCT user_id FROM dev SEMI JOIN ({likes}) USING (user_id))
+        CROSS JOIN (SELECT item_id, count(*) AS n FROM dev GROUP BY ALL)
+        ANTI JOIN dev USING (user_id, item_id)
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, item_id) <= 10"""
+    liked = set(query(data_dir, likes))
+    lists = run_typed(next_likes_ranking, spark, data_dir).select("user_id", "item_id").collect()
+    n_by_popularity = len(liked.intersection(query(data_dir, most_rated)))
+    assert len(liked.intersection(lists)) >= 1.07 * n_by_popularity
+
+
 def test_list_quality_by_hand(spark):
     listed = [(1, 1, 10), (1, 2, 20), (2, 1, 10), (2, 2, 30), (3, 1, 40)]
     liked = [(1, 20), (1, 20), (1, 50), (1, 60), (2, 20), (4, 10)]
@@ -30,7 +55,8 @@ def test_list_quality_by_hand(spark):
 
 
 def test_personal_lists_are_more_varied(spark, sample_dir):
-    by_effects, by_factors = sorted(recommendation_quality(spark, sample_dir).collect())
+    rows = sorted(run_typed(recommendation_quality, spark, sample_dir).collect())
+    by_effects, by_factors, by_likes, by_popularity = rows
     hits = f"""
         WITH {HOLDOUT} SELECT count(*) FROM ({effects_sql.BEST_UNSEEN_ITEMS})
         SEMI JOIN (SELECT * FROM holdout WHERE rating >= 4) USING (user_id, item_id)"""
@@ -38,3 +64,4 @@ def test_personal_lists_are_more_varied(spark, sample_dir):
     assert by_effects.precision == pytest.approx(n_hits / 10 / by_effects.n_users)
     assert by_factors.n_users == by_effects.n_users
     assert by_factors.n_items_listed > by_effects.n_items_listed
+    assert by_likes.precision > by_popularity.precision > by_effects.precision
