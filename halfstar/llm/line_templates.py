@@ -1,9 +1,13 @@
 """Line deduplication with a log-template tree.
 
 As in the log parser Drain (He et al., 2017), tokens with digits are masked, and a tree of fixed
-depth leads each line to a leaf by its token count and leading tokens. Within a leaf, the positions
-at which lines disagree become wildcards. Here agreement is counted over the whole leaf instead of
-line by line, so templates do not depend on the order of the rows and a large leaf spans many tasks.
+depth leads each line to a leaf by its token count and leading tokens. Within a leaf, lines that
+agree in most positions share a template, with wildcards where they differ.
+
+Drain compares each line with the templates so far. Here tokens are counted by leaf and position
+instead, so the order of the rows does not matter and a large leaf spans many tasks. A line's most
+common tokens are its skeleton. Lines with one skeleton form a cluster, together with those that
+closely follow one of them.
 """
 
 from dataclasses import dataclass
@@ -84,17 +88,23 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     distinct = in_busy_leaves.groupBy(*_TEXT_KEY, "number", "leaf", "line")
     candidates = store(distinct.agg(F.min("doc_id").alias("doc_id")))
 
-    templates = _templates(candidates, rules)
+    clusters = _clusters(candidates, rules)
+    by_variant = Lookup.measure(clusters.select("variant", "cluster"), "variant")
     places = candidates.select(*_TEXT_KEY, "doc_id", "number", F.xxhash64("line").alias("variant"))
-    places = store(attach(places, templates, how="inner").drop("variant"))
-    rank = F.struct(F.isnull("doc_id"), "doc_id", "text_digest")
-    spread = places.groupBy("template").agg(
-        F.count_distinct("text_digest").alias("n_documents"), F.min(rank).text_digest.alias("owner")
-    )
-    recurring = stored_lookup(spread.where(spread.n_documents >= rules.min_documents), "template")
+    places = store(attach(places, by_variant, how="inner").drop("variant"))
+
+    holders = places.select("cluster", "doc_id", "text_digest").distinct()
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_digest")).text_digest
+    spread = holders.groupBy("cluster").agg(F.count("*").alias("n_documents"), first.alias("owner"))
+    n_wildcards = F.size(F.filter(F.split("template", " "), lambda token: token == WILDCARD))
+    most_general = F.max(F.struct(n_wildcards, "template")).template.alias("template")
+    recurring = spread.where(spread.n_documents >= rules.min_documents)
+    recurring = recurring.join(clusters.groupBy("cluster").agg(most_general), "cluster")
+    recurring = stored_lookup(recurring, "cluster")
+
     found = attach(places, recurring, how="inner")
     found = store(found.withColumn("is_first", found.owner == found.text_digest).drop("owner"))
-    release(candidates, templates.table, places, recurring.table)
+    release(candidates, clusters, places, recurring.table)
     return found
 
 
@@ -121,34 +131,77 @@ def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
     return lines.withColumn("leaf", F.xxhash64(n_spaces, F.substring_index("line", " ", depth)))
 
 
-def _templates(lines: DataFrame, rules: TemplateRules) -> Lookup:
-    """The template of each distinct line that has one, by the line's hash ``variant``."""
-    variants = store(lines.groupBy("leaf", "line").agg(F.count_distinct("text_digest").alias("n")))
+def _clusters(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Store the ``cluster`` and own ``template`` of distinct lines, by their hash ``variant``."""
+    parsed = _skeletons(lines, rules)
+    skeletons = parsed.select("leaf", parsed.label.alias("model"), parsed.skeleton.alias("cluster"))
+    joined = attach(parsed, Lookup.measure(skeletons, "leaf", "model"))
+    clusters = store(joined.select("variant", "cluster", "template"))
+    release(parsed)
+    return clusters
+
+
+def _skeletons(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Store each distinct line with enough common tokens, and the ``model`` line that it follows.
+
+    Every common token votes for the most frequent line that has it in that position. A line follows
+    the one for which enough of its tokens vote, as it then agrees with it in all of those.
+    """
+    variants = lines.groupBy("leaf", "line").agg(F.count_distinct("text_digest").alias("n"))
+    variant = F.xxhash64("line")
+    # A label identifies a line within its leaf, and is greater for a more frequent one.
+    label = F.shiftleft(F.floor(F.log2("n") * 16), 52) + F.shiftrightunsigned(variant, 12)
+    variants = store(variants.withColumns({"variant": variant, "label": label}))
+
     tokens = F.posexplode(F.split("line", " ")).alias("position", "token")
-    fields = (
-        variants.withColumn("variant", F.xxhash64("line"))
-        .select("variant", "leaf", "n", tokens)
-        .withColumn("field", F.xxhash64("leaf", "position", "token"))
-    )
-    support = fields.groupBy("field").agg(F.sum("n").alias("support"))
+    fields = variants.select("variant", "leaf", "label", "n", tokens)
+    fields = fields.withColumn("field", F.xxhash64("leaf", "position", "token"))
+    support = fields.groupBy("field").agg(F.sum("n").alias("support"), F.max("label").alias("vote"))
     common = stored_lookup(support.where(support.support >= rules.min_documents), "field")
 
-    entry = F.struct("position", "token", F.zeroifnull("support").alias("support"))
-    parsed = attach(fields.drop("leaf", "n"), common).groupBy("variant")
-    parsed = parsed.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    entry = F.struct((-F.col("support")).alias("rarity"), "position", "field", "vote")
+    voted = attach(fields.select("variant", "position", "field"), common, how="inner")
+    entries = voted.groupBy("variant").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    parsed = variants.join(entries, "variant").withColumn("tokens", F.split("line", " "))
+
+    required = F.ceil(F.round(F.size("tokens") * rules.similarity, 9)).cast("int")
+    parsed = parsed.where(F.size("entries") >= required).select(
+        "variant",
+        "leaf",
+        "label",
+        F.coalesce(_majority(parsed.entries.vote, required), "label").alias("model"),
+        F.xxhash64(F.slice(parsed.entries.field, 1, required)).alias("skeleton"),
+        _template(parsed.tokens, parsed.entries, required).alias("template"),
+    )
+    parsed = store(parsed)
+    release(variants, common.table)
+    return parsed
 
-    # The support of the line's skeleton: that of the rarest among its required common tokens.
-    # Tokens that are far rarer are variable fields, even if some of their values are popular.
-    required = F.ceil(F.round(F.size("entries") * rules.similarity, 9)).cast("int")
-    skeleton = F.element_at(F.sort_array(parsed.entries.support, asc=False), required)
 
-    def generalized(level: Column) -> Column:
-        def part(field: Column) -> Column:
-            return F.when(2 * field.support > level, field.token).otherwise(WILDCARD)
+def _majority(votes: Column, required: Column) -> Column:
+    """The median vote, if at least ``required`` votes agree with it."""
 
-        return F.array_join(F.transform("entries", part), " ")
+    def confirmed(ordered: Column) -> Column:
+        median = ordered[F.shiftright(F.size(ordered), 1)]
+        return F.when(F.size(ordered) - F.size(F.array_remove(ordered, median)) >= required, median)
 
-    found = parsed.where(skeleton > 0).withColumn("template", let(skeleton, generalized))
-    templates = stored_lookup(found.drop("entries"), "variant")
-    release(variants, common.table)
-    return templates
+    return let(F.sort_array(votes), confirmed)
+
+
+def _template(tokens: Column, entries: Column, required: Column) -> Column:
+    """The line with a wildcard for each token that is far rarer than its skeleton's rarest."""
+
+    def placed(at: Column, word: Column) -> Column:
+        return F.struct(at.alias("at"), word.alias("word"))
+
+    def spell(part: Column) -> Column:
+        constant = F.filter(entries, lambda entry: 2 * entry.rarity < part.rarest).position
+        variable = F.array_except(positions(F.size(part.tokens)), constant)
+        words = F.concat(
+            F.transform(constant, lambda at: placed(at, part.tokens[at])),
+            F.transform(variable, lambda at: placed(at, F.lit(WILDCARD))),
+        )
+        return F.array_join(F.sort_array(words).word, " ")
+
+    rarest = entries[required - 1].rarity
+    return let(F.struct(tokens.alias("tokens"), rarest.alias("rarest")), spell)

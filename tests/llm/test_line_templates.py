@@ -45,6 +45,22 @@ def test_variable_fields_become_wildcards(spark, no_broadcast):
     )
 
 
+def test_a_popular_value_does_not_split_its_template(spark):
+    texts = [f"session closed for user {name} by the gateway" for name in ["ada"] * 6 + NAMES[1:4]]
+    texts += ["session closed after a long and quiet night"] * 20
+    docs = numbered(spark, [f"{text}\n{prose(n, 9)}" for n, text in enumerate(texts)])
+    expected = [("session closed for user <*> by the gateway", 9), (texts[-1], 20)]
+    assert_rows(recurring_lines(docs).groupBy("template").count(), expected)
+
+
+def test_lines_with_edits_in_different_places_share_a_template(spark):
+    words = prose(1, 20).split()
+    edited = [" ".join([*words[:at], "edit", *words[at + 1 :]]) for at in range(2, 20, 3)]
+    rewritten = " ".join(words[:13] + ["other"] * 7)
+    cleaned = drop_recurring_lines(numbered(spark, [*edited, rewritten]))
+    assert by_id(cleaned, "n_dropped") == [1] * len(edited) + [0]
+
+
 def test_copies_and_repeats_within_a_text_count_once(spark):
     texts = ["same text\nagain"] * 9 + ["chorus line\n" * 9, "chorus line"]
     texts += [f"menu\n\n{name}\nmenu" for name in NAMES[:2]] + ["menu"]
