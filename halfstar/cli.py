@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -48,11 +49,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions of the job modules that take a session first."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -61,22 +62,24 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show its result or export it."""
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
+    """Run one of the modules' jobs, and show its result or export it."""
+    options = vars(_parser(modules).parse_args(arguments))
     job, master, export, file_format = map(options.pop, ("job", "master", "export", "format"))
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
-    result = jobs()[job](build_session(master, settings), **options)
+    result = jobs(modules)[job](build_session(master, settings), **options)
     if export:
         result.write.format(file_format).options(header=True, escape='"').save(export)
     else:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("halfstar", description="Rating analytics on Spark.")
+def _parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("halfstar", description="Analytics jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

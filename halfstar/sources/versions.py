@@ -1,8 +1,8 @@
-"""Outputs that are replaced in one step and never destroyed.
+"""Outputs that are replaced in one step.
 
 Each write goes to a new folder ``<path>/v000001``, ``<path>/v000002``, ... and counts once its
 manifest exists. Readers take the newest folder that has one, so a job that stops halfway leaves
-the previous result readable. Nothing is deleted. A path takes one writer at a time.
+the previous result readable. Nothing here deletes one. A path takes one writer at a time.
 """
 
 import json
