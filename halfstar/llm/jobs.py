@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import personal_data, secret_scan
 from halfstar.llm.decontamination import flag_contamination
+from halfstar.llm.inputs import read_benchmark, read_documents
 from halfstar.llm.katz import fit_katz_model
 from halfstar.llm.language import fit_language_model
 from halfstar.llm.licenses import scan_licenses
@@ -19,17 +20,6 @@ from halfstar.llm.mixing import mix_sources
 from halfstar.llm.quality import assess_quality
 from halfstar.llm.simhash import group_near_duplicates
 from halfstar.llm.spans import Detector, listing, of_kinds
-from halfstar.sources.tables import input_path
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus of a data folder."""
-    return spark.read.parquet(input_path(data_dir, "documents"))
-
-
-def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evaluation items that must not leak into the training data."""
-    return spark.read.parquet(input_path(data_dir, "benchmark"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
