@@ -67,7 +67,8 @@ class KatzModel:
         (n_tokens,) = blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()
         n_copies = 1 + n_tokens * _BYTES_PER_TOKEN // (block_bytes * self.n_shards)
         answers = []
-        for order, table in enumerate(self.tables, start=1):
+        # The largest lookup goes first, while no other answers take up space.
+        for order, table in reversed(list(enumerate(self.tables, start=1))):
             ask = partial(ngrams.request_grams, order=order, n_shards=self.n_shards)
             found = _look_up(blocks.mapInArrow(ask, shards.REQUESTS), table, n_copies)
             answers.append(store(found.withColumn("order", F.lit(order))))
@@ -121,8 +122,7 @@ def fit_katz_model(
     smoothing = _smoothing(grams, order, max_discounted)
 
     def counts_of(n: int) -> DataFrame:
-        parts = grams.where(grams.order == n).select("shard", "context", "suffix", "counts")
-        return parts.mapInArrow(ngrams.index_counts, ngrams.COUNT_TABLE)
+        return grams.where(grams.order == n).mapInArrow(ngrams.index_counts, ngrams.COUNT_TABLE)
 
     tables, shorter = [store(counts_of(1))], None
     for n in range(2, order + 1):

@@ -22,11 +22,11 @@ from halfstar.llm.kernels.packing import (
     unpack_sorted,
 )
 from halfstar.llm.kernels.shards import received, request, runs_by_shard, shard_of
-from halfstar.llm.kernels.texts import combine_hashes, hash_words, run_starts, slices, split_words
+from halfstar.llm.kernels.texts import combine_hashes, hash_words, slices, split_words
 
 BLOCKS = "doc_ids array<long>, n_tokens long, hashes binary, tokens binary"
 GRAMS = "order int, shard int, context binary, suffix binary, middle binary, counts binary"
-MERGED_GRAMS = f"{GRAMS}, n_distinct long, n_total long, counts_of_counts array<long>"
+MERGED_GRAMS = f"{GRAMS}, pairs binary, n_distinct long, n_total long, counts_of_counts array<long>"
 COUNT_TABLE = "shard int, keys binary, counts binary"
 CONTEXT_TABLE = f"{COUNT_TABLE}, totals binary, backoffs binary"
 CONTEXT_SUMS = "shard int, context long, middle long, total long, freed double, lower double"
@@ -68,35 +68,31 @@ def count_grams(
 ) -> Iterator[pa.RecordBatch]:
     """Count the n-grams of each block of texts, and address the counts to their shards."""
     for texts in _blocks(batches, block_bytes):
-        for n, grams in enumerate(_grams_by_order(*_tokenize(texts), order), start=1):
-            counts = np.bincount(grams.numbers[1:] + 1)[1:]
-            shards = shard_of(grams.keys(), n_shards)
-            by_shard = np.argsort(shards, kind="stable")
-            shards, bounds = runs_by_shard(shards[by_shard])
-            yield pa.record_batch(
-                {
-                    "order": np.full(len(shards), n, np.int32),
-                    "shard": shards,
-                    **{p: pack_hashes(getattr(grams, p)[by_shard], bounds) for p in _PARTS},
-                    "counts": pack_numbers(counts[by_shard], bounds),
-                }
-            )
+        levels = _grams_by_order(*_tokenize(texts), order)
+        while levels:
+            yield _addressed_counts(len(levels), levels.pop(), n_shards)
 
 
 def merge_grams(rows: pa.Table, max_count: int) -> pa.Table:
-    """Add up a shard's counts, sort them by key, and count the counts up to ``max_count``."""
-    parts = {part: unpack_hashes(rows[part]) for part in _PARTS}
-    keys = combine_hashes(parts["context"], parts["suffix"])
-    by_key = np.argsort(keys)
-    starts = run_starts(keys[by_key])
-    counts = np.add.reduceat(unpack_numbers(rows["counts"])[by_key], starts).astype(np.int64)
-    whole = [0, len(counts)]
+    """Add up a shard's counts, and count the counts up to ``max_count``.
+
+    Each context and suffix is stored once, and the n-grams as numbered ``pairs`` of them.
+    """
+    contexts, context_numbers = _numbered(unpack_hashes(rows["context"]))
+    suffixes, suffix_numbers = _numbered(unpack_hashes(rows["suffix"]))
+    pairs, numbers = _numbered(context_numbers * np.int64(len(suffixes)) + suffix_numbers)
+    middles = np.empty_like(contexts)
+    middles[context_numbers] = unpack_numbers(rows["middle"])
+    counts = np.bincount(numbers, unpack_numbers(rows["counts"])).astype(np.int64)
     return pa.table(
         {
             "order": rows["order"][:1],
             "shard": rows["shard"][:1],
-            **{part: pack_hashes(values[by_key[starts]], whole) for part, values in parts.items()},
-            "counts": pack_numbers(counts, whole),
+            "context": pack_sorted(contexts),
+            "suffix": pack_sorted(suffixes),
+            "middle": pack_numbers(middles),
+            "counts": pack_numbers(counts),
+            "pairs": pack_sorted(pairs.view(np.uint64)),
             "n_distinct": [len(counts)],
             "n_total": [counts.sum()],
             "counts_of_counts": [np.bincount(counts[counts <= max_count], minlength=max_count + 1)],
@@ -105,36 +101,34 @@ def merge_grams(rows: pa.Table, max_count: int) -> pa.Table:
 
 
 def index_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce merged shards to their keys and counts."""
+    """Reduce merged shards to their sorted keys and counts."""
     for row in _rows(batches):
-        keys = combine_hashes(unpack_hashes(row["context"]), unpack_hashes(row["suffix"]))
-        packed = pack_sorted(keys, [0, len(keys)])
-        yield pa.record_batch({"shard": row["shard"], "keys": packed, "counts": row["counts"]})
+        contexts, suffixes, context_numbers, suffix_numbers = _unpack_merged(row)
+        keys = combine_hashes(contexts[context_numbers], suffixes[suffix_numbers])
+        by_key = np.argsort(keys)
+        packed = pack_sorted(keys[by_key]), pack_numbers(unpack_numbers(row["counts"])[by_key])
+        yield pa.record_batch([row["shard"], *packed], ["shard", "keys", "counts"])
 
 
 def request_suffixes(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
     """Let merged shards ask for the distinct suffixes of their n-grams."""
     for row in _rows(batches):
-        suffixes = np.sort(unpack_hashes(row["suffix"]))
-        yield request(row["shard"][0].as_py(), suffixes[run_starts(suffixes)], n_shards)
+        yield request(row["shard"][0].as_py(), unpack_sorted(row["suffix"])[0], n_shards)
 
 
 def sum_contexts(
     row: pa.Table, answers: pa.Table, order: int, smoothing: Smoothing, n_shards: int
 ) -> pa.Table:
     """Sum by context a shard's counts, their discounts, and their suffixes' discounted counts."""
-    suffixes, suffix_numbers = np.unique(unpack_hashes(row["suffix"]), return_inverse=True)
+    contexts, suffixes, numbers, suffix_numbers = _unpack_merged(row)
     lower = received(answers, suffixes, ["counts"])["counts"]
     lower = lower - _discount(lower, smoothing, order - 1)
     counts = unpack_numbers(row["counts"])
-    contexts, firsts, numbers = np.unique(
-        unpack_hashes(row["context"]), return_index=True, return_inverse=True
-    )
     return pa.table(
         {
             "shard": shard_of(contexts, n_shards),
             "context": contexts.view(np.int64),
-            "middle": unpack_hashes(row["middle"])[firsts].view(np.int64),
+            "middle": unpack_numbers(row["middle"]).view(np.int64),
             "total": np.bincount(numbers, counts).astype(np.int64),
             "freed": np.bincount(numbers, _discount(counts, smoothing, order)),
             "lower": np.bincount(numbers, lower[suffix_numbers]),
@@ -144,12 +138,12 @@ def sum_contexts(
 
 def add_contexts(row: pa.Table, contexts: pa.Table) -> pa.Table:
     """Put beside a shard's n-grams their ``total`` and ``backoff`` as a context, or else 0."""
-    keys, whole = unpack_sorted(row["keys"])
+    keys, _ = unpack_sorted(row["keys"])
     places = np.searchsorted(keys, column(contexts, "context").view(np.uint64))
     for name in ("total", "backoff"):
         values = np.zeros(len(keys), np.uint64)
         values[places] = column(contexts, name).view(np.uint64)
-        row = row.append_column(f"{name}s", pack_numbers(values, whole))
+        row = row.append_column(f"{name}s", pack_numbers(values))
     return row
 
 
@@ -161,8 +155,8 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterat
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
                 "n_tokens": [len(tokens) - 1],
-                "hashes": pack_hashes(hashes, [0, len(hashes)]),
-                "tokens": pack_numbers(tokens, [0, len(tokens)]),
+                "hashes": pack_hashes(hashes),
+                "tokens": pack_numbers(tokens),
             }
         )
 
@@ -218,10 +212,42 @@ def score_block(row: pa.Table, answers: pa.Table, smoothing: Smoothing) -> pa.Ta
     )
 
 
+def _addressed_counts(order: int, grams: _Grams, n_shards: int) -> pa.RecordBatch:
+    shards = shard_of(grams.keys(), n_shards)
+    by_shard = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+    shards, bounds = runs_by_shard(shards[by_shard])
+    return pa.record_batch(
+        {
+            "order": np.full(len(shards), order, np.int32),
+            "shard": shards,
+            "context": pack_hashes(grams.context[by_shard], bounds),
+            "suffix": pack_hashes(grams.suffix[by_shard], bounds),
+            "middle": pack_numbers(grams.middle[by_shard], bounds),
+            "counts": pack_numbers(np.bincount(grams.numbers[1:] + 1)[1:][by_shard], bounds),
+        }
+    )
+
+
 def _discount(counts: np.ndarray, smoothing: Smoothing, order: int) -> np.ndarray:
     return np.take(smoothing.discounts[order - 1], counts.view(np.int64), mode="clip")
 
 
+def _unpack_merged(row: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
+    """A merged shard's distinct contexts and suffixes, and each n-gram's place in both."""
+    contexts, suffixes, pairs = (unpack_sorted(row[n])[0] for n in ("context", "suffix", "pairs"))
+    return contexts, suffixes, *np.divmod(pairs.view(np.int64), len(suffixes))
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values and each value's number, in half the memory of ``np.unique``."""
+    order = np.argsort(values)
+    values = values[order]
+    is_new = np.r_[True, values[1:] != values[:-1]][: len(values)]
+    numbers = np.empty(len(values), np.int32)
+    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return values[is_new], numbers
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[i : i + 1] for batch in batches for i in range(len(batch)))
 
@@ -246,6 +272,8 @@ def _tokenize(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     tokens = np.full(1 + len(numbers) + len(docs), len(words), np.int32)
     tokens[1 + np.arange(len(numbers)) + owners] = numbers
     hashes = np.r_[hash_words(words), hash_words(pa.array([""]))]
+    # Arrow would hold on to what splitting took, beside all that numpy needs from here on.
+    pa.default_memory_pool().release_unused()
     by_frequency = np.argsort(-np.bincount(tokens), kind="stable")
     return hashes[by_frequency], np.argsort(by_frequency).astype(np.int32)[tokens]
 
@@ -262,9 +290,8 @@ def _grams_by_order(hashes: np.ndarray, tokens: np.ndarray, order: int) -> list[
         before, here = lower.numbers[:-1], lower.numbers[1:]
         # Only a pair may reach back over a boundary, as it then begins with that boundary.
         exists = (before >= 0) & (here >= 0) & ((tokens[:-1] != tokens[0]) | (n == 2))
-        pairs = before[exists].astype(np.int64) * len(keys) + here[exists]
         numbers = np.full(len(tokens), -1, np.int32)
-        pairs, numbers[1:][exists] = np.unique(pairs, return_inverse=True)
+        pairs, numbers[1:][exists] = _numbered(before[exists] * np.int64(len(keys)) + here[exists])
         context, suffix = np.divmod(pairs, max(len(keys), 1))
         levels.append(_Grams(numbers, keys[context], keys[suffix], lower.context[suffix]))
     return levels

@@ -1,7 +1,7 @@
 """Packing runs of numbers into binary values, so that Spark moves one row for a whole run.
 
-Run ``i`` covers ``bounds[i]`` to ``bounds[i + 1]``. All runs of a column are packed and unpacked
-together, without a Python step for each.
+Run ``i`` covers ``bounds[i]`` to ``bounds[i + 1]``; without bounds there is one run. All runs of a
+column are packed and unpacked together, without a Python step for each.
 """
 
 import numpy as np
@@ -12,9 +12,9 @@ Packed = pa.Array | pa.ChunkedArray
 _WIDTH_LIMITS = np.array([1 << 7 * width for width in range(1, 10)], np.uint64)
 
 
-def pack_hashes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def pack_hashes(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
     """Eight bytes for each number."""
-    return _binary(np.ascontiguousarray(values, "<u8").view(np.uint8), 8 * np.asarray(bounds))
+    return _binary(np.ascontiguousarray(values, "<u8").view(np.uint8), 8 * _runs(values, bounds))
 
 
 def unpack_hashes(packed: Packed) -> np.ndarray:
@@ -22,7 +22,7 @@ def unpack_hashes(packed: Packed) -> np.ndarray:
     return _bytes(packed)[0].view("<u8")
 
 
-def pack_numbers(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def pack_numbers(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
     """As few bytes for each number as it needs, at seven bits a byte (LEB128)."""
     rest = values.astype(np.uint64, copy=False)
     starts = np.r_[0, np.cumsum(np.searchsorted(_WIDTH_LIMITS, rest, "right") + 1)]
@@ -31,7 +31,7 @@ def pack_numbers(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
         continued = rest > 127
         data[places] = rest.astype(np.uint8) | continued.view(np.uint8) << 7
         places, rest = places[continued] + 1, rest[continued] >> 7
-    return _binary(data, starts[bounds])
+    return _binary(data, starts[_runs(values, bounds)])
 
 
 def unpack_numbers(packed: Packed) -> np.ndarray:
@@ -39,10 +39,10 @@ def unpack_numbers(packed: Packed) -> np.ndarray:
     return _unpack_numbers(packed)[0]
 
 
-def pack_sorted(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def pack_sorted(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
     """Ascending numbers as the gaps between them. No run may be empty."""
-    gaps = np.diff(values, prepend=np.uint64(0))
-    gaps[bounds[:-1]] = values[bounds[:-1]]
+    gaps, firsts = np.diff(values, prepend=np.uint64(0)), _runs(values, bounds)[:-1]
+    gaps[firsts] = values[firsts]
     return pack_numbers(gaps, bounds)
 
 
@@ -53,6 +53,10 @@ def unpack_sorted(packed: Packed) -> tuple[np.ndarray, np.ndarray]:
     return sums - np.repeat(sums[bounds[:-1]] - gaps[bounds[:-1]], np.diff(bounds)), bounds
 
 
+def _runs(values: np.ndarray, bounds: np.ndarray | None) -> np.ndarray:
+    return np.array([0, len(values)]) if bounds is None else bounds
+
+
 def _unpack_numbers(packed: Packed) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = _bytes(packed)
     last = np.flatnonzero(data < 128)

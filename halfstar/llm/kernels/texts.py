@@ -23,7 +23,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     numbers = encoded.indices.to_numpy()
     kept = is_word[numbers]
     renumbered = (np.cumsum(is_word, dtype=np.int32) - 1)[numbers[kept]]
-    owners = pc.list_parent_indices(pieces).to_numpy()[kept]
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), pieces.value_lengths())[kept]
     return encoded.dictionary.filter(is_word), renumbered, owners
 
 

@@ -12,6 +12,12 @@ ROW_KEY = ("id_key", "row_digest")
 # A key filter has at most 2**27 bits, held in two million rows of two numbers.
 MAX_FILTER_BITS = 2**27
 
+# Shuffle files go as soon as their table is stored, and Python gets texts in small batches.
+_STORE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
+
 
 def row_key() -> list[Column]:
     """The expressions for :data:`ROW_KEY`."""
@@ -44,8 +50,7 @@ def with_fields(docs: DataFrame, findings: Column) -> DataFrame:
 
 def store(table: DataFrame) -> DataFrame:
     """Write a table to the shared scratch folder, and free the shuffle files that it took."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with temporary_defaults(table.sparkSession, cleanup):
+    with temporary_defaults(table.sparkSession, _STORE_SETTINGS):
         return materialize(table)
 
 
