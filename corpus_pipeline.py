@@ -1,7 +1,8 @@
 """From raw documents to a shuffled training mixture, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All
-but the last return the columns of the documents.
+but the last return the columns of the documents. Every stage reads texts whole, passes extra
+columns through whatever their names, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,11 @@ from halfstar.session import release
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and reject the documents that are not clearly in one."""
+    """Learn the labelled languages, and reject the documents that are not clearly in one.
+
+    Null and empty texts, and those without a letter, are rejected. A row with a null label or id
+    is judged by its text like any other, and repeated rows share their verdict.
+    """
     return fit_language_model(docs).keep_identified(docs)
 
 
@@ -27,7 +32,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove recurring lines, and the documents that had no others.
 
     The first text with a template keeps its lines. A large group of near copies would otherwise
-    vanish before the next stage could choose one of them.
+    vanish before the next stage could choose one of them. Equal texts are treated alike, null and
+    empty ones stay, and ``n_chars`` is brought up to date.
     """
     cleaned = drop_recurring_lines(boxed(docs, "doc_id", "text"), keep_first=True)
     cleaned = cleaned.where((cleaned.n_dropped == 0) | cleaned.text.rlike(WORD))
@@ -35,17 +41,24 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null ids come last, one of repeated rows stays, and null and empty texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that hold a benchmark item."""
+    """Remove every row that holds a benchmark item, whatever its id. Null and empty texts stay."""
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample the sources to weigh by the square root of their size, and shuffle the rows."""
+    """Resample the sources to weigh by the square root of their size, and shuffle the rows.
+
+    A null source is a source of its own, null and empty texts have no size, and repeated rows draw
+    the same count. The added columns replace any of the same name.
+    """
     return mix_sources(docs)
 
 
