@@ -1,46 +1,50 @@
-"""Vectors for items without ratings, from the vectors of rated items with the same genres."""
+"""Vectors for items without ratings, regressed on the genres of the rated items."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.attributes import genre_names
 from halfstar.models.factors import FactorModel
+from halfstar.operators.dense import gram_matrix, times_matrix
 from halfstar.operators.lookup import Lookup, attach
+from halfstar.session import materialize
 
 # A learned vector counts half if it rests on this many ratings.
-ITEM_PENALTY = 5.0
+ITEM_PENALTY = 20.0
 
 # A genre's offset counts half if it rests on this many fully counted items.
 GENRE_PENALTY = 2.0
 
+# So many of the commonest genres get an offset, which bounds the equations that are collected.
+MAX_GENRES = 500
+
 
 def vectors_for_new_items(model: FactorModel, movies: DataFrame) -> DataFrame:
     """``(item_id, n, factors)``, with n = 0, for the movies that the model does not know.
 
-    A genre's offset is how far its items' vectors lie from the average vector. A new item gets
-    that average plus the mean offset of its genres, whatever their order and case. Without a known
-    genre it gets the average itself, which is zero if the model is empty.
+    A vector is a common base plus the offsets of the item's g genres, each divided by the root of
+    g, whatever their order and case. Base and offsets are the ridge regression of the learned
+    vectors. Without a known genre an item gets the base, which is zero if the model is empty.
     """
-    factors = range(model.options.n_factors)
-    weight = F.col("n") / (F.col("n") + ITEM_PENALTY)
-    means = [F.sum(weight * F.col("factors")[k]) / F.sum(weight) for k in factors]
-    centre = model.items.agg(*map(F.zeroifnull, means)).first()
-
     catalogue = movies.select("item_id", F.lower("genres").alias("genres")).dropna(subset="item_id")
-    tagged = attach(catalogue, Lookup.measure(model.items, "item_id"))
-    tagged = tagged.withColumn("genre", F.explode_outer(genre_names()))
-
-    def offset(k: int) -> Column:
-        return F.sum(weight * (F.col("factors")[k] - centre[k])) / (F.sum(weight) + GENRE_PENALTY)
-
-    offsets = tagged.dropna().groupBy("genre").agg(F.array(*map(offset, factors)).alias("offset"))
-    unrated = attach(tagged.where(tagged.n.isNull()), Lookup.build(offsets, "genre"))
-    # Adding in sorted order gives equal genres exactly equal vectors.
-    own = unrated.groupBy("item_id").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
-
-    def factor(k: int) -> Column:
-        total = F.aggregate("offsets", F.lit(0.0), lambda so_far, vector: so_far + vector[k])
-        return (centre[k] + total / F.greatest(F.size("offsets"), F.lit(1))).cast("float")
-
-    vector = F.array(*map(factor, factors))
-    return own.select("item_id", F.lit(0).cast("long").alias("n"), vector.alias("factors"))
+    catalogue = catalogue.withColumn("genres", F.coalesce(genre_names(), F.array()))
+    catalogue = materialize(attach(catalogue, Lookup.measure(model.items, "item_id")))
+    rated, unrated = catalogue.where("n is not null"), catalogue.where("n is null")
+
+    counts = rated.select(F.explode("genres").alias("genre")).groupBy("genre").count()
+    known = [row.genre for row in counts.orderBy(F.desc("count"), "genre").take(MAX_GENRES)]
+    names = F.lit(known).cast("array<string>")
+    share = 1 / F.sqrt(F.size(F.array_intersect("genres", names)))
+    shares = F.transform(names, lambda g: F.when(F.array_contains("genres", g), share).otherwise(0))
+    features, n_features = F.array_append(shares, 1.0), len(known) + 1
+
+    root_weight = F.sqrt(F.col("n") / (F.col("n") + ITEM_PENALTY))
+    weighted = F.transform(F.concat(features, "factors"), lambda value: value * root_weight)
+    width = n_features + model.options.n_factors
+    sums = gram_matrix(rated.select(weighted.alias("vector")), width)[:n_features]
+    ridge = np.diag([GENRE_PENALTY] * len(known) + [0])
+    offsets, *_ = np.linalg.lstsq(sums[:, :n_features] + ridge, sums[:, n_features:])
+
+    vector = times_matrix(features, offsets).cast("array<float>")
+    return unrated.select("item_id", F.lit(0).cast("long").alias("n"), vector.alias("factors"))

@@ -18,7 +18,7 @@ from halfstar.session import small_table
 from halfstar.sources.tables import read_dev, read_holdout
 from halfstar.sources.versions import read_table, write_table
 from tests.result_types import run_typed
-from tests.support import assert_rows, best_vectors, query, vectors_by_id
+from tests.support import assert_rows, best_vectors, query, sample_folder, vectors_by_id
 
 
 def triples(data_dir, table):
@@ -156,14 +156,28 @@ def test_new_items_are_added_and_nothing_else_moves(model, sample_dir, from_save
     assert_rows(listed.where("entity = 'new_item'").select("id"), query(sample_dir, unrated))
 
 
-def test_a_new_item_gets_the_mean_offset_of_its_genres(spark):
-    # With five ratings each item counts half, so a genre's offset is 1/2 / (1/2 + 2) of its item's.
-    vectors = [(1, 5, [6.0]), (2, 5, [-4.0])]
+def test_a_new_item_gets_the_offsets_of_its_genres(spark):
+    # With 20 ratings each item counts half, so a genre's offset is 1/2 / (1/2 + 2) of its item's.
+    vectors = [(1, 20, [6.0]), (2, 20, [-4.0])]
     items = small_table(spark, vectors, "item_id long, n long, factors array<float>")
     genres = ["Up", "Down", " UP|up|", "Up|Down", "Unheard|Down", "", None]
     movies = small_table(spark, enumerate(genres, start=1), "item_id long, genres string")
     found = vectors_for_new_items(FactorModel(FactorOptions(1, 0.1, 0.1), items, items), movies)
-    assert_rows(found, [(3, 0, [2]), (4, 0, [1]), (5, 0, [0]), (6, 0, [1]), (7, 0, [1])])
+    assert_rows(found.select("item_id", found.factors[0]), [(3, 2), (4, 1), (5, 0), (6, 1), (7, 1)])
+
+
+def test_new_items_are_predicted_better_than_by_the_users_means(spark):
+    data_dir = sample_folder("sf0.01")
+    listed = factors.new_item_vectors(spark, data_dir)
+    users, new_items = (
+        vectors_by_id(listed.where(listed.entity == entity).drop("entity"))
+        for entity in ("user", "new_item")
+    )
+    means = dict(query(data_dir, f"WITH {DEV} SELECT user_id, avg(rating) FROM dev GROUP BY ALL"))
+    later = [(u, i, r) for u, i, r in triples(data_dir, "feed") if u in users and i in new_items]
+    errors = [(r - users[u] @ new_items[i], r - means[u]) for u, i, r in later]
+    by_genres, by_means = np.linalg.norm(errors, axis=0)
+    assert by_genres <= 0.94 * by_means
 
 
 def test_new_users_are_folded_in_and_nothing_else_moves(
@@ -249,6 +263,8 @@ def test_an_empty_model_has_nothing_to_say(spark, untrained_dir, tmp_path):
     assert latent.closest_items(empty).isEmpty()
     assert latent.segment_users(empty).isEmpty()
     assert latent.describe_dimensions(empty, holdout).isEmpty()
+    unrated = factors.new_item_vectors(spark, untrained_dir, model_dir=tmp_path).collect()
+    assert unrated and all(row.factors == [0] * 10 for row in unrated)
 
 
 @pytest.mark.parametrize(
