@@ -7,8 +7,8 @@ sends each shard the keys that it needs from it, and gets the values back in the
 import numpy as np
 import pyarrow as pa
 
+from halfstar.kernels.arrays import run_bounds
 from halfstar.llm.kernels.packing import pack_numbers, pack_sorted, unpack_numbers, unpack_sorted
-from halfstar.llm.kernels.texts import run_starts
 
 REQUESTS = "asker long, shard int, keys binary"
 
@@ -20,8 +20,8 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
 
 def runs_by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of ascending shards, and the bounds of their runs."""
-    starts = run_starts(shards)
-    return shards[starts], np.r_[starts, len(shards)]
+    bounds = run_bounds(shards)
+    return shards[bounds[:-1]], bounds
 
 
 def request(asker: int, keys: np.ndarray, n_shards: int) -> pa.RecordBatch:

@@ -7,12 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from halfstar.kernels.arrays import run_bounds
+
 
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut texts without nulls into runs that exceed ``max_bytes`` by one text at most."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
-    starts = run_starts((np.cumsum(sizes) - sizes) // max_bytes).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    bounds = run_bounds((np.cumsum(sizes) - sizes) // max_bytes).tolist()
+    return map(slice, bounds, bounds[1:])
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -43,11 +45,6 @@ def combine_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def run_starts(ordered: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins."""
-    return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][: len(ordered)])
-
-
 def expand_ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All positions in the given ranges, and for each the number of its range."""
     owners = np.repeat(np.arange(len(counts)), counts)
