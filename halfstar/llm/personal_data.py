@@ -125,15 +125,15 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
         return let(running(spans.end, F.greatest), select)
 
-    def with_patterns(characters: Column) -> Column:
-        def mention(span: Column) -> Column:
-            return F.struct(span.alias("span"), _patterns(characters, span).alias("patterns"))
+    def with_patterns(spans: Column) -> Column:
+        def describe(characters: Column) -> Column:
+            return F.transform(spans, lambda span: F.struct(span, _patterns(characters, span)))
 
-        spans = detect(whole_text(), [*KNOWN_FORMATS, CANDIDATES])
-        return F.transform(let(spans, apart_from_seeds), mention)
+        return F.when(F.size(spans) > 0, let(F.split("text", ""), describe))
 
+    found = let(detect(whole_text(), [*KNOWN_FORMATS, CANDIDATES]), apart_from_seeds)
     keyed = docs.where(_may_hold_any()).select(*row_key(), "text")
-    mentions = keyed.select(*ROW_KEY, F.inline(let(F.split("text", ""), with_patterns)))
+    mentions = keyed.select(*ROW_KEY, F.inline(let(found, with_patterns)).alias("span", "patterns"))
     return mentions.withColumn("value", F.lower(mentions.span.value))
 
 
