@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.expressions import positions, whole_text
@@ -30,7 +30,7 @@ from halfstar.session import release, shuffle_partitions
 from halfstar.sources.versions import current_version, new_version
 
 # The amount of text in a block, and behind a shard. It bounds the memory of every task.
-BLOCK_BYTES = 8 * 1024**2
+BLOCK_BYTES = 12 * 1024**2
 
 _BYTES_PER_TOKEN = 4
 
@@ -58,6 +58,7 @@ class KatzModel:
         A null or empty text is just the end token. Rows with null or repeated ids are scored like
         any other. Other columns are ignored, and an empty table stays empty.
         """
+        n_shards, smoothing = self.n_shards, self.smoothing
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         encode = partial(ngrams.encode_blocks, block_bytes=block_bytes)
         blocks = texts.mapInArrow(encode, ngrams.BLOCKS)
@@ -65,15 +66,14 @@ class KatzModel:
 
         # A corpus that is larger than the training set asks several copies of each shard.
         (n_tokens,) = blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()
-        n_copies = 1 + n_tokens * _BYTES_PER_TOKEN // (block_bytes * self.n_shards)
+        n_copies = 1 + n_tokens * _BYTES_PER_TOKEN // (block_bytes * n_shards)
         answers = []
         # The largest lookup goes first, while no other answers take up space.
         for order, table in reversed(list(enumerate(self.tables, start=1))):
-            ask = partial(ngrams.request_grams, order=order, n_shards=self.n_shards)
+            ask = partial(ngrams.request_grams, order=order, n_shards=n_shards)
             found = _look_up(blocks.mapInArrow(ask, shards.REQUESTS), table, n_copies)
             answers.append(store(found.withColumn("order", F.lit(order))))
 
-        smoothing = self.smoothing
         all_answers = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
         answered = blocks.groupBy("asker").cogroup(all_answers.groupBy("asker"))
         scores = store(
@@ -111,11 +111,13 @@ def fit_katz_model(
         raise ValueError("order and max_discounted must be at least 1")
     texts = docs.select(whole_text().alias("text"))
     (n_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    n_shards = max(math.ceil(n_bytes / block_bytes), shuffle_partitions(docs.sparkSession))
+    n_tasks = shuffle_partitions(docs.sparkSession)
+    n_shards = max(math.ceil(n_bytes / block_bytes), n_tasks)
 
     count = partial(ngrams.count_grams, order=order, n_shards=n_shards, block_bytes=block_bytes)
     grams = store(
         texts.mapInArrow(count, ngrams.GRAMS)
+        .repartitionById(n_tasks, "shard")
         .groupBy("order", "shard")
         .applyInArrow(lambda rows: merge_grams(rows, max_discounted + 1), ngrams.MERGED_GRAMS)
     )
@@ -169,12 +171,19 @@ def _smoothing(grams: DataFrame, order: int, max_discounted: int) -> Smoothing:
     return Smoothing(n_tokens, n_words, discounts, total, (freed or 1) / total)
 
 
+def _dealt_out(rows: DataFrame, number: Column) -> GroupedData:
+    """Deal numbered groups to the tasks in turn, where hashing would pile several up."""
+    numbered = rows.withColumn("group", number.cast("int"))
+    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), "group").groupBy("group")
+
+
 def _look_up(requests: DataFrame, table: DataFrame, n_copies: int = 1) -> DataFrame:
     columns = [name for name in table.columns if name not in ("shard", "keys")]
     schema = ", ".join(["asker long", "shard int", *[f"{name} binary" for name in columns]])
     requests = requests.withColumn("copy", F.pmod(F.hash("asker"), F.lit(n_copies)))
     copies = table.withColumn("copy", F.explode(positions(F.lit(n_copies))))
-    paired = requests.groupBy("shard", "copy").cogroup(copies.groupBy("shard", "copy"))
+    number = F.col("shard") * n_copies + F.col("copy")
+    paired = _dealt_out(requests, number).cogroup(_dealt_out(copies, number))
     return paired.applyInArrow(lambda asked, shard: answer(asked, shard, columns), schema)
 
 
@@ -185,8 +194,8 @@ def _context_sums(
     ask = partial(ngrams.request_suffixes, n_shards=n_shards)
     requests = grams.select("shard", "suffix").mapInArrow(ask, shards.REQUESTS)
     answers = store(_look_up(requests, lower_counts))
-    askers = grams.withColumn("asker", grams.shard.cast("long"))
-    partial_sums = askers.groupBy("asker").cogroup(answers.groupBy("asker")).applyInArrow(
+    answered = _dealt_out(grams, grams.shard).cogroup(_dealt_out(answers, answers.asker))
+    partial_sums = answered.applyInArrow(
         lambda row, own: sum_contexts(row, own, order, smoothing, n_shards), ngrams.CONTEXT_SUMS
     )
     reserve = (F.sum("freed") == 0).cast("int")

@@ -16,6 +16,7 @@ MAX_FILTER_BITS = 2**27
 _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
