@@ -45,20 +45,25 @@ class TemplateRules:
 
 
 def drop_recurring_lines(
-    docs: DataFrame, rules: TemplateRules = TemplateRules(), keep_first: bool = False
+    docs: DataFrame, rules: TemplateRules = TemplateRules(), spare_originals: bool = False
 ) -> DataFrame:
     """Remove the lines with recurring templates from ``text``; add ``n_lines`` and ``n_dropped``.
 
-    With ``keep_first``, a template's lines stay in the text with the smallest id, so that no
-    content leaves the corpus altogether. Null ids come last, and a hash of the text breaks ties.
+    All lines of a large group of near copies recur. With ``spare_originals`` one of them survives:
+    a text keeps the lines whose template it is the first to hold, if they are over half of it.
+    Texts are ordered by id, with null ids last and a hash of the text breaking ties.
 
     Every row stays, even if no line does, and equal texts are treated alike. Blank lines are never
     dropped. A null text has no lines and stays null. Texts are read whole. Other columns are kept
     unless they are named like a result, and an empty table stays empty.
     """
     lines = recurring_lines(docs, rules)
-    unwanted = lines.where(~lines.is_first) if keep_first else lines
-    numbers = unwanted.groupBy(*_TEXT_KEY).agg(F.collect_list("number").alias("dropped"))
+    dropped = F.collect_list("number")
+    if spare_originals:
+        is_original = 2 * F.sum(F.when(lines.is_first, lines.line_bytes)) > lines.text_bytes
+        borrowed = F.collect_list(F.when(~lines.is_first, lines.number))
+        dropped = F.when(is_original, borrowed).otherwise(dropped)
+    numbers = lines.groupBy(*_TEXT_KEY).agg(dropped.alias("dropped"))
     table = attach(boxed(docs, "text", *_text_key()), stored_lookup(numbers, *_TEXT_KEY))
     release(lines)
 
@@ -79,8 +84,8 @@ def drop_recurring_lines(
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Store a row for each line with a recurring ``template``, once for each distinct text.
 
-    It tells the text's smallest ``doc_id``, the line's ``number`` from 0, the template's
-    ``n_documents``, and whether the text ``is_first`` among them.
+    It tells the text's smallest ``doc_id``, the line's ``number`` from 0 and its ``line_bytes``,
+    the template's ``n_documents``, and whether the text ``is_first`` among them.
     """
     lines = _parsed_lines(docs, rules.depth)
     leaves = lines.groupBy("leaf").agg(F.count_distinct("text_digest").alias("n"))
@@ -90,7 +95,8 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
 
     clusters = _clusters(candidates, rules)
     by_variant = Lookup.measure(clusters.select("variant", "cluster"), "variant")
-    places = candidates.select(*_TEXT_KEY, "doc_id", "number", F.xxhash64("line").alias("variant"))
+    measures = {"variant": F.xxhash64("line"), "line_bytes": F.octet_length("line")}
+    places = candidates.withColumns(measures).drop("leaf", "line")
     places = store(attach(places, by_variant, how="inner").drop("variant"))
 
     holders = places.select("cluster", "doc_id", "text_digest").distinct()

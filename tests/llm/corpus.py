@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.session import small_table
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+DOCUMENT_TEXTS = "doc_id long, text string"
+DOCUMENTS = f"{DOCUMENT_TEXTS}, lang string, source string, n_chars long"
 
 SYLLABLES = {
     "en": "th er on an re he in ed nd ha at en es of or nt ea ti".split(),
@@ -39,7 +40,7 @@ def ascii_lower(text: str | None) -> str:
 
 def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts with ids from 0."""
-    return small_table(spark, enumerate(texts), "doc_id long, text string")
+    return small_table(spark, enumerate(texts), DOCUMENT_TEXTS)
 
 
 def by_id(result: DataFrame, name: str) -> list:

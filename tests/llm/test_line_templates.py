@@ -7,7 +7,7 @@ import pytest
 from halfstar.llm.jobs import deduplicated_lines
 from halfstar.llm.line_templates import TemplateRules, drop_recurring_lines, recurring_lines
 from halfstar.session import small_table
-from tests.llm.corpus import by_id, numbered, prose, read_rows
+from tests.llm.corpus import DOCUMENT_TEXTS, by_id, numbered, prose, read_rows
 from tests.support import assert_rows
 
 NAMES = "ada ben cleo dev eli fay".split()
@@ -69,11 +69,13 @@ def test_copies_and_repeats_within_a_text_count_once(spark):
     assert by_id(cleaned, "n_dropped") == [0] * 11 + [2, 2, 1]
 
 
-def test_the_first_text_can_keep_its_lines(spark):
-    rows = [(None, "menu\nada"), (9, "menu\nben"), (4, "menu\ncleo"), (12, "menu\ncleo")]
-    docs = small_table(spark, rows, "doc_id long, text string")
-    cleaned = drop_recurring_lines(docs, TemplateRules(min_documents=3), keep_first=True)
-    assert_rows(cleaned.select("doc_id", "text"), [(None, "ada"), (9, "ben"), *rows[2:]])
+def test_the_first_of_near_copies_can_be_spared_and_still_loses_boilerplate(spark):
+    story, other = prose(1, 30), prose(2, 30)
+    rows = [(i, f"menu\n{story}\n{name}") for i, name in [(None, "ada"), (9, "ben"), (4, "cleo")]]
+    docs = small_table(spark, [*rows, (12, rows[2][1]), (1, f"menu\n{other}")], DOCUMENT_TEXTS)
+    cleaned = drop_recurring_lines(docs, TemplateRules(min_documents=3), spare_originals=True)
+    expected = [(None, "ada"), (9, "ben"), *[(i, f"{story}\ncleo") for i in (4, 12)], (1, other)]
+    assert_rows(cleaned.select("doc_id", "text"), expected)
 
 
 def test_senseless_rules_are_refused():
