@@ -31,11 +31,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines, and the documents that had no others.
 
-    The first text with a template keeps its lines. A large group of near copies would otherwise
-    vanish before the next stage could choose one of them. Equal texts are treated alike, null and
+    The first of a large group of near copies keeps its lines, as the whole group would otherwise
+    vanish before the next stage could choose from it. Equal texts are treated alike, null and
     empty ones stay, and ``n_chars`` is brought up to date.
     """
-    cleaned = drop_recurring_lines(boxed(docs, "doc_id", "text"), keep_first=True)
+    cleaned = drop_recurring_lines(boxed(docs, "doc_id", "text"), spare_originals=True)
     cleaned = cleaned.where((cleaned.n_dropped == 0) | cleaned.text.rlike(WORD))
     return unboxed(cleaned, docs, text=cleaned.text, n_chars=F.length(cleaned.text).cast("long"))
 
