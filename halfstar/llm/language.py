@@ -88,8 +88,12 @@ def fit_language_model(
     the highest relative frequency, at 16 bytes each, which bounds what is sent to the executors.
     """
     texts = labelled.select("lang", "text", F.xxhash64("text").alias("ticket")).dropna()
-    tickets = texts.select("lang", "ticket").distinct()
-    drawn = first_rows_per_group(tickets, ["lang"], ["ticket"], texts_per_language)
+    tickets = store(texts.select("lang", "ticket").distinct())
+    sizes = stored_lookup(tickets.groupBy("lang").count(), "lang")
+    # Tickets are uniform, so only those that are expected near the front have to be put in order.
+    expected_place = (F.col("ticket") / 2.0**64 + 0.5) * F.col("count")
+    hopeful = attach(tickets, sizes).where(expected_place <= 2 * texts_per_language + 30)
+    drawn = first_rows_per_group(hopeful, ["lang"], ["ticket"], texts_per_language)
     drawn = drawn.orderBy("place", "lang").limit(max_texts)
     sample = texts.join(F.broadcast(drawn), ["lang", "ticket"], "semi").select("lang", "text")
 
@@ -102,7 +106,7 @@ def fit_language_model(
     entries = entries.orderBy(F.desc("frequency"), "key", "lang").limit(max_features)
     largest = dict(totals.table.groupBy("level").max("total").collect())
     profiles = _profiles(entries.drop("n", "total").toArrow(), largest, longest_gram)
-    release(counts, totals.table)
+    release(tickets, sizes.table, counts, totals.table)
     return LanguageModel(profiles)
 
 
