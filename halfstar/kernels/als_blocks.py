@@ -5,7 +5,7 @@ messages. A message is a row with the ``block`` that it is for and one other col
 that a block sends or receives is handled as whole Arrow columns, however many blocks there are.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -69,6 +69,18 @@ class Step(NamedTuple):
         return self.ridges[-1].columns.stop
 
 
+def schema_of(kinds: Collection[str]) -> pa.Schema:
+    """The columns that some kinds of message need. Each further one would slow every task."""
+    return pa.schema([field for field in MESSAGES if field.name in {"block", *kinds}])
+
+
+def in_schema(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """Give messages the empty columns of the other kinds that they travel with."""
+    own = dict(zip(batch.column_names, batch.columns, strict=True))
+    columns = [own.get(field.name, pa.nulls(len(batch), field.type)) for field in schema]
+    return pa.record_batch(columns, schema=schema)
+
+
 def lay_out(cells: pa.Table) -> pa.Table:
     """Turn a block's cells into its layout message, which serves all trials and iterations."""
     cells = cells.sort_by([(name, "ascending") for name in ("ids", "partners", "held_out_in")])
@@ -140,7 +152,7 @@ class _Block:
         self.results: list[pa.RecordBatch] = []
         for batch in filter(len, batches):
             self.number = batch["block"][0].as_py()
-            for kind in (name for name in MESSAGES.names if batch[name].null_count < len(batch)):
+            for kind in (n for n in batch.column_names if batch[n].null_count < len(batch)):
                 if kind == "layout":
                     self.layout = dict(zip(_LAYOUT.names, _arrays(batch[kind]), strict=True))
                 elif kind == "vectors":
@@ -214,7 +226,5 @@ def _arrays(column: pa.StructArray) -> list[np.ndarray]:
 def _messages(blocks: Sequence[int], kind: str, *values: Sequence) -> pa.RecordBatch:
     fields = list(MESSAGES.field(kind).type)
     typed = [pa.array(part).cast(field.type) for part, field in zip(values, fields, strict=True)]
-    columns = {field.name: pa.nulls(len(blocks), field.type) for field in MESSAGES}
-    columns["block"] = pa.array(blocks, pa.int32())
-    columns[kind] = pa.StructArray.from_arrays(typed, fields=fields)
-    return pa.record_batch(columns, schema=MESSAGES)
+    contents = pa.StructArray.from_arrays(typed, fields=fields)
+    return pa.record_batch({"block": pa.array(blocks, pa.int32()), kind: contents})

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.draws import uniform
 from halfstar.kernels import als_blocks
-from halfstar.kernels.als_blocks import Step
+from halfstar.kernels.als_blocks import Step, in_schema, schema_of
 from halfstar.kernels.least_squares import Ridge
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.profile import entity_totals
@@ -45,7 +45,6 @@ START_NOISE = 0.5
 STEPS_PER_CHECKPOINT = 10
 
 _SIDES = ("user", "item")
-_MESSAGES = from_arrow_schema(als_blocks.MESSAGES)
 
 
 class FactorOptions(NamedTuple):
@@ -195,12 +194,20 @@ class Factorization:
             if number % STEPS_PER_CHECKPOINT == 0 and not step.is_last:
                 messages = checkpoint(messages)
         trial = F.floor(F.col("block") / self._blocks_per_trial).cast("int")
-        return Outcome(materialize(messages.select(trial.alias("trial"), "solved", "errors")))
+        results = [name for name in messages.columns if name in ("solved", "errors")]
+        return Outcome(materialize(messages.select(trial.alias("trial"), *results)))
 
     def _deliver(self, messages: DataFrame, work: Callable, step: Step) -> DataFrame:
+        kinds = {"vectors", "moments", *{"errors", "solved"}.intersection(messages.columns)}
+        if step.measured:
+            kinds |= {"held_out_moments", "errors"}
+        schema = schema_of(kinds | {"solved"} if step.keeps_vectors else kinds)
         inboxes = self._layouts[step.entity].unionByName(messages, allowMissingColumns=True)
         by_block = inboxes.repartitionById(self._n_trials * self._blocks_per_trial, "block")
-        return by_block.mapInArrow(partial(work, step=step), _MESSAGES)
+        return by_block.mapInArrow(
+            lambda inbox: (in_schema(batch, schema) for batch in work(inbox, step)),
+            from_arrow_schema(schema),
+        )
 
     def _announce(self, item_vectors: DataFrame) -> DataFrame:
         def addressed(items: DataFrame, block: Column) -> DataFrame:
@@ -236,8 +243,8 @@ class Factorization:
                 *["held_out_in", "counts", "means", "spreads"],
             ).where("partner_hot or not hot")
             blocks = placed.repartitionById(self._blocks_per_trial, "block").groupBy("block")
-            stored = checkpoint(blocks.applyInArrow(als_blocks.lay_out, _MESSAGES))
-            return self._in_every_trial(stored)
+            schema = from_arrow_schema(schema_of(["layout"]))
+            return self._in_every_trial(checkpoint(blocks.applyInArrow(als_blocks.lay_out, schema)))
 
         sides = [partial(side, *ends) for ends in itertools.permutations(_SIDES)]
         layouts = dict(zip(_SIDES, concurrently(self._spark, *sides), strict=True))
@@ -268,6 +275,8 @@ class Factorization:
         return Step(entity, ridges, self._blocks_per_trial, **details)
 
     def _in_every_trial(self, messages: DataFrame) -> DataFrame:
+        if self._n_trials == 1:
+            return messages
         firsts = [trial * self._blocks_per_trial for trial in range(self._n_trials)]
         copies = F.array(*[F.col("block") + first for first in firsts])
         return messages.withColumn("block", F.explode(copies))
