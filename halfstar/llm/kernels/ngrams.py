@@ -21,7 +21,7 @@ from halfstar.llm.kernels.packing import (
     unpack_numbers,
     unpack_sorted,
 )
-from halfstar.llm.kernels.shards import received, request, runs_by_shard, shard_of
+from halfstar.llm.kernels.shards import received, request, runs_by_shard, shard_of, sort_order
 from halfstar.llm.kernels.texts import combine_hashes, hash_words, slices, split_words
 
 BLOCKS = "doc_ids array<long>, n_tokens long, hashes binary, tokens binary"
@@ -105,7 +105,7 @@ def index_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
         contexts, suffixes, context_numbers, suffix_numbers = _unpack_merged(row)
         keys = combine_hashes(contexts[context_numbers], suffixes[suffix_numbers])
-        by_key = np.argsort(keys)
+        by_key = sort_order(keys)
         packed = pack_sorted(keys[by_key]), pack_numbers(unpack_numbers(row["counts"])[by_key])
         yield pa.record_batch([row["shard"], *packed], ["shard", "keys", "counts"])
 
@@ -240,7 +240,7 @@ def _unpack_merged(row: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
 
 def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values and each value's number, in half the memory of ``np.unique``."""
-    order = np.argsort(values)
+    order = sort_order(values)
     values = values[order]
     is_new = np.r_[True, values[1:] != values[:-1]][: len(values)]
     numbers = np.empty(len(values), np.int32)
@@ -274,8 +274,8 @@ def _tokenize(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.r_[hash_words(words), hash_words(pa.array([""]))]
     # Arrow would hold on to what splitting took, beside all that numpy needs from here on.
     pa.default_memory_pool().release_unused()
-    by_frequency = np.argsort(-np.bincount(tokens), kind="stable")
-    return hashes[by_frequency], np.argsort(by_frequency).astype(np.int32)[tokens]
+    by_frequency = sort_order(np.bincount(tokens))[::-1]
+    return hashes[by_frequency], sort_order(by_frequency).astype(np.int32)[tokens]
 
 
 def _decode(row: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:

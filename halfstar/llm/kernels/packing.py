@@ -9,8 +9,6 @@ import pyarrow as pa
 
 Packed = pa.Array | pa.ChunkedArray
 
-_WIDTH_LIMITS = np.array([1 << 7 * width for width in range(1, 10)], np.uint64)
-
 
 def pack_hashes(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
     """Eight bytes for each number."""
@@ -25,12 +23,17 @@ def unpack_hashes(packed: Packed) -> np.ndarray:
 def pack_numbers(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
     """As few bytes for each number as it needs, at seven bits a byte (LEB128)."""
     rest = values.astype(np.uint64, copy=False)
-    starts = np.r_[0, np.cumsum(np.searchsorted(_WIDTH_LIMITS, rest, "right") + 1)]
+    widths = np.ones(len(rest), np.uint8)
+    for n_bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
+        widths += rest >= 1 << n_bits
+    starts = np.r_[0, np.cumsum(widths, dtype=np.int64)]
     data, places = np.empty(starts[-1], np.uint8), starts[:-1]
     while len(rest):
         continued = rest > 127
         data[places] = rest.astype(np.uint8) | continued.view(np.uint8) << 7
-        places, rest = places[continued] + 1, rest[continued] >> 7
+        if not continued.all():
+            places, rest = np.compress(continued, places), np.compress(continued, rest)
+        places, rest = places + 1, rest >> 7
     return _binary(data, starts[_runs(values, bounds)])
 
 

@@ -18,6 +18,22 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """Like a stable ``argsort`` of 64-bit numbers that are not negative, but twice as fast.
+
+    Each position rides in the low bits of its value through a plain sort. If bits had to make room
+    for it, a second pass over the nearly sorted values settles the few that they decide.
+    """
+    values, n_bits = values.view(np.uint64), len(values).bit_length()
+    dropped = max(int(values.max(initial=0)).bit_length() + n_bits - 64, 0)
+    order = values >> dropped
+    order <<= n_bits
+    order |= np.arange(len(values), dtype=np.uint64)
+    order.sort()
+    order = order.view(np.int64) & (1 << n_bits) - 1
+    return order[np.argsort(values[order], kind="stable")] if dropped else order
+
+
 def runs_by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of ascending shards, and the bounds of their runs."""
     bounds = run_bounds(shards)
@@ -48,5 +64,5 @@ def answer(requests: pa.Table, shard: pa.Table, columns: list[str]) -> pa.Table:
 def received(answers: pa.Table, keys: np.ndarray, columns: list[str]) -> dict[str, np.ndarray]:
     """The values in an asker's answers, lined up with the keys of its request."""
     answers, ranks = answers.sort_by("shard"), np.empty(len(keys), np.int32)
-    ranks[np.argsort(keys)] = np.arange(len(keys))
+    ranks[sort_order(keys)] = np.arange(len(keys))
     return {name: unpack_numbers(answers[name])[ranks] for name in columns}

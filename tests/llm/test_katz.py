@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from halfstar.llm.jobs import likelihood_scores
 from halfstar.llm.katz import KatzModel, fit_katz_model, good_turing_discounts
-from halfstar.llm.kernels import packing
+from halfstar.llm.kernels import packing, shards
 from tests.llm.corpus import ascii_lower, by_id, numbered, read_rows, words_of
 from tests.support import assert_rows
 
@@ -132,3 +132,9 @@ def test_packed_runs_come_back_unchanged(runs):
     assert packing.unpack_numbers(packing.pack_numbers(values, bounds)[1:]).tolist() == rest
     unpacked, new_bounds = packing.unpack_sorted(packing.pack_sorted(values, bounds))
     assert (unpacked.tolist(), new_bounds.tolist()) == (values.tolist(), bounds.tolist())
+
+
+@given(st.lists(st.integers(0, 5) | st.integers(2**64 - 6, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_the_sort_order_is_that_of_a_stable_sort(numbers):
+    values = np.array(numbers, np.uint64)
+    assert shards.sort_order(values).tolist() == np.argsort(values, kind="stable").tolist()
