@@ -1,5 +1,6 @@
 """Small corpora for the tests. All texts, names, addresses and keys here are made up."""
 
+import hashlib
 import random
 import re
 from collections.abc import Iterable, Sequence
@@ -8,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.session import small_table
 
@@ -20,6 +22,17 @@ SYLLABLES = {
     "it": "zio gli cci tto bbe lla nza qua chi sso mo vi ra go".split(),
 }
 
+# Names that the operators use for their own columns.
+WORKING_NAMES = """
+    input_0 input_1 id_key row_digest text_digest findings found ticket count key start width words
+    tokens template value leader node line leaf dropped seeds discovered source_key size weight
+    bundle asker place a.b
+""".split()
+RESULT_NAMES = """
+    fingerprint component_id score spans redacted lang_pred kept n_words contaminated leaks copy
+    shuffle_key n_lines n_dropped notices
+""".split()
+
 
 def prose(seed: int, n_words: int, language: str = "en") -> str:
     """One line of invented lower-case words."""
@@ -73,6 +86,21 @@ def odd_rows() -> list[tuple]:
     return [(*row, None if row[1] is None else len(row[1])) for row in rows]
 
 
+def with_clashing_columns(docs):
+    return docs.select("*", *[F.lit("own").alias(name) for name in WORKING_NAMES + RESULT_NAMES])
+
+
+def span_digest(text, formats):
+    """The number of accepted matches of each format, and the hash of their listing."""
+    spans = sorted(
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+        for rank, (kind, (pattern, accepts)) in enumerate(formats.items())
+        for match in filter(accepts, pattern.finditer(text or ""))
+    )
+    counts = [sum(span[1] == rank for span in spans) for rank in range(len(formats))]
+    return *counts, hashlib.sha256(",".join(span[2] for span in spans).encode()).hexdigest()
+
+
 def write_corpus(folder: Path, rows: Sequence[Sequence], items: Sequence[Sequence] = ()) -> str:
     """Write a data folder with documents and benchmark items."""
     text, number = pa.string(), pa.int64()

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from halfstar.llm.decontamination import flag_contamination
 from halfstar.llm.katz import fit_katz_model
@@ -16,21 +15,7 @@ from halfstar.llm.quality import assess_quality
 from halfstar.llm.secret_scan import fit_secret_model, labelled_samples, scan_secrets
 from halfstar.llm.simhash import group_near_duplicates
 from halfstar.session import small_table
-from tests.llm.corpus import DOCUMENTS, odd_rows, prose
-
-WORKING_NAMES = """
-    input_0 input_1 id_key row_digest text_digest findings found ticket count key start width words
-    tokens template value leader node line leaf dropped seeds discovered source_key size weight
-    bundle asker place a.b
-""".split()
-RESULT_NAMES = """
-    fingerprint component_id score spans redacted lang_pred kept n_words contaminated leaks copy
-    shuffle_key n_lines n_dropped notices
-""".split()
-
-
-def with_clashing_columns(docs):
-    return docs.select("*", *[F.lit("own").alias(name) for name in WORKING_NAMES + RESULT_NAMES])
+from tests.llm.corpus import DOCUMENTS, WORKING_NAMES, odd_rows, prose, with_clashing_columns
 
 
 def items(docs):

@@ -5,8 +5,7 @@ import re
 
 from halfstar.llm.jobs import personal_data_report
 from halfstar.llm.personal_data import Bootstrap, find_personal_data
-from tests.llm.corpus import by_id, numbered, read_rows, write_corpus
-from tests.llm.test_secret_scan import span_digest
+from tests.llm.corpus import by_id, numbered, read_rows, span_digest, write_corpus
 from tests.support import assert_rows
 
 

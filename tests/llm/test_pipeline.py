@@ -5,8 +5,7 @@ import pytest
 import corpus_pipeline
 from halfstar.llm.rows import store
 from halfstar.session import small_table
-from tests.llm.corpus import DOCUMENTS, odd_rows, prose, write_corpus
-from tests.llm.test_odd_input import with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, odd_rows, prose, with_clashing_columns, write_corpus
 
 
 def stage_results(spark, docs, data_dir):
