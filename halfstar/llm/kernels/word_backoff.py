@@ -23,7 +23,7 @@ WORD_LEVEL = 0
 UNDETERMINED = "und"
 
 # Scoring holds a number for each word and language, so more languages get smaller slices.
-_SLICE_BYTES = 16 * 1024**2
+_SLICE_BYTES = 8 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -69,6 +69,8 @@ def identify(texts: pa.Array, profiles: Profiles) -> pa.StructArray:
     if profiles.languages:
         for part in slices(texts, _SLICE_BYTES // max(len(profiles.languages), 4)):
             best[part], scores[part] = _identify_slice(texts[part], profiles)
+    # Workers outlive the job, and Arrow would hold on to its memory through all later stages.
+    pa.default_memory_pool().release_unused()
     columns = [pa.array(names[best], pa.string()), pa.array(scores)]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "lang_score"])
 
