@@ -3,6 +3,9 @@
 Numbers, names and units become typed placeholders, so a question keeps its template when it is
 asked with other values. Windows of the templates are hashed and joined. The matches of a document
 and an item are then lined up, and count only if they fill the item's slots consistently.
+
+Many items may share a stock phrase, such as an instruction. Where it is too short to leak an item
+by itself, it is not searched for: it only adds to the matches that the item's other windows found.
 """
 
 from dataclasses import dataclass
@@ -33,6 +36,9 @@ UNITS = [*_COUNTABLE_UNITS, *[f"{unit}s" for unit in _COUNTABLE_UNITS], *_OTHER_
 
 _TOKEN = r"\p{L}[\p{L}\p{M}\p{N}]*+|[0-9]++(?:[.,][0-9]++)*+"
 
+# A window of more items than this is a stock phrase, and is indexed in lists of about this length.
+ITEMS_PER_LIST = 16
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -50,6 +56,10 @@ class LeakRules:
     min_coverage: float = 0.7
     min_tokens: int = 13
 
+    def is_leak(self, n_matched: Column, length: Column) -> Column:
+        """Whether so many matching tokens give away an item of this length."""
+        return (n_matched / length >= self.min_coverage) | (n_matched >= self.min_tokens)
+
 
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
@@ -81,10 +91,7 @@ def drop_contaminated(
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Lookup:
     """The leaks of the contaminated rows. Only windows that may match ever leave their task."""
-    item_windows = store(_item_windows(benchmark, rules))
-    places = F.struct("item", "item_id", "length", "start", "values", "slots")
-    index = item_windows.groupBy("key").agg(F.collect_set(places).alias("places"))
-    index = stored_lookup(index, "key")
+    item_windows = _indexed(store(_item_windows(benchmark, rules)), rules)
     widths = sorted(row[0] for row in item_windows.select(F.size("values")).distinct().collect())
 
     tokenized = _tokenized(docs, *row_key())
@@ -95,13 +102,56 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Lookup:
             *ROW_KEY, "key", F.col("start").alias("position"), _cut("words").alias("found")
         )
     )
-    hits = attach(candidates, index, how="inner")
-    hits = hits.select(*ROW_KEY, "position", "found", F.inline("places"))
+    hits = _hits(candidates, item_windows)
     leaks = stored_lookup(_confirmed(hits, rules), *ROW_KEY)
-    release(item_windows, index.table, candidates)
+    release(item_windows, candidates, hits)
     return leaks
 
 
+def _indexed(item_windows: DataFrame, rules: LeakRules) -> DataFrame:
+    """Replace stored windows with ones that tell their key's ``n_lists`` and if ``is_searched``."""
+    n_lists = F.ceil(F.count_distinct("item") / ITEMS_PER_LIST).cast("int").alias("n_lists")
+    sizes = stored_lookup(item_windows.groupBy("key").agg(n_lists), "key")
+    sized = attach(item_windows, sizes)
+
+    is_stock = F.col("n_lists") > 1
+    suffices = rules.is_leak(F.size(_gathered(_token_numbers())), F.max("length"))
+    stock = sized.where(is_stock).groupBy("item").agg(suffices.alias("stock_suffices"))
+    stock = stored_lookup(stock, "item")
+    indexed = attach(sized, stock).withColumn("is_searched", ~is_stock | F.col("stock_suffices"))
+    indexed = store(indexed.drop("stock_suffices"))
+    release(item_windows, sizes.table, stock.table)
+    return indexed
+
+
+def _hits(candidates: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Store all equal windows of those rows and items that share one which is searched for."""
+    place = ["item_id", "length", "start", "values", "slots"]
+
+    def lists(windows: DataFrame, keys: list[str], other: str) -> Lookup:
+        places = F.collect_set(F.struct(other, *place)).alias("places")
+        return stored_lookup(windows.groupBy(*keys).agg(places), *keys)
+
+    def met(rows: DataFrame, lookup: Lookup) -> DataFrame:
+        return attach(rows, lookup, how="inner").select(*rows.columns, F.inline("places"))
+
+    searched = item_windows.where("is_searched").withColumn("list", F.pmod("item", "n_lists"))
+    sizes = stored_lookup(searched.select("key", "n_lists").distinct(), "key")
+    by_key = lists(searched, ["key", "list"], "item")
+    by_item = lists(item_windows.where("not is_searched"), ["item"], "key")
+
+    asking = attach(candidates, sizes, how="inner")
+    found = met(asking.withColumn("list", F.explode(positions(asking.n_lists))), by_key)
+    suspects = found.select(*ROW_KEY, "item").distinct()
+    # Neither side has more rows for a key than one text or the benchmark has windows.
+    added = met(suspects, by_item).join(candidates.distinct(), [*ROW_KEY, "key"])
+
+    columns = [*ROW_KEY, "position", "found", "item", *place]
+    hits = store(found.select(*columns).union(added.select(*columns)))
+    release(sizes.table, by_key.table, by_item.table)
+    return hits
+
+
 def _tokenized(texts: DataFrame, *columns: Column | str, with_names: bool = True) -> DataFrame:
     """The given columns with each text's lower-case ``words`` and its ``template``."""
 
@@ -149,33 +199,37 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     return windows.select("key", "item", "item_id", "length", "start", "values", "slots")
 
 
+def _token_numbers() -> Column:
+    """The places in its item that a window covers."""
+    return F.sequence("start", F.col("start") + F.size("values") - 1)
+
+
+def _gathered(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
 def _confirmed(hits: DataFrame, rules: LeakRules) -> DataFrame:
     """Line up the hits, check their slots, and keep the items that are covered well enough.
 
     Every gathered set is bounded by the length of an item or by the size of the benchmark.
     """
-
-    def gathered(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(arrays)))
-
-    match = [*ROW_KEY, "item", "item_id", "length"]
-    tokens = F.sequence("start", F.col("start") + F.size("values") - 1)
+    match, tokens = [*ROW_KEY, "item", "item_id", "length"], _token_numbers()
     fillings = F.filter(F.arrays_zip("slots", "values", "found"), lambda f: f.slots != f["values"])
     alignments = hits.groupBy(*match, F.col("position") - F.col("start")).agg(
-        gathered(tokens).alias("matched"),
-        gathered(F.when(hits.found == hits["values"], tokens)).alias("unchanged"),
-        gathered(fillings).alias("fillings"),
+        _gathered(tokens).alias("matched"),
+        _gathered(F.when(hits.found == hits["values"], tokens)).alias("unchanged"),
+        _gathered(fillings).alias("fillings"),
     )
     consistent = _consistent(alignments.fillings)
     accepted = F.when(consistent, alignments.matched).otherwise(alignments.unchanged)
     items = alignments.groupBy(*match).agg(
-        F.size(gathered(accepted)).alias("n_matched"),
-        F.size(gathered(alignments.unchanged)).alias("n_unchanged"),
+        F.size(_gathered(accepted)).alias("n_matched"),
+        F.size(_gathered(alignments.unchanged)).alias("n_unchanged"),
     )
     coverage = items.n_matched / items.length
     verbatim = items.n_unchanged == items.n_matched
     leak = F.struct("item_id", coverage.alias("coverage"), verbatim.alias("verbatim"))
-    leaked = items.where((coverage >= rules.min_coverage) | (items.n_matched >= rules.min_tokens))
+    leaked = items.where(rules.is_leak(items.n_matched, items.length))
     return leaked.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
 
 

@@ -2,6 +2,7 @@
 
 import re
 
+from halfstar.llm import decontamination
 from halfstar.llm.decontamination import drop_contaminated, flag_contamination
 from halfstar.llm.jobs import contamination_report
 from halfstar.session import small_table
@@ -64,6 +65,31 @@ def test_short_items_and_items_of_bare_figures(spark):
     assert by_id(flagged, "contaminated") == [True, False, True, False]
 
 
+def test_a_stock_phrase_meets_only_the_items_that_a_text_also_quotes(spark, monkeypatch):
+    n_hits, confirmed = [], decontamination._confirmed
+
+    def counting(hits, rules):
+        n_hits.append(hits.count())
+        return confirmed(hits, rules)
+
+    monkeypatch.setattr(decontamination, "_confirmed", counting)
+    phrase = "choose the best answer to the question that follows here"
+    items = [(n, f"{phrase} q{n} {prose(900 + n, 19)}") for n in range(300)]
+    # Thirteen tokens of an item, which only reach that number with the windows of the phrase.
+    excerpt = " ".join(items[9][1].split()[:13])
+    texts = embedded(items[7][1], excerpt, *[phrase] * 200)
+    flagged = flag_contamination(numbered(spark, texts), benchmark(spark, *items))
+    assert by_id(flagged, "leaks") == [[(7, 1.0, True)], [(9, 13 / 30, True)], *[[]] * 200]
+    assert n_hits == [23 + 6]
+
+
+def test_a_template_of_many_items_leaks_them_all(spark, no_broadcast):
+    items = [(n, QUESTION.format("Ann", "Bo", 100 + n, 5, "grams", "Ann")) for n in range(60)]
+    texts = embedded(items[3][1], "of flour at the market and gives 5 kilograms")
+    flagged = flag_contamination(numbered(spark, texts), benchmark(spark, *items))
+    assert by_id(flagged, "leaks") == [[(n, 1.0, n == 3) for n in range(60)], []]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     flagged = flag_contamination(numbered(spark, [ORIGINAL, None]), benchmark(spark))
     assert by_id(flagged, "contaminated") == [False, False]
