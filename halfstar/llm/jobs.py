@@ -1,7 +1,8 @@
-"""Each corpus operator as a job on a data folder, with its production settings.
+"""Each corpus operator as a job on a data folder; the defaults are its production settings.
 
 The folder holds ``documents.parquet`` with ``doc_id``, ``text``, ``lang`` and ``source``, and for
-decontamination ``benchmark.parquet`` with ``item_id`` and ``text``.
+decontamination ``benchmark.parquet`` with ``item_id`` and ``text``. Jobs that use a model load it
+from ``model_dir``, where :func:`train_models` has put it, and train one only if that is not given.
 """
 
 from collections.abc import Sequence
@@ -9,30 +10,61 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.draws import DEFAULT_SEED
 from halfstar.llm import personal_data, secret_scan
-from halfstar.llm.decontamination import flag_contamination
+from halfstar.llm.decontamination import LeakRules, flag_contamination
 from halfstar.llm.inputs import read_benchmark, read_documents
-from halfstar.llm.katz import fit_katz_model
-from halfstar.llm.language import fit_language_model
+from halfstar.llm.katz import KatzModel, fit_katz_model
+from halfstar.llm.language import LanguageModel, fit_language_model
 from halfstar.llm.licenses import scan_licenses
-from halfstar.llm.line_templates import drop_recurring_lines
+from halfstar.llm.line_templates import TemplateRules, drop_recurring_lines
 from halfstar.llm.mixing import mix_sources
 from halfstar.llm.quality import assess_quality
-from halfstar.llm.simhash import group_near_duplicates
+from halfstar.llm.secret_scan import SecretModel, fit_secret_model, labelled_samples, scan_secrets
+from halfstar.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, group_near_duplicates
 from halfstar.llm.spans import Detector, listing, of_kinds
+from halfstar.session import release, small_table
 
+KATZ_MODEL, LANGUAGE_MODEL, SECRET_MODEL = "katz_model", "language_model", "secret_model"
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def train_models(spark: SparkSession, data_dir: str, model_dir: str, order: int = 2) -> DataFrame:
+    """Learn the likelihood, language and secret models from a corpus, and save them for others."""
+    docs = read_documents(spark, data_dir)
+    paths = {name: f"{model_dir}/{name}" for name in (KATZ_MODEL, LANGUAGE_MODEL, SECRET_MODEL)}
+    fit_language_model(docs).save(spark, paths[LANGUAGE_MODEL])
+    fit_secret_model(labelled_samples(docs)).save(spark, paths[SECRET_MODEL])
+    katz = fit_katz_model(docs, order)
+    katz.save(paths[KATZ_MODEL])
+    release(*katz.tables)
+    return small_table(spark, paths.items(), "model string, path string")
+
+
+def near_duplicate_groups(
+    spark: SparkSession,
+    data_dir: str,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+) -> DataFrame:
     """Give each document's SimHash fingerprint and the smallest id among its near duplicates."""
-    grouped = group_near_duplicates(read_documents(spark, data_dir))
+    grouped = group_near_duplicates(read_documents(spark, data_dir), shingle_words, max_distance)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return grouped.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
-def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each document with a backoff model that is learned from nine tenths of the corpus."""
-    docs, held_out = read_documents(spark, data_dir), _held_out(one_in=10)
-    model = fit_katz_model(docs.where(~held_out))
+def likelihood_scores(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Score each document with a backoff model that is learned from nine tenths of the corpus.
+
+    With a saved model, whose training texts are not known here, ``held_out`` is null.
+    """
+    docs = read_documents(spark, data_dir)
+    if model_dir:
+        model, held_out = KatzModel.load(spark, f"{model_dir}/{KATZ_MODEL}"), _unknown()
+    else:
+        held_out = _held_out(one_in=10)
+        model = fit_katz_model(docs.where(~held_out))
     return model.score(docs).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -45,18 +77,30 @@ def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Tell where each document holds keys, tokens and passwords, without revealing them."""
     docs = read_documents(spark, data_dir)
-    model = secret_scan.fit_secret_model(secret_scan.labelled_samples(docs))
-    return _span_report(secret_scan.scan_secrets(docs, model), secret_scan.KNOWN_FORMATS)
+    if model_dir:
+        model = SecretModel.load(spark, f"{model_dir}/{SECRET_MODEL}")
+    else:
+        model = fit_secret_model(labelled_samples(docs))
+    return _span_report(scan_secrets(docs, model), secret_scan.KNOWN_FORMATS)
 
 
-def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each document's language, with a fifth of the labels held out to judge it by."""
-    docs = read_documents(spark, data_dir).withColumn("held_out", _held_out(one_in=5))
-    identified = fit_language_model(docs.where(~docs.held_out)).identify(docs)
-    return identified.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+def language_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Predict each document's language, with a fifth of the labels held out to judge it by.
+
+    With a saved model the corpus needs no labels, and ``held_out`` is null.
+    """
+    docs = read_documents(spark, data_dir)
+    if model_dir:
+        model, held_out = LanguageModel.load(spark, f"{model_dir}/{LANGUAGE_MODEL}"), _unknown()
+    else:
+        held_out = _held_out(one_in=5)
+        model = fit_language_model(docs.where(~held_out))
+    return model.identify(docs).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +114,16 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def contamination_report(
+    spark: SparkSession,
+    data_dir: str,
+    min_coverage: float = LeakRules.min_coverage,
+    min_tokens: int = LeakRules.min_tokens,
+) -> DataFrame:
     """Tell which benchmark items each document holds, verbatim or with other numbers and names."""
-    flagged = flag_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    docs, benchmark = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
+    rules = LeakRules(min_coverage=min_coverage, min_tokens=min_tokens)
+    flagged = flag_contamination(docs, benchmark, rules)
     leaks = F.col("leaks")
     return flagged.select(
         "doc_id",
@@ -82,14 +133,23 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample the corpus so that sources weigh by the square root of their size, and shuffle."""
-    return mix_sources(read_documents(spark, data_dir))
+def source_mixture(
+    spark: SparkSession,
+    data_dir: str,
+    exponent: float = 0.5,
+    epochs: float = 1.0,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Resample the corpus so that sources weigh by a power of their size, and shuffle."""
+    return mix_sources(read_documents(spark, data_dir), exponent=exponent, epochs=epochs, seed=seed)
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicated_lines(
+    spark: SparkSession, data_dir: str, min_documents: int = TemplateRules.min_documents
+) -> DataFrame:
     """Remove from each document the lines whose template recurs across the corpus."""
-    cleaned = drop_recurring_lines(read_documents(spark, data_dir))
+    rules = TemplateRules(min_documents=min_documents)
+    cleaned = drop_recurring_lines(read_documents(spark, data_dir), rules)
     return cleaned.select("doc_id", "text", "n_lines", "n_dropped")
 
 
@@ -126,6 +186,10 @@ def _held_out(one_in: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(0)
 
 
+def _unknown() -> Column:
+    return F.lit(None).cast("boolean")
+
+
 def _span_report(scanned: DataFrame, formats: Sequence[Detector]) -> DataFrame:
     """Count and digest the spans of the known formats, and list the spans of all kinds."""
     spans, kinds = F.col("spans"), [detector.kind for detector in formats]

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.expressions import whole_text
@@ -26,10 +26,13 @@ from halfstar.llm.rows import boxed, store, stored_lookup, unboxed, with_fields
 from halfstar.operators.lookup import attach
 from halfstar.operators.ordering import first_rows_per_group
 from halfstar.session import release
+from halfstar.sources.versions import current_version, new_version
 
 # A feature that a language lacks is taken to occur this often in the largest training sample.
 _ABSENT_COUNT = 0.1
 
+_ENTRY_COLUMNS = ("keys", "language_numbers", "gains")
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -64,6 +67,24 @@ class LanguageModel:
             accepted &= table.found.lang_pred.isin(languages)
         return unboxed(table.where(accepted), docs)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model as the next version at a path."""
+        profiles = self.profiles
+        entries = pa.table({name: getattr(profiles, name) for name in _ENTRY_COLUMNS})
+        facts = {"languages": profiles.languages, "longest_gram": profiles.longest_gram}
+        with new_version(spark, path, **facts) as version:
+            spark.createDataFrame(entries).write.parquet(version.folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read the model that was last saved at a path; it has at most ``max_features`` entries."""
+        version = current_version(spark, path)
+        entries = spark.read.parquet(version.folder).toArrow()
+        entries = entries.sort_by([(name, "ascending") for name in _ENTRY_COLUMNS])
+        arrays = {name: entries[name].to_numpy() for name in _ENTRY_COLUMNS}
+        facts = version.facts
+        return cls(Profiles(tuple(facts["languages"]), facts["longest_gram"], **arrays))
+
     def _prediction(self) -> Column:
         profiles = self.profiles
 

@@ -10,12 +10,13 @@ import string
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.expressions import array_sum, let, matches, positions, ratio, whole_text
 from halfstar.llm.rows import boxed, unboxed
 from halfstar.llm.spans import Detector, detect, redact
+from halfstar.sources.versions import current_version, record
 
 _ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -65,6 +66,15 @@ class SecretModel:
         bits = let(table, lambda ratios: F.transform(_transitions(value), lambda t: ratios[t]))
         return let(bits, lambda each: ratio(array_sum(each, "double"), F.size(each)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model as the next version at a path."""
+        record(spark, path, log_ratios=self.log_ratios)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SecretModel":
+        """Read the model that was last saved at a path."""
+        return cls(tuple(current_version(spark, path).facts["log_ratios"]))
+
 
 def fit_secret_model(samples: DataFrame) -> SecretModel:
     """Learn both chains from strings ``value`` that are labelled by the boolean ``is_secret``.
