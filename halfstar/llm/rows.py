@@ -13,7 +13,7 @@ ROW_KEY = ("id_key", "row_digest")
 MAX_FILTER_BITS = 2**27
 
 # Shuffle files go as soon as their table is stored, and Python gets texts in small batches.
-_STORE_SETTINGS = {
+STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -51,7 +51,7 @@ def with_fields(docs: DataFrame, findings: Column) -> DataFrame:
 
 def store(table: DataFrame) -> DataFrame:
     """Write a table to the shared scratch folder, and free the shuffle files that it took."""
-    with temporary_defaults(table.sparkSession, _STORE_SETTINGS):
+    with temporary_defaults(table.sparkSession, STORE_SETTINGS):
         return materialize(table)
 
 
