@@ -16,6 +16,7 @@ from halfstar.llm.line_templates import drop_recurring_lines
 from halfstar.llm.mixing import mix_sources
 from halfstar.llm.rows import boxed, store, unboxed
 from halfstar.llm.simhash import drop_near_duplicates
+from halfstar.llm.stages import publish_stages, stage_yields
 from halfstar.session import release
 
 
@@ -71,10 +72,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, writing each result as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a data folder's documents, writing each result as Parquet.
+
+    With an ``output_dir`` all results are kept there, and a stopped run resumes after its last
+    finished stage. Otherwise each is a scratch table that goes once the next one is written.
+    """
+    if output_dir:
+        return publish_stages(spark, STAGES, sf_dir, output_dir)
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         previous, docs = docs, store(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def yields(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Tell how many documents and bytes each source had after each stage of a finished run."""
+    return stage_yields(spark, STAGES, sf_dir, output_dir)
