@@ -38,3 +38,9 @@ def rounded_quotient(dividend: Column, divisor: Column) -> Column:
 def dot(left: str, right: str, length: int) -> Column:
     """Dot product of two array columns, written out so that it stays in generated code."""
     return F.expr(" + ".join(f"double({left}[{k}]) * {right}[{k}]" for k in range(length)))
+
+
+def vector_sum(name: str, length: int, weight: str = "1") -> Column:
+    """A group's sum of an array column, element by element, each row times a SQL ``weight``."""
+    sums = (f"sum(({weight}) * double({name}[{k}]))" for k in range(length))
+    return F.expr(f"array({', '.join(sums)})")

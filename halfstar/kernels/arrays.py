@@ -38,6 +38,11 @@ def run_bounds(ordered: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(begins), len(ordered))
 
 
+def places_within(lengths: np.ndarray) -> np.ndarray:
+    """For consecutive runs of the given lengths, each element's place in its run, from 0."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
 def first_in_batch(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Each batch without the rows whose key it has already shown."""
     for batch in batches:

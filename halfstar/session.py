@@ -29,6 +29,9 @@ QUERY_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
 }
 
+# With this, a query's shuffle files go when it ends, and not at some later garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scratch_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
@@ -86,14 +89,15 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
     return f"{shared_folder(spark)}/halfstar-{uuid.uuid4().hex}"
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Compute a table once, into the shared folder, so that it outlives lost executors.
 
     Unlike a checkpoint, Parquet is read column by column and tells the planner its true size.
+    A filter on the columns named in ``by`` reads only the files that it needs.
     """
     spark = table.sparkSession
     path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-    table.write.parquet(path)
+    table.write.partitionBy(*by).parquet(path)
     stored = spark.read.schema(table.schema).parquet(path)
     _scratch_paths[stored] = path
     return stored
