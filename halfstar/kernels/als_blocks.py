@@ -49,6 +49,7 @@ MESSAGES = pa.schema(
             dict(entity=pa.string(), id=pa.int64(), n=pa.int64(), factors=pa.list_(pa.float32()))
         ),
         "errors": pa.struct(dict.fromkeys(["iteration", "candidate", *ERROR_SUMS], pa.float64())),
+        "gram": _struct(sums="float64"),
     }
 )
 
@@ -68,6 +69,10 @@ class Step(NamedTuple):
     def width(self) -> int:
         return self.ridges[-1].columns.stop
 
+    @property
+    def is_implicit(self) -> bool:
+        return self.ridges[0].shared_gram is not None
+
 
 def schema_of(kinds: Collection[str]) -> pa.Schema:
     """The columns that some kinds of message need. Each further one would slow every task."""
@@ -117,8 +122,7 @@ def run_step(batches: Iterator[pa.RecordBatch], step: Step) -> Iterator[pa.Recor
     own = _line_up([(ids, values)], block.layout["ids"], step.width)
 
     if step.measured and len(ids):
-        squares = n_ratings @ np.square(values)
-        sums = [[penalty * squares[columns].sum() for columns, penalty in step.ridges]]
+        sums = [[ridge.cost(values, n_ratings) for ridge in step.ridges]]
         for kind, held_out in (("moments", False), ("held_out_moments", True)):
             errors = np.zeros((len(step.ridges), 2))
             if step.entity == "item":
@@ -130,6 +134,9 @@ def run_step(batches: Iterator[pa.RecordBatch], step: Step) -> Iterator[pa.Recor
             sums.extend(errors.T)
         n = len(step.ridges)
         yield _messages([block.number] * n, "errors", [step.iteration] * n, range(n), *sums)
+    if step.is_implicit:
+        gram = values.T @ values.astype(float)
+        yield _messages([block.number], "gram", as_lists(gram.reshape(1, -1)))
     if step.keeps_vectors:
         home, entity = np.full(len(ids), block.number), pa.repeat(step.entity, len(ids))
         yield _messages(home, "solved", entity, ids, n_ratings, as_lists(values))
@@ -199,7 +206,8 @@ class _Block:
 
     def _cells(self, chosen: np.ndarray, held_out: bool, *ends: str) -> SparseRows:
         at = np.flatnonzero(chosen & ((self.layout["held_out_in"] == self._trial) == held_out))
-        return SparseRows.of(*[self.layout[f][at] for f in (*ends, "counts", "means", "spreads")])
+        rows = SparseRows.of(*[self.layout[f][at] for f in (*ends, "counts", "means", "spreads")])
+        return rows.as_interest() if self._step.is_implicit else rows
 
     def _add_moments(self, kind: str, ids: np.ndarray, sums: np.ndarray) -> None:
         parts = [(ids, sums.reshape(len(ids), -1)), *filter(None, [self.hot.get(kind)])]

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from halfstar.kernels import lasso
 from halfstar.kernels.arrays import groups, run_bounds
 
 # Rows are batched with others of about their length, a few megabytes at a time.
@@ -17,16 +18,31 @@ _BATCH_NUMBERS = 1 << 21
 
 
 class Ridge(NamedTuple):
-    """One candidate's columns, and its penalty per rating on the side that is being solved."""
+    """One candidate's columns, and its penalties per rating on the side that is being solved.
+
+    A ``shared_gram`` is added to the normal equations of every row.
+    """
 
     columns: slice
     penalty: float
+    l1_penalty: float = 0.0
+    shared_gram: np.ndarray | None = None
+
+    @property
+    def is_plain(self) -> bool:
+        return not self.l1_penalty and self.shared_gram is None
+
+    def cost(self, vectors: np.ndarray, n_ratings: np.ndarray) -> float:
+        """What the penalties on some rows add to the objective."""
+        own = vectors[:, self.columns].astype(float)
+        return n_ratings @ (self.penalty * own * own + self.l1_penalty * np.abs(own)).sum(axis=1)
 
 
 class SparseRows(NamedTuple):
     """Cells in row order, each with the position of its partner's vector.
 
     A cell holds the count and the mean of a pair's ratings, and their squared spread around it.
+    Predicting s for it costs ``count * (mean - s)^2 + spread``.
     """
 
     ids: np.ndarray
@@ -45,6 +61,14 @@ class SparseRows(NamedTuple):
         cells = [field[order].astype(np.float32) for field in cell_fields]
         return cls(ids[order[starts[:-1]]], starts, n_ratings, partner_at[order], *cells)
 
+    def as_interest(self) -> "SparseRows":
+        """Read each mean c as a confidence, and let the cell cost ``(1 + c)(1 - s)^2 - s^2``.
+
+        That is what it costs beyond an unrated cell, and the shared Gram matrix covers the rest.
+        """
+        targets = (1 + self.means) / self.means
+        return self._replace(counts=self.means, means=targets, spreads=-targets)
+
 
 def solve(rows: SparseRows, partner_vectors: np.ndarray, ridges: Sequence[Ridge]) -> np.ndarray:
     """The vector of each row that best explains its ratings, given its partners' vectors.
@@ -60,14 +84,14 @@ def solve(rows: SparseRows, partner_vectors: np.ndarray, ridges: Sequence[Ridge]
         # numpy multiplies small matrices three times faster if they do not share their memory.
         twins = designs.copy()
 
-        for columns, penalty in ridges:
-            x, xt = designs[..., columns], twins[..., columns].mT
-            ridge = penalty * rows.n_ratings[members]
-            if x.shape[1] < x.shape[2]:
-                solution = xt @ _solve_stack(x @ xt, ridge, targets)
+        n_ratings = rows.n_ratings[members]
+        for ridge in ridges:
+            x, xt = designs[..., ridge.columns], twins[..., ridge.columns].mT
+            if ridge.is_plain and x.shape[1] < x.shape[2]:
+                solution = (xt @ _solve_stack(x @ xt, ridge.penalty * n_ratings, targets))[..., 0]
             else:
-                solution = _solve_stack(xt @ x, ridge, xt @ targets)
-            solved[members, columns] = solution[..., 0]
+                solution = _minimize(xt @ x, xt @ targets, n_ratings, ridge)
+            solved[members, ridge.columns] = solution
     return solved
 
 
@@ -79,7 +103,7 @@ def squared_errors(
     for members, cells, used in _padded_batches(rows, vectors.shape[1]):
         partners = partner_vectors.take(rows.partner_at[cells], axis=0)
         counts = rows.counts[cells].astype(float)
-        for candidate, (columns, _) in enumerate(ridges):
+        for candidate, (columns, *_) in enumerate(ridges):
             guesses = (partners[..., columns] @ vectors[members, columns, None])[..., 0]
             errors = counts * np.square(rows.means[cells] - guesses) + rows.spreads[cells]
             scored = used & ~np.isnan(errors)
@@ -93,19 +117,23 @@ def moments(
     """Batches of row ids with their sums of products of ``(*partner vector, rating, 1)``.
 
     The sums of all candidates lie side by side. They are all that solving or scoring a row needs,
-    and those of its parts simply add up. Partners whose vector is NaN are left out.
+    and those of its parts simply add up. The last is the number of ratings. Partners whose vector
+    is NaN are left out.
     """
     n_sums = sum(size**2 for size in _moment_sizes(ridges))
     for members, cells, used in _padded_batches(rows, partner_vectors.shape[1], n_sums):
         partners = partner_vectors.take(rows.partner_at[cells], axis=0)
-        used &= ~np.isnan(partners[..., 0])
+        is_unknown = used & np.isnan(partners[..., 0])
+        n_left_out = (rows.counts[cells] * is_unknown).sum(axis=1, dtype=float)
+        used &= ~is_unknown
         partners[~used] = 0
         ends = np.stack([rows.means[cells], np.ones(cells.shape)], axis=-1)
         sums = []
-        for columns, _ in ridges:
+        for columns, *_ in ridges:
             x = np.concatenate([partners[..., columns], ends], axis=-1)
             products = x.mT @ (x * (rows.counts[cells] * used)[..., None])
             products[:, -2, -2] += (rows.spreads[cells] * used).sum(axis=1, dtype=float)
+            products[:, -1, -1] = rows.n_ratings[members] - n_left_out
             sums.append(products.reshape(len(members), -1))
         yield rows.ids[members], np.hstack(sums)
 
@@ -114,8 +142,8 @@ def solve_moments(sums: np.ndarray, ridges: Sequence[Ridge]) -> tuple[np.ndarray
     """Like :func:`solve` for rows given by their moments; also returns their rating counts."""
     n_ratings = sums[:, -1]
     solutions = [
-        _solve_stack(part[:, :-2, :-2], penalty * n_ratings, part[:, :-2, -2:-1])[..., 0]
-        for part, (_, penalty) in zip(_by_candidate(sums, ridges), ridges, strict=True)
+        _minimize(part[:, :-2, :-2], part[:, :-2, -2:-1], n_ratings, ridge)
+        for part, ridge in zip(_by_candidate(sums, ridges), ridges, strict=True)
     ]
     return np.hstack(solutions), n_ratings.round().astype(np.int64)
 
@@ -124,14 +152,14 @@ def score_moments(sums: np.ndarray, vectors: np.ndarray, ridges: Sequence[Ridge]
     """Like :func:`squared_errors` for rows given by their moments."""
     known = ~np.isnan(vectors[:, 0])
     result = []
-    for part, (columns, _) in zip(_by_candidate(sums[known], ridges), ridges, strict=True):
+    for part, (columns, *_) in zip(_by_candidate(sums[known], ridges), ridges, strict=True):
         errors = np.hstack([vectors[known, columns], np.tile([-1.0, 0.0], (len(part), 1))])
         result.append([np.einsum("mi,mij,mj", errors, part, errors), part[:, -1, -1].sum()])
     return np.array(result)
 
 
 def _moment_sizes(ridges: Sequence[Ridge]) -> list[int]:
-    return [columns.stop - columns.start + 2 for columns, _ in ridges]
+    return [columns.stop - columns.start + 2 for columns, *_ in ridges]
 
 
 def _by_candidate(sums: np.ndarray, ridges: Sequence[Ridge]) -> list[np.ndarray]:
@@ -140,6 +168,19 @@ def _by_candidate(sums: np.ndarray, ridges: Sequence[Ridge]) -> list[np.ndarray]
     return [part.reshape(-1, size, size) for part, size in zip(parts, sizes, strict=True)]
 
 
+def _minimize(
+    grams: np.ndarray, targets: np.ndarray, n_ratings: np.ndarray, ridge: Ridge
+) -> np.ndarray:
+    """The best vectors for a stack of normal equations, under all of a candidate's terms."""
+    if ridge.shared_gram is not None:
+        grams = grams + ridge.shared_gram
+    if not ridge.l1_penalty:
+        return _solve_stack(grams, ridge.penalty * n_ratings, targets)[..., 0]
+    grams = grams + np.multiply.outer(ridge.penalty * n_ratings, np.eye(grams.shape[1]))
+    thresholds = ridge.l1_penalty * n_ratings / 2
+    return lasso.minimize(grams, targets[..., 0].astype(float), thresholds).astype(np.float32)
+
+
 def _solve_stack(grams: np.ndarray, ridges: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Solve a stack of systems in double precision, each with its ridge on the diagonal."""
     grams = grams.astype(float)

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.draws import DEFAULT_SEED, rating_fold
 from halfstar.functions.numeric import TIE_DECIMALS, dot
-from halfstar.operators.als import Factorization, FactorOptions, Outcome, training_groups
+from halfstar.operators.als import (
+    Factorization,
+    FactorOptions,
+    L1Penalties,
+    Outcome,
+    training_groups,
+)
 from halfstar.operators.lookup import HotKeys, Lookup, attach
 from halfstar.session import concurrently, materialize, release, small_table
 from halfstar.sources.tables import RATING_TRIPLE, content_digest
@@ -48,6 +54,7 @@ class FactorModel:
     options: FactorOptions
     users: DataFrame  # user_id, n, factors
     items: DataFrame  # item_id, n, factors
+    l1_penalties: L1Penalties = L1Penalties()
 
     def predict(
         self,
@@ -90,7 +97,7 @@ class FactorModel:
             lambda: Lookup.measure(self.items.select("item_id"), "item_id"),
         )
         usable = materialize(attach(attach(ratings, users, how="anti"), items, how="semi"))
-        return Factorization(usable, [self.options]).solve_users(self.items)
+        return Factorization(usable, [self.options]).solve_users(self.items, self.l1_penalties.user)
 
     def with_users(self, new_users: DataFrame) -> "FactorModel":
         """The model with more users and all its other vectors unchanged."""
@@ -103,7 +110,8 @@ class FactorModel:
     def save(self, path: str, **facts) -> "FactorModel":
         """Replace the model at a path in one step, and return it as read back."""
         spark = self.users.sparkSession
-        with new_version(spark, path, options=self.options._asdict(), **facts) as version:
+        facts |= dict(options=self.options._asdict(), l1_penalties=self.l1_penalties._asdict())
+        with new_version(spark, path, **facts) as version:
             concurrently(
                 spark,
                 lambda: self.users.write.parquet(f"{version.folder}/users"),
@@ -120,7 +128,9 @@ class FactorModel:
             schema = f"{entity}_id long, n long, factors array<float>"
             return spark.read.schema(schema).parquet(f"{version.folder}/{entity}s")
 
-        return cls(FactorOptions(**version.facts["options"]), read("user"), read("item"))
+        options = FactorOptions(**version.facts["options"])
+        l1_penalties = L1Penalties(**version.facts.get("l1_penalties", {}))
+        return cls(options, read("user"), read("item"), l1_penalties)
 
 
 @dataclass(frozen=True)

@@ -13,11 +13,12 @@ no task grows with the row.
 
 import itertools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,6 +27,7 @@ from halfstar.functions.draws import uniform
 from halfstar.kernels import als_blocks
 from halfstar.kernels.als_blocks import Step, in_schema, schema_of
 from halfstar.kernels.least_squares import Ridge
+from halfstar.operators.dense import array_total, gram_matrix
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.profile import entity_totals
 from halfstar.session import checkpoint, concurrently, materialize, release
@@ -55,6 +57,13 @@ class FactorOptions(NamedTuple):
     item_penalty: float
 
 
+class L1Penalties(NamedTuple):
+    """What each rating also costs per unit of the absolute values in its two vectors."""
+
+    user: float = 0.0
+    item: float = 0.0
+
+
 def training_groups(
     candidates: Sequence[FactorOptions], n_ratings: int
 ) -> list[list[FactorOptions]]:
@@ -166,6 +175,7 @@ class Factorization:
         iterations: Sequence[int],
         measured: Sequence[int] = (),
         keep_vectors: bool = True,
+        l1_penalties: L1Penalties = L1Penalties(),
     ) -> Outcome:
         """Run the numbered iterations, each solving all users and then all items."""
         if not iterations:
@@ -173,6 +183,7 @@ class Factorization:
         steps = [
             self._step(
                 entity,
+                l1_penalty=getattr(l1_penalties, entity),
                 iteration=iteration,
                 measured=iteration in measured,
                 keeps_vectors=keep_vectors and iteration == iterations[-1],
@@ -182,17 +193,20 @@ class Factorization:
         ]
         return self._run(item_vectors, steps)
 
-    def solve_users(self, item_vectors: DataFrame) -> DataFrame:
+    def solve_users(self, item_vectors: DataFrame, l1_penalty: float = 0.0) -> DataFrame:
         """``(user_id, n, factors)``: the best user vectors for item vectors that stay fixed."""
-        step = self._step("user", keeps_vectors=True, is_last=True)
+        step = self._step("user", l1_penalty, keeps_vectors=True, is_last=True)
         return self._run(item_vectors, [step]).vectors("user")
 
     def _run(self, item_vectors: DataFrame, steps: Sequence[Step]) -> Outcome:
-        messages = self._announce(item_vectors)
+        messages = self._announce(item_vectors, self._step("item"))
         for number, step in enumerate(steps, start=1):
             messages = self._deliver(messages, als_blocks.run_step, step)
             if number % STEPS_PER_CHECKPOINT == 0 and not step.is_last:
                 messages = checkpoint(messages)
+        return self._outcome(messages)
+
+    def _outcome(self, messages: DataFrame) -> Outcome:
         trial = F.floor(F.col("block") / self._blocks_per_trial).cast("int")
         results = [name for name in messages.columns if name in ("solved", "errors")]
         return Outcome(materialize(messages.select(trial.alias("trial"), *results)))
@@ -201,6 +215,8 @@ class Factorization:
         kinds = {"vectors", "moments", *{"errors", "solved"}.intersection(messages.columns)}
         if step.measured:
             kinds |= {"held_out_moments", "errors"}
+        if step.is_implicit:
+            kinds |= {"gram"}
         schema = schema_of(kinds | {"solved"} if step.keeps_vectors else kinds)
         inboxes = self._layouts[step.entity].unionByName(messages, allowMissingColumns=True)
         by_block = inboxes.repartitionById(self._n_trials * self._blocks_per_trial, "block")
@@ -209,7 +225,7 @@ class Factorization:
             from_arrow_schema(schema),
         )
 
-    def _announce(self, item_vectors: DataFrame) -> DataFrame:
+    def _announce(self, item_vectors: DataFrame, step: Step) -> DataFrame:
         def addressed(items: DataFrame, block: Column) -> DataFrame:
             vectors = F.struct(F.array("item_id").alias("ids"), "factors").alias("vectors")
             return self._in_every_trial(items.select(block.alias("block"), vectors))
@@ -217,7 +233,7 @@ class Factorization:
         at_home = addressed(item_vectors, self._block("item"))
         every_block = F.explode(F.sequence(F.lit(0), F.lit(self._blocks_per_trial - 1)))
         hot = addressed(attach(item_vectors, self._hot_rows("item"), how="semi"), every_block)
-        announced = self._deliver(at_home, als_blocks.announce, self._step("item"))
+        announced = self._deliver(at_home, als_blocks.announce, step)
         return announced.unionByName(hot, allowMissingColumns=True)
 
     def _lay_out(self, ratings: DataFrame) -> dict[str, DataFrame]:
@@ -266,12 +282,18 @@ class Factorization:
         to_fill_cores = min(cores, 2 * cores // self._n_trials, numbers // MIN_BLOCK_NUMBERS)
         return max(math.ceil(to_fit_memory), to_fill_cores, 1)
 
-    def _step(self, entity: str, **details: int | bool) -> Step:
-        ends = itertools.accumulate(options.n_factors for options in self._candidates)
-        ridges = [
-            Ridge(slice(end - options.n_factors, end), getattr(options, f"{entity}_penalty"))
-            for options, end in zip(self._candidates, ends, strict=True)
-        ]
+    def _step(
+        self,
+        entity: str,
+        l1_penalty: float = 0.0,
+        shared_gram: np.ndarray | None = None,
+        **details: int | bool,
+    ) -> Step:
+        ridges, end = [], 0
+        for options in self._candidates:
+            columns, end = slice(end, end + options.n_factors), end + options.n_factors
+            penalty = getattr(options, f"{entity}_penalty")
+            ridges.append(Ridge(columns, penalty, l1_penalty, shared_gram))
         return Step(entity, ridges, self._blocks_per_trial, **details)
 
     def _in_every_trial(self, messages: DataFrame) -> DataFrame:
@@ -283,3 +305,41 @@ class Factorization:
 
     def _block(self, entity: str) -> Column:
         return F.pmod(F.xxhash64(f"{entity}_id"), self._blocks_per_trial).cast("int")
+
+
+class ImplicitFactorization(Factorization):
+    """A matrix in which every unrated cell counts too (Hu, Koren and Volinsky, 2008).
+
+    ``pairs`` holds each rated ``(user_id, item_id)`` once, with a positive ``confidence`` c. Such
+    a cell costs ``(1 + c)(1 - p.q)^2`` and the penalties, and any other cell ``(p.q)^2``. The
+    latter, summed over a whole row, depends only on the Gram matrix of the other side's vectors.
+    Spark adds that small matrix up between the steps, so a step still visits only rated cells.
+    """
+
+    def __init__(self, pairs: DataFrame, options: FactorOptions) -> None:
+        confidences = pairs.select("user_id", "item_id", F.col("confidence").alias("rating"))
+        super().__init__(confidences, [options])
+        self._width = options.n_factors
+
+    def iterate(self, item_vectors: DataFrame) -> Iterator[tuple[float, Callable[[], Outcome]]]:
+        """After each iteration, yield the loss and a function that stores the vectors."""
+        start = item_vectors.select(F.col("factors").cast("array<double>").alias("vector"))
+        grams = {"item": gram_matrix(start, self._width)}
+        messages = self._announce(item_vectors, self._step("item", shared_gram=grams["item"]))
+        while True:
+            for entity, other in itertools.permutations(_SIDES):
+                step = self._step(entity, 0.0, grams[other], measured=True, keeps_vectors=True)
+                messages = checkpoint(self._deliver(messages, als_blocks.run_step, step))
+                rated_cost, grams[entity] = self._sums(messages)
+                messages = messages.where(F.isnull("gram")).drop("gram")
+            loss = rated_cost + np.vdot(grams["user"], grams["item"])
+            yield float(loss), partial(self._outcome, messages.where(F.isnotnull("solved")))
+            messages = messages.select("block", "vectors", "moments").dropna(thresh=2)
+
+    def _sums(self, messages: DataFrame) -> tuple[float, np.ndarray]:
+        """The rated cells' cost so far, and the Gram matrix of the vectors just solved."""
+        cost = F.zeroifnull(F.col("errors.train_squares") + F.col("errors.penalty"))
+        parts = F.concat(F.array(cost), F.coalesce("gram.sums", F.array()))
+        reports = messages.dropna(how="all", subset=["errors", "gram"])
+        totals = array_total(reports, parts, 1 + self._width**2)
+        return totals[0], totals[1:].reshape(self._width, self._width)

@@ -56,7 +56,7 @@ def test_list_quality_by_hand(spark):
 
 def test_personal_lists_are_more_varied(spark, sample_dir):
     rows = sorted(run_typed(recommendation_quality, spark, sample_dir).collect())
-    by_effects, by_factors, by_likes, by_popularity = rows
+    by_effects, by_factors, by_interest, by_likes, by_popularity = rows
     hits = f"""
         WITH {HOLDOUT} SELECT count(*) FROM ({effects_sql.BEST_UNSEEN_ITEMS})
         SEMI JOIN (SELECT * FROM holdout WHERE rating >= 4) USING (user_id, item_id)"""
@@ -65,3 +65,4 @@ def test_personal_lists_are_more_varied(spark, sample_dir):
     assert by_factors.n_users == by_effects.n_users
     assert by_factors.n_items_listed > by_effects.n_items_listed
     assert by_likes.precision > by_popularity.precision > by_effects.precision
+    assert by_interest.precision > by_factors.precision
