@@ -14,6 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from halfstar.models.factors import FactorModel
+from halfstar.plans.common_sql import DEV, FEED, HOLDOUT
 from halfstar.session import build_session, small_table
 from halfstar.sources.tables import SCHEMAS
 
@@ -89,6 +91,29 @@ def query(data_dir: str, sql: str) -> list[tuple]:
     return connect(data_dir).sql(sql).fetchall()
 
 
+def triples(data_dir: str, table: str) -> list[tuple[int, int, float]]:
+    """The valid ``(user_id, item_id, rating)`` of ``dev``, ``holdout`` or ``feed``."""
+    sql = f"WITH {DEV}, {HOLDOUT}, {FEED} SELECT user_id, item_id, rating FROM {table}"
+    return query(data_dir, sql)
+
+
+def item_mean_error(data_dir: str, table: str) -> float:
+    """The error of predicting each item's development mean, on the warm rows of a table."""
+    sql = f"""
+        WITH {DEV}, {HOLDOUT} SELECT sqrt(avg(pow(rating - mean, 2)))
+        FROM {table}
+        JOIN (SELECT item_id, avg(rating) AS mean FROM dev GROUP BY ALL) USING (item_id)
+        WHERE user_id IN (SELECT user_id FROM dev)"""
+    return query(data_dir, sql)[0][0]
+
+
+def model_error(model: FactorModel, rows: Iterable[tuple[int, int, float]]) -> float:
+    """A factor model's error on those of the triples that it can score."""
+    users, items = vectors_by_id(model.users), vectors_by_id(model.items)
+    errors = [r - users[u] @ items[i] for u, i, r in rows if u in users and i in items]
+    return math.sqrt(np.mean(np.square(errors)))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns and the rows that the statement gives."""
     expected = connect(data_dir).sql(sql)
