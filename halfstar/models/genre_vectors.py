@@ -1,14 +1,14 @@
 """Vectors for items without ratings, regressed on the genres of the rated items."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.attributes import genre_names
+from halfstar.functions.numeric import vector_sum
 from halfstar.models.factors import FactorModel
-from halfstar.operators.dense import gram_matrix, times_matrix
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.session import materialize
+from halfstar.operators.sparse_ridge import fit_sparse_ridge
+from halfstar.session import materialize, release
 
 # A learned vector counts half if it rests on this many ratings.
 ITEM_PENALTY = 20.0
@@ -16,8 +16,8 @@ ITEM_PENALTY = 20.0
 # A genre's offset counts half if it rests on this many fully counted items.
 GENRE_PENALTY = 2.0
 
-# So many of the commonest genres get an offset, which bounds the equations that are collected.
-MAX_GENRES = 500
+# The feature that every item has. No genre has an empty name.
+_BASE = ""
 
 
 def vectors_for_new_items(model: FactorModel, movies: DataFrame) -> DataFrame:
@@ -28,23 +28,31 @@ def vectors_for_new_items(model: FactorModel, movies: DataFrame) -> DataFrame:
     vectors. Without a known genre an item gets the base, which is zero if the model is empty.
     """
     catalogue = movies.select("item_id", F.lower("genres").alias("genres")).dropna(subset="item_id")
-    catalogue = catalogue.withColumn("genres", F.coalesce(genre_names(), F.array()))
+    names = F.sort_array(F.coalesce(genre_names(), F.array()))
+    catalogue = catalogue.select("item_id", F.array_prepend(names, _BASE).alias("features"))
     catalogue = materialize(attach(catalogue, Lookup.measure(model.items, "item_id")))
     rated, unrated = catalogue.where("n is not null"), catalogue.where("n is null")
 
-    counts = rated.select(F.explode("genres").alias("genre")).groupBy("genre").count()
-    known = [row.genre for row in counts.orderBy(F.desc("count"), "genre").take(MAX_GENRES)]
-    names = F.lit(known).cast("array<string>")
-    share = 1 / F.sqrt(F.size(F.array_intersect("genres", names)))
-    shares = F.transform(names, lambda g: F.when(F.array_contains("genres", g), share).otherwise(0))
-    features, n_features = F.array_append(shares, 1.0), len(known) + 1
-
-    root_weight = F.sqrt(F.col("n") / (F.col("n") + ITEM_PENALTY))
-    weighted = F.transform(F.concat(features, "factors"), lambda value: value * root_weight)
-    width = n_features + model.options.n_factors
-    sums = gram_matrix(rated.select(weighted.alias("vector")), width)[:n_features]
-    ridge = np.diag([GENRE_PENALTY] * len(known) + [0])
-    offsets, *_ = np.linalg.lstsq(sums[:, :n_features] + ridge, sums[:, n_features:])
-
-    vector = times_matrix(features, offsets).cast("array<float>")
-    return unrated.select("item_id", F.lit(0).cast("long").alias("n"), vector.alias("factors"))
+    width, weight = model.options.n_factors, f"n / (n + double({ITEM_PENALTY}))"
+    examples = materialize(
+        rated.groupBy("features").agg(
+            F.sum(F.expr(weight)).alias("weight"),
+            vector_sum("factors", width, weight).alias("weighted_target"),
+        )
+    )
+    is_base = F.col("feature") == _BASE
+    value = F.when(is_base, 1.0).otherwise(F.pow(F.size("features") - 1, -0.5))
+    offsets = fit_sparse_ridge(examples, value, F.when(is_base, 0).otherwise(GENRE_PENALTY), width)
+    release(examples)
+
+    entries = attach(unrated.select("item_id", F.explode("features").alias("feature")), offsets)
+    sums = entries.withColumn("is_base", is_base).groupBy("item_id")
+    sums = sums.agg(
+        vector_sum("solution", width, "int(is_base)").alias("base"),
+        vector_sum("solution", width, "int(not is_base)").alias("offset"),
+        F.count(F.when(~is_base, entries.solution)).alias("n_known"),
+    )
+    share = F.pow(F.greatest("n_known", F.lit(1)), -0.5)
+    vector = F.zip_with("base", "offset", lambda base, offset: F.zeroifnull(base + share * offset))
+    factors = vector.cast("array<float>").alias("factors")
+    return sums.select("item_id", F.lit(0).cast("long").alias("n"), factors)

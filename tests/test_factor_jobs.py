@@ -13,38 +13,27 @@ from halfstar.models.factors import FactorModel, FactorSearch, train_with_curve
 from halfstar.models.genre_vectors import vectors_for_new_items
 from halfstar.operators.als import Factorization, FactorOptions
 from halfstar.plans import context, factors
-from halfstar.plans.common_sql import DEV, FEED, HOLDOUT, REGULARIZED_MODEL, with_effects
+from halfstar.plans.common_sql import DEV, HOLDOUT, REGULARIZED_MODEL, with_effects
 from halfstar.session import small_table
 from halfstar.sources.tables import read_dev, read_holdout
 from halfstar.sources.versions import read_table, write_table
 from tests.result_types import run_typed
-from tests.support import assert_rows, best_vectors, query, sample_folder, vectors_by_id
-
-
-def triples(data_dir, table):
-    sql = f"WITH {DEV}, {HOLDOUT}, {FEED} SELECT user_id, item_id, rating FROM {table}"
-    return query(data_dir, sql)
+from tests.support import (
+    assert_rows,
+    best_vectors,
+    item_mean_error,
+    model_error,
+    query,
+    sample_folder,
+    triples,
+    vectors_by_id,
+)
 
 
 def item_means(data_dir):
     return dict(query(data_dir, f"WITH {DEV} SELECT item_id, avg(rating) FROM dev GROUP BY ALL"))
 
 
-def item_mean_error(data_dir, table):
-    sql = f"""
-        WITH {DEV}, {HOLDOUT} SELECT sqrt(avg(pow(rating - mean, 2)))
-        FROM {table}
-        JOIN (SELECT item_id, avg(rating) AS mean FROM dev GROUP BY ALL) USING (item_id)
-        WHERE user_id IN (SELECT user_id FROM dev)"""
-    return query(data_dir, sql)[0][0]
-
-
-def model_error(model, rows):
-    users, items = vectors_by_id(model.users), vectors_by_id(model.items)
-    errors = [r - users[u] @ items[i] for u, i, r in rows if u in users and i in items]
-    return math.sqrt(np.mean(np.square(errors)))
-
-
 @pytest.fixture(scope="module")
 def trained_folder(spark, sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("trained")
@@ -166,6 +155,23 @@ def test_a_new_item_gets_the_offsets_of_its_genres(spark):
     assert_rows(found.select("item_id", found.factors[0]), [(3, 2), (4, 1), (5, 0), (6, 1), (7, 1)])
 
 
+def test_every_genre_counts_however_many_there_are(spark, no_broadcast):
+    draw, n_genres = np.random.default_rng(0), 700
+    genres = [{item % n_genres, *draw.integers(20, size=item % 3).tolist()} for item in range(1600)]
+    design = np.ones((len(genres), n_genres + 1))
+    design[:, 1:] = [np.isin(range(n_genres), [*own]) / math.sqrt(len(own)) for own in genres]
+    vectors = draw.normal(1, 1, (900, 2)).astype(np.float32)
+    system = design[:900].T @ design[:900] / 2 + np.diag([0] + [2] * n_genres)
+    expected = design[900:] @ np.linalg.solve(system, design[:900].T @ vectors / 2)
+
+    learned = [(item, 20, vector) for item, vector in enumerate(vectors.tolist())]
+    items = small_table(spark, learned, "item_id long, n long, factors array<float>")
+    texts = ["|".join(f"genre {number}" for number in own) for own in genres]
+    movies = small_table(spark, enumerate(texts), "item_id long, genres string")
+    found = vectors_for_new_items(FactorModel(FactorOptions(2, 0.1, 0.1), items, items), movies)
+    assert np.array([row.factors for row in sorted(found.collect())]) == approx(expected, abs=1e-3)
+
+
 def test_new_items_are_predicted_better_than_by_the_users_means(spark):
     data_dir = sample_folder("sf0.01")
     listed = factors.new_item_vectors(spark, data_dir)
