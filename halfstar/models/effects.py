@@ -114,10 +114,11 @@ class EffectsModel:
         listed = items.union(users).toDF("entity", "id", "n", "effect")
         return listed.withColumn("mu", constant(self.mu))
 
-    def save(self, path: str) -> None:
+    def save(self, path: str, **facts) -> None:
         """Replace the model at a path in one step."""
         spark = self.items.table.sparkSession
-        with new_version(spark, path, mu=self.mu, penalties=self.penalties._asdict()) as version:
+        facts |= dict(mu=self.mu, penalties=self.penalties._asdict())
+        with new_version(spark, path, **facts) as version:
             concurrently(
                 spark,
                 lambda: self.items.table.write.parquet(f"{version.folder}/items"),
