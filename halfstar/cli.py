@@ -14,6 +14,7 @@ from halfstar.plans import (
     diagnostics,
     effects,
     evaluation,
+    factor_variants,
     factors,
     neighbours,
     preparation,
@@ -21,10 +22,11 @@ from halfstar.plans import (
     recommendations,
     studies,
     tuning,
+    uncertainty,
     updates,
 )
 from halfstar.session import build_session
-from halfstar.streaming import ingest, monitoring, serving
+from halfstar.streaming import ingest, monitoring, serving, shifts
 
 EXPORT_FORMATS = ("parquet", "csv", "json", "orc")
 
@@ -35,16 +37,19 @@ _JOB_MODULES = (
     effects,
     tuning,
     factors,
+    factor_variants,
     evaluation,
     studies,
     deployment,
     diagnostics,
+    uncertainty,
     context,
     neighbours,
     recommendations,
     updates,
     ingest,
     monitoring,
+    shifts,
     serving,
 )
 

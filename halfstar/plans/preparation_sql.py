@@ -114,3 +114,21 @@ SELECT rating_id, user_id, item_id,
     rating
 FROM dev
 """
+
+# Each step keeps the pairs that had enough partners in the step before, until all of them do.
+CORE_RATINGS = f"""
+WITH RECURSIVE {DEV},
+peeled AS (
+    SELECT DISTINCT user_id, item_id, 10::BIGINT AS n_items, 10::BIGINT AS n_users, false AS is_core
+    FROM dev
+    UNION ALL
+    SELECT *, bool_and(least(n_items, n_users) >= 10) OVER ()
+    FROM (
+        SELECT user_id, item_id, count(*) OVER (PARTITION BY user_id) AS n_items,
+            count(*) OVER (PARTITION BY item_id) AS n_users
+        FROM peeled WHERE NOT is_core AND least(peeled.n_items, peeled.n_users) >= 10
+    )
+)
+SELECT rating_id, user_id, item_id, rating, n_items, n_users
+FROM dev JOIN peeled USING (user_id, item_id) WHERE is_core
+"""
