@@ -14,15 +14,19 @@ class Tiling:
 
     Each side of a key is hashed into as many shards as its size asks for, and a tile is a shard of
     one side with a shard of the other. Every left row meets every right row of its key in exactly
-    one tile. Keys that occur on one side only get no tile.
+    one tile. Keys that occur on one side only get no tile. ``rows_per_side`` is the size of a
+    shard, or a pair of sizes for the left and the right.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, key: str, rows_per_side: int) -> None:
+    def __init__(
+        self, left: DataFrame, right: DataFrame, key: str, rows_per_side: int | tuple[int, int]
+    ) -> None:
+        sizes = (rows_per_side,) * 2 if isinstance(rows_per_side, int) else rows_per_side
         sides = left.select(key, F.lit(LEFT).alias("side")).union(right.select(key, F.lit(RIGHT)))
         counts = sides.groupBy(key).agg(
             *[
-                F.ceil(F.count_if(F.col("side") == side) / rows_per_side).alias(f"_{side}_shards")
-                for side in (LEFT, RIGHT)
+                F.ceil(F.count_if(F.col("side") == side) / size).alias(f"_{side}_shards")
+                for side, size in zip((LEFT, RIGHT), sizes, strict=True)
             ]
         )
         self._shards = Lookup.build(counts.where("_left_shards > 0 and _right_shards > 0"), key)

@@ -14,6 +14,7 @@ from halfstar.models.effects import (
 )
 from halfstar.models.joint_effects import fit_joint_effects
 from halfstar.models.outliers import item_rankings
+from halfstar.models.releases import live_folder
 from halfstar.models.unseen import best_unseen_items
 from halfstar.session import output_folder
 from halfstar.sources.tables import RATING_CORE, read_dev, read_holdout, read_input
@@ -52,10 +53,10 @@ def predict_regularized(
 ) -> DataFrame:
     """Score the holdout with the regularized model and write ``regularized_predictions``.
 
-    The model is the ``effects_model`` in ``model_dir``, or without that folder a newly fitted one.
+    The model is the live one of ``model_dir``, or without that folder a newly fitted one.
     """
     if model_dir:
-        model = EffectsModel.load(spark, f"{model_dir}/{EFFECTS_MODEL}")
+        model = EffectsModel.load(spark, f"{live_folder(spark, model_dir)}/{EFFECTS_MODEL}")
     else:
         model = fit_effects(read_dev(spark, data_dir))
     predictions = model.predict(read_holdout(spark, data_dir).select(*RATING_CORE))

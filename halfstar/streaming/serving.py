@@ -1,8 +1,8 @@
 """The regularized effects model in use: answering requests, learning users, watching its error.
 
-Each job loads the ``effects_model`` that a training job saved in ``model_dir``, and fits one on the
-development ratings only if no such folder is named. The model's version is recorded beside the
-checkpoint, so a resumed job goes on with it even if a newer one has been saved since.
+Each job loads the live ``effects_model`` of ``model_dir``, and fits one on the development ratings
+only if no such folder is named. The model's version is recorded beside the checkpoint, so a resumed
+job goes on with it even if a newer one has been saved or promoted since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import constant, rmse
 from halfstar.models.effects import EFFECTS_MODEL, EffectsModel, fit_effects
+from halfstar.models.releases import live_folder
 from halfstar.operators.lookup import HotKeys, attach
 from halfstar.operators.scoring import TARGET_RMSE
 from halfstar.session import output_folder
@@ -77,12 +78,14 @@ def _pinned_model(
 ) -> EffectsModel:
     """Load the version of the model that the streams of an output folder began with."""
     pin_path = f"{folder}/pinned_model"
-    path = f"{str(model_dir).rstrip('/')}/{EFFECTS_MODEL}" if model_dir else f"{folder}/own_model"
     if not find_version(spark, pin_path):
-        if not model_dir:
-            fit_effects(read_dev(spark, data_dir)).save(path)
+        if model_dir:
+            path = f"{live_folder(spark, model_dir)}/{EFFECTS_MODEL}"
+        else:
+            fit_effects(read_dev(spark, data_dir)).save(path := f"{folder}/own_model")
         record(spark, pin_path, model=path, version=current_version(spark, path).name)
     pin = current_version(spark, pin_path).facts
-    if model_dir and pin["model"] != path:
+    is_inside = pin["model"].startswith(f"{str(model_dir).rstrip('/')}/")
+    if model_dir and not (is_inside and pin["model"].endswith(EFFECTS_MODEL)):
         raise ValueError(f"the streams in {folder} began with another model: {pin['model']}")
     return EffectsModel.load(spark, pin["model"], pin["version"])
