@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-Every operator takes a DataFrame with a whole-number ``doc_id`` and a ``text``. Unless its own
-docstring says more, these rules hold:
+Two operators work on embeddings, and say so. Every other takes a DataFrame with a whole-number
+``doc_id`` and a ``text``. Unless its own docstring says more, these rules hold:
 
 * Texts are processed whole, however long. A null text is treated as an empty one.
 * Ids need not be unique or present. Every input row, repeated or not, gets its own result row.

@@ -37,6 +37,17 @@ def array_sum(values: Column, data_type: str = "long") -> Column:
     return F.aggregate(values, F.lit(0).cast(data_type), lambda total, value: total + value)
 
 
+def all_finite(values: Column) -> Column:
+    """Whether an array is present and holds only finite numbers."""
+    is_finite = F.forall(values, lambda value: F.abs(value.cast("double")) < float("inf"))
+    return is_finite.eqNullSafe(True)
+
+
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """A division of whole numbers that rounds towards zero and never goes through doubles."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """A quotient that is 0 where there is nothing to divide by."""
     return F.zeroifnull(F.try_divide(part, whole))

@@ -1,21 +1,34 @@
 """The input tables of the corpus jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, LongType, NumericType, StringType, StructType
 
-from halfstar.sources.tables import input_path, require_schema
+from halfstar.sources.tables import SchemaError, input_path, require_schema
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus of a data folder. Some jobs also need its ``lang`` or its ``source``."""
-    return _read(spark, data_dir, "documents", "doc_id")
+def read_documents(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
+    """The corpus of a data folder, which must also have the given text columns, like ``lang``."""
+    return _read(spark, data_dir, "documents", ["doc_id"], ["text", *labels])
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation items that must not leak into the training data."""
-    return _read(spark, data_dir, "benchmark", "item_id")
+    return _read(spark, data_dir, "benchmark", ["item_id"], ["text"])
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    schema = StructType().add(key, LongType()).add("text", StringType())
+def read_embeddings(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
+    """The vectors of a data folder, which must also have the given whole-number columns."""
+    table = _read(spark, data_dir, "embeddings", ["vec_id", *labels], [])
+    match {field.name: field.dataType for field in table.schema}.get("embedding"):
+        case ArrayType(elementType=NumericType()):
+            return table
+    raise SchemaError("embeddings: column embedding must be an array of numbers")
+
+
+def _read(
+    spark: SparkSession, data_dir: str, name: str, numbers: list[str], texts: list[str]
+) -> DataFrame:
+    schema = StructType()
+    for column in [*numbers, *texts]:
+        schema.add(column, LongType() if column in numbers else StringType())
     return require_schema(spark.read.parquet(input_path(data_dir, name)), schema, name)

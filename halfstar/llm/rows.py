@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup
-from halfstar.session import materialize, temporary_defaults
+from halfstar.session import FREE_SHUFFLES, materialize, temporary_defaults
 
 # Two columns without nulls that agree only for rows with the same id and the same text.
 ROW_KEY = ("id_key", "row_digest")
@@ -14,7 +14,7 @@ MAX_FILTER_BITS = 2**27
 
 # Shuffle files go as soon as their table is stored, and Python gets texts in small batches.
 STORE_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    **FREE_SHUFFLES,
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
