@@ -1,7 +1,8 @@
 """Each corpus operator as a job on a data folder; the defaults are its production settings.
 
-The folder holds ``documents.parquet`` with ``doc_id``, ``text``, ``lang`` and ``source``, and for
-decontamination ``benchmark.parquet`` with ``item_id`` and ``text``. Jobs that use a model load it
+The folder holds ``documents.parquet`` with ``doc_id``, ``text``, ``lang`` and ``source``, for
+decontamination ``benchmark.parquet`` with ``item_id`` and ``text``, and for the jobs on vectors
+``embeddings.parquet`` with ``vec_id``, ``embedding`` and ``label``. Jobs that use a model load it
 from ``model_dir``, where :func:`train_models` has put it, and train one only if that is not given.
 """
 
@@ -13,12 +14,16 @@ from pyspark.sql import functions as F
 from halfstar.functions.draws import DEFAULT_SEED
 from halfstar.llm import personal_data, secret_scan
 from halfstar.llm.decontamination import LeakRules, flag_contamination
-from halfstar.llm.inputs import read_benchmark, read_documents
+from halfstar.llm.embedding_dedup import MIN_COSINE, group_similar_vectors
+from halfstar.llm.hard_negatives import MiningRules, mine_hard_negatives
+from halfstar.llm.inputs import read_benchmark, read_documents, read_embeddings
 from halfstar.llm.katz import KatzModel, fit_katz_model
 from halfstar.llm.language import LanguageModel, fit_language_model
 from halfstar.llm.licenses import scan_licenses
 from halfstar.llm.line_templates import TemplateRules, drop_recurring_lines
+from halfstar.llm.manifest import Manifest, build_manifest
 from halfstar.llm.mixing import mix_sources
+from halfstar.llm.projection_forest import Forest
 from halfstar.llm.quality import assess_quality
 from halfstar.llm.secret_scan import SecretModel, fit_secret_model, labelled_samples, scan_secrets
 from halfstar.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, group_near_duplicates
@@ -181,6 +186,44 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, personal_data.KNOWN_FORMATS)
 
 
+def similar_vector_groups(
+    spark: SparkSession,
+    data_dir: str,
+    min_cosine: float = MIN_COSINE,
+    recall: float = Forest.recall,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Give each vector's number of near duplicates, and the smallest id of its group."""
+    forest = Forest(recall=recall, seed=seed)
+    grouped = group_similar_vectors(read_embeddings(spark, data_dir), min_cosine, forest)
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def training_triplets(
+    spark: SparkSession,
+    data_dir: str,
+    anchor_every: int = 100,
+    n_positives: int = MiningRules.n_positives,
+    n_negatives: int = MiningRules.n_negatives,
+    low_percent: int = MiningRules.low_percent,
+    high_percent: int = MiningRules.high_percent,
+) -> DataFrame:
+    """Find positives and hard negatives for each vector whose id ``anchor_every`` divides."""
+    rules = MiningRules(n_positives, n_negatives, low_percent, high_percent)
+    vectors = read_embeddings(spark, data_dir, "label")
+    return mine_hard_negatives(vectors, F.col("vec_id") % anchor_every == 0, rules)
+
+
+def publish_manifest(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Save a Merkle manifest of the documents, and list its root and each language's digest."""
+    return build_manifest(read_documents(spark, data_dir, "lang")).save(manifest_dir).summary()
+
+
+def verify_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Prove for each document that it is in a published manifest, or show that it is not."""
+    return Manifest.load(spark, manifest_dir).verify(read_documents(spark, data_dir))
+
+
 def _held_out(one_in: int) -> Column:
     """Whether a document is kept from training. One without an id never is."""
     return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(0)
