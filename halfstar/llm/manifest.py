@@ -35,7 +35,7 @@ class Manifest:
     fields: tuple[str, ...]
     shape: TreeShape
     leaves: DataFrame  # tree, rank, doc_id, digest
-    shards: DataFrame  # shard, rank, n_leaves, digest
+    shards: DataFrame  # shard, n_leaves, and as leaves of the top: tree, rank, digest
     shard_records: list[Lookup]
     top_records: list[Lookup]
 
@@ -109,7 +109,7 @@ class Manifest:
 
     def _prove(self, requests: DataFrame, *kept: str) -> DataFrame:
         """Descend from the root to each shard once, and on from there to the requested leaves."""
-        to_shards = self.shards.select("shard", "rank", F.lit("").alias("tree"))
+        to_shards = self.shards.select("shard", "tree", "rank")
         top = to_shards.where("rank = 0").select("tree", self._root(), empty_path())
         top = top.toDF("tree", "digest", "path")
         reached = descend(to_shards, top, self.top_records, self.shape)
@@ -150,8 +150,9 @@ def build_manifest(
     release(rows)
 
     subroots, shard_records = build_trees(leaves.drop("doc_id"), shape)
-    shards = store(number_rows(subroots.withColumnRenamed("tree", "shard"), ["shard"], "rank"))
-    top, top_records = build_trees(shards.select(F.lit("").alias("tree"), "rank", "digest"), shape)
+    shards = subroots.withColumns(dict(shard=subroots.tree, tree=F.lit("top")))
+    shards = store(number_rows(shards, ["shard"], "rank"))
+    top, top_records = build_trees(shards.select("tree", "rank", "digest"), shape)
     (root,) = top.agg(F.max("digest")).first()
     return Manifest(root, tuple(fields), shape, leaves, shards, shard_records, top_records)
 
