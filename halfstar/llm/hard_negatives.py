@@ -67,7 +67,8 @@ def mine_hard_negatives(
     Rows that share an id count as one, the first by label and vector. An anchor without positives
     or negatives, like an empty table, gives no rows. Other columns are ignored.
     """
-    rows = store(_quantized(vectors, is_anchor, rules.scale))
+    # Stored, the one pool of all rows is a key like any other. As a constant it would be no key.
+    rows = store(_quantized(vectors, is_anchor, rules.scale).withColumn("any_label", F.lit(0)))
     search = _Search(rows)
     everything = dict(lows=F.lit([-2 * _MAX_SCORE]), highs=F.lit([2 * _MAX_SCORE - 1]))
     anchors = rows.where("is_anchor")
@@ -115,7 +116,7 @@ class _Search:
             return best_in_windows(tile, width, k, same_label)
 
         padded = F.concat("vector", F.array_repeat(F.lit(0), width - F.size("vector")))
-        pool = F.col("label") if same_label else F.lit(0)
+        pool = F.col("label" if same_label else "any_label")
         shared = ["id", "label", padded.alias("vector"), pool.alias("pool")]
         anchors, candidates = anchors.select(*shared, "lows", "highs"), self._rows.select(*shared)
         tiling = Tiling(anchors, candidates, "pool", self._tile_sizes)
