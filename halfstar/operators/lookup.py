@@ -26,7 +26,7 @@ _WORD_BYTES = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with at most one row per key, together with its measured size."""
+    """A stored table with its measured size. It has one row per key, or a few for inner joins."""
 
     table: DataFrame
     keys: tuple[str, ...]
