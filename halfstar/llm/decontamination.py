@@ -1,11 +1,13 @@
 """Benchmark decontamination by template canonicalisation, with built-in functions only.
 
 Numbers, names and units become typed placeholders, so a question keeps its template when it is
-asked with other values. Windows of the templates are hashed and joined. The matches of a document
-and an item are then lined up, and count only if they fill the item's slots consistently.
+asked with other values. Windows of the templates, and of the literal words, are hashed and joined.
+The matches of a document and an item are then lined up, and count only if they fill the item's
+slots consistently. See :mod:`halfstar.llm.readings` for how texts are read.
 
-Many items may share a stock phrase, such as an instruction. Where it is too short to leak an item
-by itself, it is not searched for: it only adds to the matches that the item's other windows found.
+Items that read alike are one class, which is matched once. What many items share, such as an
+instruction, is a stock phrase that tells nothing about any of them, and is not searched for. A
+document's matches therefore do not grow with the items behind a template or a phrase.
 """
 
 from dataclasses import dataclass
@@ -13,63 +15,54 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.expressions import let, matches, positions, whole_text
+from halfstar.llm.expressions import let, positions
+from halfstar.llm.readings import (
+    NAME,
+    code_at,
+    is_slot,
+    passage,
+    values_of,
+    with_readings,
+    with_windows,
+)
 from halfstar.llm.rows import ROW_KEY, boxed, possibly_among, row_key, store, stored_lookup, unboxed
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import release
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-
-# English number words, and common units of measure and money.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion
-""".split()
-_COUNTABLE_UNITS = """
-    second minute hour day week month year millimeter centimeter meter kilometer millimetre
-    centimetre metre kilometre yard mile gram kilogram ton ounce pound milliliter liter litre cup
-    pint gallon degree watt volt cent dollar euro peso rupee
-""".split()
-_OTHER_UNITS = "inch inches foot feet percent yen mm cm km ft mg kg oz lb lbs ml mph kph".split()
-UNITS = [*_COUNTABLE_UNITS, *[f"{unit}s" for unit in _COUNTABLE_UNITS], *_OTHER_UNITS]
-
-_TOKEN = r"\p{L}[\p{L}\p{M}\p{N}]*+|[0-9]++(?:[.,][0-9]++)*+"
-
-# A window of more items than this is a stock phrase, and is indexed in lists of about this length.
-ITEMS_PER_LIST = 16
+_CLASS = ("class", "is_template", "item_id", "n_items")
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """When a document counts as holding a benchmark item.
 
-    Windows are ``window`` tokens long. A shorter item is one window, and one of fewer than
-    ``min_item_tokens`` is too short to be told from chance. A window with fewer than
-    ``min_literals`` ordinary words has to match with its values. An item has leaked if matching
-    windows cover ``min_coverage`` of it, or else ``min_tokens`` of its tokens.
+    Windows are ``window`` tokens long, and a shorter item is one window. An item of fewer than
+    ``min_quote`` tokens must be the document's whole text. Other values are accepted only in
+    templates of ``min_template`` tokens, and there in windows with ``min_literals`` ordinary words.
+
+    A window of more than ``max_sharing`` different items is stock, and an item's tokens outside
+    such windows are its own. It has leaked if matching windows cover ``min_coverage`` of those, or
+    ``min_tokens`` of them. An item with fewer own tokens than a window must match entirely.
     """
 
     window: int = 8
-    min_item_tokens: int = 5
+    min_quote: int = 3
+    min_template: int = 5
     min_literals: int = 3
+    max_sharing: int = 3
     min_coverage: float = 0.7
     min_tokens: int = 13
 
-    def is_leak(self, n_matched: Column, length: Column) -> Column:
-        """Whether so many matching tokens give away an item of this length."""
-        return (n_matched / length >= self.min_coverage) | (n_matched >= self.min_tokens)
-
 
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """Add whether each text is ``contaminated`` by the ``benchmark``, and its ``leaks``.
 
-    The benchmark has ``item_id`` and ``text``. A leak tells the ``item_id``, the ``coverage`` of
-    the item's tokens, and whether they are ``verbatim``. Punctuation and spacing are ignored, and
-    copies in upper or lower case match too. Any word in mixed case is taken for a name. Slots are
-    consistent if equal values were replaced by equal values, and different names stayed different.
+    The benchmark has ``item_id`` and ``text``. A leak tells the smallest ``item_id`` of a class,
+    the ``coverage`` of its own tokens, whether they are ``verbatim``, and its ``n_items``. Case,
+    punctuation and spacing are ignored. Any word in mixed case may be a name. Slots are consistent
+    if equal values were replaced by equal values, and different names stayed different.
 
     Null and empty texts match nothing, on either side. Rows and items with null or repeated ids
     are matched like any other, and an item that is listed twice counts once. Texts are searched
@@ -91,153 +84,140 @@ def drop_contaminated(
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Lookup:
     """The leaks of the contaminated rows. Only windows that may match ever leave their task."""
-    item_windows = _indexed(store(_item_windows(benchmark, rules)), rules)
-    widths = sorted(row[0] for row in item_windows.select(F.size("values")).distinct().collect())
-
-    tokenized = _tokenized(docs, *row_key())
-    tokenized = tokenized.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-    candidates = possibly_among(_windows(tokenized, rules), item_windows, "key")
-    candidates = store(
-        candidates.select(
-            *ROW_KEY, "key", F.col("start").alias("position"), _cut("words").alias("found")
-        )
-    )
-    hits = _hits(candidates, item_windows)
-    leaks = stored_lookup(_confirmed(hits, rules), *ROW_KEY)
-    release(item_windows, candidates, hits)
+    index = _index(store(_class_windows(benchmark, rules)), rules)
+    widths = sorted(row.width for row in index.select("width").distinct().collect())
+
+    readings = with_readings(docs, *row_key())
+    sized = readings.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+    sized = sized.where((sized.width >= rules.min_quote) | (sized.width == sized.length))
+    windows = possibly_among(with_windows(sized, rules.window), index, "key")
+    found = F.when(windows.is_template, passage(windows.start, windows.width)).alias("found")
+    candidates = store(windows.select(*ROW_KEY, "key", windows.start.alias("position"), found))
+
+    hits = _hits(candidates, index)
+    leaks = stored_lookup(_confirmed(hits), *ROW_KEY)
+    release(index, candidates, hits)
     return leaks
 
 
-def _indexed(item_windows: DataFrame, rules: LeakRules) -> DataFrame:
-    """Replace stored windows with ones that tell their key's ``n_lists`` and if ``is_searched``."""
-    n_lists = F.ceil(F.count_distinct("item") / ITEMS_PER_LIST).cast("int").alias("n_lists")
-    sizes = stored_lookup(item_windows.groupBy("key").agg(n_lists), "key")
-    sized = attach(item_windows, sizes)
-
-    is_stock = F.col("n_lists") > 1
-    suffices = rules.is_leak(F.size(_gathered(_token_numbers())), F.max("length"))
-    stock = sized.where(is_stock).groupBy("item").agg(suffices.alias("stock_suffices"))
-    stock = stored_lookup(stock, "item")
-    indexed = attach(sized, stock).withColumn("is_searched", ~is_stock | F.col("stock_suffices"))
-    indexed = store(indexed.drop("stock_suffices"))
-    release(item_windows, sizes.table, stock.table)
-    return indexed
-
-
-def _hits(candidates: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """Store all equal windows of those rows and items that share one which is searched for."""
-    place = ["item_id", "length", "start", "values", "slots"]
-
-    def lists(windows: DataFrame, keys: list[str], other: str) -> Lookup:
-        places = F.collect_set(F.struct(other, *place)).alias("places")
-        return stored_lookup(windows.groupBy(*keys).agg(places), *keys)
-
-    def met(rows: DataFrame, lookup: Lookup) -> DataFrame:
-        return attach(rows, lookup, how="inner").select(*rows.columns, F.inline("places"))
-
-    searched = item_windows.where("is_searched").withColumn("list", F.pmod("item", "n_lists"))
-    sizes = stored_lookup(searched.select("key", "n_lists").distinct(), "key")
-    by_key = lists(searched, ["key", "list"], "item")
-    by_item = lists(item_windows.where("not is_searched"), ["item"], "key")
-
-    asking = attach(candidates, sizes, how="inner")
-    found = met(asking.withColumn("list", F.explode(positions(asking.n_lists))), by_key)
-    suspects = found.select(*ROW_KEY, "item").distinct()
-    # Neither side has more rows for a key than one text or the benchmark has windows.
-    added = met(suspects, by_item).join(candidates.distinct(), [*ROW_KEY, "key"])
-
-    columns = [*ROW_KEY, "position", "found", "item", *place]
-    hits = store(found.select(*columns).union(added.select(*columns)))
-    release(sizes.table, by_key.table, by_item.table)
-    return hits
+def _class_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """The windows of each class of items that agree in a reading and in which slots are equal.
 
-
-def _tokenized(texts: DataFrame, *columns: Column | str, with_names: bool = True) -> DataFrame:
-    """The given columns with each text's lower-case ``words`` and its ``template``."""
-
-    def canonical(token: Column, word: Column) -> Column:
-        is_name = F.lit(with_names) & (token != word) & (token != F.upper(token))
-        return (
-            F.when((word < ":") | word.isin(NUMBER_WORDS), NUMBER)
-            .when(word.isin(UNITS), UNIT)
-            .when(is_name, NAME)
-            .otherwise(word)
-        )
-
-    table = texts.select(*columns, matches(whole_text(), _TOKEN).alias("tokens"))
-    table = table.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-    return table.withColumn("template", F.zip_with("tokens", "words", canonical)).drop("tokens")
-
-
-def _cut(array: str) -> Column:
-    return F.slice(array, F.col("start") + 1, F.col("width"))
+    A window's ``slots`` are 0 for an ordinary word, and else tell where in the item the value first
+    stands, with a minus sign for a name.
+    """
+    items = benchmark.select("item_id", "text").distinct()
+    items = with_readings(items, "item_id", F.xxhash64("text").alias("wording"))
+    items = items.where(items.length >= F.when(items.is_template, rules.min_template).otherwise(1))
+
+    def slots(values: Column) -> Column:
+        def slot(code: Column, at: Column) -> Column:
+            first = F.array_position(values, values[at])
+            return F.when(code == NAME, -first).when(is_slot(code), first).otherwise(0)
+
+        return F.transform("elements", slot)
+
+    items = items.withColumn("elements", F.transform(positions(items.length), lambda k: code_at(k)))
+    items = items.withColumn("slots", let(let(passage(F.lit(0), items.length), values_of), slots))
+    classes = items.groupBy("is_template", "length", items.elements.alias("codes"), "slots").agg(
+        F.min("item_id").alias("item_id"),
+        F.count("*").alias("n_items"),
+        F.count_distinct("wording").alias("n_wordings"),
+    )
+    shape = dict(starts=positions(classes.length), width=F.least("length", F.lit(rules.window)))
+    classes = classes.withColumns(shape | {"class": F.xxhash64("is_template", "codes", "slots")})
+    windows = with_windows(classes, rules.window)
+    own_slots = F.slice("slots", windows.start + 1, windows.width).alias("slots")
+    return windows.select(*_CLASS, "n_wordings", "key", "start", "width", own_slots)
 
 
-def _windows(tokenized: DataFrame, rules: LeakRules) -> DataFrame:
-    """One row for each window, with its ``start`` and ``key``.
+def _index(windows: DataFrame, rules: LeakRules) -> DataFrame:
+    """Replace stored windows with those that can tell of a leak.
 
-    Generated code shares a text's arrays among these rows, so cut them before any shuffle.
+    Each gets the tokens that it has ``counted``, out of ``n_telling``, of which ``n_needed`` must
+    match. A class that must match entirely ``is_searched`` only by its rarest window.
     """
-    starts = F.explode(positions(F.size("words") - F.col("width") + 1))
-    windows = tokenized.withColumn("start", starts)
-    windows = windows.withColumns({"values": _cut("words"), "slots": _cut("template")})
-    is_literal = [F.get("values", k) == F.get("slots", k) for k in range(rules.window)]
-    n_literals = sum(F.when(literal, 1).otherwise(0) for literal in is_literal)
-    compared = F.when(n_literals >= rules.min_literals, F.col("slots")).otherwise(F.col("values"))
-    return windows.withColumn("key", F.xxhash64(compared))
-
-
-def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    identity = [F.xxhash64("item_id", "text").alias("item"), "item_id"]
-    # A copy in one case throughout shows no names, so each item is also indexed without any.
-    items = _tokenized(benchmark, *identity).union(
-        _tokenized(benchmark, *identity, with_names=False)
+    sharing = stored_lookup(
+        windows.select("key", "class", "n_wordings")
+        .distinct()
+        .groupBy("key")
+        .agg(F.sum("n_wordings").alias("n_sharing")),
+        "key",
     )
-    length = F.size("words")
-    items = items.withColumns({"length": length, "width": F.least(length, F.lit(rules.window))})
-    windows = _windows(items.where(length >= rules.min_item_tokens), rules)
-    return windows.select("key", "item", "item_id", "length", "start", "values", "slots")
+    n_literals = windows.width - F.size(F.array_remove("slots", 0))
+    is_usable = ~windows.is_template | (n_literals >= rules.min_literals)
+    tokens = F.sequence("start", windows.start + windows.width - 1)
+    classes = attach(windows, sharing).groupBy("class")
+    classes = classes.agg(
+        _gathered(F.when(is_usable, tokens)).alias("matchable"),
+        _gathered(F.when(F.col("n_sharing") > rules.max_sharing, tokens)).alias("stock"),
+        F.min(F.when(is_usable, F.struct("n_sharing", "start"))).start.alias("rarest"),
+    )
+    own = F.array_except("matchable", "stock")
+    has_own = F.size(own) >= rules.window
+    enough = F.least(F.ceil(F.round(F.size(own) * rules.min_coverage, 9)), F.lit(rules.min_tokens))
+    classes = classes.select(
+        "class",
+        F.when(has_own, own).otherwise(classes.matchable).alias("telling"),
+        F.when(has_own, enough).otherwise(F.size("matchable")).alias("n_needed"),
+        F.when(~has_own, classes.rarest).alias("only_start"),
+    )
+    classes = stored_lookup(classes, "class")
+
+    index = attach(windows.where(is_usable), classes).select(
+        *[*_CLASS, "key", "start", "width", "slots", "n_needed"],
+        F.size("telling").alias("n_telling"),
+        F.array_intersect("telling", tokens).alias("counted"),
+        (F.coalesce("only_start", "start") == windows.start).alias("is_searched"),
+    )
+    index = store(index.where(F.size("counted") > 0))
+    release(windows, sharing.table, classes.table)
+    return index
 
 
-def _token_numbers() -> Column:
-    """The places in its item that a window covers."""
-    return F.sequence("start", F.col("start") + F.size("values") - 1)
+def _hits(candidates: DataFrame, index: DataFrame) -> DataFrame:
+    """Store the equal windows of rows and classes, with the ``shift`` between their places."""
+    searched, others = index.where("is_searched"), index.where("not is_searched")
+    found = attach(candidates, Lookup.measure(searched, "key"), how="inner")
+    found = found.withColumn("shift", found.position - found.start)
+
+    suspects = found.select(*ROW_KEY, "class", "shift").distinct()
+    expected = attach(suspects, Lookup.measure(others, "class"), how="inner")
+    expected = expected.withColumn("position", expected.shift + expected.start)
+    added = expected.join(candidates.distinct(), [*ROW_KEY, "key", "position"])
+    return store(found.unionByName(added))
 
 
 def _gathered(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
-def _confirmed(hits: DataFrame, rules: LeakRules) -> DataFrame:
-    """Line up the hits, check their slots, and keep the items that are covered well enough.
+def _confirmed(hits: DataFrame) -> DataFrame:
+    """Line up the hits, check their slots, and keep the classes that are covered well enough.
 
-    Every gathered set is bounded by the length of an item or by the size of the benchmark.
+    Every gathered set is bounded by the length of an item or by the windows of one text.
     """
-    match, tokens = [*ROW_KEY, "item", "item_id", "length"], _token_numbers()
-    fillings = F.filter(F.arrays_zip("slots", "values", "found"), lambda f: f.slots != f["values"])
-    alignments = hits.groupBy(*match, F.col("position") - F.col("start")).agg(
-        _gathered(tokens).alias("matched"),
-        _gathered(F.when(hits.found == hits["values"], tokens)).alias("unchanged"),
-        _gathered(fillings).alias("fillings"),
-    )
-    consistent = _consistent(alignments.fillings)
-    accepted = F.when(consistent, alignments.matched).otherwise(alignments.unchanged)
-    items = alignments.groupBy(*match).agg(
-        F.size(_gathered(accepted)).alias("n_matched"),
-        F.size(_gathered(alignments.unchanged)).alias("n_unchanged"),
+    filled = F.arrays_zip(hits.slots.alias("slot"), values_of(hits.found).alias("value"))
+    fillings = F.filter(filled, lambda filling: filling.slot != 0)
+    match = [*ROW_KEY, *_CLASS, "n_telling", "n_needed"]
+    alignments = hits.groupBy(*match, "shift").agg(
+        _gathered(hits.counted).alias("counted"), _gathered(fillings).alias("fillings")
     )
-    coverage = items.n_matched / items.length
-    verbatim = items.n_unchanged == items.n_matched
-    leak = F.struct("item_id", coverage.alias("coverage"), verbatim.alias("verbatim"))
-    leaked = items.where(rules.is_leak(items.n_matched, items.length))
+    consistent = alignments.where(_consistent(alignments.fillings))
+    classes = consistent.groupBy(*match).agg(F.size(_gathered(consistent.counted)).alias("n"))
+
+    reading = F.expr("struct(n / n_telling AS coverage, NOT is_template AS verbatim)")
+    leaked = classes.where(classes.n >= classes.n_needed).groupBy(*ROW_KEY, "item_id", "n_items")
+    leaked = leaked.agg(F.max(reading).alias("best"))
+    leak = F.struct("item_id", "best.coverage", "best.verbatim", "n_items")
     return leaked.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
 
 
 def _consistent(fillings: Column) -> Column:
-    """Whether distinct fillings give each value one replacement, and each name its own."""
+    """Whether distinct fillings give each slot one value, and each name its own."""
 
     def all_differ(values: Column) -> Column:
         return let(values, lambda each: F.size(F.array_distinct(each)) == F.size(each))
 
-    names = F.filter(fillings, lambda filling: filling.slots == NAME)
-    return all_differ(fillings["values"]) & all_differ(names.found)
+    names = F.filter(fillings, lambda filling: filling.slot < 0)
+    return all_differ(fillings.slot) & all_differ(names.value)

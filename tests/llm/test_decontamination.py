@@ -1,10 +1,16 @@
 """The benchmark questions in these tests are made up."""
 
+import math
+import random
 import re
+from collections import defaultdict
+
+import pytest
 
 from halfstar.llm import decontamination
 from halfstar.llm.decontamination import drop_contaminated, flag_contamination
 from halfstar.llm.jobs import contamination_report
+from halfstar.llm.readings import NUMBER_WORDS, UNITS
 from halfstar.session import small_table
 from tests.llm.corpus import by_id, numbered, prose, read_rows
 from tests.support import assert_rows
@@ -24,6 +30,105 @@ def embedded(*passages):
     return [f"{prose(n, 30)} {passage} {prose(-n, 30)}" for n, passage in enumerate(passages)]
 
 
+def readings(text):
+    """The literal and the template reading of an ASCII text, as ``(code, value)`` elements."""
+    literal, template, before = [], [], None
+    for token in re.findall(r'[A-Za-z]\w*|[0-9]+(?:[.,][0-9]+)*|[\n!"(),.:;?]', text):
+        code = word = token.lower()
+        if word[0].isdigit() or word in NUMBER_WORDS:
+            code = "<number>"
+        elif word in UNITS:
+            code = "<unit>"
+        elif token not in (word, token.upper()):
+            code = "<name>"
+        if word[0].isalnum():
+            literal.append((word, word))
+            run = template.pop()[1] if code == before and code != word else ()
+            template.append((code, (*run, word)))
+        before = code
+    return {False: literal, True: template}
+
+
+def plain_leaks(texts, items):
+    """The whole method with its default rules, trying every window at every place."""
+    classes, sharing = defaultdict(list), defaultdict(set)
+    for item_id, text in items:
+        for is_template, elements in readings(text).items():
+            codes, values = zip(*elements, strict=True)
+            slots = tuple(values.index(value) if "<" in code else None for code, value in elements)
+            if len(codes) >= (5 if is_template else 1):
+                classes[is_template, codes, slots].append(item_id)
+                for start in range(max(len(codes) - 7, 1)):
+                    sharing[is_template, codes[start : start + 8]].add(text)
+
+    def coverage(elements, is_template, codes, slots):
+        found, aligned, matched = [code for code, _ in elements], defaultdict(set), set()
+        matchable, stock = set(), set()
+        for start in range(max(len(codes) - 7, 1)):
+            window = codes[start : start + 8]
+            tokens = set(range(start, start + len(window)))
+            stock |= tokens if len(sharing[is_template, window]) > 3 else set()
+            if not is_template or sum("<" not in code for code in window) >= 3:
+                matchable |= tokens
+                for at in range(len(found)):
+                    if tuple(found[at : at + len(window)]) == window:
+                        aligned[at - start] |= tokens
+        for shift, tokens in aligned.items():
+            filled = {(slots[k], elements[k + shift][1]) for k in tokens if slots[k] is not None}
+            names = [value for slot, value in filled if codes[slot] == "<name>"]
+            if len(dict(filled)) == len(filled) and len(set(names)) == len(names):
+                matched |= tokens
+        own = matchable - stock
+        needed = min(13, math.ceil(round(0.7 * len(own), 9)))
+        own, needed = (own, needed) if len(own) >= 8 else (matchable, len(matchable))
+        return len(matched & own) / len(own) if 0 < len(matched & own) >= needed else None
+
+    for text in texts:
+        leaks, own_readings = {}, readings(text)
+        for (is_template, *shape), ids in classes.items():
+            if share := coverage(own_readings[is_template], is_template, *shape):
+                key = min(ids), len(ids)
+                leaks[key] = max(leaks.get(key, ()), (share, not is_template))
+        yield sorted((first, *best, n_items) for (first, n_items), best in leaks.items())
+
+
+@pytest.fixture
+def n_hits(monkeypatch):
+    """The number of matching windows in each search."""
+    counts, confirmed = [], decontamination._confirmed
+
+    def counting(hits):
+        counts.append(hits.count())
+        return confirmed(hits)
+
+    monkeypatch.setattr(decontamination, "_confirmed", counting)
+    return counts
+
+
+def test_leaks_equal_a_plain_version_of_the_method(spark):
+    def filled(words):
+        chosen = {slot: draw.choice(fillers[slot[0]]) for slot in words if slot[0] in fillers}
+        return " ".join(chosen.get(word, word) for word in words)
+
+    def altered(words):
+        words = filled(words).split()
+        words[draw.randrange(len(words))] = draw.choice(["Omar", "9", "aside", "miles,"])
+        return " ".join(words[draw.choice([0, 0, 3, 9]) :])
+
+    draw, instruction = random.Random(4), prose(1, 15).split()
+    fillers = {"#": ["3", "1,250", "twenty-five"], "@": ["Ann", "Bo", "Mary Lee"], "%": UNITS[:4]}
+    words = [*prose(2, 30).split(), "#a", "#b", "@a", "@b", "%a", "."]
+    stems = [instruction * (n % 3 == 0) + draw.choices(words, k=4 + n) for n in range(24)]
+    items = list(enumerate(map(filled, stems + stems[10:13] * 5)))
+    texts = [text for _, text in items] + [text.title() for _, text in items]
+    texts = embedded(*texts, *map(filled, stems * 2), *map(altered, stems * 3), filled(instruction))
+
+    flagged = flag_contamination(numbered(spark, texts), benchmark(spark, *items))
+    expected = list(plain_leaks(texts, items))
+    assert by_id(flagged, "leaks") == expected
+    assert expected.count([]) > 10 and sum(not leak[2] for own in expected for leak in own) > 30
+
+
 def test_the_report_finds_exactly_the_documents_that_hold_an_item(spark, corpus_dir):
     def plain(text):
         return " {} ".format(" ".join(re.findall(r"\w+", (text or "").lower())))
@@ -40,13 +145,16 @@ def test_other_values_are_caught_only_if_they_fill_the_slots_consistently(spark,
         ORIGINAL,
         ORIGINAL.upper().replace(" ", "!!\n"),
         ORIGINAL.lower(),
+        ORIGINAL.title(),
+        "Question: " + QUESTION.format("Mary Ann", "Bob", "twenty-five", 5, "kg", "Mary Ann"),
         QUESTION.format("Chen", "Zoë", "1,250.5", "seven", "pounds", "Chen"),
         QUESTION.format("Chen", "Zoë", 30, 7, "pounds", "Omar"),
         QUESTION.format("Chen", "Chen", 30, 7, "pounds", "Chen"),
         "of flour at the market and gives 5 kilograms",
     )
     flagged = flag_contamination(numbered(spark, texts), benchmark(spark, *[(4, ORIGINAL)] * 2))
-    assert by_id(flagged, "leaks") == [[(4, 1.0, True)]] * 3 + [[(4, 1.0, False)], [], [], []]
+    verbatim, varied = [(4, 1.0, True, 1)], [(4, 1.0, False, 1)]
+    assert by_id(flagged, "leaks") == [verbatim] * 4 + [varied] * 2 + [[]] * 3
 
 
 def test_long_excerpts_and_interrupted_copies_are_dropped(spark):
@@ -58,36 +166,33 @@ def test_long_excerpts_and_interrupted_copies_are_dropped(spark):
     assert by_id(kept, "text") == texts[2:]
 
 
-def test_short_items_and_items_of_bare_figures(spark):
-    items = [(1, "who painted the blue horses"), (2, "yes or no"), (3, "Sum 1 2 3 4 5 6 7 8 9")]
-    texts = embedded(*[text for _, text in items], "Sum 9 8 7 6 5 4 3 2 1")
-    flagged = flag_contamination(numbered(spark, texts), benchmark(spark, *items))
-    assert by_id(flagged, "contaminated") == [True, False, True, False]
-
-
-def test_a_stock_phrase_meets_only_the_items_that_a_text_also_quotes(spark, monkeypatch):
-    n_hits, confirmed = [], decontamination._confirmed
-
-    def counting(hits, rules):
-        n_hits.append(hits.count())
-        return confirmed(hits, rules)
-
-    monkeypatch.setattr(decontamination, "_confirmed", counting)
-    phrase = "choose the best answer to the question that follows here"
-    items = [(n, f"{phrase} q{n} {prose(900 + n, 19)}") for n in range(300)]
-    # Thirteen tokens of an item, which only reach that number with the windows of the phrase.
-    excerpt = " ".join(items[9][1].split()[:13])
-    texts = embedded(items[7][1], excerpt, *[phrase] * 200)
-    flagged = flag_contamination(numbered(spark, texts), benchmark(spark, *items))
-    assert by_id(flagged, "leaks") == [[(7, 1.0, True)], [(9, 13 / 30, True)], *[[]] * 200]
-    assert n_hits == [23 + 6]
+def test_short_items_bare_figures_and_scripts_without_spaces(spark):
+    question = "小明买了{}个苹果，吃了两个，他还剩下多少个苹果？"
+    items = ["who painted the horses", "yes or no", "Sum 1 2 3 4 5 6 7 8 9", question.format(12)]
+    leaks = [*embedded(*items, f"请问{question.format(30)}谢谢"), "Why not?"]
+    clean = embedded("Sum 9 8 7 6 5 4 3 2 1", "who painted the", "why not", "小明买了苹果")
+    items = benchmark(spark, *enumerate([*items, "why not"]))
+    flagged = flag_contamination(numbered(spark, leaks + clean), items)
+    assert by_id(flagged, "contaminated") == [True] * len(leaks) + [False] * len(clean)
 
 
-def test_a_template_of_many_items_leaks_them_all(spark, no_broadcast):
-    items = [(n, QUESTION.format("Ann", "Bo", 100 + n, 5, "grams", "Ann")) for n in range(60)]
-    texts = embedded(items[3][1], "of flour at the market and gives 5 kilograms")
+def test_a_shared_instruction_leaks_nothing_and_is_not_even_matched(spark, n_hits):
+    instruction, questions = prose(5, 17), [f"q{n} {prose(900 + n, 19)}" for n in range(300)]
+    items = [(n, f"{instruction} {question}") for n, question in enumerate(questions)]
+    texts = embedded(items[7][1], questions[9], *[instruction] * 200)
     flagged = flag_contamination(numbered(spark, texts), benchmark(spark, *items))
-    assert by_id(flagged, "leaks") == [[(n, 1.0, n == 3) for n in range(60)], []]
+    assert by_id(flagged, "leaks") == [[(7, 1.0, True, 1)], [(9, 1.0, True, 1)], *[[]] * 200]
+    assert n_hits == [2 * (20 + 13)]
+
+
+def test_items_that_share_a_template_are_matched_as_one_class(spark, no_broadcast, n_hits):
+    items = [(n, QUESTION.format("Ann", "Bo", 100 + n, 5, "grams", "Ann")) for n in range(600)]
+    texts = embedded(items[3][1], ORIGINAL, "of flour at the market and gives 5 kilograms")
+    for n in (6, 600):
+        flagged = flag_contamination(numbered(spark, texts), benchmark(spark, *items[:n]))
+        template = 0, 1.0, False, n
+        assert by_id(flagged, "leaks") == [[template, (3, 1.0, True, 1)], [template], []]
+    assert n_hits[0] == n_hits[1]
 
 
 def test_an_empty_benchmark_flags_nothing(spark):
