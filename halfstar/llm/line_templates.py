@@ -1,8 +1,10 @@
 """Line deduplication with a log-template tree.
 
 As in the log parser Drain (He et al., 2017), tokens with digits are masked, and a tree of fixed
-depth leads each line to a leaf by its token count and leading tokens. Within a leaf, lines that
-agree in most positions share a template, with wildcards where they differ.
+depth leads each line to a leaf by its token count and leading tokens. Where those are rare, as when
+a name comes first, the line takes a wildcard branch and is led on by the tokens after them. Within
+a leaf, lines that agree in most positions share a template, with wildcards where they differ. What
+they agree in must include a letter: bullets and figures alone make no template.
 
 Drain compares each line with the templates so far. Here tokens are counted by leaf and position
 instead, so the order of the rows does not matter and a large leaf spans many tasks. A line's most
@@ -24,6 +26,10 @@ WILDCARD = "<*>"
 
 _TEXT_KEY = ("text_digest", "text_bytes")
 
+# A short ASCII token with a digit, such as a date or an id, or else just the digits. A token of a
+# script without spaces is a whole sentence.
+_FIGURE = "(?<![^ ])(?=[!-/:-~]*+[0-9])[!-~]{1,40}+(?![^ ])|[0-9]++"
+
 
 @dataclass(frozen=True)
 class TemplateRules:
@@ -87,12 +93,7 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     It tells the text's smallest ``doc_id``, the line's ``number`` from 0 and its ``line_bytes``,
     the template's ``n_documents``, and whether the text ``is_first`` among them.
     """
-    lines = _parsed_lines(docs, rules.depth)
-    leaves = lines.groupBy("leaf").agg(F.count_distinct("text_digest").alias("n"))
-    in_busy_leaves = possibly_among(lines, leaves.where(leaves.n >= rules.min_documents), "leaf")
-    distinct = in_busy_leaves.groupBy(*_TEXT_KEY, "number", "leaf", "line")
-    candidates = store(distinct.agg(F.min("doc_id").alias("doc_id")))
-
+    candidates = _lines_in_busy_leaves(docs, rules)
     clusters = _clusters(candidates, rules)
     by_variant = Lookup.measure(clusters.select("variant", "cluster"), "variant")
     measures = {"variant": F.xxhash64("line"), "line_bytes": F.octet_length("line")}
@@ -119,22 +120,46 @@ def _text_key() -> list[Column]:
     return [F.xxhash64("text").alias("text_digest"), n_bytes.alias("text_bytes")]
 
 
+def _lines_in_busy_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Store the lines that reach a ``leaf`` with enough texts, if need be by the wildcard."""
+    lines = _parsed_lines(docs, rules.depth)
+    sizes = lines.groupBy("leaf").agg(F.count_distinct("text_digest").alias("n"))
+    busy = stored_lookup(sizes.where(sizes.n >= rules.min_documents).select("leaf"), "leaf")
+    hopeful = store(possibly_among(lines, busy.table, "leaf"))
+    placed = attach(hopeful, busy, how="semi").groupBy(*_TEXT_KEY, "number", "line")
+    leaf = F.min_by("leaf", "branch").alias("leaf")
+    placed = store(placed.agg(F.min("doc_id").alias("doc_id"), leaf))
+    release(busy.table, hopeful)
+    return placed
+
+
 def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Each line with a word: its masked tokens, joined by single spaces, and their ``leaf``."""
+    """Each line with a word, masked and singly spaced, with its ``leaf`` on either ``branch``."""
     keyed = docs.select("doc_id", "text", *_text_key())
     numbered = F.posexplode(F.split("text", "\n")).alias("number", "raw")
     lines = keyed.select("doc_id", *_TEXT_KEY, numbered).where(F.col("raw").rlike(WORD))
 
     spaced = F.trim(F.regexp_replace("raw", r"\s+", " "))
-    masked = F.regexp_replace(spaced, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", WILDCARD)
+    masked = F.regexp_replace(spaced, _FIGURE, WILDCARD)
     # A row of bare figures has no wording to recognize it by, so it matches only its own copies.
-    has_wording = lines.raw.rlike(r"(?<!\S)[^\s0-9]++(?!\S)")
+    has_wording = _has_letter(masked)
     is_plain = ~lines.raw.rlike(r"[0-9\x09-\x0D]") & ~lines.raw.contains("  ")
     line = F.when(is_plain, F.trim("raw")).when(has_wording, masked).otherwise(spaced)
 
     lines = lines.withColumn("line", line).drop("raw")
     n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
-    return lines.withColumn("leaf", F.xxhash64(n_spaces, F.substring_index("line", " ", depth)))
+    lines = lines.withColumn("n_spaces", n_spaces)
+    following = F.split(F.substring_index("line", " ", 2 * depth + 1), " ", depth + 1)
+    leaves = F.array(
+        F.xxhash64("n_spaces", F.substring_index("line", " ", depth)),
+        F.when(lines.n_spaces > depth, F.xxhash64(-lines.n_spaces, following[depth])),
+    )
+    branches = lines.select("*", F.posexplode(leaves).alias("branch", "leaf"))
+    return branches.dropna(subset="leaf").drop("n_spaces")
+
+
+def _has_letter(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
 
 
 def _clusters(lines: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -165,19 +190,24 @@ def _skeletons(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     support = fields.groupBy("field").agg(F.sum("n").alias("support"), F.max("label").alias("vote"))
     common = stored_lookup(support.where(support.support >= rules.min_documents), "field")
 
-    entry = F.struct((-F.col("support")).alias("rarity"), "position", "field", "vote")
-    voted = attach(fields.select("variant", "position", "field"), common, how="inner")
+    entry = F.struct((-F.col("support")).alias("rarity"), "position", "field", "vote", "is_word")
+    is_word = _has_letter(fields.token).alias("is_word")
+    voted = attach(fields.select("variant", "position", "field", is_word), common, how="inner")
     entries = voted.groupBy("variant").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     parsed = variants.join(entries, "variant").withColumn("tokens", F.split("line", " "))
 
     required = F.ceil(F.round(F.size("tokens") * rules.similarity, 9)).cast("int")
+    is_worded = F.array_contains(F.slice(parsed.entries.is_word, 1, required), True)
+    shared = dict(
+        model=(_majority(parsed.entries.vote, required), "label"),
+        skeleton=(F.xxhash64(F.slice(parsed.entries.field, 1, required)), "variant"),
+        template=(_template(parsed.tokens, parsed.entries, required), "line"),
+    )
     parsed = parsed.where(F.size("entries") >= required).select(
         "variant",
         "leaf",
         "label",
-        F.coalesce(_majority(parsed.entries.vote, required), "label").alias("model"),
-        F.xxhash64(F.slice(parsed.entries.field, 1, required)).alias("skeleton"),
-        _template(parsed.tokens, parsed.entries, required).alias("template"),
+        *[F.coalesce(F.when(is_worded, v), own).alias(name) for name, (v, own) in shared.items()],
     )
     parsed = store(parsed)
     release(variants, common.table)

@@ -1,8 +1,12 @@
 """The names in these tests are made up."""
 
-from collections import defaultdict
+import math
+import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from halfstar.llm.jobs import deduplicated_lines
 from halfstar.llm.line_templates import TemplateRules, drop_recurring_lines, recurring_lines
@@ -14,6 +18,96 @@ NAMES = "ada ben cleo dev eli fay".split()
 TOWNS = "oslo lima rome kyiv doha bern".split()
 
 
+def masked(line):
+    def mask(token):
+        is_short = re.fullmatch("[!-~]{1,40}", token) and re.search("[0-9]", token)
+        return "<*>" if is_short else re.sub("[0-9]+", "<*>", token)
+
+    tokens = tuple(map(mask, line.split()))
+    return tokens if has_letter(tokens) else tuple(line.split())
+
+
+def has_letter(tokens):
+    return any(map(str.isalpha, "".join(tokens)))
+
+
+def parse_leaf(counts):
+    """The cluster and the own template of each line, given in how many texts each stands."""
+
+    def label(line):
+        return int(math.log2(counts[line]) * 16), xxhash.xxh64_intdigest(" ".join(line), 42)
+
+    support, votes, skeletons, parsed = Counter(), {}, {}, {}
+    for line in sorted(counts, key=label):
+        support.update(dict.fromkeys(enumerate(line), counts[line]))
+        votes |= dict.fromkeys(enumerate(line), line)
+    for line in counts:
+        common = sorted((f for f in enumerate(line) if support[f] >= 5), key=lambda f: -support[f])
+        if len(common) < (required := math.ceil(round(0.7 * len(line), 9))):
+            continue
+        skeletons[line], parsed[line] = line, (line, line)
+        if has_letter(token for _, token in common[:required]):
+            ((model, n_votes),) = Counter(map(votes.get, common)).most_common(1)
+            constant = {f for f in common if 2 * support[f] > support[common[required - 1]]}
+            template = tuple(f[1] if f in constant else "<*>" for f in enumerate(line))
+            skeletons[line] = tuple(common[:required])
+            parsed[line] = model if n_votes >= required else line, template
+    return {line: (skeletons.get(model), template) for line, (model, template) in parsed.items()}
+
+
+def plain_templates(texts):
+    """``(doc_id, number, template, n_documents)`` of each recurring line, with default rules."""
+    places, visitors, leaves = defaultdict(set), defaultdict(set), defaultdict(dict)
+    for doc_id, text in enumerate(texts):
+        for number, line in enumerate(text.split("\n")):
+            places[masked(line)].add((doc_id, number))
+    paths = {t: [(len(t), t[:2]), (-len(t), t[2:5])][: 1 + (len(t) > 3)] for t in places}
+    for line, own in places.items():
+        for leaf in paths[line]:
+            visitors[leaf] |= {doc_id for doc_id, _ in own}
+    for line, own in places.items():
+        for leaf in [leaf for leaf in paths[line] if len(visitors[leaf]) >= 5][:1]:
+            leaves[leaf][line] = len({doc_id for doc_id, _ in own})
+
+    for parsed in map(parse_leaf, leaves.values()):
+        for cluster in {cluster for cluster, _ in parsed.values()} - {None}:
+            members = {line: template for line, (own, template) in parsed.items() if own == cluster}
+            _, template = max((own.count("<*>"), " ".join(own)) for own in members.values())
+            found = set().union(*map(places.get, members))
+            if (n_documents := len({doc_id for doc_id, _ in found})) >= 5:
+                yield from [(*place, template, n_documents) for place in found]
+
+
+def test_templates_equal_a_plain_version_of_the_tree(spark):
+    def line():
+        words = draw.choice(stems).split()
+        for _ in range(draw.choice([0, 1, 1, 2, 4])):
+            words[draw.randrange(len(words))] = draw.choice(fillers)
+        return " ".join(words)
+
+    draw, stems = random.Random(5), [prose(n, 3 + n % 9) for n in range(40)] + ["- - - - 1"]
+    fillers = [*NAMES, *prose(0, 60).split(), "7", "v2.1", "第3章", "*"]
+    texts = [f"{line()}\n{line()}\n{prose(100 + n, 12)}" for n in range(300)]
+    found = recurring_lines(numbered(spark, texts))
+    expected = list(plain_templates(texts))
+    assert_rows(found.select("doc_id", "number", "template", "n_documents"), expected)
+    assert 100 < len(expected) < 500
+
+
+def test_unique_lines_with_bullets_and_figures_stay(spark):
+    bullets = [f"• {words}{n}个人" for n, words in enumerate("今天 公园 学校 医院 车站 商店".split())]
+    prices = [f"- {n} {n + 1} {n + 2} {town}" for n, town in enumerate(TOWNS)]
+    texts = [f"{bullet}\n{price}" for bullet, price in zip(bullets, prices, strict=True)]
+    cleaned = drop_recurring_lines(numbered(spark, [f"{text}\n* * *" for text in texts]))
+    assert by_id(cleaned, "text") == texts
+
+
+def test_a_variable_first_token_takes_the_wildcard_branch(spark):
+    rest = "liked this post and shared it with friends"
+    lines = recurring_lines(numbered(spark, [f"{name} {rest}" for name in NAMES]))
+    assert_rows(lines.select("template"), [(f"<*> {rest}",)] * len(NAMES))
+
+
 def test_the_sample_loses_the_lines_that_five_different_texts_share(spark, corpus_dir):
     rows = [(row[0], row[1]) for row in read_rows(corpus_dir)]
     holders = defaultdict(set)
@@ -21,9 +115,14 @@ def test_the_sample_loses_the_lines_that_five_different_texts_share(spark, corpu
         for line in filter(str.strip, (text or "").split("\n")):
             holders[line].add(text)
 
+    first_ids = {text: i for i, text in sorted((r for r in rows if None not in r), reverse=True)}
+    owners = {line: min(own, key=first_ids.get) for line, own in holders.items() if len(own) >= 5}
+
     def cleaned(text):
         lines = [] if text is None else text.split("\n")
-        kept = [line for line in lines if len(holders[line]) < 5]
+        own_bytes = sum(len(line.encode()) for line in lines if owners.get(line) == text)
+        spared = text if 2 * own_bytes > len((text or "").encode()) else None
+        kept = [line for line in lines if owners.get(line) in (None, spared)]
         return None if text is None else "\n".join(kept), len(lines), len(lines) - len(kept)
 
     expected = [(doc_id, *cleaned(text)) for doc_id, text in rows]
