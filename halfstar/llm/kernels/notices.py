@@ -13,11 +13,15 @@ _FOLD = bytes(b if b > 127 or bytes([b]).isalnum() else 32 for b in range(256)).
 
 @dataclass(frozen=True)
 class Notice:
-    """A wording that indicates a license, and the number of character edits that it may have."""
+    """A wording that indicates a license, and the number of character edits that it may have.
+
+    One edit can turn a short name into another license's, so the words of ``name`` must have none.
+    """
 
     label: str
     wording: str
     max_edits: int = 0
+    name: str = ""
 
 
 def normalize(text: str) -> str:
@@ -71,7 +75,7 @@ class NoticeScanner:
         notice, length = self._notices[number], len(self._wordings[number])
         low, high = max(start - notice.max_edits, 0), start + length + notice.max_edits
         match = self._verifiers[number].search(words[low:high])
-        if match is None:
+        if match is None or normalize(notice.name) not in words[low:high]:
             return None
         found = match.group()
         first = low + match.end() - len(found.lstrip(" "))

@@ -18,9 +18,42 @@ from halfstar.llm.rows import with_fields
 # Names that count wherever their words stand in a row, with the label of their license family.
 LICENSE_NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# The customary wordings of common licenses' notices. Short ones must match exactly.
+# The abbreviations by which licenses are cited, and with which their SPDX identifiers begin.
+SHORT_NAMES = "MIT Apache GPL LGPL AGPL GFDL MPL EPL BSD ISC BSL BUSL SSPL Unlicense CC0".split()
+
+# The Creative Commons licenses, each with its full names.
+CREATIVE_COMMONS = {
+    "CC BY": ["Attribution"],
+    "CC BY-SA": ["Attribution-ShareAlike"],
+    "CC BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs"],
+    "CC BY-NC": ["Attribution-NonCommercial"],
+    "CC BY-NC-SA": ["Attribution-NonCommercial-ShareAlike"],
+    "CC BY-NC-ND": [
+        "Attribution-NonCommercial-NoDerivatives",
+        "Attribution-NonCommercial-NoDerivs",
+    ],
+}
+
+
+def _notices_by_name() -> Iterator[Notice]:
+    for name in (*SHORT_NAMES, *CREATIVE_COMMONS):
+        label = name.lower().replace(" ", "-")
+        yield Notice(label, f"SPDX-License-Identifier: {name}")
+        if name in SHORT_NAMES:
+            yield Notice(label, f"under the {name} License", 1, name)
+        else:
+            yield Notice(label, f"licensed under {name}", 1, name)
+            yield Notice(label, "CC BY 4.0" if name == "CC BY" else name)
+        for full_name in CREATIVE_COMMONS.get(name, ()):
+            yield Notice(label, f"Creative Commons {full_name}", 2 + ("-" in full_name))
+            if "-" in full_name:
+                yield Notice(label, full_name, 1)
+
+
+# The customary wordings of common licenses' notices.
 NOTICES = (
-    Notice("mit", "under the MIT License", 2),
+    *_notices_by_name(),
+    Notice("mit", "under the MIT License", 2, "MIT"),
     Notice("mit", "Permission is hereby granted, free of charge, to any person", 4),
     Notice("apache", "under the Apache License", 2),
     Notice("apache", "Apache License, Version 2.0", 2),
@@ -30,23 +63,13 @@ NOTICES = (
     Notice("gfdl", "GNU Free Documentation License", 3),
     Notice("mpl", "Mozilla Public License", 2),
     Notice("epl", "Eclipse Public License", 2),
-    Notice("bsd", "under the BSD License", 1),
+    Notice("bsl", "Boost Software License", 2, "Boost"),
+    Notice("busl", "Business Source License", 2),
+    Notice("sspl", "Server Side Public License", 2),
     Notice("bsd", "Redistribution and use in source and binary forms", 4),
     Notice("isc", "Permission to use, copy, modify, and/or distribute this software", 4),
     Notice("unlicense", "free and unencumbered software released into the public domain", 4),
-    Notice("cc0", "CC0 1.0 Universal", 1),
-    Notice("cc-by", "Creative Commons Attribution", 2),
-    Notice("cc-by", "licensed under CC BY", 1),
-    Notice("cc-by", "CC BY 4.0"),
-    Notice("cc-by-sa", "Creative Commons Attribution-ShareAlike", 3),
-    Notice("cc-by-sa", "licensed under CC BY-SA", 1),
-    Notice("cc-by-sa", "CC BY-SA"),
-    Notice("cc-by-nc", "Creative Commons Attribution-NonCommercial", 3),
-    Notice("cc-by-nc", "licensed under CC BY-NC", 1),
-    Notice("cc-by-nc", "CC BY-NC"),
-    Notice("cc-by-nd", "Creative Commons Attribution-NoDerivatives", 3),
-    Notice("cc-by-nd", "licensed under CC BY-ND", 1),
-    Notice("cc-by-nd", "CC BY-ND"),
+    Notice("cc0", "CC0 1.0 Universal", 1, "CC0"),
     Notice("proprietary", "All rights reserved", 1),
 )
 
