@@ -72,14 +72,18 @@ class Bootstrap:
     Seeds have the confidence 1. A pattern's support is the summed confidence of its distinct
     values, and its confidence is their mean. It is trusted from ``min_support`` and
     ``min_confidence`` on. A value gets ``decay`` times the confidence of its best trusted pattern,
-    so trust fades with the distance from the seeds. Scoring ends when nothing new is discovered,
-    or after ``iterations``.
+    so trust fades with the distance from the seeds. Scoring goes on until no value is discovered
+    and no confidence rises by more than ``tolerance``. As confidences never fall, it always ends.
     """
 
     min_support: float = 3
     min_confidence: float = 0.7
     decay: float = 0.95
-    iterations: int = 3
+    tolerance: float = 1e-3
+
+    def __post_init__(self):
+        if not 0 < self.decay < 1 or self.tolerance <= 0:
+            raise ValueError(f"need 0 < decay < 1 and a positive tolerance: {self}")
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -171,7 +175,7 @@ def _known_values(mentions: DataFrame, bootstrap: Bootstrap) -> Lookup:
     seeds = mentions.where(mentions.span.kind != DISCOVERED)
     seeds = seeds.select("value", F.lit(1.0).alias("confidence"))
     known = stored_lookup(seeds.distinct(), "value")
-    for _ in range(bootstrap.iterations):
+    while True:
         scored = attach(edges, known, hot_keys=hot_keys).groupBy("pattern")
         scored = scored.agg(
             F.sum("confidence").alias("support"),
@@ -182,11 +186,12 @@ def _known_values(mentions: DataFrame, bootstrap: Bootstrap) -> Lookup:
         )
         trusted = stored_lookup(scored.where(is_trusted).drop("support"), "pattern")
         vouched = attach(edges, trusted, how="inner", hot_keys=hot_keys)
-        votes = known.table.union(vouched.select("value", vouched.confidence * bootstrap.decay))
-        best = votes.groupBy("value").agg(F.max("confidence").alias("confidence"))
+        votes = known.table.select("value", "confidence", F.col("confidence").alias("before"))
+        faded = vouched.confidence * bootstrap.decay
+        votes = votes.union(vouched.select("value", faded, F.lit(-1)))
+        best = votes.groupBy("value").agg(*[F.max(name).alias(name) for name in votes.columns[1:]])
         earlier, known = known, stored_lookup(best, "value")
         release(earlier.table, trusted.table)
-        if known.n_rows == earlier.n_rows:
-            break
-    release(edges)
-    return known
+        if known.table.where(F.col("confidence") - F.col("before") > bootstrap.tolerance).isEmpty():
+            release(edges)
+            return known

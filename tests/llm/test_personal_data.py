@@ -2,10 +2,12 @@
 
 import random
 import re
+from collections import defaultdict
 
+from halfstar.llm import personal_data
 from halfstar.llm.jobs import personal_data_report
 from halfstar.llm.personal_data import Bootstrap, find_personal_data
-from tests.llm.corpus import by_id, numbered, read_rows, span_digest, write_corpus
+from tests.llm.corpus import by_id, numbered, prose, read_rows, span_digest, write_corpus
 from tests.support import assert_rows
 
 
@@ -61,10 +63,10 @@ def test_patterns_discover_new_formats_which_vouch_for_new_patterns(spark, no_br
     texts += ["ping AB-12345-Z", "order 99887766", "order 11223344", "order 10.0.0.1", "no digits"]
     docs = numbered(spark, texts)
 
-    once = discovered(find_personal_data(docs, Bootstrap(iterations=1)))
+    once = discovered(find_personal_data(docs, Bootstrap(min_confidence=0.8, decay=0.9)))
     assert once == [[]] * 20 + [[handle] for handle in handles] * 2 + [[]] * 5
 
-    twice = find_personal_data(docs, Bootstrap(min_confidence=0.6, iterations=2))
+    twice = find_personal_data(docs, Bootstrap(min_confidence=0.6))
     assert discovered(twice) == once[:-5] + [["AB-12345-Z"]] + [[]] * 4
     assert by_id(twice, "redacted")[-5:-1] == ["ping [identifier]", *texts[-4:-2], "order [ip]"]
 
@@ -72,3 +74,58 @@ def test_patterns_discover_new_formats_which_vouch_for_new_patterns(spark, no_br
 def test_copies_of_one_seed_do_not_make_a_pattern(spark):
     docs = numbered(spark, ["write to one@example.org"] * 30 + ["write to box_12345"])
     assert not any(discovered(find_personal_data(docs)))
+
+
+def test_a_chain_of_five_discoveries_is_followed_to_its_end(spark):
+    links = [[f"p{n}@example.org" for n in range(1200)]]
+    links += [[f"code{size}_{n}" for n in range(size)] for size in (256, 64, 16, 4, 1)]
+    cues = zip("mail ping call page tell".split(), links, links[1:], strict=False)
+    texts = [f"{cue} {value}" for cue, known, new in cues for value in known + new]
+    found = find_personal_data(numbered(spark, texts), Bootstrap(2, 0.5, 0.99, tolerance=0.05))
+    assert {v for values in discovered(found) for v in values} == set().union(*links[1:])
+
+
+def test_graph_scores_equal_a_plain_iteration(spark):
+    draw, rules = random.Random(2), Bootstrap(2, 0.5, 0.9, tolerance=0.01)
+    values = [f"p{n}@example.org" for n in range(40)] + [f"code_{n}" for n in range(100, 160)]
+    texts = [f"{prose(draw.randrange(70), 1)} {draw.choice(values)}" for _ in range(300)]
+    mentions = personal_data._mentions(numbered(spark, texts))
+    members, scores = defaultdict(set), {}
+    for row in mentions.collect():
+        scores |= {row.value: 1.0} if row.span.kind == "email" else {}
+        for pattern in row.patterns:
+            members[pattern].add(row.value)
+
+    n_seeds, earlier = len(scores), {}
+    while any(score - earlier.get(value, -1) > rules.tolerance for value, score in scores.items()):
+        earlier = dict(scores)
+        for own in members.values():
+            support = sum(earlier.get(value, 0) for value in own)
+            if support >= max(rules.min_support, rules.min_confidence * len(own)):
+                scores |= {v: max(scores.get(v, 0), rules.decay * support / len(own)) for v in own}
+    known = personal_data._known_values(mentions, rules).table
+    assert_rows(known.select("value", "confidence"), scores.items())
+    assert n_seeds + 10 < len(scores) < len(values)
+
+
+def test_planted_identifiers_are_told_from_dates_and_order_numbers(spark):
+    def value(form):
+        return form.format(*[draw.randrange(10 ** (k - 1), 10**k) for k in (2, 3, 4, 7)])
+
+    draw, planted, texts = random.Random(3), set(), []
+    seeds, unknown = ["p{2}@example.org", "+49 {0} {3}"], ["@fan_{2}", "({1}) {1}-{2}", "ID{3}X"]
+    decoys = ["20{0}-03-14", "ORD-{3}", "v{0}.{1}.{0}", "{3}"]
+    personal = ["reach me at", "my contact is", "please message", "you can call"]
+    others = ["the order number is", "it shipped on", "we upgraded to", "the total came to"]
+    for n in range(2000):
+        is_unknown = draw.random() < 0.2
+        own = value(draw.choice(unknown if is_unknown else seeds))
+        cue = draw.choice(personal) if draw.random() < 0.95 else prose(-n, 3)
+        lead, decoy = draw.choice(others if n % 200 else personal), value(draw.choice(decoys))
+        texts.append(f"{prose(n, 9)} {cue} {own} {prose(n + 1, 9)} {lead} {decoy}")
+        planted |= {(n, own)} if is_unknown else set()
+
+    spans = discovered(find_personal_data(numbered(spark, texts)))
+    found = {(n, own) for n, values in enumerate(spans) for own in values}
+    precision, recall = (len(found & planted) / len(whole) for whole in (found, planted))
+    assert precision > 0.95 and recall > 0.9
