@@ -5,6 +5,7 @@ scored by the mean log frequency of its longest known character n-grams. The met
 Jauhiainen, Lindén and Jauhiainen (2016), "HeLI, a Word-Based Backoff Method".
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -55,7 +56,7 @@ class LanguageModel:
         return with_fields(docs, self._prediction())
 
     def keep_identified(
-        self, docs: DataFrame, min_score: float = 0.65, languages: list[str] | None = None
+        self, docs: DataFrame, min_score: float = 0.65, languages: Sequence[str] | None = None
     ) -> DataFrame:
         """The rows, unchanged, that are in one of the languages with at least the given score.
 
@@ -64,7 +65,7 @@ class LanguageModel:
         table = boxed(docs, self._prediction().alias("found"))
         accepted = (table.found.lang_pred != UNDETERMINED) & (table.found.lang_score >= min_score)
         if languages is not None:
-            accepted &= table.found.lang_pred.isin(languages)
+            accepted &= table.found.lang_pred.isin(list(languages))
         return unboxed(table.where(accepted), docs)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -77,7 +78,7 @@ class LanguageModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
-        """Read the model that was last saved at a path; it has at most ``max_features`` entries."""
+        """Read the model that was last saved at a path, whose size was checked in training."""
         version = current_version(spark, path)
         entries = spark.read.parquet(version.folder).toArrow()
         entries = entries.sort_by([(name, "ascending") for name in _ENTRY_COLUMNS])
@@ -99,14 +100,15 @@ def fit_language_model(
     labelled: DataFrame,
     texts_per_language: int = 1000,
     max_texts: int = 200_000,
-    max_features: int = 1_000_000,
+    max_entries: int = 8_000_000,
     longest_gram: int = 5,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows with a null in either are ignored.
 
     The sample holds the ``texts_per_language`` distinct texts of each language with the smallest
-    hashes, and at most ``max_texts`` in all. The model keeps the ``max_features`` entries with
-    the highest relative frequency, at 16 bytes each, which bounds what is sent to the executors.
+    hashes, and at most ``max_texts`` in all. The model keeps every feature of the sample, at 16
+    bytes for each language that has it, and is sent to the executors. One of more than
+    ``max_entries``, which is about a hundred languages, is refused before it is collected.
     """
     texts = labelled.select("lang", "text", F.xxhash64("text").alias("ticket")).dropna()
     tickets = store(texts.select("lang", "ticket").distinct())
@@ -121,10 +123,11 @@ def fit_language_model(
     count = partial(count_features, longest_gram=longest_gram)
     partial_counts = sample.distinct().mapInArrow(count, FEATURE_COUNTS)
     counts = store(partial_counts.groupBy("lang", "level", "key").agg(F.sum("count").alias("n")))
+    if (n_entries := counts.count()) > max_entries:
+        raise ValueError(f"{n_entries} entries: lower texts_per_language, or raise max_entries")
     totals = counts.groupBy("lang", "level").agg(F.sum("n").alias("total"))
     totals = stored_lookup(totals, "lang", "level")
     entries = attach(counts, totals).withColumn("frequency", F.col("n") / F.col("total"))
-    entries = entries.orderBy(F.desc("frequency"), "key", "lang").limit(max_features)
     largest = dict(totals.table.groupBy("level").max("total").collect())
     profiles = _profiles(entries.drop("n", "total").toArrow(), largest, longest_gram)
     release(tickets, sizes.table, counts, totals.table)

@@ -90,5 +90,8 @@ def test_ties_go_to_the_first_language(spark):
 
 
 def test_the_sample_and_the_model_are_bounded(spark, model):
-    assert len(fitted(spark, max_features=100).profiles.keys) == 100
+    n_entries = len(model.profiles.keys)
+    assert len(fitted(spark, max_entries=n_entries).profiles.keys) == n_entries
+    with pytest.raises(ValueError, match="lower texts_per_language"):
+        fitted(spark, max_entries=n_entries - 1)
     assert len(fitted(spark, texts_per_language=1).profiles.keys) < len(model.profiles.keys) / 2
