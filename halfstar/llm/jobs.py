@@ -4,9 +4,12 @@ The folder holds ``documents.parquet`` with ``doc_id``, ``text``, ``lang`` and `
 decontamination ``benchmark.parquet`` with ``item_id`` and ``text``, and for the jobs on vectors
 ``embeddings.parquet`` with ``vec_id``, ``embedding`` and ``label``. Jobs that use a model load it
 from ``model_dir``, where :func:`train_models` has put it, and train one only if that is not given.
+Options that are lists or mappings may also be given as JSON, as they are on the command line.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ from halfstar.llm.line_templates import TemplateRules, drop_recurring_lines
 from halfstar.llm.manifest import Manifest, build_manifest
 from halfstar.llm.mixing import mix_sources
 from halfstar.llm.projection_forest import Forest
-from halfstar.llm.quality import assess_quality
+from halfstar.llm.quality import DEFAULT_RULES, STOP_WORDS, Rule, assess_quality
 from halfstar.llm.secret_scan import SecretModel, fit_secret_model, labelled_samples, scan_secrets
 from halfstar.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, group_near_duplicates
 from halfstar.llm.spans import Detector, listing, of_kinds
@@ -35,7 +38,7 @@ KATZ_MODEL, LANGUAGE_MODEL, SECRET_MODEL = "katz_model", "language_model", "secr
 
 def train_models(spark: SparkSession, data_dir: str, model_dir: str, order: int = 2) -> DataFrame:
     """Learn the likelihood, language and secret models from a corpus, and save them for others."""
-    docs = read_documents(spark, data_dir)
+    docs = read_documents(spark, data_dir, "lang")
     paths = {name: f"{model_dir}/{name}" for name in (KATZ_MODEL, LANGUAGE_MODEL, SECRET_MODEL)}
     fit_language_model(docs).save(spark, paths[LANGUAGE_MODEL])
     fit_secret_model(labelled_samples(docs)).save(spark, paths[SECRET_MODEL])
@@ -58,7 +61,7 @@ def near_duplicate_groups(
 
 
 def likelihood_scores(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, order: int = 2
 ) -> DataFrame:
     """Score each document with a backoff model that is learned from nine tenths of the corpus.
 
@@ -69,7 +72,7 @@ def likelihood_scores(
         model, held_out = KatzModel.load(spark, f"{model_dir}/{KATZ_MODEL}"), _unknown()
     else:
         held_out = _held_out(one_in=10)
-        model = fit_katz_model(docs.where(~held_out))
+        model = fit_katz_model(docs.where(~held_out), order)
     return model.score(docs).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -102,15 +105,27 @@ def language_report(spark: SparkSession, data_dir: str, model_dir: str | None =
         model, held_out = LanguageModel.load(spark, f"{model_dir}/{LANGUAGE_MODEL}"), _unknown()
     else:
         held_out = _held_out(one_in=5)
-        model = fit_language_model(docs.where(~held_out))
+        model = fit_language_model(read_documents(spark, data_dir, "lang").where(~held_out))
     return model.identify(docs).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
     )
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each document by the quality rules; ``base_failed`` marks short or repetitive ones."""
-    return assess_quality(read_documents(spark, data_dir)).select(
+def quality_report(
+    spark: SparkSession,
+    data_dir: str,
+    limits: Mapping[str, Sequence[float | None]] | str | None = None,
+    stop_words: Collection[str] | str | None = None,
+) -> DataFrame:
+    """Judge each document by the quality rules; ``base_failed`` marks short or repetitive ones.
+
+    ``limits`` replaces the lowest and highest value of some measures, as in
+    ``{"n_words": [50, null]}``. The default stop words are English, French, German and Spanish.
+    """
+    rules = {rule.measure: rule for rule in DEFAULT_RULES}
+    rules |= {name: Rule(name, *bounds) for name, bounds in (_parsed(limits) or {}).items()}
+    docs, stop_words = read_documents(spark, data_dir), _parsed(stop_words) or STOP_WORDS
+    return assess_quality(docs, list(rules.values()), stop_words).select(
         "doc_id",
         *["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words").alias("base_failed"),
@@ -125,7 +140,10 @@ def contamination_report(
     min_coverage: float = LeakRules.min_coverage,
     min_tokens: int = LeakRules.min_tokens,
 ) -> DataFrame:
-    """Tell which benchmark items each document holds, verbatim or with other numbers and names."""
+    """Tell which benchmark items each document holds, verbatim or with other numbers and names.
+
+    Items that share their whole template are listed by the smallest id among them.
+    """
     docs, benchmark = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
     rules = LeakRules(min_coverage=min_coverage, min_tokens=min_tokens)
     flagged = flag_contamination(docs, benchmark, rules)
@@ -133,7 +151,7 @@ def contamination_report(
     return flagged.select(
         "doc_id",
         "contaminated",
-        F.array_join(leaks.item_id.cast("array<string>"), ",").alias("item_ids"),
+        F.array_join(F.array_distinct(leaks.item_id.cast("array<string>")), ",").alias("item_ids"),
         F.zeroifnull(F.array_max(leaks.coverage)).alias("coverage"),
     )
 
@@ -144,17 +162,22 @@ def source_mixture(
     exponent: float = 0.5,
     epochs: float = 1.0,
     seed: int = DEFAULT_SEED,
+    weights: Mapping[str | None, float] | str | None = None,
 ) -> DataFrame:
-    """Resample the corpus so that sources weigh by a power of their size, and shuffle."""
-    return mix_sources(read_documents(spark, data_dir), exponent=exponent, epochs=epochs, seed=seed)
+    """Resample the sources to relative ``weights``, or to a power of their size, and shuffle."""
+    docs = read_documents(spark, data_dir, "source")
+    return mix_sources(docs, _parsed(weights), exponent, epochs, seed=seed)
 
 
 def deduplicated_lines(
     spark: SparkSession, data_dir: str, min_documents: int = TemplateRules.min_documents
 ) -> DataFrame:
-    """Remove from each document the lines whose template recurs across the corpus."""
+    """Remove from each document the lines whose template recurs across the corpus.
+
+    The first of a group of near copies keeps its lines, so no text vanishes altogether.
+    """
     rules = TemplateRules(min_documents=min_documents)
-    cleaned = drop_recurring_lines(read_documents(spark, data_dir), rules)
+    cleaned = drop_recurring_lines(read_documents(spark, data_dir), rules, spare_originals=True)
     return cleaned.select("doc_id", "text", "n_lines", "n_dropped")
 
 
@@ -224,6 +247,10 @@ def verify_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> D
     return Manifest.load(spark, manifest_dir).verify(read_documents(spark, data_dir))
 
 
+def _parsed(option: Any) -> Any:
+    return json.loads(option) if isinstance(option, str) else option
+
+
 def _held_out(one_in: int) -> Column:
     """Whether a document is kept from training. One without an id never is."""
     return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(0)

@@ -16,16 +16,17 @@ Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def publish_stages(
-    spark: SparkSession, stages: Sequence[Stage], data_dir: str, output_dir: str
+    spark: SparkSession, stages: Sequence[Stage], data_dir: str, output_dir: str, options: str = ""
 ) -> DataFrame:
     """Apply the stages to a folder's documents, and publish each result under the stage's name.
 
     A second call with the same ``output_dir`` runs only the stages that did not finish. It is
-    refused if the documents, the benchmark or the names of the stages have changed since.
+    refused if the documents, the benchmark, the stages' names or their ``options`` have changed.
     """
     docs = read_documents(spark, data_dir)
     settings = {
         "stages": [name for name, _ in stages],
+        "options": options,
         "documents": content_digest(docs),
         "benchmark": content_digest(read_benchmark(spark, data_dir)),
     }

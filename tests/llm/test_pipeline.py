@@ -1,8 +1,11 @@
+from collections import Counter
 from itertools import pairwise
 
 import pytest
 
 import corpus_pipeline
+from corpus_pipeline import Options
+from halfstar.llm.language import fit_language_model
 from halfstar.llm.rows import store
 from halfstar.session import small_table
 from tests.llm.corpus import DOCUMENTS, odd_rows, prose, with_clashing_columns, write_corpus
@@ -42,3 +45,36 @@ def test_stages_keep_the_columns_of_odd_and_empty_input(spark, corpus_dir, rows)
     assert all(table.dtypes == docs.dtypes for table in filtered)
     assert mixed.isEmpty() == (not rows)
     assert all(set(row[5:]) == {"own"} for row in filtered[-1].collect())
+
+    ids = [Counter(row[0] for row in table.collect()) for table in (docs, *filtered)]
+    removed = [before - after for before, after in pairwise(ids)]
+    expected = [[None, -5, 6, 7, 10], [], [1, 2, None], [None]]
+    assert removed == [Counter(own if rows else []) for own in expected]
+
+
+def test_an_unlabelled_corpus_needs_a_saved_model_and_a_run_resumes(spark, tmp_path, monkeypatch):
+    def stopping(*arguments, **options):
+        raise RuntimeError("stopped")
+
+    langs, sources = ["en", "fi"] * 30, ["web", "books", "forum"] * 20
+    labelled = [(n, prose(n, 50, langs[n]), langs[n], sources[n], 0) for n in range(60)]
+    rows = [(n, text, None, source, 0) for n, text, _, source, _ in labelled]
+    data_dir, output_dir = write_corpus(tmp_path, rows), str(tmp_path / "out")
+    with pytest.raises(ValueError, match="model_dir"):
+        corpus_pipeline.run(spark, data_dir)
+    with pytest.warns(UserWarning, match="no language"):
+        docs = small_table(spark, [*rows, (99, "12 34", None, None, 0)], DOCUMENTS)
+        assert corpus_pipeline.identify_languages(spark, docs, data_dir).count() == len(rows)
+
+    model = fit_language_model(small_table(spark, labelled, DOCUMENTS))
+    model.save(spark, f"{tmp_path}/language_model")
+    options = Options(str(tmp_path), ["fi"], {"web": 3, "books": 1}, epochs=40)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(corpus_pipeline, "drop_near_duplicates", stopping)
+        corpus_pipeline.run(spark, data_dir, output_dir, options)
+    monkeypatch.setattr(corpus_pipeline, "drop_recurring_lines", stopping)
+    mixture = corpus_pipeline.run(spark, data_dir, output_dir, options).collect()
+    assert {row.doc_id for row in mixture} == {n for n in range(1, 60, 2) if n % 3 < 2}
+    assert 0.7 < sum(row.source == "web" for row in mixture) / len(mixture) < 0.8
+    with pytest.raises(ValueError, match="other options"):
+        corpus_pipeline.run(spark, data_dir, output_dir, Options(str(tmp_path)))
