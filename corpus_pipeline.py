@@ -5,13 +5,20 @@ but the last return the columns of the documents. Every stage reads texts whole,
 columns through whatever their names, and turns an empty table into an empty one.
 """
 
+import warnings
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.draws import DEFAULT_SEED
 from halfstar.llm.decontamination import drop_contaminated
 from halfstar.llm.expressions import WORD
 from halfstar.llm.inputs import read_benchmark, read_documents
-from halfstar.llm.language import fit_language_model
+from halfstar.llm.jobs import LANGUAGE_MODEL
+from halfstar.llm.language import LanguageModel, fit_language_model
 from halfstar.llm.line_templates import drop_recurring_lines
 from halfstar.llm.mixing import mix_sources
 from halfstar.llm.rows import boxed, store, unboxed
@@ -20,28 +27,61 @@ from halfstar.llm.stages import publish_stages, stage_yields
 from halfstar.session import release
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and reject the documents that are not clearly in one.
+@dataclass(frozen=True)
+class Options:
+    """What a run may choose.
 
-    Null and empty texts, and those without a letter, are rejected. A row with a null label or id
-    is judged by its text like any other, and repeated rows share their verdict.
+    ``model_dir`` holds a saved language model, so that the corpus needs no labels. Only the given
+    ``languages`` are kept, by default all learned ones. Sources are mixed to the relative
+    ``weights``, by default the square roots of their sizes, for so many ``epochs``.
     """
-    return fit_language_model(docs).keep_identified(docs)
 
+    model_dir: str | None = None
+    languages: Sequence[str] | None = None
+    weights: Mapping[str | None, float] | None = None
+    epochs: float = 1.0
+    seed: int = DEFAULT_SEED
+
+
+def identify_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, options: Options = Options()
+) -> DataFrame:
+    """Learn the labelled languages, and reject the documents that are not clearly in one.
 
-def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    Null and empty texts, those without a letter, and those on which languages tie are rejected. A
+    row with a null label or id is judged by its text like any other, and repeated rows share their
+    verdict. If there is no label to learn from, a warning says so and all texts with a letter stay.
+    """
+    if options.model_dir:
+        model = LanguageModel.load(spark, f"{options.model_dir}/{LANGUAGE_MODEL}")
+    else:
+        model = fit_language_model(docs)
+    if model.profiles.languages:
+        return model.keep_identified(docs, languages=options.languages)
+    unjudged = docs.where(F.col("text").rlike(r"\p{L}"))
+    if not unjudged.isEmpty():
+        warnings.warn("no language was learned, so none is rejected", stacklevel=2)
+    return unjudged
+
+
+def deduplicate_lines(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, options: Options = Options()
+) -> DataFrame:
     """Remove recurring lines, and the documents that had no others.
 
     The first of a large group of near copies keeps its lines, as the whole group would otherwise
-    vanish before the next stage could choose from it. Equal texts are treated alike, null and
-    empty ones stay, and ``n_chars`` is brought up to date.
+    vanish before the next stage could choose from it. Null ids come last, and a hash of the text
+    breaks ties. Equal texts are treated alike, null and empty ones stay, and ``n_chars`` is
+    brought up to date.
     """
     cleaned = drop_recurring_lines(boxed(docs, "doc_id", "text"), spare_originals=True)
     cleaned = cleaned.where((cleaned.n_dropped == 0) | cleaned.text.rlike(WORD))
     return unboxed(cleaned, docs, text=cleaned.text, n_chars=F.length(cleaned.text).cast("long"))
 
 
-def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def deduplicate_documents(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, options: Options = Options()
+) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies.
 
     Null ids come last, one of repeated rows stays, and null and empty texts form one group.
@@ -49,18 +89,25 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove every row that holds a benchmark item, whatever its id. Null and empty texts stay."""
+def decontaminate(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, options: Options = Options()
+) -> DataFrame:
+    """Remove every row that holds a benchmark item, whatever its id.
+
+    Repeated rows stay or go together, and null and empty texts stay.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample the sources to weigh by the square root of their size, and shuffle the rows.
+def mix(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, options: Options = Options()
+) -> DataFrame:
+    """Resample the sources to their target weights, and shuffle the rows.
 
     A null source is a source of its own, null and empty texts have no size, and repeated rows draw
     the same count. The added columns replace any of the same name.
     """
-    return mix_sources(docs)
+    return mix_sources(docs, options.weights, epochs=options.epochs, seed=options.seed)
 
 
 STAGES = [
@@ -72,16 +119,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, options: Options = Options()
+) -> DataFrame:
     """Apply the stages to a data folder's documents, writing each result as Parquet.
 
     With an ``output_dir`` all results are kept there, and a stopped run resumes after its last
-    finished stage. Otherwise each is a scratch table that goes once the next one is written.
+    finished stage. Otherwise each is a scratch table that goes once the next one is written. Texts
+    without any language label are refused, unless the options name a saved model.
     """
+    docs = read_documents(spark, sf_dir, "source")
+    if not options.model_dir:
+        texts = read_documents(spark, sf_dir, "lang").dropna(subset="text")
+        if texts.dropna(subset="lang").isEmpty() and not texts.isEmpty():
+            raise ValueError("no text has a language label; name a model_dir from train_models")
+    stages = [(name, partial(stage, options=options)) for name, stage in STAGES]
     if output_dir:
-        return publish_stages(spark, STAGES, sf_dir, output_dir)
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+        return publish_stages(spark, stages, sf_dir, output_dir, repr(options))
+    for _, stage in stages:
         previous, docs = docs, store(stage(spark, docs, sf_dir))
         release(previous)
     return docs
