@@ -38,6 +38,11 @@ _LAYOUT = _struct(
     **dict(row_at="int32", partner_at="int32", held_out_in="int32"),
     **dict(counts="int64", means="float32", spreads="float32"),
 )
+_SOLVED = pa.struct(
+    dict(entity=pa.string(), id=pa.int64(), n=pa.int64(), factors=pa.list_(pa.float32()))
+)
+
+# Messages are few and large. Spark takes quadratic time to hand Python a long run of null lists.
 MESSAGES = pa.schema(
     {
         "block": pa.int32(),
@@ -45,9 +50,7 @@ MESSAGES = pa.schema(
         "vectors": _struct(ids="int64", factors="float32"),
         "moments": _struct(ids="int64", sums="float64"),
         "held_out_moments": _struct(ids="int64", sums="float64"),
-        "solved": pa.struct(
-            dict(entity=pa.string(), id=pa.int64(), n=pa.int64(), factors=pa.list_(pa.float32()))
-        ),
+        "solved": pa.struct({"rows": pa.list_(_SOLVED)}),
         "errors": pa.struct(dict.fromkeys(["iteration", "candidate", *ERROR_SUMS], pa.float64())),
         "gram": _struct(sums="float64"),
     }
@@ -138,8 +141,9 @@ def run_step(batches: Iterator[pa.RecordBatch], step: Step) -> Iterator[pa.Recor
         gram = values.T @ values.astype(float)
         yield _messages([block.number], "gram", as_lists(gram.reshape(1, -1)))
     if step.keeps_vectors:
-        home, entity = np.full(len(ids), block.number), pa.repeat(step.entity, len(ids))
-        yield _messages(home, "solved", entity, ids, n_ratings, as_lists(values))
+        columns = [pa.repeat(step.entity, len(ids)), ids, n_ratings, as_lists(values)]
+        listed = pa.StructArray.from_arrays(columns, _SOLVED.names)
+        yield _messages([block.number], "solved", pa.ListArray.from_arrays([0, len(ids)], listed))
     if not step.is_last:
         yield from block.publish(own)
         for hot_ids, hot_values, _ in solved[1:]:

@@ -209,6 +209,8 @@ class Factorization:
     def _outcome(self, messages: DataFrame) -> Outcome:
         trial = F.floor(F.col("block") / self._blocks_per_trial).cast("int")
         results = [name for name in messages.columns if name in ("solved", "errors")]
+        if "solved" in results:
+            messages = messages.withColumn("solved", F.explode_outer("solved.rows"))
         return Outcome(materialize(messages.select(trial.alias("trial"), *results)))
 
     def _deliver(self, messages: DataFrame, work: Callable, step: Step) -> DataFrame:
@@ -327,17 +329,19 @@ class ImplicitFactorization(Factorization):
         grams = {"item": gram_matrix(start, self._width)}
         messages = self._announce(item_vectors, self._step("item", shared_gram=grams["item"]))
         while True:
+            loss, solved = 0.0, []
             for entity, other in itertools.permutations(_SIDES):
                 step = self._step(entity, 0.0, grams[other], measured=True, keeps_vectors=True)
-                messages = checkpoint(self._deliver(messages, als_blocks.run_step, step))
-                rated_cost, grams[entity] = self._sums(messages)
-                messages = messages.where(F.isnull("gram")).drop("gram")
-            loss = rated_cost + np.vdot(grams["user"], grams["item"])
-            yield float(loss), partial(self._outcome, messages.where(F.isnotnull("solved")))
-            messages = messages.select("block", "vectors", "moments").dropna(thresh=2)
+                sent = checkpoint(self._deliver(messages, als_blocks.run_step, step))
+                cost, grams[entity] = self._sums(sent)
+                loss += cost
+                solved.append(sent.select("block", "solved").dropna())
+                messages = sent.select("block", "vectors", "moments").dropna(thresh=2)
+            loss += np.vdot(grams["user"], grams["item"])
+            yield float(loss), partial(self._outcome, DataFrame.union(*solved))
 
     def _sums(self, messages: DataFrame) -> tuple[float, np.ndarray]:
-        """The rated cells' cost so far, and the Gram matrix of the vectors just solved."""
+        """A step's part in the rated cells' cost, and the Gram matrix of its vectors."""
         cost = F.zeroifnull(F.col("errors.train_squares") + F.col("errors.penalty"))
         parts = F.concat(F.array(cost), F.coalesce("gram.sums", F.array()))
         reports = messages.dropna(how="all", subset=["errors", "gram"])
