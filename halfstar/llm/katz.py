@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.expressions import positions, whole_text
@@ -65,17 +65,18 @@ class KatzModel:
         blocks = store(blocks.withColumn("asker", F.monotonically_increasing_id()))
 
         # A corpus that is larger than the training set asks several copies of each shard.
-        (n_tokens,) = blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()
+        n_blocks, n_tokens = blocks.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
         n_copies = 1 + n_tokens * _BYTES_PER_TOKEN // (block_bytes * n_shards)
         answers = []
         # The largest lookup goes first, while no other answers take up space.
         for order, table in reversed(list(enumerate(self.tables, start=1))):
             ask = partial(ngrams.request_grams, order=order, n_shards=n_shards)
-            found = _look_up(blocks.mapInArrow(ask, shards.REQUESTS), table, n_copies)
+            found = _look_up(blocks.mapInArrow(ask, shards.REQUESTS), table, n_shards, n_copies)
             answers.append(store(found.withColumn("order", F.lit(order))))
 
         all_answers = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
-        answered = blocks.groupBy("asker").cogroup(all_answers.groupBy("asker"))
+        asking, told = (t.repartition(max(n_blocks, 1), "asker") for t in (blocks, all_answers))
+        answered = asking.groupBy("asker").cogroup(told.groupBy("asker"))
         scores = store(
             answered.applyInArrow(lambda row, own: score_block(row, own, smoothing), ngrams.SCORES)
         )
@@ -111,13 +112,12 @@ def fit_katz_model(
         raise ValueError("order and max_discounted must be at least 1")
     texts = docs.select(whole_text().alias("text"))
     (n_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    n_tasks = shuffle_partitions(docs.sparkSession)
-    n_shards = max(math.ceil(n_bytes / block_bytes), n_tasks)
+    n_shards = max(math.ceil(n_bytes / block_bytes), shuffle_partitions(docs.sparkSession))
 
     count = partial(ngrams.count_grams, order=order, n_shards=n_shards, block_bytes=block_bytes)
     grams = store(
         texts.mapInArrow(count, ngrams.GRAMS)
-        .repartitionById(n_tasks, "shard")
+        .repartitionById(n_shards, "shard")
         .groupBy("order", "shard")
         .applyInArrow(lambda rows: merge_grams(rows, max_discounted + 1), ngrams.MERGED_GRAMS)
     )
@@ -131,7 +131,7 @@ def fit_katz_model(
         counts = tables.pop()
         sums = _context_sums(grams.where(grams.order == n), counts, n, smoothing, n_shards)
         contexts = _with_backoffs(sums, shorter, smoothing)
-        paired = counts.groupBy("shard").cogroup(contexts.groupBy("shard"))
+        paired = _dealt_out(counts, n_shards).cogroup(_dealt_out(contexts, n_shards))
         tables.append(store(paired.applyInArrow(ngrams.add_contexts, ngrams.CONTEXT_TABLE)))
         release(counts, *filter(None, [shorter]))
         tables.append(store(counts_of(n)))
@@ -171,19 +171,23 @@ def _smoothing(grams: DataFrame, order: int, max_discounted: int) -> Smoothing:
     return Smoothing(n_tokens, n_words, discounts, total, (freed or 1) / total)
 
 
-def _dealt_out(rows: DataFrame, number: Column) -> GroupedData:
-    """Deal numbered groups to the tasks in turn, where hashing would pile several up."""
-    numbered = rows.withColumn("group", number.cast("int"))
-    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), "group").groupBy("group")
+def _dealt_out(rows: DataFrame, n_groups: int, number: str = "shard") -> GroupedData:
+    """Give each numbered group a task of its own, so that tasks do not grow with the corpus."""
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(n_groups, number).groupBy(number)
 
 
-def _look_up(requests: DataFrame, table: DataFrame, n_copies: int = 1) -> DataFrame:
+def _look_up(requests: DataFrame, table: DataFrame, n_shards: int, n_copies: int = 1) -> DataFrame:
     columns = [name for name in table.columns if name not in ("shard", "keys")]
     schema = ", ".join(["asker long", "shard int", *[f"{name} binary" for name in columns]])
     requests = requests.withColumn("copy", F.pmod(F.hash("asker"), F.lit(n_copies)))
     copies = table.withColumn("copy", F.explode(positions(F.lit(n_copies))))
     number = F.col("shard") * n_copies + F.col("copy")
-    paired = _dealt_out(requests, number).cogroup(_dealt_out(copies, number))
+    asking, copies = (
+        _dealt_out(rows.withColumn("group", number), n_shards * n_copies, "group")
+        for rows in (requests, copies)
+    )
+    paired = asking.cogroup(copies)
     return paired.applyInArrow(lambda asked, shard: answer(asked, shard, columns), schema)
 
 
@@ -193,8 +197,8 @@ def _context_sums(
     """Store each context's total, freed count, and the lower-order count of its seen words."""
     ask = partial(ngrams.request_suffixes, n_shards=n_shards)
     requests = grams.select("shard", "suffix").mapInArrow(ask, shards.REQUESTS)
-    answers = store(_look_up(requests, lower_counts))
-    answered = _dealt_out(grams, grams.shard).cogroup(_dealt_out(answers, answers.asker))
+    answers = store(_look_up(requests, lower_counts, n_shards))
+    answered = _dealt_out(grams, n_shards).cogroup(_dealt_out(answers, n_shards, "asker"))
     partial_sums = answered.applyInArrow(
         lambda row, own: sum_contexts(row, own, order, smoothing, n_shards), ngrams.CONTEXT_SUMS
     )
