@@ -35,6 +35,8 @@ def explain_predictions(
     contribution is how far the prediction would fall if the user had given it the mean rating. The
     reasons are the ``k`` rated items with the largest absolute ones; ties go to the smaller id.
     """
+    if model.l1_penalties.user or model.options.user_penalty <= 0:
+        raise ValueError("a user's vector is linear in their ratings only under an L2 penalty")
     width = model.options.n_factors
     items = Lookup.measure(model.items.select("item_id", "factors"), "item_id")
     pairs = ratings.groupBy(*_PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))

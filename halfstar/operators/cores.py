@@ -31,8 +31,8 @@ def rating_core(
     n_edges, hot_keys = edges.count(), HotKeys(edges)
 
     while True:
-        counts = degrees.agg(F.count("*"), F.count_if(is_weak), F.sum("degree"))
-        n_nodes, n_weak, n_live_edges = counts.first()
+        sizes = degrees.agg(F.count("*"), F.count_if(is_weak), F.sum("degree"))
+        n_nodes, n_weak, n_live_edges = sizes.first()
         if not n_weak:
             break
         if 2 * n_live_edges < n_edges:
@@ -49,7 +49,8 @@ def rating_core(
         own = degrees.where(F.col("is_item") == (key == "item_id")).select("id", "degree")
         return Lookup.measure(own.toDF(key, name), key)
 
-    return attach(ratings, side("user_id", "n_items"), side("item_id", "n_users"), how="inner")
+    counts = side("user_id", "n_items"), side("item_id", "n_users")
+    return attach(ratings.drop("n_items", "n_users"), *counts, how="inner")
 
 
 def _reversed(edges: DataFrame) -> DataFrame:

@@ -42,4 +42,4 @@ def test_the_written_core_keeps_all_columns_and_is_its_own_core(spark, sample_di
     written = read_table(spark, f"{tmp_path}/core_ratings")
     ratings = written.select(*RATINGS.names)
     assert ratings.exceptAll(read_dev(spark, sample_dir)).isEmpty() and not ratings.isEmpty()
-    assert_rows(rating_core(ratings), written.collect())
+    assert_rows(rating_core(written), written.collect())
