@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.expressions import positions, whole_text
@@ -65,7 +65,7 @@ class KatzModel:
         blocks = store(blocks.withColumn("asker", F.monotonically_increasing_id()))
 
         # A corpus that is larger than the training set asks several copies of each shard.
-        n_blocks, n_tokens = blocks.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+        (n_tokens,) = blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()
         n_copies = 1 + n_tokens * _BYTES_PER_TOKEN // (block_bytes * n_shards)
         answers = []
         # The largest lookup goes first, while no other answers take up space.
@@ -75,8 +75,7 @@ class KatzModel:
             answers.append(store(found.withColumn("order", F.lit(order))))
 
         all_answers = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
-        asking, told = (t.repartition(max(n_blocks, 1), "asker") for t in (blocks, all_answers))
-        answered = asking.groupBy("asker").cogroup(told.groupBy("asker"))
+        answered = _block_by_block(blocks, all_answers)
         scores = store(
             answered.applyInArrow(lambda row, own: score_block(row, own, smoothing), ngrams.SCORES)
         )
@@ -177,6 +176,17 @@ def _dealt_out(rows: DataFrame, n_groups: int, number: str = "shard") -> Grouped
     return numbered.repartitionById(n_groups, number).groupBy(number)
 
 
+def _block_by_block(blocks: DataFrame, answers: DataFrame) -> PandasCogroupedOps:
+    """Pair each block with its answers in a task of its own; hashing would pile several up."""
+    # An asker holds its partition in the upper bits, and its place there in the lower 33.
+    partition, place = F.shiftright("asker", 33), F.col("asker") % 2**33
+    sizes = [F.zeroifnull(F.max(part)) + 1 for part in (partition, place)]
+    n_partitions, n_places = blocks.agg(*sizes).first()
+    number, n_tasks = partition * n_places + place, n_partitions * n_places
+    asking, told = (rows.withColumn("group", number) for rows in (blocks, answers))
+    return _dealt_out(asking, n_tasks, "group").cogroup(_dealt_out(told, n_tasks, "group"))
+
+
 def _look_up(requests: DataFrame, table: DataFrame, n_shards: int, n_copies: int = 1) -> DataFrame:
     columns = [name for name in table.columns if name not in ("shard", "keys")]
     schema = ", ".join(["asker long", "shard int", *[f"{name} binary" for name in columns]])
