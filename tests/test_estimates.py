@@ -12,7 +12,7 @@ from halfstar.operators.sketches import audience_by_period
 from halfstar.operators.spectrum import singular_values
 from halfstar.plans import diagnostics, effects, profiling
 from halfstar.plans.common_sql import DEV, HOLDOUT, REGULARIZED_MODEL, warm
-from halfstar.session import shared_folder, small_table
+from halfstar.session import materialize, small_table
 from tests.result_types import run_typed
 from tests.support import assert_rows, connect, query, ratings_table, sample_folder
 
@@ -146,8 +146,9 @@ def test_nothing_is_estimated_without_ratings(spark, untrained_dir, job):
 )
 def test_superseded_tables_do_not_pile_up(spark, odd_dir, job, n_needed):
     def scratch_tables():
-        return set(Path(urlparse(shared_folder(spark)).path).glob("halfstar-scratch-*/*"))
+        return set(Path(urlparse(own_file).path).parents[1].iterdir())
 
+    own_file = materialize(spark.range(1)).inputFiles()[0]
     before = scratch_tables()
     result = job(spark, odd_dir)
     assert len(scratch_tables() - before) == n_needed
