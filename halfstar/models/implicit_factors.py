@@ -5,14 +5,18 @@ and near 0 for the rest. It ranks recommendations, and is not a number of stars.
 """
 
 import warnings
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.draws import DEFAULT_SEED
+from halfstar.functions.numeric import vector_sum
 from halfstar.models.factors import STANDARD_OPTIONS, FactorModel
 from halfstar.operators.als import FactorOptions, ImplicitFactorization
+from halfstar.operators.dense import gram_matrix, solve_symmetric
+from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import materialize, release
 
 # Each star of a pair's mean rating adds this to the weight of 1 that every cell has.
@@ -43,10 +47,7 @@ def fit_implicit_factors(
 
     A warning tells if it has not after ``max_iterations``. The penalties count once per pair.
     """
-    if confidence_per_star <= 0:
-        raise ValueError(f"the confidence must be positive: {confidence_per_star}")
-    confidence = (confidence_per_star * F.avg("rating")).alias("confidence")
-    pairs = materialize(ratings.groupBy("user_id", "item_id").agg(confidence))
+    pairs = materialize(_rated_pairs(ratings, confidence_per_star))
     problem = ImplicitFactorization(pairs, options)
     release(pairs)
 
@@ -63,3 +64,49 @@ def fit_implicit_factors(
     outcome = store_vectors()
     model = FactorModel(options, outcome.vectors("user"), outcome.vectors("item"))
     return ImplicitFit(model, losses)
+
+
+def refresh_interests(
+    model: FactorModel,
+    ratings: DataFrame,
+    users: DataFrame,
+    confidence_per_star: float = CONFIDENCE_PER_STAR,
+) -> FactorModel:
+    """Solve anew the vector of each ``user_id`` in ``users``, known or not, without training.
+
+    ``ratings`` holds all valid ratings so far. Those of items without a vector are ignored, and a
+    user who has no others is left as before. Every other vector stays as it is.
+
+    A user's equations are sums over rated pairs, which Spark adds up in parts however many there
+    are. The unrated cells enter through the Gram matrix of the items, the same for everyone.
+    """
+    width, penalty = model.options.n_factors, model.options.user_penalty
+    vectors = model.items.select("item_id", F.col("factors").cast("array<double>").alias("vector"))
+    gram = gram_matrix(vectors, width)
+    triangle = [
+        F.expr(f"sum(confidence * vector[{row}] * vector[{column}])") + float(gram[row, column])
+        for row, column in zip(*np.triu_indices(width), strict=True)
+    ]
+
+    asked = Lookup.build(users.select("user_id").distinct(), "user_id")
+    pairs = _rated_pairs(attach(ratings, asked, how="semi"), confidence_per_star)
+    known = attach(pairs, Lookup.measure(vectors, "item_id"), how="inner")
+    sums = known.groupBy("user_id").agg(
+        F.count("*").alias("n"),
+        F.array(*triangle).alias("triangle"),
+        vector_sum("vector", width, "1 + confidence").alias("target"),
+    )
+    ridge = F.array_repeat(sums.n * float(penalty), width)
+    factors = solve_symmetric(sums.triangle, ridge, sums.target, width).cast("array<float>")
+    solved = materialize(sums.select("user_id", "n", factors.alias("factors")))
+    release(asked.table)
+
+    unchanged = attach(model.users, Lookup.measure(solved.select("user_id"), "user_id"), how="anti")
+    return replace(model, users=unchanged.unionByName(solved))
+
+
+def _rated_pairs(ratings: DataFrame, confidence_per_star: float) -> DataFrame:
+    if confidence_per_star <= 0:
+        raise ValueError(f"the confidence must be positive: {confidence_per_star}")
+    confidence = (confidence_per_star * F.avg("rating")).alias("confidence")
+    return ratings.groupBy("user_id", "item_id").agg(confidence)
