@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.components import connected_components
 from halfstar.llm.expressions import all_finite, positions
-from halfstar.llm.kernels.cosines import ANGLE_ERROR, FINDINGS, angles, compare, project
+from halfstar.llm.kernels.cosines import (
+    ANGLE_ERROR,
+    FINDINGS,
+    LINK_COUNTS,
+    angles,
+    compare,
+    count_links,
+    project,
+)
 from halfstar.llm.projection_forest import Forest, grow_trees
 from halfstar.llm.rows import boxed, store, stored_lookup, unboxed
 from halfstar.operators.lookup import Lookup, attach
@@ -38,6 +46,9 @@ TREES_PER_WAVE = 6
 # A larger leaf is compared in tiles of about this many points by as many.
 TILE_POINTS = 1024
 
+# An audit sends every vector to each shard of the queries, so its tiles are larger: 32 MB each.
+AUDIT_TILE_POINTS = 2048
+
 
 def group_similar_vectors(
     vectors: DataFrame, min_cosine: float = MIN_COSINE, forest: Forest = Forest()
@@ -64,6 +75,36 @@ def group_similar_vectors(
     return unboxed(table, vectors, n_links=n_links, component_id=component, kept=kept)
 
 
+def audit_links(
+    vectors: DataFrame, query_every: int, min_cosine: float = MIN_COSINE, forest: Forest = Forest()
+) -> DataFrame:
+    """``(vec_id, n_links, n_true_links)`` for the usable vectors whose id ``query_every`` divides.
+
+    ``n_links`` is what the forest finds among all vectors. ``n_true_links`` comes from comparing
+    each query with every vector, tile by tile. The forest finds no false link, so the ratio of the
+    two sums is its recall on these data. Odd rows count as in :func:`group_similar_vectors`, other
+    columns are ignored, and an empty table gives no rows.
+    """
+    if query_every < 1 or not 0 <= min_cosine < 1:
+        raise ValueError("need query_every >= 1 and 0 <= min_cosine < 1")
+
+    def count(tile: pa.Table) -> pa.Table:
+        return count_links(tile, min_cosine)
+
+    usable = store(_usable(vectors).withColumn("width", F.size("vector")))
+    queries = usable.where(usable.id % query_every == 0)
+    tiling = Tiling(queries, usable, "width", AUDIT_TILE_POINTS)
+    left = tiling.place(queries, LEFT, "id").withColumn("is_left", F.lit(True))
+    right = tiling.place(usable, RIGHT, "id").withColumn("is_left", F.lit(False))
+    tiles = tiling.partition(left.unionByName(right)).groupBy(*tiling.columns)
+    exact = tiles.applyInArrow(count, LINK_COUNTS).groupBy("id").sum("n_links")
+    exact = stored_lookup(exact.toDF("id", "n_true_links"), "id")
+
+    found = _groups(usable.drop("width"), min_cosine, forest).select("n_links")
+    audited = attach(queries.select("id"), found, exact).fillna(0)
+    return audited.withColumnRenamed("id", "vec_id")
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.draws import DEFAULT_SEED
 from halfstar.llm import personal_data, secret_scan
 from halfstar.llm.decontamination import LeakRules, flag_contamination
-from halfstar.llm.embedding_dedup import MIN_COSINE, group_similar_vectors
+from halfstar.llm.embedding_dedup import MIN_COSINE, audit_links, group_similar_vectors
 from halfstar.llm.hard_negatives import MiningRules, mine_hard_negatives
 from halfstar.llm.inputs import read_benchmark, read_documents, read_embeddings
 from halfstar.llm.katz import KatzModel, fit_katz_model
@@ -222,6 +222,26 @@ def similar_vector_groups(
     return grouped.select("vec_id", "n_links", "component_id", "kept")
 
 
+def link_recall(
+    spark: SparkSession,
+    data_dir: str,
+    query_every: int = 20,
+    min_cosine: float = MIN_COSINE,
+    recall: float = Forest.recall,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Measure which share of the true near duplicates ``similar_vector_groups`` finds.
+
+    Each vector whose id ``query_every`` divides is compared with all others. The result is one row,
+    whose ``recall`` is null if those vectors have no near duplicate.
+    """
+    forest = Forest(recall=recall, seed=seed)
+    audited = audit_links(read_embeddings(spark, data_dir), query_every, min_cosine, forest)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_links", "n_true_links")]
+    totals = audited.agg(F.count("*").alias("n_queries"), *sums)
+    return totals.withColumn("recall", F.try_divide("n_links", "n_true_links"))
+
+
 def training_triplets(
     spark: SparkSession,
     data_dir: str,
@@ -242,9 +262,29 @@ def publish_manifest(spark: SparkSession, data_dir: str, manifest_dir: str) -> D
     return build_manifest(read_documents(spark, data_dir, "lang")).save(manifest_dir).summary()
 
 
-def verify_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
-    """Prove for each document that it is in a published manifest, or show that it is not."""
-    return Manifest.load(spark, manifest_dir).verify(read_documents(spark, data_dir))
+def verify_documents(
+    spark: SparkSession, data_dir: str, manifest_dir: str, trusted_root: str | None = None
+) -> DataFrame:
+    """Prove for each document that it is in a published manifest, or show that it is not.
+
+    With a ``trusted_root``, a manifest that does not lead to it is refused.
+    """
+    return _published(spark, manifest_dir, trusted_root).verify(read_documents(spark, data_dir))
+
+
+def corpus_changes(
+    spark: SparkSession, data_dir: str, manifest_dir: str, trusted_root: str | None = None
+) -> DataFrame:
+    """List the documents that were removed, added or changed since a manifest was published.
+
+    With a ``trusted_root``, a manifest that does not lead to it is refused.
+    """
+    return _published(spark, manifest_dir, trusted_root).changes(read_documents(spark, data_dir))
+
+
+def _published(spark: SparkSession, manifest_dir: str, trusted_root: str | None) -> Manifest:
+    manifest = Manifest.load(spark, manifest_dir)
+    return manifest if trusted_root is None else manifest.authenticated(trusted_root)
 
 
 def _parsed(option: Any) -> Any:

@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 from halfstar.kernels.arrays import column, groups
 
 FINDINGS = "id long, leaf long, n_links long, leader long, doubts array<long>"
+LINK_COUNTS = "id long, n_links long"
 
 # More than the rounding error of an angle that is taken from a cosine.
 ANGLE_ERROR = 1e-7
@@ -70,6 +71,15 @@ def compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table(findings).take(np.union1d(np.flatnonzero(n_links), [wider, other]))
 
 
+def count_links(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """For each left vector of a tile that has any, its number of links to other right ones."""
+    ids, is_left = column(tile, "id"), column(tile, "is_left")
+    values, lengths = _with_lengths(tile["vector"].combine_chunks())
+    cosines = values[is_left] @ values[~is_left].T / np.outer(lengths[is_left], lengths[~is_left])
+    is_link = (cosines >= min_cosine) & (ids[is_left, None] != ids[~is_left])
+    return pa.table(dict(id=ids[is_left], n_links=is_link.sum(axis=1))).filter(is_link.any(axis=1))
+
+
 def _with_lengths(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Equally long vectors in double precision, scaled by powers of two so that none overflows."""
     values = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(float)

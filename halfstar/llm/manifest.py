@@ -77,6 +77,39 @@ class Manifest:
         is_verified = (folded.folded_root == folded.root).eqNullSafe(True)
         return folded.withColumn("verified", is_verified).drop("shown")
 
+    def changes(self, docs: DataFrame) -> DataFrame:
+        """``(doc_id, change, n_recorded, n_present, n_intact)`` for each id whose rows differ.
+
+        Unlike :meth:`verify`, this also finds rows that are gone or were repeated. The ``change``
+        is ``removed`` if no row has the id any more, ``added`` if none had it, and else
+        ``changed``. Null is an id like any other. Other columns are ignored, and against an empty
+        table every id is removed. Only digests are shuffled, and copies are first counted in place.
+        """
+        digest = leaf_digest(self.fields)
+        recorded = self.leaves.select("doc_id", "digest", F.lit(True).alias("is_recorded"))
+        both = recorded.union(docs.select(_doc_id(), digest, F.lit(False)))
+        sides = dict(n_recorded=F.col("is_recorded"), n_present=~F.col("is_recorded"))
+        counts = [F.count_if(is_on_side).alias(name) for name, is_on_side in sides.items()]
+        by_leaf = both.groupBy("doc_id", "digest").agg(*counts)
+        by_id = by_leaf.groupBy("doc_id").agg(
+            *[F.sum(name).alias(name) for name in sides], F.sum(F.least(*sides)).alias("n_intact")
+        )
+        change = F.when(by_id.n_present == 0, "removed").when(by_id.n_recorded == 0, "added")
+        differing = by_id.where(by_id.n_intact < F.greatest(*sides))
+        labelled = differing.withColumn("change", change.otherwise("changed"))
+        return labelled.select("doc_id", "change", *sides, "n_intact")
+
+    def authenticated(self, trusted_root: str) -> "Manifest":
+        """The manifest as hashed anew from its leaves, refused unless they lead to the given root.
+
+        Whoever can alter a corpus can often alter the manifest beside it. A root that was kept
+        elsewhere exposes that, as no stored digest above the leaves is believed.
+        """
+        rebuilt = _from_digests(self.leaves.drop("rank"), self.fields, self.shape)
+        if rebuilt.root != trusted_root.lower():
+            raise ValueError(f"the manifest leads to the root {rebuilt.root}, not {trusted_root}")
+        return rebuilt
+
     def save(self, path: str) -> "Manifest":
         """Publish the manifest as the next version at a path, and return it as read back."""
         spark = self.leaves.sparkSession
@@ -143,8 +176,23 @@ def build_manifest(
     ignored, and an empty table has no root. The result does not depend on the order of the rows.
     """
     hashed = _key(F.col(shard_by)).alias("tree"), _doc_id(), leaf_digest(fields).alias("digest")
+    return _from_digests(docs.select(*hashed), fields, shape)
+
+
+def leaf_digest(fields: tuple[str, ...]) -> Column:
+    """The hash of a row's fields, each ``-`` if null, else its byte count, a colon and its text."""
+
+    def encoded(value: Column) -> Column:
+        sized = F.concat(F.octet_length(value).cast("string"), F.lit(":"), value)
+        return F.coalesce(sized, F.lit(_NULL))
+
+    return F.sha2(F.concat(*[encoded(F.col(name).cast("string")) for name in fields]), 256)
+
+
+def _from_digests(hashed: DataFrame, fields: tuple[str, ...], shape: TreeShape) -> Manifest:
+    """Rank ``(tree, doc_id, digest)`` rows, and build the trees above them."""
     # The stored serial numbers tell repeated rows apart, so that even they span many tasks.
-    rows = store(docs.select(*hashed, F.monotonically_increasing_id().alias("serial")))
+    rows = store(hashed.withColumn("serial", F.monotonically_increasing_id()))
     ranked = totals_before(rows, ["doc_id", "digest", "serial"], {"rank": F.lit(1)}, by=["tree"])
     leaves = store(ranked.drop("serial"))
     release(rows)
@@ -157,16 +205,6 @@ def build_manifest(
     return Manifest(root, tuple(fields), shape, leaves, shards, shard_records, top_records)
 
 
-def leaf_digest(fields: tuple[str, ...]) -> Column:
-    """The hash of a row's fields, each ``-`` if null, else its byte count, a colon and its text."""
-
-    def encoded(value: Column) -> Column:
-        sized = F.concat(F.octet_length(value).cast("string"), F.lit(":"), value)
-        return F.coalesce(sized, F.lit(_NULL))
-
-    return F.sha2(F.concat(*[encoded(F.col(name).cast("string")) for name in fields]), 256)
-
-
 def _doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 

@@ -1,11 +1,13 @@
 """The manifest against trees that are built level by level in plain Python."""
 
 import hashlib
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm.jobs import publish_manifest, verify_documents
+from halfstar.llm.jobs import corpus_changes, publish_manifest, verify_documents
 from halfstar.llm.manifest import build_manifest
 from halfstar.llm.merkle_dag import TreeShape
 from halfstar.session import small_table
@@ -90,6 +92,35 @@ def test_a_published_manifest_exposes_changed_and_added_rows(spark, tmp_path, no
         assert failed[row[0]].folded_root == digest != expected[0][5]
 
 
+def test_changes_equal_a_comparison_of_the_rows_themselves(spark, tmp_path):
+    # The alterations are made up: rows are lost, repeated, edited and slipped in.
+    before, path = corpus(), str(tmp_path / "manifest")
+    after = [*before[2:-1], before[5], (3, "edited", "fi", "web", 6), (-1, "new", "en", "web", 3)]
+    after = [row for row in after if row[0] != 107] + [(None, "no id", None, None, None)]
+    root = publish_manifest(spark, write_corpus(tmp_path, before), path).first().root
+    assert corpus_changes(spark, tmp_path, path).isEmpty()
+
+    expected = []
+    for key in {row[0] for row in before + after}:
+        old, new = (Counter(row for row in rows if row[0] == key) for rows in (before, after))
+        if old != new:
+            change = "changed" if old and new else "removed" if old else "added"
+            expected.append((key, change, old.total(), new.total(), (old & new).total()))
+    assert {row[:2] for row in expected} >= {(107, "removed"), (-1, "added"), (50, "changed")}
+    assert_rows(corpus_changes(spark, write_corpus(tmp_path, after), path, root), expected)
+
+
+def test_a_trusted_root_exposes_a_manifest_that_was_altered_with_the_corpus(spark):
+    docs = small_table(spark, [(n, prose(n, 3), "en", "web", 3) for n in range(3)], DOCUMENTS)
+    manifest = build_manifest(docs)
+    assert_rows(manifest.changes(docs.limit(0)), [(n, "removed", 1, 0, 0) for n in range(3)])
+
+    forged = replace(manifest, leaves=manifest.leaves.where("doc_id > 0"))
+    assert forged.changes(with_clashing_columns(docs.where("doc_id > 0"))).isEmpty()
+    with pytest.raises(ValueError, match="leads to the root"):
+        forged.authenticated(manifest.root)
+
+
 def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark):
     row = None, None, None, None, None
     docs, leaf = small_table(spark, [row], DOCUMENTS), sha("-----")
