@@ -1,9 +1,13 @@
 """The core of the rating graph: the largest part in which everyone has enough partners."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import HotKeys, Lookup, attach
+from halfstar.operators.ordering import totals_before
 from halfstar.session import materialize, release
 
 MIN_PARTNERS = 10
@@ -53,6 +57,88 @@ def rating_core(
     return attach(ratings.drop("n_items", "n_users"), *counts, how="inner")
 
 
+@dataclass(frozen=True)
+class NestedCores:
+    """All cores at once. A ``core_number`` is the greatest k whose core holds the user or item."""
+
+    users: Lookup  # user_id, n_partners, core_number
+    items: Lookup  # item_id, n_partners, core_number
+
+    @classmethod
+    def of(cls, ratings: DataFrame) -> "NestedCores":
+        """Lower everyone's number to the h-index of their partners' until none changes.
+
+        From the degrees, that ends at the core numbers (Montresor et al., 2013), and in far fewer
+        passes than peeling for each k. Users and items take turns, so each sees the newest values.
+        """
+        pairs = materialize(ratings.select("user_id", "item_id").distinct())
+        hot_keys, totals = HotKeys(pairs), {}
+        degrees = pairs.groupBy("user_id").agg(F.count("*").alias("core_number"))
+        sides, key, other = {"user_id": Lookup.build(degrees, "user_id")}, "item_id", "user_id"
+        while True:
+            partners = attach(pairs, sides[other].select("core_number"), hot_keys=hot_keys)
+            lowered = materialize(_h_indexes(partners, key))
+            n_rows, total = lowered.agg(F.count("*"), F.zeroifnull(F.sum("core_number"))).first()
+            if key in sides:
+                release(sides[key].table)
+            sides[key] = Lookup(lowered, (key,), n_rows)
+            # Numbers never rise, so the same total means the same numbers.
+            if total == totals.get(key):
+                release(pairs)
+                return cls(sides["user_id"], sides["item_id"])
+            totals[key], key, other = total, other, key
+
+    def as_table(self) -> DataFrame:
+        """``(entity, id, n_partners, core_number)`` for every user and every item."""
+        users = self.users.table.select(F.lit("user"), "*")
+        listed = users.union(self.items.table.select(F.lit("item"), "*"))
+        return listed.toDF("entity", "id", "n_partners", "core_number")
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Keep the warm rows, with the ``core_number`` of the last core that has both ends."""
+        ends = dict(_user_core=self.users, _item_core=self.items)
+        numbers = [side.select(F.col("core_number").alias(name)) for name, side in ends.items()]
+        warm = attach(rows, *numbers, how="inner")
+        return warm.withColumn("core_number", F.least(*ends)).drop(*ends)
+
+    def profile(self, ratings: DataFrame, scored: DataFrame) -> DataFrame:
+        """Each distinct core's size, and the error of the ``scored`` rows that lie within it.
+
+        A core goes by its greatest ``min_partners``; a limit between two rows gives the later one.
+        """
+        errors = self.locate(scored)
+        measures = dict(
+            n_users=(self.users.table, F.count("*")),
+            n_items=(self.items.table, F.count("*")),
+            n_ratings=(self.locate(ratings.select("user_id", "item_id")), F.count("*")),
+            n_scored=(errors, F.count("*")),
+            squares=(errors, F.sum((errors.rating - errors.prediction) ** 2)),
+        )
+        parts = [rows.groupBy("core_number").agg(m.alias(n)) for n, (rows, m) in measures.items()]
+        shells = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in measures]
+        shells = materialize(shells.groupBy("core_number").agg(*sums))
+        inner = totals_before(shells, [F.desc("core_number")], {f"inner_{n}": n for n in measures})
+        cores = inner.withColumns({n: inner[n] + inner[f"inner_{n}"] for n in measures})
+        rmse = F.sqrt(F.try_divide("squares", "n_scored")).alias("rmse")
+        named = cores.select(cores.core_number.alias("min_partners"), *measures, rmse)
+        return named.drop("squares")
+
+
+def _h_indexes(partners: DataFrame, key: str) -> DataFrame:
+    """For each key, the greatest h such that h of its partners have a ``core_number`` of h or more.
+
+    Partners are first counted by number. A graph of m pairs has under ``sqrt(2m)`` distinct ones,
+    which bounds the window of even the hottest item.
+    """
+    counted = partners.groupBy(key, "core_number").count()
+    n_reaching = F.sum("count").over(Window.partitionBy(key).orderBy(F.desc("core_number")))
+    bounded = counted.withColumn("h", F.least("core_number", n_reaching))
+    return bounded.groupBy(key).agg(
+        F.sum("count").alias("n_partners"), F.max("h").alias("core_number")
+    )
+
+
 def _reversed(edges: DataFrame) -> DataFrame:
     return edges.select(~F.col("is_item"), "partner", "id").toDF(*edges.columns)
 

@@ -40,6 +40,28 @@ test AS (
         AND item_id IN (SELECT item_id FROM train)
 )"""
 
+# Each step removes the pairs with an end of at most k partners, and raises k if there is none.
+CORES = """
+shrinking AS (
+    SELECT DISTINCT user_id, item_id, 0::BIGINT AS k, 1::BIGINT AS fewest FROM dev
+    UNION ALL
+    SELECT user_id, item_id, greatest(k, min(n_partners) OVER ()), n_partners
+    FROM (
+        SELECT user_id, item_id, k, least(
+            count(*) OVER (PARTITION BY user_id), count(*) OVER (PARTITION BY item_id)
+        ) AS n_partners
+        FROM shrinking WHERE fewest > k
+    )
+),
+user_cores AS (
+    SELECT user_id, count(*) FILTER (k = 0) AS n_partners, max(k) AS user_core
+    FROM shrinking GROUP BY user_id
+),
+item_cores AS (
+    SELECT item_id, count(*) FILTER (k = 0) AS n_partners, max(k) AS item_core
+    FROM shrinking GROUP BY item_id
+)"""
+
 
 def rmse(prediction: str = "prediction") -> str:
     """The root mean squared error of an expression against ``rating``."""

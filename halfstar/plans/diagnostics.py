@@ -7,6 +7,7 @@ from halfstar.functions.draws import DEFAULT_SEED
 from halfstar.models.backtest import backtest_by_year, replay
 from halfstar.models.effects import NO_PENALTIES, STANDARD_PENALTIES, ItemMeans, fit_effects
 from halfstar.models.outliers import worst_predictions
+from halfstar.operators.cores import NestedCores
 from halfstar.operators.lookup import HotKeys
 from halfstar.operators.scoring import bootstrap_interval, calibration, errors_by_support
 from halfstar.operators.spectrum import singular_values
@@ -42,6 +43,18 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors_by_support(scored, {"plain_rmse": "plain", "regularized_rmse": "regularized"})
 
 
+def error_by_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each limit of ``warm_core`` would keep, and how it would flatter the holdout error.
+
+    The model is the same in every row. Only the holdout rows that are counted differ.
+    """
+    dev = read_dev(spark, data_dir)
+    cores, scored = concurrently(
+        spark, lambda: NestedCores.of(dev), lambda: _scored_holdout(spark, data_dir)
+    )
+    return cores.profile(dev, scored)
+
+
 def largest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 100 holdout ratings that the model misses by most."""
     holdout = read_holdout(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of :mod:`halfstar.plans.diagnostics`, stated in DuckDB SQL."""
 
-from halfstar.plans.common_sql import DEV, HOLDOUT, REGULARIZED_MODEL, fit, rmse, warm
+from halfstar.plans.common_sql import CORES, DEV, HOLDOUT, REGULARIZED_MODEL, fit, rmse, warm
 
 _SCORED_HOLDOUT = f"{DEV}, {HOLDOUT}, {REGULARIZED_MODEL}, scored AS {warm('model', 'holdout')}"
 
@@ -77,3 +77,18 @@ SELECT floor(2 * prediction + 0.5 + 1e-9) / 2 AS band, count(*) AS n_scored,
     {rmse("least(greatest(prediction, 0.5), 5)")} AS clipped_rmse
 FROM scored GROUP BY band
 """
+
+ERRORS_BY_CORE = f"""
+WITH RECURSIVE {DEV}, {HOLDOUT}, {CORES}, {REGULARIZED_MODEL},
+located AS (
+    SELECT least(user_core, item_core) AS core, rating, prediction
+    FROM (SELECT * FROM dev UNION ALL BY NAME SELECT * FROM {warm("model", "holdout")})
+    JOIN user_cores USING (user_id) JOIN item_cores USING (item_id)
+)
+SELECT min_partners,
+    (SELECT count(*) FROM user_cores WHERE user_core >= min_partners) AS n_users,
+    (SELECT count(*) FROM item_cores WHERE item_core >= min_partners) AS n_items,
+    count(*) - count(prediction) AS n_ratings, count(prediction) AS n_scored, {rmse()} AS rmse
+FROM (SELECT DISTINCT core AS min_partners FROM located) JOIN located ON core >= min_partners
+GROUP BY min_partners
+"""

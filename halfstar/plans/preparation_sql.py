@@ -1,6 +1,6 @@
 """The results of :mod:`halfstar.plans.preparation`, stated in DuckDB SQL."""
 
-from halfstar.plans.common_sql import DEV, HOLDOUT, SPLIT
+from halfstar.plans.common_sql import CORES, DEV, HOLDOUT, SPLIT
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _RECORD = "^" + ",".join([_FIELD] * 7) + "$"
@@ -132,3 +132,10 @@ peeled AS (
 SELECT rating_id, user_id, item_id, rating, n_items, n_users
 FROM dev JOIN peeled USING (user_id, item_id) WHERE is_core
 """
+
+CORE_NUMBERS = f"""
+WITH RECURSIVE {DEV}, {CORES}
+SELECT 'user' AS entity, user_id AS id, n_partners, user_core AS core_number FROM user_cores
+UNION ALL
+SELECT 'item', * FROM item_cores
+"""

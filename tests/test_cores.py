@@ -4,7 +4,7 @@ import itertools
 import random
 from collections import Counter
 
-from halfstar.operators.cores import rating_core
+from halfstar.operators.cores import NestedCores, rating_core
 from halfstar.plans.preparation import warm_core
 from halfstar.sources.tables import RATINGS, read_dev
 from halfstar.sources.versions import read_table
@@ -43,3 +43,18 @@ def test_the_written_core_keeps_all_columns_and_is_its_own_core(spark, sample_di
     ratings = written.select(*RATINGS.names)
     assert ratings.exceptAll(read_dev(spark, sample_dir)).isEmpty() and not ratings.isEmpty()
     assert_rows(rating_core(written), written.collect())
+
+
+def test_core_numbers_name_the_last_core_that_peeling_leaves_everyone_in(spark, no_broadcast):
+    draw = random.Random(2)
+    triples = [(user, item, 3.0) for user in range(14) for item in range(12) if draw.random() < 0.7]
+    triples += [(user, 0, 4.0) for user in range(300)] + [(900, 900, 1.0)] * 50
+    triples += [(user, item, 2.0) for user in range(20, 26) for item in range(user - 19)]
+    triples += [(user, user + step, 2.0) for user in range(11, 15) for step in (0, 1)]
+    expected = {}
+    for k in range(1, 13):
+        for _, user, item, *_ in brute_force(triples, k, k):
+            expected["user", user] = expected["item", item] = k
+    listed = NestedCores.of(ratings_table(spark, triples)).as_table()
+    assert_rows(listed.drop("n_partners"), [(*key, k) for key, k in expected.items()])
+    assert len(set(expected.values())) > 5
