@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.draws import DEFAULT_SEED
+from halfstar.kernels.mean_shifts import MIN_SHIFT_SCORE
 from halfstar.models.context import (
     effects_by_genre,
     effects_by_month,
@@ -10,9 +11,12 @@ from halfstar.models.context import (
     genre_affinities,
 )
 from halfstar.models.effects import fit_effects
+from halfstar.models.eras import ERA_MODEL, EraModel, fit_eras
 from halfstar.models.features import fit_feature_model
 from halfstar.operators.scoring import leaderboard
-from halfstar.sources.tables import read_dev, read_holdout
+from halfstar.session import output_folder
+from halfstar.sources.tables import RATING_CORE, read_dev, read_holdout
+from halfstar.sources.versions import write_table
 
 
 def genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +48,28 @@ def feature_model_predictions(
     return fit_feature_model(read_dev(spark, data_dir), seed).predict(read_holdout(spark, data_dir))
 
 
+def era_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_score: float = MIN_SHIFT_SCORE,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Predict every holdout rating with effects that change on the days on which ratings shifted.
+
+    Writes ``era_model``, and its eras as ``rating_eras``. With a ``model_dir``, the output folder
+    of an earlier run, nothing is trained or written.
+    """
+    if model_dir:
+        model = EraModel.load(spark, f"{model_dir}/{ERA_MODEL}")
+    else:
+        folder = output_folder(spark, output_dir)
+        model = fit_eras(read_dev(spark, data_dir), min_score).save(f"{folder}/{ERA_MODEL}")
+        write_table(model.as_table(), f"{folder}/rating_eras")
+    scored = model.predict(read_holdout(spark, data_dir).select(*RATING_CORE, "rated_at"))
+    return scored.select("rating_id", "rating", "static_prediction", "prediction")
+
+
 def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_dev(spark, data_dir)
     return fit_effects(ratings).with_residuals(ratings)

@@ -1,6 +1,14 @@
 """The results of :mod:`halfstar.plans.context`, stated in DuckDB SQL."""
 
-from halfstar.plans.common_sql import DEV, GENRE_LABELS, HOLDOUT, REGULARIZED_MODEL, rmse, warm
+from halfstar.plans.common_sql import (
+    DEV,
+    GENRE_LABELS,
+    HOLDOUT,
+    REGULARIZED_MODEL,
+    rmse,
+    warm,
+    with_effects,
+)
 
 _RESIDUALS = f"""{DEV}, {REGULARIZED_MODEL},
 residuals AS (
@@ -48,3 +56,62 @@ SELECT 1 AS step, 'effects' AS method, {rmse()} AS rmse, count(*) AS n_scored FR
 UNION ALL SELECT 2, 'time', {rmse("prediction + b_t")}, count(*) FROM scored
 UNION ALL SELECT 3, 'time_genre', {rmse("prediction + b_t + a")}, count(*) FROM scored
 """
+
+
+def _eras(name: str, key: str, rows: str) -> str:
+    """``<name>_rows``: the rows with the effects of their eras added to ``prediction``.
+
+    Each row of the recursion is a part of a series; parts that are not cut again are its eras.
+    """
+    return f"""
+{name}_days AS (
+    SELECT {key} AS id, day, count(*) AS n, sum(rating - prediction) AS total
+    FROM {rows} WHERE is_dev AND day IS NOT NULL GROUP BY id, day
+),
+{name}_parts AS (
+    SELECT DISTINCT id, '-infinity'::DATE AS first_day, 'infinity'::DATE AS last_day
+    FROM {name}_days
+    UNION ALL
+    SELECT id, if(is_later, day, first_day), if(is_later, last_day, day - 1)
+    FROM (
+        SELECT * FROM (
+            SELECT id, first_day, last_day, day,
+                sum(n) OVER so_far - n AS n_early, sum(total) OVER so_far - total AS early,
+                sum(n) OVER part - n_early AS n_late, sum(total) OVER part - early AS late,
+                abs(late / n_late - early / n_early) * sqrt(n_early * n_late / (n_early + n_late))
+                    AS score
+            FROM {name}_parts JOIN {name}_days USING (id)
+            WHERE day BETWEEN first_day AND last_day
+            WINDOW part AS (PARTITION BY id, first_day),
+                so_far AS (PARTITION BY id, first_day ORDER BY day)
+        )
+        WHERE n_early > 0 AND round(score, 9) >= 3
+        QUALIFY row_number() OVER (PARTITION BY id, first_day ORDER BY -round(score, 9), day) = 1
+    ), (VALUES (false), (true)) AS sides(is_later)
+),
+{name}_eras AS (
+    SELECT id, first_day, last_day, sum(total) / (sum(n) + 5) AS effect
+    FROM (SELECT id, first_day, min(last_day) AS last_day FROM {name}_parts GROUP BY ALL)
+    JOIN {name}_days USING (id)
+    WHERE day BETWEEN first_day AND last_day AND (isfinite(first_day) OR isfinite(last_day))
+    GROUP BY ALL
+),
+{name}_rows AS (
+    SELECT {rows}.* REPLACE (prediction + coalesce(effect, 0) AS prediction)
+    FROM {rows} LEFT JOIN {name}_eras ON id = {key} AND day BETWEEN first_day AND last_day
+)"""
+
+
+ERA_PREDICTIONS = f"""
+WITH RECURSIVE {DEV}, {HOLDOUT}, {REGULARIZED_MODEL},
+together AS (SELECT *, true AS is_dev FROM dev UNION ALL SELECT *, false FROM holdout),
+static_rows AS (
+    SELECT *, rated_at::DATE AS day, mu + coalesce(b_i, 0) + coalesce(b_u, 0) AS static_prediction,
+        static_prediction AS prediction
+    FROM {with_effects("together")}
+),
+{_eras("overall", "0", "static_rows")},
+{_eras("item", "item_id", "overall_rows")},
+{_eras("user", "user_id", "item_rows")}
+SELECT rating_id, rating, static_prediction, prediction FROM user_rows WHERE NOT is_dev
+"""

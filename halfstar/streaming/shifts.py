@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from halfstar.functions.numeric import TIE_DECIMALS
-from halfstar.kernels.mean_shifts import daily_totals, find_shifts
+from halfstar.kernels.mean_shifts import MIN_SHIFT_SCORE, daily_totals, find_shifts
 from halfstar.session import output_folder
 from halfstar.sources.versions import find_version, record
 from halfstar.streaming.runtime import keep_current, read_submissions
 
-# A shift's score is about its size in standard errors, as ratings spread by about one star.
-MIN_SHIFT_SCORE = 3.0
-
 _STATE = "day array<int>, n array<long>, total array<double>"
 _SHIFT = dict(
     day="int",
