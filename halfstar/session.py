@@ -1,6 +1,7 @@
 """The Spark session, and the few services that every job takes from it."""
 
 import functools
+import math
 import tempfile
 import uuid
 import weakref
@@ -32,6 +33,9 @@ QUERY_DEFAULTS = {
 # With this, a query's shuffle files go when it ends, and not at some later garbage collection.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Beyond this, scheduling costs more than it saves, and tasks grow instead.
+MAX_TASKS = 200_000
+
 _scratch_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
@@ -121,6 +125,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, work: float, per_task: float) -> int:
+    """Return how many tasks share some work: the session's number, or more as the work grows."""
+    return max(shuffle_partitions(spark), min(math.ceil(work / per_task), MAX_TASKS))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn a few computed rows into a table. Going through Arrow starts no Python workers."""
     struct = StructType.fromDDL(schema)
