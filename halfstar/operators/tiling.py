@@ -1,13 +1,18 @@
 """Cutting the groups of a many-to-many match into tiles of bounded size."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.session import shuffle_partitions
+from halfstar.session import tasks_for
 
 LEFT, RIGHT = "left", "right"
 
+# About 30 MB of vectors with 64 values, or 300 MB with 768.
+ROWS_PER_TASK = 100_000
+
 
 class Tiling:
     """A plan for bringing together the rows of two tables that share a key.
@@ -23,11 +28,12 @@ class Tiling:
     ) -> None:
         sizes = (rows_per_side,) * 2 if isinstance(rows_per_side, int) else rows_per_side
         sides = left.select(key, F.lit(LEFT).alias("side")).union(right.select(key, F.lit(RIGHT)))
+        n_left, n_right = (F.count_if(F.col("side") == side) for side in (LEFT, RIGHT))
+        left_shards, right_shards = F.ceil(n_left / sizes[0]), F.ceil(n_right / sizes[1])
         counts = sides.groupBy(key).agg(
-            *[
-                F.ceil(F.count_if(F.col("side") == side) / size).alias(f"_{side}_shards")
-                for side, size in zip((LEFT, RIGHT), sizes, strict=True)
-            ]
+            left_shards.alias("_left_shards"),
+            right_shards.alias("_right_shards"),
+            (1.0 * n_left * right_shards + 1.0 * n_right * left_shards).alias("_n_placed"),
         )
         self._shards = Lookup.build(counts.where("_left_shards > 0 and _right_shards > 0"), key)
         self.columns = [key, "left_shard", "right_shard"]
@@ -50,9 +56,14 @@ class Tiling:
         """Shuffle placed rows by tile.
 
         A tile's work is the product of its sides. Adaptive execution sees only their sum and would
-        merge partitions that are small but busy, so the number of partitions is fixed.
+        merge partitions that are small but busy, so their number is set here, by the rows placed.
         """
-        return placed.repartition(shuffle_partitions(placed.sparkSession), *self.columns)
+        return placed.repartition(self._n_tasks, *self.columns)
+
+    @cached_property
+    def _n_tasks(self) -> int:
+        (n_placed,) = self._shards.table.agg(F.zeroifnull(F.sum("_n_placed"))).first()
+        return tasks_for(self._shards.table.sparkSession, n_placed, ROWS_PER_TASK)
 
 
 def _own_shard(side: str, row_id: str) -> Column:
