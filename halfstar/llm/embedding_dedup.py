@@ -32,8 +32,8 @@ from halfstar.llm.kernels.cosines import (
 from halfstar.llm.projection_forest import Forest, grow_trees
 from halfstar.llm.rows import boxed, store, stored_lookup, unboxed
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.tiling import LEFT, RIGHT, Tiling
-from halfstar.session import release, shuffle_partitions
+from halfstar.operators.tiling import LEFT, RIGHT, ROWS_PER_TASK, Tiling
+from halfstar.session import release, tasks_for
 
 MIN_COSINE = 0.9
 
@@ -197,6 +197,7 @@ def _search_leaves(
     """Compare within leaves. Of past waves, only leaves in which a point had news can matter."""
     n_shards = F.ceil(placements.leaf_size / TILE_POINTS).cast("int").alias("n_shards")
     visits = placements.select("id", "leaf", n_shards)
+    (n_rows,) = visits.agg(F.zeroifnull(F.sum("n_shards"))).first()
     for findings in waves:
         visits = visits.union(findings.select("id", "leaf", F.lit(0)))
     visits = visits.groupBy("id").agg(F.collect_set(F.struct("leaf", "n_shards")).alias("visits"))
@@ -215,7 +216,8 @@ def _search_leaves(
     shards = dict(low=F.least("own", "other"), high=F.greatest("own", "other"))
     sides = dict(is_left=rows.own <= rows.other, is_right=rows.own >= rows.other)
     tiles = rows.withColumns(shards | sides).drop("own", "other")
-    return _compared(tiles, ["leaf", *shards], min_cosine)
+    keys, n_tasks = ["leaf", *shards], tasks_for(points.sparkSession, n_rows, ROWS_PER_TASK)
+    return _compared(tiles.repartition(n_tasks, *keys), keys, min_cosine)
 
 
 def _settle_doubts(
@@ -238,7 +240,7 @@ def _settle_doubts(
     right = tiling.place(outside, RIGHT, "id").withColumn("is_left", F.lit(False))
     single = dict(weight=F.lit(1), radius=F.lit(0.0), earlier=F.array().cast("array<long>"))
     tiles = left.unionByName(right).withColumns(single | dict(is_right=~F.col("is_left")))
-    settled = _compared(tiles, tiling.columns, min_cosine)
+    settled = _compared(tiling.partition(tiles), tiling.columns, min_cosine)
     release(outside)
     return settled
 
@@ -247,5 +249,4 @@ def _compared(tiles: DataFrame, keys: list[str], min_cosine: float) -> DataFrame
     def verify(tile: pa.Table) -> pa.Table:
         return compare(tile, min_cosine)
 
-    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *keys)
-    return store(spread.groupBy(*keys).applyInArrow(verify, FINDINGS))
+    return store(tiles.groupBy(*keys).applyInArrow(verify, FINDINGS))
