@@ -24,7 +24,7 @@ from halfstar.llm.katz import KatzModel, fit_katz_model
 from halfstar.llm.language import LanguageModel, fit_language_model
 from halfstar.llm.licenses import scan_licenses
 from halfstar.llm.line_templates import TemplateRules, drop_recurring_lines
-from halfstar.llm.manifest import Manifest, build_manifest
+from halfstar.llm.manifest import Manifest, build_manifest, check_proofs
 from halfstar.llm.mixing import mix_sources
 from halfstar.llm.projection_forest import Forest
 from halfstar.llm.quality import DEFAULT_RULES, STOP_WORDS, Rule, assess_quality
@@ -282,6 +282,21 @@ def corpus_changes(
     return _published(spark, manifest_dir, trusted_root).changes(read_documents(spark, data_dir))
 
 
+def certified_documents(
+    spark: SparkSession, data_dir: str, manifest_dir: str, trusted_root: str | None = None
+) -> DataFrame:
+    """Give the documents with their proofs, so that others can check them without the manifest.
+
+    With a ``trusted_root``, a manifest that does not lead to it is refused.
+    """
+    return _published(spark, manifest_dir, trusted_root).certify(read_documents(spark, data_dir))
+
+
+def check_certified(spark: SparkSession, data_dir: str, trusted_root: str) -> DataFrame:
+    """Tell for each document from ``certified_documents`` whether its proof leads to the root."""
+    return check_proofs(read_documents(spark, data_dir), trusted_root).select("doc_id", "verified")
+
+
 def _published(spark: SparkSession, manifest_dir: str, trusted_root: str | None) -> Manifest:
     manifest = Manifest.load(spark, manifest_dir)
     return manifest if trusted_root is None else manifest.authenticated(trusted_root)

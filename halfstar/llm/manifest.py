@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.merkle_dag import TreeShape, build_trees, descend, empty_path, fold_proof
-from halfstar.llm.rows import store, stored_lookup
+from halfstar.llm.rows import boxed, store, stored_lookup, unboxed, with_fields
 from halfstar.operators.lookup import HotKeys, Lookup, attach
 from halfstar.operators.ordering import number_rows, totals_before
 from halfstar.session import concurrently, release
@@ -77,6 +77,25 @@ class Manifest:
         is_verified = (folded.folded_root == folded.root).eqNullSafe(True)
         return folded.withColumn("verified", is_verified).drop("shown")
 
+    def certify(self, docs: DataFrame) -> DataFrame:
+        """Add each row's ``proof``, with which :func:`check_proofs` needs nothing but the root.
+
+        This is for handing on a part of a corpus: only the given rows descend, and copies do so
+        once. A row that is not recorded exactly as it is, nulls included, gets a null proof. Other
+        columns are passed through, an earlier ``proof`` is replaced, and no rows give no rows.
+        """
+        digest = leaf_digest(self.fields).alias("digest")
+        shown = store(docs.select(digest))
+        wanted = stored_lookup(shown.distinct(), "digest")
+        first = F.min(F.struct("tree", "rank", "doc_id")).alias("first")
+        requests = attach(self.leaves, wanted, how="semi").groupBy("digest").agg(first)
+        requests = store(requests.select("first.*"))
+        proofs = self._prove(requests).select(F.col("leaf").alias("digest"), "proof")
+        proofs = stored_lookup(proofs, "digest")
+        table = attach(boxed(docs, digest), proofs, hot_keys=HotKeys(shown))
+        release(shown, wanted.table, requests)
+        return unboxed(table, docs, proof=table.proof)
+
     def changes(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, change, n_recorded, n_present, n_intact)`` for each id whose rows differ.
 
@@ -179,6 +198,28 @@ def build_manifest(
     return _from_digests(docs.select(*hashed), fields, shape)
 
 
+def check_proofs(
+    docs: DataFrame, trusted_root: str, fields: tuple[str, ...] = DOCUMENT_FIELDS
+) -> DataFrame:
+    """Add ``verified``: whether a row's own ``proof`` leads from its ``fields`` to the root.
+
+    It is one projection and reads no manifest. Proofs are not trusted, so siblings must be whole
+    digests; with free text, a forged row could pose as a digest that a true row's text quotes.
+
+    A null or malformed proof does not verify. Each row is judged alone, so copies of a true row
+    all pass. Other columns are passed through, an earlier ``verified`` is replaced, and an empty
+    table stays empty.
+    """
+
+    def are_digests(run: Column) -> Column:
+        return (F.length(run) % 64 == 0) & ~run.rlike("[^0-9a-f]")
+
+    is_well_formed = F.forall("proof", lambda s: are_digests(s.before) & are_digests(s.after))
+    leads_to_root = fold_proof(leaf_digest(fields), F.col("proof")) == trusted_root.lower()
+    verified = (is_well_formed & leads_to_root).eqNullSafe(True)
+    return with_fields(docs, F.struct(verified.alias("verified")))
+
+
 def leaf_digest(fields: tuple[str, ...]) -> Column:
     """The hash of a row's fields, each ``-`` if null, else its byte count, a colon and its text."""
 
