@@ -65,7 +65,8 @@ def test_a_saved_model_scores_any_time_without_training(spark, study, monkeypatc
     times = [datetime(1960, 1, 1), START, START + timedelta(39), datetime(2099, 1, 1), None]
     rows = [(number, 7, 999, time) for number, time in enumerate(times)]
     requests = small_table(spark, rows, "n int, user_id long, item_id long, asked timestamp_ntz")
-    scored = sorted(EraModel.load(spark, f"{folder}/era_model").predict(requests, "asked").collect())
+    model = EraModel.load(spark, f"{folder}/era_model")
+    scored = sorted(model.predict(requests, "asked").collect())
     long_ago, first, last, far_ahead, undated = (row.prediction for row in scored)
     assert long_ago == first < undated == scored[0].static_prediction < last == far_ahead
 
