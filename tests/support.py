@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from halfstar.models.factors import FactorModel
 from halfstar.plans.common_sql import DEV, FEED, HOLDOUT
-from halfstar.session import build_session, small_table
+from halfstar.session import _scratch_folder, build_session, shared_folder, small_table
 from halfstar.sources.tables import SCHEMAS
 
 
@@ -154,6 +155,32 @@ def physical_plan(result: DataFrame) -> str:
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+def record_stored_plans(monkeypatch, module) -> list[str]:
+    """A list that receives the plan of every table that a module stores from now on."""
+    plans, store = [], module.materialize
+
+    def recorded(table: DataFrame, **options) -> DataFrame:
+        plans.append(physical_plan(table))
+        return store(table, **options)
+
+    monkeypatch.setattr(module, "materialize", recorded)
+    return plans
+
+
+def scratch_files(spark: SparkSession) -> set[str]:
+    """The session's own stored tables and checkpoints. Other sessions may share their folder."""
+    own = _scratch_folder(spark, shared_folder(spark)), spark.sparkContext.getCheckpointDir()
+    folders = [entry for path in own for entry in os.walk(urlparse(path).path)]
+    return {f"{folder}/{name}" for folder, _, names in folders for name in names}
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def _same(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and b is not None:
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)

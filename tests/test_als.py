@@ -14,7 +14,7 @@ from halfstar.models.factors import OPTION_GRID, STANDARD_OPTIONS, tune_factors
 from halfstar.operators import als
 from halfstar.operators.als import Factorization, FactorOptions
 from halfstar.sources.tables import RATING_CORE, read_dev
-from tests.support import assert_rows, best_vectors, vectors_by_id
+from tests.support import assert_rows, best_vectors, record_stored_plans, vectors_by_id
 
 CANDIDATES = [FactorOptions(3, 0.2, 0.05), FactorOptions(8, 0.1, 0.1)]
 COLUMNS = [slice(0, 3), slice(3, 11)]
@@ -78,6 +78,23 @@ def test_trials_and_candidates_that_train_together_equal_separate_fits(ratings,
     assert_rows(measured, expected, tolerance=1e-4)
 
 
+def test_short_jobs_of_single_trials_equal_one_long_job(ratings, monkeypatch):
+    def train():
+        with Factorization(ratings, CANDIDATES[:1], 2, F.pmod("rating_id", 2)) as problem:
+            outcome = problem.alternate(problem.random_start(seed=1), [1, 2], measured=[1, 2])
+        items = outcome.vectors_by_trial("item")
+        return outcome.errors(), items.select("trial", "item_id", "n", F.posexplode("factors"))
+
+    monkeypatch.setattr(als, "MAX_BLOCK_CELLS", 300)
+    together = train()
+    monkeypatch.setattr(als, "SHARED_TRIALS_BYTES", 1)
+    monkeypatch.setattr(als, "SHARED_ITERATIONS_BYTES", 1)
+    plans = record_stored_plans(monkeypatch, als)
+    for found, expected in zip(train(), together, strict=True):
+        assert_rows(found, expected.collect(), tolerance=1e-6)
+    assert [n for plan in plans if (n := plan.count(") MapInArrow"))] == [3] * 4
+
+
 def test_only_very_large_searches_are_divided():
     assert als.training_groups(OPTION_GRID, 10**8) == [list(OPTION_GRID)]
     groups = als.training_groups(OPTION_GRID, 10**11)
