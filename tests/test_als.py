@@ -96,7 +96,9 @@ def test_short_jobs_of_single_trials_equal_one_long_job(ratings, monkeypatch):
 
 
 def test_only_very_large_searches_are_divided():
-    assert als.training_groups(OPTION_GRID, 10**8) == [list(OPTION_GRID)]
+    assert als.training_groups(OPTION_GRID, 10**6) == [list(OPTION_GRID)]
+    narrow = [list(OPTION_GRID[:3]), list(OPTION_GRID[3:5])]
+    assert als.training_groups(OPTION_GRID, 10**8) == narrow + [[o] for o in OPTION_GRID[5:]]
     groups = als.training_groups(OPTION_GRID, 10**11)
     assert [options for group in groups for options in group] == list(OPTION_GRID)
     assert max(sum(options.n_factors for options in group) for group in groups) == 30
