@@ -1,17 +1,32 @@
 """The core of the rating graph: the largest part in which everyone has enough partners."""
 
+import itertools
+import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from halfstar.kernels import h_indexes
 from halfstar.operators.lookup import HotKeys, Lookup, attach
 from halfstar.operators.ordering import totals_before
-from halfstar.session import materialize, release
+from halfstar.session import concurrently, materialize, release, small_table
 
 MIN_PARTNERS = 10
 
+MAX_BLOCK_PAIRS = 2_000_000
+MIN_BLOCK_PAIRS = 200_000
+
+# A user or item is hot if it would fill more than this share of an average block.
+HOT_SHARE = 1 / 8
+
+# An even number of four or more, so that every job begins with the users and sees items twice.
+_STEPS_PER_JOB = 12
+
+_KEYS = ("user_id", "item_id")
+_MESSAGES = from_arrow_schema(h_indexes.MESSAGES)
 _NODE = ("is_item", "id")
 
 
@@ -70,23 +85,25 @@ class NestedCores:
 
         From the degrees, that ends at the core numbers (Montresor et al., 2013), and in far fewer
         passes than peeling for each k. Users and items take turns, so each sees the newest values.
+
+        The pairs are packed into blocks of bounded size once, and a step is one shuffle of those
+        and the newest numbers. A hot row's pairs stay with its partners, which send it tallies.
         """
-        pairs = materialize(ratings.select("user_id", "item_id").distinct())
-        hot_keys, totals = HotKeys(pairs), {}
-        degrees = pairs.groupBy("user_id").agg(F.count("*").alias("core_number"))
-        sides, key, other = {"user_id": Lookup.build(degrees, "user_id")}, "item_id", "user_id"
+        graph = _Graph(ratings)
+        is_total = F.col("kind") == h_indexes.TOTAL
+        messages = small_table(ratings.sparkSession, [], _MESSAGES.toDDL())
         while True:
-            partners = attach(pairs, sides[other].select("core_number"), hot_keys=hot_keys)
-            lowered = materialize(_h_indexes(partners, key))
-            n_rows, total = lowered.agg(F.count("*"), F.zeroifnull(F.sum("core_number"))).first()
-            if key in sides:
-                release(sides[key].table)
-            sides[key] = Lookup(lowered, (key,), n_rows)
+            stepped = reduce(graph.step, range(_STEPS_PER_JOB), messages.where(~is_total))
+            earlier, messages = messages, materialize(stepped)
+            release(earlier)
+            totals = dict(messages.where(is_total).groupBy("sender").sum("total").collect())
             # Numbers never rise, so the same total means the same numbers.
-            if total == totals.get(key):
-                release(pairs)
-                return cls(sides["user_id"], sides["item_id"])
-            totals[key], key, other = total, other, key
+            if totals.get(_STEPS_PER_JOB - 1) == totals.get(_STEPS_PER_JOB - 3):
+                break
+        users = graph.numbers(messages, "user_id")
+        items = graph.numbers(graph.step(messages, 0), "item_id")
+        release(messages, *graph.layouts.values())
+        return cls(users, items)
 
     def as_table(self) -> DataFrame:
         """``(entity, id, n_partners, core_number)`` for every user and every item."""
@@ -125,18 +142,54 @@ class NestedCores:
         return named.drop("squares")
 
 
-def _h_indexes(partners: DataFrame, key: str) -> DataFrame:
-    """For each key, the greatest h such that h of its partners have a ``core_number`` of h or more.
-
-    Partners are first counted by number. A graph of m pairs has under ``sqrt(2m)`` distinct ones,
-    which bounds the window of even the hottest item.
-    """
-    counted = partners.groupBy(key, "core_number").count()
-    n_reaching = F.sum("count").over(Window.partitionBy(key).orderBy(F.desc("core_number")))
-    bounded = counted.withColumn("h", F.least("core_number", n_reaching))
-    return bounded.groupBy(key).agg(
-        F.sum("count").alias("n_partners"), F.max("h").alias("core_number")
-    )
+class _Graph:
+    """The distinct pairs of some ratings, stored in blocks by user and again by item."""
+
+    def __init__(self, ratings: DataFrame) -> None:
+        spark, pairs = ratings.sparkSession, materialize(ratings.select(*_KEYS).distinct())
+        n_pairs = pairs.count()
+        to_fill_cores = min(spark.sparkContext.defaultParallelism, n_pairs // MIN_BLOCK_PAIRS)
+        self._n_blocks = max(math.ceil(n_pairs / MAX_BLOCK_PAIRS), to_fill_cores, 1)
+
+        def hot_rows(key: str) -> Lookup:
+            is_hot = F.col("count") > HOT_SHARE * n_pairs / self._n_blocks
+            hot = pairs.groupBy(key).count().where(is_hot)
+            return Lookup.build(hot.withColumnRenamed("count", f"hot_{key}"), key)
+
+        def block(key: str) -> Column:
+            return F.pmod(F.xxhash64(key), self._n_blocks).cast("int")
+
+        def lay_out(key: str, other: str) -> DataFrame:
+            placed = flagged.select(
+                block(key).alias("block"),
+                block(other).alias("partner_block"),
+                F.col(key).alias("id"),
+                F.col(other).alias("partner"),
+                F.isnotnull(f"hot_{key}").alias("hot"),
+                F.isnotnull(f"hot_{other}").alias("partner_hot"),
+            ).where("partner_hot or not hot")
+            blocks = placed.repartitionById(self._n_blocks, "block").groupBy("block")
+            return materialize(blocks.applyInArrow(h_indexes.lay_out, _MESSAGES))
+
+        hot = concurrently(spark, *[partial(hot_rows, key) for key in _KEYS])
+        flagged = attach(pairs, *hot)
+        sides = [partial(lay_out, *keys) for keys in itertools.permutations(_KEYS)]
+        self.layouts = dict(zip(_KEYS, concurrently(spark, *sides), strict=True))
+        release(pairs, *[rows.table for rows in hot])
+
+    def step(self, messages: DataFrame, number: int) -> DataFrame:
+        """The messages after one more step. Users take the even steps."""
+        work = partial(h_indexes.run_step, step=number, n_blocks=self._n_blocks)
+        return self._inboxes(messages, _KEYS[number % 2]).mapInArrow(work, _MESSAGES)
+
+    def numbers(self, messages: DataFrame, key: str) -> Lookup:
+        """``(key, n_partners, core_number)`` for the side that the messages are addressed to."""
+        schema = from_arrow_schema(h_indexes.RESULTS)
+        listed = self._inboxes(messages, key).mapInArrow(h_indexes.list_numbers, schema)
+        return Lookup.build(listed.withColumnRenamed("id", key), key)
+
+    def _inboxes(self, messages: DataFrame, key: str) -> DataFrame:
+        return self.layouts[key].union(messages).repartitionById(self._n_blocks, "block")
 
 
 def _reversed(edges: DataFrame) -> DataFrame:

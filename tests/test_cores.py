@@ -4,11 +4,12 @@ import itertools
 import random
 from collections import Counter
 
+from halfstar.operators import cores
 from halfstar.operators.cores import NestedCores, rating_core
 from halfstar.plans.preparation import warm_core
 from halfstar.sources.tables import RATINGS, read_dev
 from halfstar.sources.versions import read_table
-from tests.support import assert_rows, ratings_table
+from tests.support import assert_rows, ratings_table, record_stored_plans
 
 
 def brute_force(triples, min_items, min_users):
@@ -58,3 +59,21 @@ def test_core_numbers_name_the_last_core_that_peeling_leaves_everyone_in(spark,
     listed = NestedCores.of(ratings_table(spark, triples)).as_table()
     assert_rows(listed.drop("n_partners"), [(*key, k) for key, k in expected.items()])
     assert len(set(expected.values())) > 5
+
+
+def test_a_long_descent_over_blocks_with_hot_rows_takes_few_jobs(spark, monkeypatch):
+    draw, far = random.Random(3), 2**62
+    pairs = {(draw.randrange(60), draw.randrange(40)) for _ in range(400)}
+    pairs |= {(user, -far) for user in [*range(200), far]} | {(far, item) for item in range(150)}
+    pairs |= {(user, user + step) for user in range(500, 530) for step in (0, 1)}
+    triples, expected = [(*pair, 3.0) for pair in pairs], {}
+    for k in range(1, 12):
+        for _, user, item, *_ in brute_force(triples, k, k):
+            expected["user", user] = expected["item", item] = k
+    degrees = Counter(end for pair in pairs for end in zip(("user", "item"), pair, strict=True))
+
+    monkeypatch.setattr(cores, "MAX_BLOCK_PAIRS", 200)
+    plans = record_stored_plans(monkeypatch, cores)
+    listed = NestedCores.of(ratings_table(spark, triples)).as_table()
+    assert_rows(listed, [(*key, degrees[key], k) for key, k in expected.items()])
+    assert len(plans) < 10
