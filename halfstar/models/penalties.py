@@ -7,7 +7,7 @@ user penalty, and users with equal n can be added together. So one pass over eac
 column per item penalty, gives the exact error of every pair of penalties.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -22,14 +22,17 @@ from halfstar.models.effects import (
     Penalties,
     fit_effects,
 )
-from halfstar.operators.lookup import Lookup, attach
-from halfstar.session import small_table
+from halfstar.operators.lookup import Lookup, attach, keys_above
+from halfstar.session import small_table, tasks_for
 
 # The candidate penalties: 0, 0.5, ..., 10.
 PENALTY_GRID = tuple(step / 2 for step in range(21))
 
 N_FOLDS = 5
 
+# A task holds the sums of its users at all penalties, which take up to half a kilobyte for each.
+RATINGS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class PenaltyErrors:
@@ -101,11 +104,15 @@ def measure_penalties(
     item_grid, user_grid = _checked(item_grid), _checked(user_grid)
     means = means or ItemMeans.of(train)
 
-    def prepared(ratings: DataFrame) -> DataFrame:
-        rows = attach(ratings.select("user_id", "item_id", "rating"), means.items, how="inner")
+    def tagged(ratings: DataFrame, is_test: bool) -> DataFrame:
+        return ratings.select("user_id", "item_id", "rating", F.lit(is_test).alias("is_test"))
+
+    def prepare(rows: DataFrame) -> DataFrame:
         return rows.withColumn("mu", constant(means.mu))
 
-    points = _error_surface(prepared(train), prepared(test), item_grid, user_grid).collect()
+    both = tagged(train, False).union(tagged(test, True))
+    sums = _user_sums(both, means.n_ratings + test.count(), means.items, prepare, item_grid)
+    points = _error_surface(sums, item_grid, user_grid).collect()
     errors = {Penalties(point.item_penalty, point.user_penalty): point.rmse for point in points}
     n_scored = points[0].n_scored if points else 0
     return PenaltyErrors(train.sparkSession, item_grid, user_grid, errors, n_scored)
@@ -137,11 +144,13 @@ def cross_validate_penalties(
     overall = items.table.agg(*totals).first()
     fits = F.array(*[_fit_without(fold, overall) for fold in range(n_folds)])
 
-    rows = attach(folded, items)
-    train = rows.select("user_id", "rating", "own", F.inline(fits)).where("fold != own")
-    test = rows.withColumn("fit", fits[F.col("own")]).select("user_id", "rating", "fit.*")
+    def prepare(rows: DataFrame) -> DataFrame:
+        in_folds = rows.select("user_id", "rating", "own", F.inline(fits)).where("n_item > 0")
+        return in_folds.withColumn("is_test", F.col("fold") == F.col("own"))
+
+    sums = _user_sums(folded, ratings.count(), items, prepare, grid, by=["fold"])
     errors = (
-        _error_surface(train, test.where("n_item > 0"), grid, grid, by=["fold"])
+        _error_surface(sums, grid, grid, by=["fold"])
         .where("item_penalty = user_penalty")
         .groupBy(F.col("item_penalty").alias("penalty"))
         .agg(
@@ -178,39 +187,60 @@ def _fit_without(fold: int, overall: Row) -> Column:
     )
 
 
-def _error_surface(
-    train: DataFrame,
-    test: DataFrame,
+def _user_sums(
+    ratings: DataFrame,
+    n_ratings: int,
+    items: Lookup,
+    prepare: Callable[[DataFrame], DataFrame],
     item_grid: Sequence[float],
-    user_grid: Sequence[float],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """``(by, item_penalty, user_penalty, rmse, n_scored)`` for every pair of penalties.
+    """Each user's ``n`` training rows with the sums ``s``, and ``k`` test rows with ``e, ee``.
 
-    Both tables hold ``user_id`` and ``rating`` with the training ``mu, n_item, item_mean``.
+    Each sum is an array over the item penalties. ``prepare`` is given ratings with their item's
+    columns, and returns them with ``is_test`` and the training ``mu, n_item, item_mean``.
+
+    A user's ratings are scattered, so partial sums would be nearly as many as the ratings and far
+    wider. The ratings are therefore gathered by user first, except those of users who fill a task.
     """
     names = [f"e{at}" for at in range(len(item_grid))]
-
-    def per_user(rows: DataFrame, count: str, **terms: str) -> DataFrame:
-        """The user's row count and, for each term in e, its sums at all item penalties."""
-        centred = rows.selectExpr(
-            "*", "rating - mu as own_part", "(item_mean - mu) * n_item as item_part"
+    left_overs = [
+        f"own_part - item_part / (n_item + {penalty}D) as {name}"
+        for name, penalty in zip(names, item_grid, strict=True)
+    ]
+    terms = dict(s="0D, {e}", e="{e}, 0D", ee="{e} * {e}, 0D")
+    sums = [
+        F.array(*[F.expr(f"sum(if(is_test, {term.format(e=e)}))") for e in names]).alias(alias)
+        for alias, term in terms.items()
+    ]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return (
+            prepare(rows)
+            .selectExpr("*", "rating - mu as own_part", "(item_mean - mu) * n_item as item_part")
+            .selectExpr(*by, "user_id", "is_test", *left_overs)
+            .groupBy(*by, "user_id")
+            .agg(F.expr("count_if(not is_test) as n"), F.expr("count_if(is_test) as k"), *sums)
         )
-        left_overs = [
-            f"own_part - item_part / (n_item + {penalty}D) as {name}"
-            for name, penalty in zip(names, item_grid, strict=True)
-        ]
-        sums = [
-            F.expr(f"array({', '.join(f'sum({term.format(e=e)})' for e in names)}) as {alias}")
-            for alias, term in terms.items()
-        ]
-        grouped = centred.selectExpr(*by, "user_id", *left_overs).groupBy(*by, "user_id")
-        return grouped.agg(F.count("*").alias(count), *sums)
 
-    fitted = per_user(train, "n", s="{e}")
-    tested = per_user(test, "k", e="{e}", ee="{e} * {e}")
+    rows = attach(ratings, items, how="inner")
+    n_tasks = tasks_for(ratings.sparkSession, n_ratings, RATINGS_PER_TASK)
+    heavy = keys_above(ratings, "user_id", n_ratings, RATINGS_PER_TASK)
+    if not heavy:
+        return summed(rows.repartition(n_tasks, "user_id"))
+    light = attach(rows, heavy, how="anti").repartition(n_tasks, "user_id")
+    return summed(light).union(summed(attach(rows, heavy, how="semi")))
+
+
+def _error_surface(
+    user_sums: DataFrame,
+    item_grid: Sequence[float],
+    user_grid: Sequence[float],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """``(by, item_penalty, user_penalty, rmse, n_scored)`` for every pair of penalties."""
     by_support = (
-        tested.join(fitted.hint("merge"), [*by, "user_id"])
+        user_sums.where("user_id is not null and n > 0 and k > 0")
         .select("*", F.posexplode(F.lit(list(item_grid))).alias("at", "item_penalty"))
         .groupBy(*by, "item_penalty", "n")
         .agg(
