@@ -1,5 +1,6 @@
 """The factor model with L1 penalties, judged by the conditions for an optimum."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,6 +9,7 @@ from hypothesis import given, settings, strategies
 from pytest import approx
 
 from halfstar.kernels import lasso
+from halfstar.kernels.least_squares import Ridge, SparseRows, solve
 from halfstar.models.factors import FactorModel, fit_factors
 from halfstar.models.sparse_factors import DENSE_ITERATIONS, fit_sparse_factors
 from halfstar.operators import als
@@ -110,3 +112,16 @@ def test_without_ratings_the_model_is_empty(spark, untrained_dir):
 def test_negative_penalties_are_refused(spark, odd_dir):
     with pytest.raises(ValueError, match="negative"):
         sparse_factor_model(spark, odd_dir, item_l1=-0.1)
+
+
+def test_many_users_with_one_rating_are_solved_in_little_memory():
+    draw, n = np.random.default_rng(0), 30_000
+    cells = draw.integers(40, size=n), np.ones(n, int), draw.uniform(0.5, 5, n), np.zeros(n)
+    rows, items = SparseRows.of(np.arange(n), *cells), draw.normal(size=(40, 10)).astype(np.float32)
+    tracemalloc.start()
+    try:
+        solve(rows, items, [Ridge(slice(0, 10), 0.01, l1_penalty=0.1)])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * 1024**2
