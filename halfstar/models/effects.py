@@ -149,14 +149,20 @@ def fit_effects(
     if min(penalties) < 0:
         raise ValueError(f"penalties must not be negative: {penalties}")
     means = means or ItemMeans.of(ratings)
-    items = means.effects(penalties.item)
-    left_over = F.col("rating") - constant(means.mu) - F.col("b_i")
+    return fit_users(ratings, means.mu, penalties, means.effects(penalties.item))
+
+
+def fit_users(
+    ratings: DataFrame, mu: float | None, penalties: Penalties, items: Lookup
+) -> EffectsModel:
+    """Complete a model with the best user effects for the given item effects, in one pass."""
+    left_over = F.col("rating") - constant(mu) - F.col("b_i")
     users = (
         attach(ratings.select("user_id", "item_id", "rating"), items.select("b_i"))
         .groupBy("user_id")
         .agg(F.count("*").alias("n_user"), shrunken_mean(left_over, penalties.user).alias("b_u"))
     )
-    return EffectsModel(means.mu, penalties, items, Lookup.build(users, "user_id"))
+    return EffectsModel(mu, penalties, items, Lookup.build(users, "user_id"))
 
 
 def predict_stepwise(model: EffectsModel, rows: DataFrame, how: str = "left") -> DataFrame:

@@ -7,13 +7,18 @@ of the passes that fitting the two sides in turn would take.
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.numeric import constant, shrunken_mean
-from halfstar.models.effects import STANDARD_PENALTIES, EffectsModel, ItemMeans, Penalties
-from halfstar.operators.lookup import HotKeys, Lookup, attach
-from halfstar.session import materialize, release
+from halfstar.models.effects import (
+    STANDARD_PENALTIES,
+    EffectsModel,
+    ItemMeans,
+    Penalties,
+    fit_users,
+)
+from halfstar.operators.user_blocks import UserBlocks
+from halfstar.session import release
 
 # Iteration ends when refitting any one item against the user effects would move it less than this.
 TOLERANCE = 5e-5
@@ -26,16 +31,27 @@ def fit_joint_effects(
     """Minimize the squared error plus each penalty times the sum of its squared effects."""
     if min(penalties) <= 0:
         raise ValueError(f"joint effects are only unique at positive penalties: {penalties}")
-    system = _System(ratings, penalties)
+    means = ItemMeans.of(ratings)
+    start = means.effects(penalties.item)
+    with UserBlocks(ratings, means.n_ratings, means.mu) as users:
+        settled = replace(start, table=_settle(users, start.table, penalties, tolerance))
+    return fit_users(ratings, means.mu, penalties, settled.select("n_item", "b_i"))
+
+
+def _settle(
+    users: UserBlocks, start: DataFrame, penalties: Penalties, tolerance: float
+) -> DataFrame:
+    """Improve ``(item_id, n_item, b_i)`` until it has settled, in one pass per iteration."""
     b_i, gap, direction, image = map(F.col, ("b_i", "gap", "direction", "image"))
     weight = F.col("n_item") + penalties.item
 
     # An item's gap is how far it is from its best effect, given the users' best effects. Moving
     # all items along the direction closes each gap at the rate given by the image.
-    pulled = system.with_user_pull(system.start, system.user_effects(system.start))
+    pulled = users.with_pulls(start, b_i, penalties.user)
     state = pulled.withColumn("gap", -F.col("pull") / weight).withColumn("direction", gap)
     for _ in range(MAX_ITERATIONS):
-        superseded, pulled = pulled, system.with_user_pull(state, system.user_shifts(state))
+        superseded = pulled
+        pulled = users.with_pulls(state, -direction, penalties.user, rating_weight=0.0)
         release(superseded)
         state = pulled.withColumn("image", direction - F.col("pull") / weight)
         energy, curvature = state.agg(
@@ -45,53 +61,6 @@ def fit_joint_effects(
         state = state.withColumns({"b_i": b_i + step * direction, "gap": gap - step * image})
         widest, new_energy = state.agg(F.max(F.abs(gap)), F.sum(weight * gap * gap)).first()
         if (widest or 0.0) <= tolerance:
-            items = system.by_item(state).select("n_item", "b_i")
-            return EffectsModel(system.mu, penalties, items, system.user_effects(state))
+            return state
         state = state.withColumn("direction", gap + new_energy / energy * direction).drop("image")
     raise RuntimeError(f"the effects did not settle in {MAX_ITERATIONS} iterations")
-
-
-class _System:
-    """The passes over the ratings that an iteration is made of."""
-
-    def __init__(self, ratings: DataFrame, penalties: Penalties) -> None:
-        self._ratings = ratings.select("user_id", "item_id", "rating")
-        self._hot_keys = HotKeys(self._ratings)
-        self._user_penalty = penalties.user
-        means = ItemMeans.of(ratings)
-        self._items = means.effects(penalties.item)
-        self._n_users: int | None = None
-        self.mu, self.start = means.mu, self._items.table
-
-    def by_item(self, state: DataFrame) -> Lookup:
-        return replace(self._items, table=state)
-
-    def user_effects(self, state: DataFrame) -> Lookup:
-        """The best user effects for the state's item effects."""
-        return self._per_user(state, "b_i", F.col("rating") - constant(self.mu) - F.col("b_i"))
-
-    def user_shifts(self, state: DataFrame) -> Lookup:
-        """How much those effects fall if the item effects rise by ``direction``."""
-        return self._per_user(state, "direction", F.col("direction"))
-
-    def with_user_pull(self, state: DataFrame, users: Lookup) -> DataFrame:
-        """Set ``pull``, the sum of ``b_u`` over each item's ratings, and release the users."""
-        pulls = attach(self._ratings, users.select("b_u"), hot_keys=self._hot_keys)
-        pulls = pulls.select("item_id", F.col("b_u").alias("pull"))
-        stacked = state.drop("pull").unionByName(pulls, allowMissingColumns=True)
-        sums = [F.sum(name).alias(name) for name in stacked.columns if name != "item_id"]
-        pulled = materialize(stacked.groupBy("item_id").agg(*sums))
-        release(users.table)
-        return pulled
-
-    def _per_user(self, state: DataFrame, needs: str, value: Column) -> Lookup:
-        users = materialize(
-            attach(self._ratings, self.by_item(state).select(needs), hot_keys=self._hot_keys)
-            .groupBy("user_id")
-            .agg(
-                F.count("*").alias("n_user"), shrunken_mean(value, self._user_penalty).alias("b_u")
-            )
-        )
-        if self._n_users is None:
-            self._n_users = users.count()
-        return Lookup(users, ("user_id",), self._n_users)
