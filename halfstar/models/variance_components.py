@@ -18,10 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import constant
-from halfstar.models.effects import STANDARD_PENALTIES, EffectsModel, ItemMeans, Penalties
-from halfstar.operators.lookup import HotKeys, Lookup, attach
-from halfstar.session import materialize, release
-from halfstar.sources.tables import RATING_TRIPLE
+from halfstar.kernels.user_effects import USER_SUMS
+from halfstar.models.effects import (
+    STANDARD_PENALTIES,
+    EffectsModel,
+    ItemMeans,
+    Penalties,
+    fit_users,
+)
+from halfstar.operators.lookup import Lookup
+from halfstar.operators.user_blocks import UserBlocks
+from halfstar.session import release
 
 # Iteration ends when one more EM step would move no effect, and no variance by a larger share.
 TOLERANCE = 3e-4
@@ -83,86 +90,64 @@ class _Sums(NamedTuple):
 def estimate_effects(
     ratings: DataFrame, tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS
 ) -> EstimatedEffects:
-    """Fit the effects jointly with their penalties, in two passes over the ratings per iteration.
+    """Fit the effects jointly with their penalties, in one pass over the ratings per iteration.
 
     A warning tells if they have not settled.
     """
-    passes, penalties = _Passes(ratings), STANDARD_PENALTIES
-    item_totals, users = passes.first_item_totals, None
-    for iteration in range(1, max_iterations + 1):
-        item_effects = passes.item_effects(item_totals, penalties, users)
-        user_totals = passes.totals("user", item_effects, "b_i")
-        user_effects, users, squared_error = _fit_users(user_totals, penalties.user)
-        next_totals = passes.totals("item", user_effects, "b_u")
-        items, widest_gap = _compare_items(item_effects, next_totals, penalties.item)
-
-        model = EffectsModel(passes.mu, penalties, item_effects, user_effects)
-        freedom = passes.n_ratings - items.n_parameters - users.n_parameters
-        noise = max(squared_error / freedom, 0.0) if freedom > 0 else 0.0
-        estimates = Penalties(items.next_penalty(noise), users.next_penalty(noise))
-        has_noise = noise > _LEAST_PENALTY**2 and min(estimates) > _LEAST_PENALTY
-        settled = has_noise and tolerance >= max(
-            widest_gap,
-            abs(items.em_penalty(penalties.item, noise) / penalties.item - 1),
-            abs(users.em_penalty(penalties.user, noise) / penalties.user - 1),
-        )
-        if settled or not has_noise or iteration == max_iterations:
-            break
-        release(item_totals, user_totals)
-        item_totals, penalties = next_totals, estimates
-
-    release(next_totals)
-    if not settled and passes.n_ratings:
+    means, penalties, users = ItemMeans.of(ratings), STANDARD_PENALTIES, None
+    own_total = F.col("n_item") * (F.col("item_mean") - constant(means.mu))
+    state = means.items.table.withColumns(dict(own_total=own_total, pull=F.lit(0.0)))
+    with UserBlocks(ratings, means.n_ratings, means.mu) as blocks:
+        squares = blocks.squares()
+        for iteration in range(1, max_iterations + 1):
+            earlier, refitted = state, _refit_items(state, penalties, users)
+            state = blocks.with_pulls(refitted, F.col("b_i"), penalties.user)
+            release(earlier)
+            items, users, explained, widest_gap = _measure(state, penalties.item)
+
+            freedom = means.n_ratings - items.n_parameters - users.n_parameters
+            noise = max((squares - explained) / freedom, 0.0) if freedom > 0 else 0.0
+            estimates = Penalties(items.next_penalty(noise), users.next_penalty(noise))
+            has_noise = noise > _LEAST_PENALTY**2 and min(estimates) > _LEAST_PENALTY
+            settled = has_noise and tolerance >= max(
+                widest_gap,
+                abs(items.em_penalty(penalties.item, noise) / penalties.item - 1),
+                abs(users.em_penalty(penalties.user, noise) / penalties.user - 1),
+            )
+            if settled or not has_noise or iteration == max_iterations:
+                break
+            penalties = estimates
+
+    if not settled and means.n_ratings:
         warnings.warn(f"the variances did not settle in {iteration} iterations", stacklevel=2)
+    item_effects = Lookup(state, ("item_id",), items.n_effects).select("n_item", "b_i")
+    model = fit_users(ratings, means.mu, penalties, item_effects)
     return EstimatedEffects(model, noise, iteration, settled)
 
 
-class _Passes:
-    """The passes over the ratings that an iteration is made of."""
-
-    def __init__(self, ratings: DataFrame) -> None:
-        self._ratings = ratings.select(*RATING_TRIPLE)
-        self._hot_keys = HotKeys(self._ratings)
-        means = ItemMeans.of(ratings)
-        self.mu, self.n_ratings, self._n_items = means.mu, means.n_ratings, means.items.n_rows
-        total = F.col("n_item") * (F.col("item_mean") - constant(self.mu))
-        self.first_item_totals = means.items.table.withColumn("total", total)
-
-    def totals(self, entity: str, others: Lookup, other_effect: str) -> DataFrame:
-        """Store each id's ``total`` and ``squares`` of what the other side's effects leave."""
-        left_over = F.col("rating") - constant(self.mu) - F.col(other_effect)
-        rows = attach(self._ratings, others.select(other_effect), hot_keys=self._hot_keys)
-        return materialize(
-            rows.groupBy(f"{entity}_id").agg(
-                F.count("*").alias(f"n_{entity}"),
-                F.sum(left_over).alias("total"),
-                F.sum(left_over * left_over).alias("squares"),
-            )
-        )
-
-    def item_effects(self, totals: DataFrame, penalties: Penalties, users: _Sums | None) -> Lookup:
-        """The best item effects, plus the shift from the users that lowers the penalties most."""
-        effect = F.col("total") / (F.col("n_item") + penalties.item)
-        if users:
-            (item_total,) = totals.agg(F.sum(effect)).first()
-            imbalance = penalties.user * users.total - penalties.item * item_total
-            stiffness = penalties.user * users.n_effects + penalties.item * self._n_items
-            effect += imbalance / stiffness
-        return Lookup(totals, ("item_id",), self._n_items).select("n_item", effect.alias("b_i"))
-
-
-def _fit_users(totals: DataFrame, penalty: float) -> tuple[Lookup, _Sums, float]:
-    """The best user effects, their sums, and the squared error that they leave."""
-    n, effect = totals.n_user, totals.total / (totals.n_user + penalty)
-    squared_error = F.zeroifnull(F.sum(totals.squares - effect * (2 * totals.total - n * effect)))
-    *sums, squared_error = totals.agg(*_Sums.aggregates(effect, n, penalty), squared_error).first()
-    effects = Lookup(totals, ("user_id",), sums[0]).select("n_user", effect.alias("b_u"))
-    return effects, _Sums(*sums), squared_error
-
-
-def _compare_items(effects: Lookup, totals: DataFrame, penalty: float) -> tuple[_Sums, float]:
-    """The sums of the item effects, and how far the next update would move any one of them."""
-    items = effects.table.join(totals.select("item_id", "total").hint("merge"), "item_id")
-    gap = F.zeroifnull(F.max(F.abs(items.total / (items.n_item + penalty) - items.b_i)))
-    *sums, widest_gap = items.agg(*_Sums.aggregates(items.b_i, items.n_item, penalty), gap).first()
-    return _Sums(*sums), widest_gap
+def _best_item_effect(penalty: float) -> Column:
+    """From an item's ``own_total`` of ``rating - mu`` and the ``pull`` of its users' effects."""
+    return (F.col("own_total") - F.col("pull")) / (F.col("n_item") + penalty)
+
+
+def _refit_items(state: DataFrame, penalties: Penalties, users: _Sums | None) -> DataFrame:
+    """The best item effects, plus the shift from the users that lowers the penalties most."""
+    effect = _best_item_effect(penalties.item)
+    if users:
+        n_items, item_total = state.agg(F.count("*"), F.sum(effect)).first()
+        imbalance = penalties.user * users.total - penalties.item * item_total
+        stiffness = penalties.user * users.n_effects + penalties.item * n_items
+        effect += imbalance / stiffness
+    return state.select("item_id", "n_item", "own_total", effect.alias("b_i"))
+
+
+def _measure(state: DataFrame, item_penalty: float) -> tuple[_Sums, _Sums, float, float]:
+    """Both sides' sums, the squared error they explain, and the longest move left to an item."""
+    b_i, n = F.col("b_i"), F.col("n_item")
+    *items, item_gain, widest_gap, (n_users, *users, user_gain) = state.agg(
+        *_Sums.aggregates(b_i, n, item_penalty),
+        F.zeroifnull(F.sum(b_i * (2 * F.col("own_total") - n * b_i))),
+        F.zeroifnull(F.max(F.abs(_best_item_effect(item_penalty) - b_i))),
+        F.array(*[F.zeroifnull(F.sum(name)) for name in USER_SUMS]),
+    ).first()
+    return _Sums(*items), _Sums(round(n_users), *users), item_gain + user_gain, widest_gap

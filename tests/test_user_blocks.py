@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.kernels.user_effects import USER_SUMS
 from halfstar.models.joint_effects import fit_joint_effects
+from halfstar.models.variance_components import estimate_effects
 from halfstar.operators import user_blocks
 from halfstar.operators.user_blocks import UserBlocks
 from tests.support import assert_rows, ratings_table, shuffled_bytes
@@ -47,3 +48,9 @@ def test_joint_effects_do_not_shuffle_the_rating_rows_in_every_iteration(spark,
     before = shuffled_bytes(spark)
     fit_joint_effects(scattered_ratings(spark))
     assert 0 < shuffled_bytes(spark) - before < 80 * N_RATINGS
+
+
+def test_estimated_effects_do_not_shuffle_the_rating_rows_in_every_iteration(spark, no_broadcast):
+    before = shuffled_bytes(spark)
+    assert estimate_effects(scattered_ratings(spark)).settled
+    assert 0 < shuffled_bytes(spark) - before < 80 * N_RATINGS
