@@ -48,20 +48,21 @@ def fit_implicit_factors(
     A warning tells if it has not after ``max_iterations``. The penalties count once per pair.
     """
     pairs = materialize(_rated_pairs(ratings, confidence_per_star))
-    problem = ImplicitFactorization(pairs, options)
-    release(pairs)
-
-    losses: list[float] = []
-    iterations = problem.iterate(problem.random_start(seed, mean=0.0))
-    while True:
-        loss, store_vectors = next(iterations)
-        losses.append(loss)
-        if len(losses) > 1 and loss >= (1 - tolerance) * losses[-2]:
-            break
-        if len(losses) >= max_iterations:
-            warnings.warn(f"the factors did not settle in {len(losses)} iterations", stacklevel=2)
-            break
-    outcome = store_vectors()
+    with ImplicitFactorization(pairs, options) as problem:
+        release(pairs)
+
+        losses: list[float] = []
+        iterations = problem.iterate(problem.random_start(seed, mean=0.0))
+        while True:
+            loss, store_vectors = next(iterations)
+            losses.append(loss)
+            if len(losses) > 1 and loss >= (1 - tolerance) * losses[-2]:
+                break
+            if len(losses) >= max_iterations:
+                message = f"the factors did not settle in {len(losses)} iterations"
+                warnings.warn(message, stacklevel=2)
+                break
+        outcome = store_vectors()
     model = FactorModel(options, outcome.vectors("user"), outcome.vectors("item"))
     return ImplicitFit(model, losses)
 

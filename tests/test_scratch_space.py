@@ -1,6 +1,7 @@
 """Iterative training holds the files of its current step, and not those of all before it."""
 
 from halfstar.models.factors import fit_factors
+from halfstar.models.implicit_factors import fit_implicit_factors
 from halfstar.operators.als import FactorOptions, ImplicitFactorization
 from halfstar.session import FREE_SHUFFLES, temporary_defaults
 from tests.support import ratings_table, scratch_files
@@ -31,3 +32,16 @@ def test_a_temporary_setting_lasts_until_overlapping_blocks_have_all_ended(spark
         first.__exit__(None, None, None)
         assert spark.conf.get(key, None) == "true"
     assert spark.conf.get(key, None) is None
+
+
+def tables_left_by(spark, fit):
+    """The number of stored tables that a fit leaves. It may leave nothing cached."""
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    files, blocks = scratch_files(spark), set(cached())
+    fit(ratings_table(spark, TRIPLES))
+    assert set(cached()) <= blocks
+    return len({name.rpartition("/")[0] for name in scratch_files(spark) - files})
+
+
+def test_implicit_training_leaves_only_the_vectors_behind(spark):
+    assert tables_left_by(spark, lambda rows: fit_implicit_factors(rows, OPTIONS, tolerance=1)) == 1
