@@ -1,5 +1,6 @@
 """Iterative training holds the files of its current step, and not those of all before it."""
 
+from halfstar.models.cross_fit import cross_fit
 from halfstar.models.factors import fit_factors
 from halfstar.models.implicit_factors import fit_implicit_factors
 from halfstar.operators.als import FactorOptions, ImplicitFactorization
@@ -45,3 +46,7 @@ def tables_left_by(spark, fit):
 
 def test_implicit_training_leaves_only_the_vectors_behind(spark):
     assert tables_left_by(spark, lambda rows: fit_implicit_factors(rows, OPTIONS, tolerance=1)) == 1
+
+
+def test_cross_fitting_leaves_only_the_pairs_the_effects_and_the_vectors_behind(spark):
+    assert tables_left_by(spark, lambda rows: cross_fit(rows, 2, n_iterations=1)) == 4
