@@ -3,6 +3,7 @@
 from halfstar.models.cross_fit import cross_fit
 from halfstar.models.factors import fit_factors
 from halfstar.models.implicit_factors import fit_implicit_factors
+from halfstar.models.sparse_factors import trace_sparsity
 from halfstar.operators.als import FactorOptions, ImplicitFactorization
 from halfstar.session import FREE_SHUFFLES, temporary_defaults
 from tests.support import ratings_table, scratch_files
@@ -50,3 +51,7 @@ def test_implicit_training_leaves_only_the_vectors_behind(spark):
 
 def test_cross_fitting_leaves_only_the_pairs_the_effects_and_the_vectors_behind(spark):
     assert tables_left_by(spark, lambda rows: cross_fit(rows, 2, n_iterations=1)) == 4
+
+
+def test_a_path_of_penalties_leaves_nothing_behind(spark):
+    assert tables_left_by(spark, lambda rows: trace_sparsity(rows, [0.1], tolerance=1)) == 0
