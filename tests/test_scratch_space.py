@@ -1,7 +1,9 @@
 """Iterative training holds the files of its current step, and not those of all before it."""
 
 from halfstar.models.cross_fit import cross_fit
+from halfstar.models.effects import fit_effects
 from halfstar.models.factors import fit_factors
+from halfstar.models.hybrid import fit_hybrid
 from halfstar.models.implicit_factors import fit_implicit_factors
 from halfstar.models.sparse_factors import trace_sparsity
 from halfstar.operators.als import FactorOptions, ImplicitFactorization
@@ -55,3 +57,8 @@ def test_cross_fitting_leaves_only_the_pairs_the_effects_and_the_vectors_behind(
 
 def test_a_path_of_penalties_leaves_nothing_behind(spark):
     assert tables_left_by(spark, lambda rows: trace_sparsity(rows, [0.1], tolerance=1)) == 0
+
+
+def test_the_residuals_go_once_they_are_factorized(spark):
+    effects = fit_effects(ratings_table(spark, TRIPLES))
+    assert tables_left_by(spark, lambda rows: fit_hybrid(effects, rows, OPTIONS)) == 1
