@@ -2,7 +2,7 @@
 
 from halfstar.models.cross_fit import cross_fit
 from halfstar.models.effects import fit_effects
-from halfstar.models.factors import fit_factors
+from halfstar.models.factors import fit_factors, train_with_curve
 from halfstar.models.hybrid import fit_hybrid
 from halfstar.models.implicit_factors import fit_implicit_factors
 from halfstar.models.sparse_factors import trace_sparsity
@@ -62,3 +62,10 @@ def test_a_path_of_penalties_leaves_nothing_behind(spark):
 def test_the_residuals_go_once_they_are_factorized(spark):
     effects = fit_effects(ratings_table(spark, TRIPLES))
     assert tables_left_by(spark, lambda rows: fit_hybrid(effects, rows, OPTIONS)) == 1
+
+
+def test_a_training_curve_leaves_only_its_saved_model_behind(spark, tmp_path):
+    def train(rows):
+        train_with_curve(rows, rows, str(tmp_path), OPTIONS, n_iterations=1)
+
+    assert tables_left_by(spark, train) == 0
