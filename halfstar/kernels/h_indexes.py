@@ -5,13 +5,14 @@ fixes the order in which it sends and receives numbers, so only those of hot row
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from halfstar.kernels.arrays import (
     as_bytes,
+    by_block,
     column,
     compress,
     decompress,
@@ -59,16 +60,23 @@ def run_step(
     batches: Iterator[pa.RecordBatch], step: int, n_blocks: int
 ) -> Iterator[pa.RecordBatch]:
     """Lower a block's numbers, send them on, and add their total to those of earlier steps."""
-    batches = list(filter(len, batches))
-    if batches:
-        yield from (batch.filter(column(batch, "kind") == TOTAL) for batch in batches)
-        yield from _Block(batches).send(step, n_blocks)
+    for inbox in _inboxes(batches):
+        yield from (batch.filter(column(batch, "kind") == TOTAL) for batch in inbox)
+        yield from _Block(inbox).send(step, n_blocks)
 
 
 def list_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows whose home a block is, with the numbers that their messages give them."""
-    for rows in _Block(list(batches)).results:
-        yield pa.record_batch(list(rows), RESULTS.names).cast(RESULTS)
+    for inbox in _inboxes(batches):
+        for rows in _Block(inbox).results:
+            yield pa.record_batch(list(rows), RESULTS.names).cast(RESULTS)
+
+
+def _inboxes(batches: Iterator[pa.RecordBatch]) -> Iterable[list[pa.RecordBatch]]:
+    inboxes = defaultdict(list)
+    for number, batch in by_block(batches):
+        inboxes[number].append(batch)
+    return inboxes.values()
 
 
 class _Block:

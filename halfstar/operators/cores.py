@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from halfstar.kernels import h_indexes
 from halfstar.operators.lookup import HotKeys, Lookup, attach
 from halfstar.operators.ordering import totals_before
+from halfstar.operators.resident import ResidentBlocks
 from halfstar.session import concurrently, materialize, release, small_table
 
 MIN_PARTNERS = 10
@@ -86,8 +87,8 @@ class NestedCores:
         From the degrees, that ends at the core numbers (Montresor et al., 2013), and in far fewer
         passes than peeling for each k. Users and items take turns, so each sees the newest values.
 
-        The pairs are packed into blocks of bounded size once, and a step is one shuffle of those
-        and the newest numbers. A hot row's pairs stay with its partners, which send it tallies.
+        The pairs are packed into blocks of bounded size once and stay there, so a step shuffles
+        only the newest numbers. A hot row's pairs stay with its partners, which send it tallies.
         """
         graph = _Graph(ratings)
         is_total = F.col("kind") == h_indexes.TOTAL
@@ -102,6 +103,8 @@ class NestedCores:
                 break
         users = graph.numbers(messages, "user_id")
         items = graph.numbers(graph.step(messages, 0), "item_id")
+        for blocks in graph.blocks.values():
+            blocks.release()
         release(messages, *graph.layouts.values())
         return cls(users, items)
 
@@ -176,21 +179,19 @@ class _Graph:
         sides = [partial(lay_out, *keys) for keys in itertools.permutations(_KEYS)]
         self.layouts = dict(zip(_KEYS, concurrently(spark, *sides), strict=True))
         release(pairs, *[rows.table for rows in hot])
+        self.blocks = {key: ResidentBlocks(self.layouts[key], self._n_blocks) for key in _KEYS}
 
     def step(self, messages: DataFrame, number: int) -> DataFrame:
         """The messages after one more step. Users take the even steps."""
         work = partial(h_indexes.run_step, step=number, n_blocks=self._n_blocks)
-        return self._inboxes(messages, _KEYS[number % 2]).mapInArrow(work, _MESSAGES)
+        return self.blocks[_KEYS[number % 2]].inboxes(messages).mapInArrow(work, _MESSAGES)
 
     def numbers(self, messages: DataFrame, key: str) -> Lookup:
         """``(key, n_partners, core_number)`` for the side that the messages are addressed to."""
         schema = from_arrow_schema(h_indexes.RESULTS)
-        listed = self._inboxes(messages, key).mapInArrow(h_indexes.list_numbers, schema)
+        listed = self.blocks[key].inboxes(messages).mapInArrow(h_indexes.list_numbers, schema)
         return Lookup.build(listed.withColumnRenamed("id", key), key)
 
-    def _inboxes(self, messages: DataFrame, key: str) -> DataFrame:
-        return self.layouts[key].union(messages).repartitionById(self._n_blocks, "block")
-
 
 def _reversed(edges: DataFrame) -> DataFrame:
     return edges.select(~F.col("is_item"), "partner", "id").toDF(*edges.columns)

@@ -9,7 +9,7 @@ from halfstar.operators.cores import NestedCores, rating_core
 from halfstar.plans.preparation import warm_core
 from halfstar.sources.tables import RATINGS, read_dev
 from halfstar.sources.versions import read_table
-from tests.support import assert_rows, ratings_table, record_stored_plans
+from tests.support import assert_rows, ratings_table, record_stored_plans, shuffled_bytes
 
 
 def brute_force(triples, min_items, min_users):
@@ -77,3 +77,11 @@ def test_a_long_descent_over_blocks_with_hot_rows_takes_few_jobs(spark, monkeypa
     listed = NestedCores.of(ratings_table(spark, triples)).as_table()
     assert_rows(listed, [(*key, degrees[key], k) for key, k in expected.items()])
     assert len(plans) < 10
+
+
+def test_a_step_does_not_shuffle_the_pairs(spark):
+    cells = spark.range(160_000).where("hash(id) % 2 = 0")
+    graph = cores._Graph(cells.selectExpr("id div 400 as user_id", "id % 400 as item_id"))
+    before = shuffled_bytes(spark)
+    assert graph.step(graph.step(graph.layouts["user_id"].limit(0), 0), 1).collect()
+    assert shuffled_bytes(spark) - before < 10_000
