@@ -16,7 +16,7 @@ from halfstar.functions.numeric import vector_sum
 from halfstar.models.factors import STANDARD_OPTIONS, FactorModel
 from halfstar.operators.als import FactorOptions, ImplicitFactorization
 from halfstar.operators.dense import gram_matrix, solve_symmetric
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, attach, gather
 from halfstar.session import materialize, release
 
 # Each star of a pair's mean rating adds this to the weight of 1 that every cell has.
@@ -90,8 +90,10 @@ def refresh_interests(
     ]
 
     asked = Lookup.build(users.select("user_id").distinct(), "user_id")
-    pairs = _rated_pairs(attach(ratings, asked, how="semi"), confidence_per_star)
-    known = attach(pairs, Lookup.measure(vectors, "item_id"), how="inner")
+    pairs = materialize(_rated_pairs(attach(ratings, asked, how="semi"), confidence_per_star))
+    items = Lookup.measure(model.items.select("item_id", "factors"), "item_id")
+    known = gather(attach(pairs, items, how="inner"), "user_id", "item_id", traffic=pairs)
+    known = known.withColumn("vector", known.factors.cast("array<double>"))
     sums = known.groupBy("user_id").agg(
         F.count("*").alias("n"),
         F.array(*triangle).alias("triangle"),
@@ -100,7 +102,7 @@ def refresh_interests(
     ridge = F.array_repeat(sums.n * float(penalty), width)
     factors = solve_symmetric(sums.triangle, ridge, sums.target, width).cast("array<float>")
     solved = materialize(sums.select("user_id", "n", factors.alias("factors")))
-    release(asked.table)
+    release(asked.table, pairs)
 
     unchanged = attach(model.users, Lookup.measure(solved.select("user_id"), "user_id"), how="anti")
     return replace(model, users=unchanged.unionByName(solved))

@@ -5,13 +5,14 @@ import pytest
 from pytest import approx
 
 from halfstar.models.factors import FactorModel
-from halfstar.operators import als
+from halfstar.models.implicit_factors import refresh_interests
+from halfstar.operators import als, lookup
 from halfstar.operators.als import FactorOptions, ImplicitFactorization
 from halfstar.plans.common_sql import DEV
 from halfstar.plans.factor_variants import implicit_factor_model
 from halfstar.session import small_table
 from tests.result_types import run_typed
-from tests.support import assert_rows, query, vectors_by_id
+from tests.support import assert_rows, query, shuffled_bytes, vectors_by_id
 
 PAIRS = f"WITH {DEV} SELECT user_id, item_id, avg(rating) FROM dev GROUP BY ALL"
 
@@ -87,3 +88,25 @@ def test_the_saved_model_is_close_to_the_least_loss(spark, sample_dir, tmp_path)
 
 def test_without_ratings_the_model_is_empty(spark, untrained_dir):
     assert implicit_factor_model(spark, untrained_dir).isEmpty()
+
+
+def refreshed_users(spark, ratings):
+    vector = "transform(sequence(1, 10), k -> float(sin(id * k))) as factors"
+    items = spark.range(997).selectExpr("id as item_id", "3L as n", vector)
+    nobody = items.withColumnRenamed("item_id", "user_id").limit(0)
+    model = FactorModel(FactorOptions(10, 0.1, 0.1), nobody, items)
+    return as_matrix(refresh_interests(model, ratings, ratings).users)
+
+
+def test_a_refresh_does_not_shuffle_the_users_equations(spark, many_partitions):
+    ratings = spark.range(4000).selectExpr("id div 4 user_id", "id % 997 item_id", "3D rating")
+    before = shuffled_bytes(spark)
+    assert len(refreshed_users(spark, ratings)) == 1000
+    assert shuffled_bytes(spark) - before < 1000 * 8 * 55
+
+
+def test_a_refresh_is_the_same_for_users_who_are_spread_over_tasks(spark, monkeypatch):
+    ratings = spark.range(400).selectExpr("least(id div 4, 50) user_id", "id item_id", "3D rating")
+    whole = refreshed_users(spark, ratings)
+    monkeypatch.setattr(lookup, "GATHERED_ROWS", 100)
+    assert refreshed_users(spark, ratings) == approx(whole, abs=1e-7)
