@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.numeric import comparable, constant, dot, vector_sum
 from halfstar.models.factors import FactorModel
 from halfstar.operators.dense import solve_symmetric
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, attach, gather
 from halfstar.operators.ordering import first_rows_per_group
 from halfstar.operators.tiling import LEFT, RIGHT, Tiling
 from halfstar.session import materialize, release
@@ -72,7 +72,12 @@ def _with_directions(
     """Store each distinct warm pair with its ``direction``, ``A^-1 t``, and its ``prediction``."""
     entries = itertools.combinations_with_replacement(range(width), 2)
     triangle = ", ".join(f"sum(n * double(factors[{i}]) * factors[{j}])" for i, j in entries)
-    equations = history.groupBy("user_id").agg(
+    askers = Lookup.build(rows.select("user_id").distinct(), "user_id")
+    own = attach(history, askers, how="semi")
+    # A shuffled join has gathered them already.
+    if askers.fits_broadcast:
+        own = gather(own, *_PAIR, traffic=history)
+    equations = own.groupBy("user_id").agg(
         F.sum("n").alias("n"),
         F.expr(f"array({triangle})").alias("triangle"),
         vector_sum("factors", width, "total").alias("pull"),
@@ -84,5 +89,5 @@ def _with_directions(
     asked = asked.withColumn("direction", direction)
     prediction = dot("direction", "pull", width).alias("prediction")
     stored = materialize(asked.select(*_PAIR, "direction", prediction))
-    release(equations.table)
+    release(equations.table, askers.table)
     return stored

@@ -4,13 +4,13 @@ import numpy as np
 from pytest import approx
 
 from halfstar.models import explanations
-from halfstar.models.factors import fit_factors
+from halfstar.models.factors import FactorModel, fit_factors
 from halfstar.operators.als import FactorOptions
 from halfstar.plans.common_sql import HOLDOUT
 from halfstar.plans.factors import explained_predictions
 from halfstar.sources.tables import read_dev
 from tests.result_types import run_typed
-from tests.support import best_vectors, query, triples
+from tests.support import best_vectors, query, shuffled_bytes, triples
 
 
 def test_contributions_equal_refits(spark, odd_dir, tmp_path, monkeypatch, no_broadcast):
@@ -34,3 +34,14 @@ def test_contributions_equal_refits(spark, odd_dir, tmp_path, monkeypatch, no_br
         assert row.prediction == approx(users[user] @ items[item])
         assert row.contributions == approx([falls[reason] for reason in row.reason_ids])
         assert np.abs(row.contributions) == approx(sorted(map(abs, falls.values()))[:-4:-1])
+
+
+def test_only_the_users_who_are_asked_about_get_equations(spark):
+    ratings = spark.range(3000).selectExpr("id div 3 user_id", "id % 997 item_id", "3D rating")
+    vector = "transform(sequence(1, 10), k -> float(sin(id * k))) as factors"
+    items = spark.range(997).selectExpr("id as item_id", "3L as n", vector)
+    model = FactorModel(FactorOptions(10, 0.1, 0.1), items.limit(0), items)
+    before = shuffled_bytes(spark)
+    explained = explanations.explain_predictions(model, ratings, ratings.where("user_id = 7"))
+    assert explained.count() == 3
+    assert shuffled_bytes(spark) - before < 1000 * 8 * 55
