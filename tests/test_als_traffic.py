@@ -34,6 +34,33 @@ def test_an_iteration_does_not_shuffle_the_ratings(spark):
     assert bytes_per_iteration(spark, ratings) < 1.5 * all_vectors_to_all_blocks
 
 
+def scattered_ratings(spark):
+    """3,000 users with 30 of 2,000 items each, so that every block needs nearly every vector."""
+    return spark.range(90_000).selectExpr(
+        "id as rating_id",
+        "id div 30 as user_id",
+        "pmod(xxhash64(id), 2000) as item_id",
+        "pmod(hash(id), 4096) / 1024 + 1 as rating",
+    )
+
+
+def test_a_team_of_blocks_shares_one_copy_of_a_vector(spark, monkeypatch):
+    monkeypatch.setattr(als, "MAX_BLOCK_CELLS", 15_000)
+    one_copy_of_each = 5000 * 40
+    assert bytes_per_iteration(spark, scattered_ratings(spark)) < 2.5 * one_copy_of_each
+
+
+def test_teams_change_no_bit_of_the_vectors(spark, monkeypatch):
+    def train():
+        with Factorization(scattered_ratings(spark), [OPTIONS]) as problem:
+            outcome = problem.alternate(problem.random_start(seed=1), [1])
+        return problem._n_seats, sorted(outcome.vectors("item").collect())
+
+    n_seats, in_teams = train()
+    monkeypatch.setattr(als, "MAX_TEAM_TRAFFIC", 0)
+    assert n_seats == 2 and train() == (1, in_teams)
+
+
 def test_users_with_one_rating_are_not_sent(spark):
     ratings = spark.range(50_000).selectExpr(
         "id as user_id", "id % 200 as item_id", "pmod(hash(id), 4096) / 1024 + 1 as rating"
