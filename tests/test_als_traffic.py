@@ -10,7 +10,13 @@ from halfstar.operators import als, als_layout
 from halfstar.operators.als import Factorization, FactorOptions
 from halfstar.operators.resident import ResidentBlocks
 from halfstar.session import materialize
-from tests.support import assert_rows, ratings_table, session_settings, shuffled_bytes
+from tests.support import (
+    assert_rows,
+    ratings_table,
+    record_stored_plans,
+    session_settings,
+    shuffled_bytes,
+)
 from tests.support import vectors_by_id as by_id
 from tests.test_als import alternate_directly, errors, objective
 
@@ -61,6 +67,21 @@ def test_teams_change_no_bit_of_the_vectors(spark, monkeypatch):
     assert n_seats == 2 and train() == (1, in_teams)
 
 
+def steps_per_job(spark, monkeypatch, n_iterations):
+    """The half iterations in each job of a training with two folds."""
+    plans = record_stored_plans(monkeypatch, als)
+    with Factorization(scattered_ratings(spark), [OPTIONS], 2, F.pmod("rating_id", 2)) as problem:
+        start, last = problem.random_start(seed=1), [n_iterations]
+        problem.alternate(start, range(1, n_iterations + 1), measured=last, keep_vectors=False)
+    return [n - 1 for plan in plans if (n := plan.count(") MapInArrow"))]
+
+
+def test_the_files_of_a_job_stay_in_proportion_to_the_ratings(spark, monkeypatch):
+    monkeypatch.setattr(als, "MIN_JOB_BYTES", 1)
+    monkeypatch.setattr(als, "JOB_BYTES_PER_RATING", 12)
+    assert steps_per_job(spark, monkeypatch, n_iterations=2) == [2, 2]
+
+
 def test_users_with_one_rating_are_not_sent(spark):
     ratings = spark.range(50_000).selectExpr(
         "id as user_id", "id % 200 as item_id", "pmod(hash(id), 4096) / 1024 + 1 as rating"
