@@ -82,6 +82,12 @@ def test_the_files_of_a_job_stay_in_proportion_to_the_ratings(spark, monkeypatch
     assert steps_per_job(spark, monkeypatch, n_iterations=2) == [2, 2]
 
 
+def test_folds_that_take_turns_each_have_the_room_of_a_whole_job(spark, monkeypatch):
+    monkeypatch.setattr(als, "SHARED_TRIALS_BYTES", 1)
+    monkeypatch.setattr(als, "SHARED_ITERATIONS_BYTES", 1_000_000)
+    assert steps_per_job(spark, monkeypatch, n_iterations=2) == [4, 4]
+
+
 def test_users_with_one_rating_are_not_sent(spark):
     ratings = spark.range(50_000).selectExpr(
         "id as user_id", "id % 200 as item_id", "pmod(hash(id), 4096) / 1024 + 1 as rating"

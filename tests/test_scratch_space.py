@@ -2,7 +2,7 @@
 
 from halfstar.models.cross_fit import cross_fit
 from halfstar.models.effects import fit_effects
-from halfstar.models.factors import fit_factors, train_with_curve
+from halfstar.models.factors import fit_factors, train_with_curve, tune_factors
 from halfstar.models.hybrid import fit_hybrid
 from halfstar.models.implicit_factors import fit_implicit_factors
 from halfstar.models.sparse_factors import trace_sparsity
@@ -69,3 +69,7 @@ def test_a_training_curve_leaves_only_its_saved_model_behind(spark, tmp_path):
         train_with_curve(rows, rows, str(tmp_path), OPTIONS, n_iterations=1)
 
     assert tables_left_by(spark, train) == 0
+
+
+def test_a_search_of_options_leaves_nothing_behind(spark):
+    assert tables_left_by(spark, lambda rows: tune_factors(rows, [OPTIONS], 2, 1)) == 0
