@@ -2,9 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators import lookup
-from halfstar.operators.lookup import Lookup, attach, broadcast_limit
+from halfstar.operators.lookup import HotKeys, Lookup, attach, broadcast_limit
 from halfstar.session import small_table
-from tests.support import assert_rows, physical_plan, session_settings
+from tests.support import assert_rows, physical_plan, session_settings, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +55,11 @@ def test_long_texts_and_lists_count_towards_the_size(spark):
 def test_the_broadcast_limit_follows_the_session(spark, setting, size):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
         assert broadcast_limit(spark) == size
+
+
+def test_a_hot_key_is_found_without_a_count_for_every_other_key(spark):
+    rows = spark.range(1_000_000).selectExpr("if(id % 10 = 0, 0, id) as key")
+    before = shuffled_bytes(spark)
+    shards = sorted(row._shards for row in HotKeys(rows).shards(("key",)).collect())
+    assert shuffled_bytes(spark) - before < 1_000_000
+    assert shards == [1] * 15 + [16]
