@@ -63,3 +63,12 @@ def test_a_hot_key_is_found_without_a_count_for_every_other_key(spark):
     shards = sorted(row._shards for row in HotKeys(rows).shards(("key",)).collect())
     assert shuffled_bytes(spark) - before < 1_000_000
     assert shards == [1] * 15 + [16]
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_lookups_with_the_same_keys_share_a_shuffle_of_the_rows(rows, values, no_broadcast, how):
+    others = Lookup.measure(values.table.where("key > 9").toDF("key", "other"), "key")
+    attached = attach(rows, values, others, how=how)
+    assert physical_plan(attached).count("hashpartitioning") == 3
+    plain = rows.join(values.table, "key", how).join(others.table, "key", how)
+    assert_rows(attached, plain.select(attached.columns).collect())
