@@ -7,6 +7,7 @@ from halfstar.models.hybrid import fit_hybrid
 from halfstar.models.implicit_factors import fit_implicit_factors
 from halfstar.models.sparse_factors import trace_sparsity
 from halfstar.operators.als import FactorOptions, ImplicitFactorization
+from halfstar.plans import factors as factor_jobs
 from halfstar.session import FREE_SHUFFLES, temporary_defaults
 from tests.support import ratings_table, scratch_files
 
@@ -73,3 +74,12 @@ def test_a_training_curve_leaves_only_its_saved_model_behind(spark, tmp_path):
 
 def test_a_search_of_options_leaves_nothing_behind(spark):
     assert tables_left_by(spark, lambda rows: tune_factors(rows, [OPTIONS], 2, 1)) == 0
+
+
+def test_a_job_keeps_only_the_saved_copy_of_its_vectors(spark, odd_dir, tmp_path, monkeypatch):
+    def train(rows):
+        model = fit_factors(rows, OPTIONS, n_iterations=1)
+        monkeypatch.setattr(factor_jobs, "fit_factors", lambda *_, **__: model)
+        assert factor_jobs._saved_model(spark, odd_dir, str(tmp_path), 1, None).items.count() == 4
+
+    assert tables_left_by(spark, train) == 0
