@@ -75,7 +75,7 @@ def _signatures(cells: DataFrame) -> DataFrame:
 def _candidates(cells: DataFrame, users: Lookup, rule: _Rule) -> DataFrame:
     """``(user_a, size_a, user_b, size_b)``, where a has the smaller set."""
     keys = materialize(prefix_keys(cells, users.select("size"), *rule))
-    shared = Lookup.build(keys.groupBy("key").count().where("count > 1").select("key"), "key")
+    shared = Lookup.build(meeting_keys(keys), "key")
     prefixes = attach(attach(keys, shared, how="semi"), users, hot_keys=HotKeys(keys))
     prefixes = materialize(prefixes.withColumnRenamed("user_id", "user"))
     release(keys, shared.table)
@@ -99,6 +99,12 @@ def _candidates(cells: DataFrame, users: Lookup, rule: _Rule) -> DataFrame:
     )
 
 
+def meeting_keys(keys: DataFrame) -> DataFrame:
+    """The keys by which a pair can meet: two users hold them, and one may be the smaller."""
+    can_meet = (F.count("*") > 1) & F.bool_or("as_smaller")
+    return keys.groupBy("key").agg(can_meet.alias("can_meet")).where("can_meet").select("key")
+
+
 def prefix_keys(cells: DataFrame, sizes: Lookup, min_common: int, min_overlap: float) -> DataFrame:
     """``(user_id, key, reach, as_smaller)`` for each two prefix items of a user in one class.
 
