@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.draws import DEFAULT_SEED, uniform
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import first_rows_per_group
-from halfstar.session import release, tasks_for
+from halfstar.session import materialize, release, tasks_for
 
 N_LEADERS = 10
 N_DRAWS = 1000
@@ -34,17 +34,18 @@ def leader_chances(
     estimates = items.select("item_id", "effect", "std_error")
     cautious = (estimates.effect - 2 * estimates.std_error).desc()
     favourites = draw_effects(estimates.orderBy(cautious, "item_id").limit(k), n_draws, seed)
-    floors = Lookup.build(favourites.groupBy("draw").agg(F.min("value").alias("floor")), "draw")
+    floors = materialize(favourites.groupBy("draw").agg(F.min("value").alias("floor")))
 
     # The work per item is many times its size, which adaptive coalescing cannot know.
     n_tasks = tasks_for(items.sparkSession, items.count() * n_draws, VALUES_PER_TASK)
     drawn = draw_effects(estimates.repartition(n_tasks, "item_id"), n_draws, seed)
-    hopeful = attach(drawn, floors).where("value >= floor").drop("floor")
+    # There is one floor per draw. Whatever the session's limit, the values must not travel to them.
+    hopeful = drawn.join(F.broadcast(floors), "draw").where("value >= floor").drop("floor")
     leaders = first_rows_per_group(hopeful, ["draw"], [F.desc("value"), "item_id"], k)
     shares = dict(first_chance=F.count_if(leaders.place == 1), top_chance=F.count("*"))
     chances = leaders.groupBy("item_id").agg(*[(shares[s] / n_draws).alias(s) for s in shares])
     chances = Lookup.build(chances, "item_id")
-    release(floors.table)
+    release(floors)
     return attach(items, chances).fillna(0.0, list(shares))
 
 
