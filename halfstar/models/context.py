@@ -66,7 +66,7 @@ class ContextModel:
 
     def terms_by_genre(self, ratings: DataFrame, how: str = "left") -> DataFrame:
         """One row per rating and genre, with the effects, ``b_t`` and the ``affinity``."""
-        rows = ratings.select("rating_id", "user_id", "item_id", "rating", "rated_at", "genres")
+        rows = _in_context(ratings, "rating_id")
         dated = _with_month_effect(self.effects.with_effects(rows, how), self.months)
         genre = {"genre": F.explode(genre_labels())}
         by_genre, traffic = dated.withColumns(genre), HotKeys(rows.withColumns(genre))
@@ -87,7 +87,7 @@ def fit_context(
     effects: EffectsModel, ratings: DataFrame, penalty: float = CONTEXT_PENALTY
 ) -> ContextModel:
     """Fit months to what the effects leave over, and genre affinities to what then remains."""
-    rows = ratings.select("user_id", "item_id", "rating", "rated_at", "genres")
+    rows = _in_context(ratings)
     residuals = materialize(effects.with_residuals(rows).drop("item_id"))
     months = Lookup.build(effects_by_month(residuals, penalty), "month_start").select("b_t")
     remaining = _with_month_effect(residuals, months).withColumn(
@@ -97,6 +97,12 @@ def fit_context(
     return ContextModel(effects, months, affinities)
 
 
+def _in_context(ratings: DataFrame, *kept: str) -> DataFrame:
+    """What the model reads of a rating. Its time is cut to the month, which takes far less room."""
+    month = month_start().alias("rated_at")
+    return ratings.select(*kept, "user_id", "item_id", "rating", month, "genres")
+
+
 def _with_month_effect(rows: DataFrame, months: Lookup) -> DataFrame:
     return attach(rows.withColumn("month_start", month_start()), months).fillna({"b_t": 0.0})
 
