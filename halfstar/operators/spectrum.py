@@ -1,37 +1,77 @@
 """The largest singular values of a sparse matrix, by the block Lanczos method.
 
 Each iteration multiplies a block of item vectors by the matrix and by its transpose, and adds the
-new directions to a basis. Each block is written once, as a table with one row per item, and only
-the products with the newest columns are computed and collected. MLlib's sparse SVD instead holds
-whole item vectors on one machine.
+new directions to a basis. Only the products with the newest columns are collected. MLlib's sparse
+SVD instead holds whole item vectors on one machine.
+
+The cells are packed once into chunks of whole users and then stay in place, so a chunk does both
+products by itself and no user vector is shuffled. Chunks belong to teams of tasks. Each task, a
+seat, streams through its team's chunks for a few columns of the block. An item's numbers therefore
+travel once to a team and once back, however many tasks share the work.
+
+The basis stays in place too, divided by item into homes. It is kept in single precision, which does
+no harm, as all products are those of the rounded basis. They are computed in double precision and
+travel back in single. Where that could blur a value, the iterations are repeated without it.
 """
 
-from functools import reduce
+import math
+from collections.abc import Callable
+from contextlib import ExitStack
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.draws import DEFAULT_SEED, uniform
-from halfstar.operators.dense import gram_matrix, times_matrix
+from halfstar.kernels import sparse_products
+from halfstar.kernels.sparse_products import BASIS, CHUNKS, ITEM_SQUARES, MESSAGES, Seating
+from halfstar.operators.als_layout import RowSizes
+from halfstar.operators.dense import array_total
 from halfstar.operators.lookup import HotKeys, Lookup, attach
+from halfstar.operators.resident import ResidentBlocks
 from halfstar.session import materialize, release, small_table
 
 # Iteration ends when no value has moved by more than this share of itself.
 TOLERANCE = 0.003
 MAX_ITERATIONS = 40
 
+# A task unpacks one chunk at a time. A user who would fill more than this share of one is spread.
+CHUNK_CELLS = 1_000_000
+SPREAD_SHARE = 1 / 4
+
+# A seat streams through at most this many cells, and holds this many numbers at twelve bytes each.
+MAX_TEAM_CELLS = 150_000_000
+MAX_SEAT_NUMBERS = 30_000_000
+
+# A team has this many seats, or more to fill the cores, but only one for each of this many cells.
+USUAL_SEATS = 6
+MIN_TASK_CELLS = 100_000
+
+HOME_ITEMS = 40_000
+
 _SPARE_VECTORS = 20
 _NOISE = 1e-12
 
+# Sums are rounded only while that can move no value by more than this share of itself.
+_MAX_BLUR = TOLERANCE / 10
+
+
+def singular_values(
+    cells: DataFrame, k: int, seed: int = DEFAULT_SEED, traffic: DataFrame | None = None
+) -> DataFrame:
+    """``(place, singular_value, total_squares)`` for cells ``(user_id, item_id, value)``.
 
-def singular_values(cells: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``(place, singular_value, total_squares)`` for cells ``(user_id, item_id, value)``."""
-    matrix = _SparseMatrix(cells)
-    values = np.zeros(min(k, matrix.n_users, matrix.n_items))
-    if matrix.total_squares:
-        values = _lanczos(matrix, len(values), seed)
-    release(matrix.cells, matrix.items)
+    A pair that is given several times is one cell with the mean value. The work is sized on
+    ``traffic``, a table with the same pairs that is cheap to read. Without it, cells are stored.
+    """
+    with ExitStack() as cleanup:
+        if traffic is None:
+            cells = traffic = _stored(cells, cleanup)
+        matrix = _SparseMatrix(cells, traffic, k, cleanup)
+        values = _largest_values(matrix, seed)
     return small_table(
         cells.sparkSession,
         [(at, value, matrix.total_squares) for at, value in enumerate(values.tolist(), start=1)],
@@ -40,59 +80,119 @@ def singular_values(cells: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataF
 
 
 class _SparseMatrix:
-    """Stored cells, and the product with the matrix and then with its transpose.
-
-    Most users have a single cell. They connect no two items, so all that they add to the product
-    is a factor on each item's own vector, and they need no vectors of their own.
-    """
-
-    def __init__(self, cells: DataFrame) -> None:
-        given = materialize(cells)
-        users = Lookup.build(given.groupBy("user_id").count(), "user_id")
-        self.cells = materialize(attach(given, users))
-        self._connecting = self.cells.where("count > 1").drop("count")
-        self._hot_keys = HotKeys(self._connecting)
-        release(given, users.table)
-        self.items = materialize(
-            self.cells.groupBy("item_id").agg(
-                F.expr("sum(value * value) as squares"),
-                F.expr("sum(if(count = 1, value * value, 0)) as own_factor"),
-            )
+    """Cells and a basis of item vectors, which stay in place until ``cleanup`` frees them."""
+
+    def __init__(self, cells: DataFrame, traffic: DataFrame, k: int, cleanup: ExitStack) -> None:
+        self._cleanup = cleanup
+        self._basis: list[ResidentBlocks] = []
+        n_rows, cores = traffic.count(), cells.sparkSession.sparkContext.defaultParallelism
+        sizes = RowSizes(traffic, n_rows)
+        cleanup.callback(release, sizes.table)
+        self._seating = n_teams, n_seats = _plan_seats(sizes, n_rows, k + _SPARE_VECTORS, cores)
+
+        n_chunks = max(n_rows / CHUNK_CELLS, min(cores, n_rows / MIN_TASK_CELLS), 1)
+        n_chunks = n_teams * math.ceil(n_chunks / n_teams)
+        spread = Lookup.measure(sizes.longer_than("user", SPREAD_SHARE * CHUNK_CELLS), "user_id")
+        self._has_spread_users = spread.n_rows > 0
+        flagged = cells.withColumn("is_spread", F.lit(None))
+        if self._has_spread_users:
+            flags = spread.select(F.lit(True).alias("is_spread"))
+            flagged = attach(cells, flags, hot_keys=HotKeys(traffic))
+        chunks = _stored(self._chunked(flagged, n_chunks), cleanup)
+        self._chunks = ResidentBlocks(chunks.select("block", "cells"), n_teams * n_seats, n_seats)
+        cleanup.callback(self._chunks.release)
+
+        work = partial(sparse_products.item_squares, seating=self._seating)
+        squares = _mapped(self._chunks.beside(for_team="cells"), work, ITEM_SQUARES)
+        needs = squares.groupBy("item_id", "team").agg(F.sum("squares").alias("squares"))
+        self._needs = _stored(needs, cleanup)
+        self.n_items = self._needs.select("item_id").distinct().count()
+        self._n_homes = math.ceil(self.n_items / HOME_ITEMS)
+        n_whole, self.total_squares = chunks.agg(F.sum("n_whole_users"), F.sum("squares")).first()
+        self.n_values = min(k, (n_whole or 0) + spread.n_rows, self.n_items)
+
+    def start_basis(self, width: int, seed: int) -> None:
+        """Begin anew with a random block, in which each item weighs as much as its cells."""
+        while self._basis:
+            self._basis.pop().release()
+        draws = F.transform(
+            F.sequence(F.lit(1), F.lit(width)), lambda at: uniform(seed, "item_id", at) - 0.5
         )
-        self.n_users = users.n_rows
-        self.n_items, self.total_squares = self.items.agg(F.count("*"), F.sum("squares")).first()
-
-    def image(self, block: DataFrame, width: int) -> DataFrame:
-        """Store the product for a stored block; both are ``(item_id, own_factor, vector)``."""
-
-        def terms(vectors: Lookup, key: str) -> DataFrame:
-            cells = attach(self._connecting, vectors.select("vector"), hot_keys=self._hot_keys)
-            return cells.select(key, "value", "vector")
-
-        sums = ", ".join(f"sum(value * vector[{at}])" for at in range(width))
-        total = F.expr(f"array({sums}) as vector")
-        by_user = terms(Lookup.measure(block, "item_id"), "user_id").groupBy("user_id")
-        per_user = Lookup.build(by_user.agg(total), "user_id")
-        own_terms = block.withColumn("value", F.col("own_factor"))
-        all_terms = own_terms.unionByName(terms(per_user, "item_id"), allowMissingColumns=True)
-        own_factor = F.max("own_factor").alias("own_factor")
-        image = materialize(all_terms.groupBy("item_id").agg(own_factor, total))
-        release(per_user.table)
+        home = F.pmod(F.xxhash64("item_id"), self._n_homes).cast("int")
+        placed = self._needs.withColumn("block", home).repartitionById(self._n_homes, "block")
+        work = partial(sparse_products.first_block, width=width)
+        self.extend_basis(_mapped(placed.withColumn("draws", draws), work, BASIS))
+
+    def extend_basis(self, block: DataFrame) -> None:
+        """Store a block, and keep it beside the earlier ones."""
+        self._basis.append(ResidentBlocks(_stored(block, self._cleanup), self._n_homes))
+        self._cleanup.callback(self._basis[-1].release)
+
+    def image(self, sum_type: type) -> ResidentBlocks:
+        """The teams' parts of the newest block's product with the matrix and its transpose."""
+
+        def answers(messages: DataFrame, work: Callable, **details) -> DataFrame:
+            inboxes = self._chunks.inboxes(messages, for_team="cells", messages_first=True)
+            return _mapped(inboxes, partial(work, **details), MESSAGES)
+
+        newest, seating = self._basis[-1], self._seating
+        sent = _mapped(newest.beside(), partial(sparse_products.send, seating=seating), MESSAGES)
+        n = newest.n_rows
+        if self._has_spread_users:
+            sums = answers(sent, sparse_products.sum_spread_users, n_messages=n, seating=seating)
+            sent, n = sent.union(sums), n + seating.n_teams
+        returned = answers(sent, sparse_products.multiply, n_messages=n, sum_type=sum_type)
+        image = ResidentBlocks(returned, self._n_homes)
+        self._cleanup.callback(image.release)
         return image
 
-
-def _lanczos(matrix: _SparseMatrix, k: int, seed: int) -> np.ndarray:
-    width = k + _SPARE_VECTORS
-    draws = F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda at: (uniform(seed, "item_id", at) - 0.5) * F.sqrt("squares"),
-    )
-    basis = [materialize(matrix.items.select("item_id", "own_factor", draws.alias("vector")))]
+    def with_basis(self, image: ResidentBlocks) -> DataFrame:
+        """An image and all blocks, with a task for each home."""
+        return image.beside(*self._basis)
+
+    def _chunked(self, cells: DataFrame, n_chunks: int) -> DataFrame:
+        """Average the repeats of each pair and pack the cells, in a single shuffle."""
+        ids = [F.col(key).cast("long") for key in ("user_id", "item_id")]
+        rows = cells.select(*ids, "value", F.isnotnull("is_spread").alias("is_spread"))
+        key = F.xxhash64("user_id", F.when(F.col("is_spread"), F.col("item_id")))
+        placed = rows.repartitionById(n_chunks, chunk := F.pmod(key, n_chunks).cast("int"))
+        by_pair = placed.groupBy(chunk.alias("chunk"), "user_id", "item_id", "is_spread")
+        means = by_pair.agg(F.avg("value").cast("double").alias("value"))
+        block = F.col("chunk") % self._seating.n_teams * self._seating.n_seats
+        return _mapped(means.withColumn("block", block), sparse_products.lay_out, CHUNKS)
+
+
+def _plan_seats(sizes: RowSizes, n_rows: int, width: int, cores: int) -> Seating:
+    """As few teams as keep a seat within its bounds, but two, so that none reads all cells."""
+    n_teams = max(math.ceil(n_rows / MAX_TEAM_CELLS), 2)
+    n_seats = min(max(USUAL_SEATS, cores // n_teams), n_rows // MIN_TASK_CELLS + 1, _SPARE_VECTORS)
+    n_columns = math.ceil(width / n_seats)
+    while sizes.vectors_per_block(n_teams, False)[1] * n_columns > MAX_SEAT_NUMBERS:
+        n_teams += n_teams // 16 + 1
+    return Seating(n_teams, n_seats)
+
+
+def _largest_values(matrix: _SparseMatrix, seed: int) -> np.ndarray:
+    if not matrix.total_squares:
+        return np.zeros(matrix.n_values)
+    # A basis that runs out of directions, or sums beyond the range of floats, allow no rounding.
+    has_room = matrix.n_items > MAX_ITERATIONS * (matrix.n_values + _SPARE_VECTORS)
+    may_round = has_room and 1e-9 < matrix.total_squares < 1e20
+    values = _lanczos(matrix, seed, rounds_sums=True) if may_round else None
+    return _lanczos(matrix, seed, rounds_sums=False) if values is None else values
+
+
+def _lanczos(matrix: _SparseMatrix, seed: int, rounds_sums: bool) -> np.ndarray | None:
+    """The settled values, or None if rounded sums are too coarse for this matrix."""
+    k, width = matrix.n_values, matrix.n_values + _SPARE_VECTORS
+    matrix.start_basis(width, seed)
     overlaps, projected, values = np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(k)
     for _ in range(MAX_ITERATIONS):
-        image = matrix.image(basis[-1], width)
-        size, joined = len(basis) * width, _side_by_side([*basis, image])
-        products = gram_matrix(joined, size + width, first_column=size - width)
+        image = matrix.image(np.float32 if rounds_sums else np.float64)
+        size, joined = len(overlaps) + width, matrix.with_basis(image)
+        work = partial(sparse_products.products, width=width)
+        parts = joined.mapInArrow(work, "part array<double>")
+        products = array_total(parts, "part", (size + width) * 2 * width).reshape(-1, 2 * width)
         couplings, image_gram = products[:size, width:], products[size:, width:]
         overlaps = _extended(overlaps, products[:size, :width])
         projected = _extended(projected, couplings)
@@ -101,8 +201,11 @@ def _lanczos(matrix: _SparseMatrix, k: int, seed: int) -> np.ndarray:
         eigenvalues = np.linalg.eigvalsh(to_orthonormal.T @ projected @ to_orthonormal)[::-1]
         eigenvalues[eigenvalues < _NOISE * eigenvalues[0]] = 0
         previous, values = values, np.sqrt(np.pad(eigenvalues, (0, k))[:k])
-        if np.all(np.abs(values - previous) <= TOLERANCE * values):
-            release(*basis, image)
+        is_settled = np.all(np.abs(values - previous) <= TOLERANCE * values)
+        # Until it has settled, the last value may still rise as high as the first.
+        if rounds_sums and _is_blurred(values[-1 if is_settled else 0], values[0], overlaps):
+            return None
+        if is_settled:
             return values
 
         # The next block is the part of the image that the basis lacks, scaled to unit length.
@@ -111,18 +214,26 @@ def _lanczos(matrix: _SparseMatrix, k: int, seed: int) -> np.ndarray:
         gram = np.block([[overlaps, couplings], [couplings.T, image_gram]])
         lengths, directions = np.linalg.eigh(to_new_part.T @ gram @ to_new_part)
         scales = np.sqrt(lengths.clip(_NOISE * image_gram.max()))
-        block = times_matrix(F.col("vector"), to_new_part @ directions / scales)
-        basis.append(materialize(joined.withColumn("vector", block)))
-        release(image)
+        work = partial(sparse_products.next_block, factor=to_new_part @ directions / scales)
+        matrix.extend_basis(_mapped(joined, work, BASIS))
+        image.release()
     raise RuntimeError(f"the singular values did not settle in {MAX_ITERATIONS} iterations")
 
 
-def _side_by_side(blocks: list[DataFrame]) -> DataFrame:
-    """Join each item's vectors of all blocks into one, in a single shuffle."""
-    numbered = [block.withColumn("number", F.lit(at)) for at, block in enumerate(blocks)]
-    parts = F.sort_array(F.collect_list(F.struct("number", "vector")))
-    by_item = reduce(DataFrame.union, numbered).repartition("item_id")
-    return by_item.groupBy("item_id", "own_factor").agg(F.flatten(parts.vector).alias("vector"))
+def _is_blurred(value: float, largest: float, overlaps: np.ndarray) -> bool:
+    """Rounding errors grow with the largest value, and as the basis comes close to dependence."""
+    lengths = np.sqrt(overlaps.diagonal().clip(_NOISE * overlaps.max()))
+    independence = np.linalg.eigvalsh(overlaps / np.outer(lengths, lengths))[0]
+    return float(np.finfo(np.float32).eps) * largest**2 > 2 * _MAX_BLUR * independence * value**2
+
+
+def _stored(table: DataFrame, cleanup: ExitStack) -> DataFrame:
+    cleanup.callback(release, stored := materialize(table))
+    return stored
+
+
+def _mapped(rows: DataFrame, work: Callable, schema: pa.Schema) -> DataFrame:
+    return rows.mapInArrow(work, from_arrow_schema(schema))
 
 
 def _extended(symmetric: np.ndarray, new_columns: np.ndarray) -> np.ndarray:

@@ -78,8 +78,8 @@ def residual_spectrum(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     """Measure the strongest patterns that the effects leave, to guide the number of factors."""
     ratings = read_dev(spark, data_dir).select("user_id", "item_id", "rating")
     residuals = fit_effects(ratings).with_residuals(ratings)
-    cells = residuals.groupBy("user_id", "item_id").agg(F.avg("residual").alias("value"))
-    return singular_values(cells, N_SINGULAR_VALUES, seed)
+    cells = residuals.select("user_id", "item_id", F.col("residual").alias("value"))
+    return singular_values(cells, N_SINGULAR_VALUES, seed, traffic=ratings)
 
 
 def _scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
